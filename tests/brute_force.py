@@ -8,6 +8,8 @@ import re
 import tempfile
 import zipfile
 from functools import cached_property
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import numpy as np
@@ -41,6 +43,16 @@ def checks(job):
     return lambda check: CHECKS.setdefault(job, check)
 
 
+def check_job(job, result: pa.Table, truth: Truth) -> None:
+    """Compare a job's result with its reference SQL, or else run its registered check."""
+    module = f"{job.__module__}_sql"
+    sql = find_spec(module) and getattr(import_module(module), job.__name__.upper(), None)
+    if sql:
+        assert_same_table(result, run_sql(sql, truth.data_dir))
+    else:
+        CHECKS[job](result.to_pandas(), truth)
+
+
 class Truth:
     """What a data folder implies, worked out without Spark."""
 

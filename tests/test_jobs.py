@@ -2,23 +2,15 @@
 
 from __future__ import annotations
 
-import importlib
-import importlib.util
-
 import pytest
 
 from ratinglab.cli import find_jobs
-from tests.brute_force import CHECKS, Truth
-from tests.support import assert_same_table, data_folder, run_jobs, run_sql
+from tests.brute_force import Truth, check_job
+from tests.support import data_folder, run_jobs
 
 JOBS = find_jobs()
 
 
-def reference_sql(job) -> str | None:
-    module = f"{job.__module__}_sql"
-    return getattr(importlib.import_module(module), job.__name__.upper(), None) if importlib.util.find_spec(module) else None
-
-
 @pytest.fixture(scope="module", params=["sample", "odd"])
 def truth(request, odd_folder) -> Truth:
     return Truth(data_folder() if request.param == "sample" else odd_folder)
@@ -32,9 +24,4 @@ def results(request, spark, truth):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job(name, results, truth):
-    job = JOBS[name]
-    result = results[job].result()
-    if sql := reference_sql(job):
-        assert_same_table(result, run_sql(sql, truth.data_dir))
-    else:
-        CHECKS[job](result.to_pandas(), truth)
+    check_job(JOBS[name], results[JOBS[name]].result(), truth)
