@@ -2,8 +2,8 @@
 
     rating = mean + time(week) + movie effect + user effect + mean of the user's effects for the movie's genres
 
-Fitting takes three passes over the ratings, each reduced before its shuffle. All that is known about a movie, and
-all that is known about a user, sits in one row, so scoring is three lookups and never fans out by genre.
+Fitting takes three passes over the ratings: by week, by movie and by user. All that is known about a movie, and all
+that is known about a user, sits in one row, so scoring is three lookups and never fans out by genre.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from ratinglab.functions.genres import genre_list
 from ratinglab.functions.numeric import zero_if_missing
 from ratinglab.functions.weeks import nearest_week
-from ratinglab.operators.joins import enrich
-from ratinglab.operators.sizing import use_all_cores
+from ratinglab.operators.joins import enrich, separate_hot_rows
+from ratinglab.operators.sizing import fits_broadcast
 from ratinglab.operators.smoothing import TREND_WEEKS, loess, weekly_means
+from ratinglab.session import concurrently
 from ratinglab.sources.scratch import materialize
 
 # Movie and user effects are pulled towards 0 as if by this many neutral ratings.
@@ -63,10 +64,14 @@ class RatingModel:
 
 def fit_trend(ratings: DataFrame, window_weeks: int = TREND_WEEKS) -> Trend:
     """Fit the mean and the time effect: a local line through the weekly means, each week weighing the same."""
-    weekly = materialize(loess(weekly_means(ratings), "week", "mean_rating", "trend", neighbours=window_weeks))
-    n, mean = weekly.selectExpr("nvl(sum(n), 0)", "sum(n * mean_rating) / sum(n)").first()
+    weekly = materialize(weekly_means(ratings))
+    (n, mean), smoothed = concurrently(
+        ratings.sparkSession,
+        weekly.selectExpr("nvl(sum(n), 0)", "sum(n * mean_rating) / sum(n)").first,
+        lambda: materialize(loess(weekly, "week", "mean_rating", "trend", neighbours=window_weeks)),
+    )
     time_effect = F.col("trend") - F.lit(mean).cast("double")
-    return Trend(mean, n, weekly.where("week IS NOT NULL").select("week", "n", time_effect.alias("time_effect")))
+    return Trend(mean, n, smoothed.select("week", "n", time_effect.alias("time_effect")))
 
 
 def fit_model(
@@ -76,14 +81,31 @@ def fit_model(
     trend: Trend | None = None,
 ) -> RatingModel:
     """Fit the model to valid ratings. Without a catalogue it has no genre effects; a fitted ``trend`` is reused."""
-    trend = trend or fit_trend(ratings)
-    effects = fit_movie_effects(ratings, trend, shrinkage)
-    if catalogue is None:
-        movies = effects.withColumn("genres", F.lit(None).cast("array<string>"))
-    else:
-        movies = effects.join(catalogue.select("movie_id", genre_list().alias("genres")), "movie_id", "full")
-    movies = materialize(movies)
-    return RatingModel(trend, shrinkage, movies, materialize(fit_user_effects(ratings, trend, movies, shrinkage)))
+
+    def fit_movies() -> tuple[Trend, DataFrame]:
+        fitted = trend or fit_trend(ratings)
+        effects = fit_movie_effects(ratings, fitted, shrinkage)
+        if catalogue is None:
+            return fitted, materialize(effects).withColumn("genres", F.lit(None).cast("array<string>"))
+        genres = catalogue.select("movie_id", genre_list().alias("genres"))
+        return fitted, materialize(effects.join(genres, "movie_id", "full"))
+
+    (trend, movies), (ordinary, hot) = concurrently(
+        ratings.sparkSession, fit_movies, lambda: separate_hot_rows(ratings, "user_id")
+    )
+
+    def leftovers(rows: DataFrame) -> DataFrame:
+        joined = trend.detrend(rows, (movies.drop("n"), "movie_id"))
+        return joined.selectExpr("user_id", "excess - movie_effect AS leftover", "genres")
+
+    # An ordinary user's ratings are brought together once, as narrow as possible, and fan out by genre only there.
+    # A hot user's ratings stay where they are and are summed in parts.
+    narrow_first = fits_broadcast(movies)
+    together = leftovers(ordinary.repartition("user_id")) if narrow_first else leftovers(ordinary).repartition("user_id")
+    users = _user_effects(together, shrinkage)
+    if hot is not None:
+        users = users.union(_user_effects(leftovers(hot), shrinkage))
+    return RatingModel(trend, shrinkage, movies, materialize(users))
 
 
 def fit_movie_effects(ratings: DataFrame, trend: Trend, shrinkage: float = DEFAULT_SHRINKAGE) -> DataFrame:
@@ -92,20 +114,15 @@ def fit_movie_effects(ratings: DataFrame, trend: Trend, shrinkage: float = DEFAU
     return trend.detrend(ratings).groupBy("movie_id").agg(F.expr("count(*) AS n"), effect)
 
 
-def fit_user_effects(
-    ratings: DataFrame, trend: Trend, movies: DataFrame, shrinkage: float = DEFAULT_SHRINKAGE
-) -> DataFrame:
-    """The ``users`` table of a model, given its ``movies`` table.
+def _user_effects(leftovers: DataFrame, shrinkage: float) -> DataFrame:
+    """The ``users`` table of a model, from what the trend and the movie effect leave of each rating.
 
     A genre effect is the user's mean leftover in the genre minus the user effect, so one pass yields both: each
     rating is summed once per genre and once under the null genre, which stands for all the user's ratings.
     """
     overall = "FILTER (WHERE genre IS NULL)"
     return (
-        trend.detrend(use_all_cores(ratings), (movies.select("movie_id", "movie_effect", "genres"), "movie_id"))
-        .selectExpr(
-            "user_id", "excess - movie_effect AS leftover", "explode(concat(nvl(genres, array()), array(NULL))) AS genre"
-        )
+        leftovers.selectExpr("user_id", "leftover", "explode(concat(nvl(genres, array()), array(NULL))) AS genre")
         .groupBy("user_id", "genre")
         .agg(F.expr("count(*) AS n"), F.expr("sum(leftover) AS leftover"))
         .groupBy("user_id")

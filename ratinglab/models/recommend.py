@@ -18,7 +18,6 @@ from ratinglab.models.scoring import known_effects_sql, mean_or_zero_sql
 from ratinglab.operators.joins import lookup
 from ratinglab.operators.ranking import number_rows, top_rows_per_group
 from ratinglab.operators.sizing import fits_broadcast
-from ratinglab.session import shuffle_partitions
 from ratinglab.sources.schemas import PAIR
 from ratinglab.sources.scratch import materialize, materialize_all
 
@@ -77,7 +76,7 @@ def _read_page(readers: DataFrame, shelves: DataFrame, first: int, last: int) ->
     page = page if fits_broadcast(page) else materialize(page)
     wanted = (
         readers.selectExpr("*", f"explode(sequence({first}L, {last}L, {_POSITIONS_PER_ROW}L)) AS opening")
-        .repartition(shuffle_partitions(readers.sparkSession), "user_id", "opening")
+        .repartition(readers.sparkSession.sparkContext.defaultParallelism, "user_id", "opening")
         .selectExpr("*", f"explode(sequence(opening, least(opening + {_POSITIONS_PER_ROW - 1}, {last}L))) AS position")
     )
     score = round_off_noise(F.expr(f"level + movie_effect + {mean_or_zero_sql('known_effects')}"))

@@ -45,6 +45,15 @@ def enrich(facts: DataFrame, *tables: tuple[DataFrame, Keys]) -> DataFrame:
     return joined
 
 
+def separate_hot_rows(facts: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows that are safe to partition by the key, and those of hot keys if there are any."""
+    hot = _hot_keys(facts, [key])
+    if hot.isEmpty():
+        return facts, None
+    marked = _with_ways(facts, hot, [key])
+    return marked.where("_ways = 1").drop("_ways"), marked.where("_ways > 1").drop("_ways")
+
+
 def _join(facts: DataFrame, table: DataFrame, keys: Keys, how: str, probe: DataFrame) -> DataFrame:
     keys = [keys] if isinstance(keys, str) else list(keys)
     if not keys:

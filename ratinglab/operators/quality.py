@@ -12,7 +12,7 @@ from ratinglab.functions.validity import is_valid_rating
 from ratinglab.functions.weeks import nearest_week
 from ratinglab.operators.joins import enrich, lookup
 from ratinglab.operators.splitting import flag_known_keys, known_keys
-from ratinglab.sources.delimited import classify_rating_lines
+from ratinglab.sources.delimited import rating_line_status
 from ratinglab.sources.schemas import PAIR, RATING_COLUMNS
 from ratinglab.sources.scratch import materialize
 
@@ -31,8 +31,7 @@ _COVERAGE_CHECKS = {
 def audit_rating_lines(lines: DataFrame) -> DataFrame:
     """Per file and line status: ``n_lines``, their ``share`` of the file and the ``first_line_id``."""
     return (
-        classify_rating_lines(lines)
-        .groupBy("file_name", "status")
+        lines.groupBy("file_name", rating_line_status().alias("status"))
         .agg(F.expr("count(*) AS n_lines"), F.expr("min(line_id) AS first_line_id"))
         .withColumn("share", F.col("n_lines") / F.sum("n_lines").over(Window.partitionBy("file_name")))
         .select("file_name", "status", "n_lines", "share", "first_line_id")

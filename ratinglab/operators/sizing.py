@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 # Spark gives a scan one task per 4 MB at most, so a smaller input leaves cores idle.
@@ -24,12 +26,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
-def use_all_cores(df: DataFrame) -> DataFrame:
+def use_all_cores(df: DataFrame, by: Sequence[str] = ("user_id", "movie_id", "ts")) -> DataFrame:
     """Before costly per-row work, spread a table that is too small for its scan to fill the cluster.
 
     A table of cluster size is returned as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if _BYTES_WORTH_SPREADING <= estimated_bytes(df) < cores * _BYTES_PER_SCAN_TASK:
-        return df.repartition(cores, *df.columns)
+        return df.repartition(cores, *by)
     return df

@@ -1,7 +1,7 @@
 """Weekly series: means, local regression (LOESS; Cleveland 1979) and filling of gaps.
 
-The ratings are reduced to one point per week first. A series is therefore as long as the calendar it covers, some
-fifty points a year whatever the number of ratings, and different series are smoothed in parallel.
+The ratings are reduced to one point per week first, so a series is normally short whatever their number. Broken
+clocks can make it long, and it is then cut into overlapping tiles.
 """
 
 from __future__ import annotations
@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratinglab.functions.weeks import nearest_week
+from ratinglab.operators.joins import enrich
+from ratinglab.operators.ranking import running_totals
+from ratinglab.operators.sizing import estimated_bytes
+from ratinglab.sources.scratch import materialize
 
 # Five years of weeks: the neighbourhood of the rating trend.
 TREND_WEEKS = 260
@@ -19,6 +23,10 @@ TREND_WEEKS = 260
 BROAD_SPAN = 0.75
 BROAD_DEGREE = 2
 
+# A table of points up to this size, some thousands of them, needs no tiles.
+_UNTILED_BYTES = 64 << 10
+_POINTS_PER_TILE = 2048
+
 # Value at the centre of the weighted least-squares polynomial, by Cramer's rule. With weights w and offsets u and v
 # from the centre point, sK is the sum of w * u^K and tK the sum of w * u^K * v.
 _CENTRE_VALUE = {
@@ -56,19 +64,17 @@ def loess(
         raise ValueError("Give either neighbours or span.")
     if degree not in _CENTRE_VALUE:
         raise ValueError("The degree must be 1 or 2.")
-    series = Window.partitionBy(*by)
-    if span is None:
-        frame, wanted = series.orderBy(x).rowsBetween(1 - neighbours, neighbours - 1), str(neighbours)
-    else:
-        frame, wanted = series, f"greatest(int(floor({span}D * size(_near) + 1e-9)), 1)"
-    point = F.expr(f"if(`{x}` IS NULL, NULL, struct(double(`{x}`) AS x, `{y}` AS y))")
-    bandwidth = f"""if(size(_near) >= {wanted}, try_element_at(_distances, {wanted}),
-                       try_divide(array_max(_distances) * {wanted}, size(_near)))"""
+    wanted = str(neighbours) if span is None else f"greatest(int(floor({span}D * _length + 1e-9)), 1)"
+    tile = Window.partitionBy(*by, "_tile")
+    frame = tile.orderBy(x).rowsBetween(1 - neighbours, neighbours - 1) if span is None else tile
+    bandwidth = f"if(_length >= {wanted}, try_element_at(_distances, {wanted}), array_max(_distances) * {wanted} / _length)"
     moments = [f"sum(_w{' * _u' * power}) AS s{power}" for power in range(2 * degree + 1)]
     moments += [f"sum(_w * _v{' * _u' * power}) AS t{power}" for power in range(degree + 1)]
     columns = [f"`{column}`" for column in points.columns]
     return (
-        points.withColumn("_near", F.collect_list(point).over(frame))
+        _tiles(points.dropna(subset=x), x, by, reach=f"({wanted} - 1)")
+        .withColumn("_near", F.collect_list(F.expr(f"struct(double(`{x}`) AS x, `{y}` AS y)")).over(frame))
+        .where("_is_own")
         .selectExpr("*", f"sort_array(transform(_near.x, other -> abs(other - `{x}`))) AS _distances")
         .selectExpr(*columns, "_near", f"{bandwidth} AS _bandwidth")
         .selectExpr(*columns, "_bandwidth", "explode_outer(_near) AS _other")
@@ -82,11 +88,13 @@ def loess(
 
 
 def rating_trend(ratings: DataFrame) -> DataFrame:
-    """Per week: n, mean_rating, its ``raw_effect`` over the overall mean, the five-year ``trend`` and a broad ``smooth``."""
-    overall = F.expr("sum(n * mean_rating) OVER () / sum(n) OVER ()")
-    weekly = weekly_means(ratings).withColumn("raw_effect", F.col("mean_rating") - overall)
-    trended = loess(weekly, "week", "mean_rating", "trend", neighbours=TREND_WEEKS)
-    return loess(trended, "week", "mean_rating", "smooth", span=BROAD_SPAN, degree=BROAD_DEGREE)
+    """Per week: n, mean_rating, its ``raw_effect`` over the mean, the five-year ``trend`` and a broad ``smooth``."""
+    weekly = materialize(weekly_means(ratings))
+    raw_effect = F.col("mean_rating") - weekly.selectExpr("sum(n * mean_rating) / sum(n)").scalar()
+    trend = loess(weekly, "week", "mean_rating", "trend", neighbours=TREND_WEEKS)
+    smooth = loess(weekly, "week", "mean_rating", "smooth", span=BROAD_SPAN, degree=BROAD_DEGREE)
+    both = trend.join(smooth.select("week", "smooth"), "week")
+    return both.select(*weekly.columns, raw_effect.alias("raw_effect"), "trend", "smooth")
 
 
 def fill_gaps(known: DataFrame, wanted: DataFrame, x: str, y: str) -> DataFrame:
@@ -102,17 +110,31 @@ def fill_gaps(known: DataFrame, wanted: DataFrame, x: str, y: str) -> DataFrame:
         .groupBy("x")
         .agg(F.expr("max(y) AS y"), F.expr("bool_or(wanted) AS wanted"))
     )
-    last_known = F.last(F.expr("if(y IS NULL, NULL, struct(double(x) AS x, y))"), ignorenulls=True)
+    # Counting the known points so far tells each point the numbers of its two known neighbours.
+    counted = materialize(running_totals(merged, ["x"], F.expr("int(y IS NOT NULL)")))
+    points = counted.where("y IS NOT NULL").selectExpr("running", "struct(double(x) AS x, y)")
+    neighbours = [(points.toDF("running", "earlier"), "running"), (points.toDF("following", "later"), "following")]
     on_line = "earlier.y + (later.y - earlier.y) * try_divide(x - earlier.x, later.x - earlier.x)"
+    return enrich(counted.where("wanted").selectExpr("*", "running + 1 AS following"), *neighbours).selectExpr(
+        f"x AS `{x}`",
+        f"coalesce(y, {on_line}, earlier.y, later.y, 0D) AS `{y}`",
+        """CASE WHEN y IS NOT NULL THEN 'fitted'
+                WHEN earlier IS NOT NULL AND later IS NOT NULL THEN 'interpolated'
+                ELSE 'carried' END AS source""",
+    )
+
+
+def _tiles(points: DataFrame, x: str, by: Sequence[str], reach: str) -> DataFrame:
+    """Add the series' ``_length``, and list each point in its own ``_tile`` and in those within ``reach`` places."""
+    if estimated_bytes(points) <= _UNTILED_BYTES:
+        length = F.count("*").over(Window.partitionBy(*by))
+        return points.withColumns({"_length": length, "_tile": F.lit(0), "_is_own": F.lit(True)})
+    first, last = f"greatest(running - {reach}, 1)", f"least(running + {reach}, _length)"
+    tiles = f"explode(sequence({first} div {_POINTS_PER_TILE}, {last} div {_POINTS_PER_TILE})) AS _tile"
     return (
-        merged.withColumn("earlier", last_known.over(Window.orderBy("x")))
-        .withColumn("later", last_known.over(Window.orderBy(F.desc("x"))))
-        .where("wanted")
-        .selectExpr(
-            f"x AS `{x}`",
-            f"coalesce(y, {on_line}, earlier.y, later.y, 0D) AS `{y}`",
-            """CASE WHEN y IS NOT NULL THEN 'fitted'
-                    WHEN earlier IS NOT NULL AND later IS NOT NULL THEN 'interpolated'
-                    ELSE 'carried' END AS source""",
-        )
+        running_totals(points, [x], F.lit(1), by)
+        .withColumnRenamed("total", "_length")
+        .selectExpr("*", tiles)
+        .selectExpr("*", f"_tile = running div {_POINTS_PER_TILE} AS _is_own")
+        .repartition(points.sparkSession.sparkContext.defaultParallelism, *by, "_tile")
     )

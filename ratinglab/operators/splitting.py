@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 from functools import reduce
-from itertools import groupby
+from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +16,14 @@ from ratinglab.functions.hashing import lottery_ticket
 from ratinglab.operators.distributions import exact_quantile, value_counts
 from ratinglab.operators.joins import enrich
 from ratinglab.operators.ranking import running_totals
+from ratinglab.operators.sizing import use_all_cores
 from ratinglab.sources.schemas import PAIR, RATING_COLUMNS
 from ratinglab.sources.scratch import materialize, materialize_all
 
 # Strata lie between the minimum, the quartiles and the maximum of the rating.
 _BREAK_PROBABILITIES = (0.0, 0.25, 0.5, 0.75, 1.0)
 # The first three hex digits of a ticket put a row into one of 4096 buckets.
-_BUCKET = "left(ticket, 3)"
+_BUCKET_DIGITS = 3
 _DRAW_ORDER = ("ticket", "ts", "rating", "user_id", "movie_id")
 
 
@@ -31,26 +33,33 @@ def stratified_split(ratings: DataFrame, share: float, seed: int) -> DataFrame:
     Returns the four rating columns with ``stratum`` and ``drawn``. Rows are drawn in the order of their pair's
     lottery ticket, then ts and rating.
 
-    The ratings are neither sorted nor shuffled. Counts per bucket of tickets show in which bucket each stratum's
-    quota runs out, only those buckets are ranked to find the last drawn row, and every row is compared with it.
+    The ratings are hashed once and neither sorted nor shuffled. Counts per bucket of tickets show in which bucket
+    each stratum's quota runs out, only those buckets are ranked to find the last drawn row, and every row is
+    compared with it.
     """
     if not 0 < share <= 1:
         raise ValueError("The share must be above 0 and at most 1.")
-    ticketed = ratings.select(*RATING_COLUMNS, lottery_ticket(seed, *PAIR).alias("ticket"))
-    counts = materialize(ticketed.groupBy("rating", F.expr(f"{_BUCKET} AS bucket")).count())
-    stratum = _stratum(counts)
-    rows = ticketed.withColumn("stratum", stratum)
-    buckets = counts.groupBy(stratum.alias("stratum"), "bucket").agg(F.sum("count").alias("n")).collect()
+    ticket = lottery_ticket(seed, *PAIR)
+    spread = use_all_cores(ratings.select(*RATING_COLUMNS))
+    bucketed = materialize(spread.withColumn("bucket", F.substring(ticket, 1, _BUCKET_DIGITS)))
+    rows = bucketed.withColumns({"stratum": _stratum(bucketed), "ticket": ticket})
+    buckets = rows.groupBy("stratum", "bucket").count().toArrow()
     cuts = _last_drawn_rows(rows, _last_buckets(buckets, Fraction(str(share))))
 
-    place = F.struct(*_DRAW_ORDER)
-    before_cut, at_cut = F.lit(False), F.lit(False)
+    def of_own_cut(value: Callable[[Row], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("stratum") == cut.stratum, value(cut)) for cut in cuts), F.lit(None))
+
+    last_bucket = of_own_cut(lambda cut: F.lit(cut.bucket))
+    last_row = of_own_cut(lambda cut: F.struct(*(F.lit(cut[name]).alias(name) for name in _DRAW_ORDER)))
+    # Written into this one branch, the ticket is computed again only for the rows of the last bucket.
+    in_last_bucket = F.struct(ticket.alias("ticket"), *_DRAW_ORDER[1:]) <= last_row
+    drawn = F.when(F.col("bucket") == last_bucket, in_last_bucket).otherwise(F.col("bucket") < last_bucket)
+    split = rows.select(*RATING_COLUMNS, "stratum", drawn.alias("drawn"))
     for cut in cuts:
-        in_stratum = F.col("stratum") == cut.stratum
-        before_cut |= in_stratum & (place < F.struct(*(F.lit(cut[name]).alias(name) for name in _DRAW_ORDER)))
-        at_cut |= reduce(Column.__and__, (F.col(name) == cut[name] for name in RATING_COLUMNS))
-    clear_cases = rows.where(~at_cut).select(*RATING_COLUMNS, "stratum", before_cut.alias("drawn"))
-    return reduce(DataFrame.union, (_copies_at_cut(ratings.sparkSession, cut) for cut in cuts), clear_cases)
+        if cut.taken < cut.copies:
+            is_copy = reduce(and_, (F.col(name) == cut[name] for name in RATING_COLUMNS))
+            split = split.where(~is_copy).union(_copies_at_cut(ratings.sparkSession, cut))
+    return split
 
 
 def repair_cold_start(train: DataFrame, holdout: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
@@ -66,7 +75,7 @@ def repair_cold_start(train: DataFrame, holdout: DataFrame, keys: Sequence[str]
 
 def split_train_holdout(ratings: DataFrame, share: float, seed: int) -> tuple[DataFrame, DataFrame]:
     """Train and holdout ratings: a stratified draw, less the rows whose user or movie would be unknown in train."""
-    drawn = materialize(stratified_split(ratings, share, seed).drop("stratum"))
+    drawn = stratified_split(ratings, share, seed).drop("stratum")
     repaired = repair_cold_start(drawn.where("NOT drawn"), drawn.where("drawn"))
     train, holdout = (repaired.where(F.col("split") == name).select(*RATING_COLUMNS) for name in ("train", "holdout"))
     return train, holdout
@@ -83,25 +92,22 @@ def flag_known_keys(df: DataFrame, train: DataFrame, keys: Sequence[str]) -> Dat
     return enrich(df, *known_keys(train, keys)).fillna(False, [f"known_{key}" for key in keys])
 
 
-def _stratum(counts: DataFrame) -> Column:
+def _stratum(ratings: DataFrame) -> Column:
     """The number, from 1, of the right-closed interval between distinct breaks that holds the rating."""
     quantiles = (exact_quantile("rating", probability) for probability in _BREAK_PROBABILITIES)
-    breaks = value_counts(counts, "rating", weight="count").agg(*quantiles).first()
+    breaks = value_counts(ratings, "rating").agg(*quantiles).first()
     inner_breaks = sorted(set(breaks))[1:-1]
     return sum(((F.col("rating") > edge).cast("int") for edge in inner_breaks), F.lit(1))
 
 
-def _last_buckets(buckets: list[Row], share: Fraction) -> dict[int, tuple[str, int]]:
+def _last_buckets(buckets: pa.Table, share: Fraction) -> dict[int, tuple[str, int]]:
     """Per stratum, the bucket in which its quota runs out and how many rows that bucket gives."""
     last = {}
-    for stratum, group in groupby(sorted(buckets), key=lambda row: row.stratum):
-        ordered = list(group)
-        missing = math.ceil(share * sum(row.n for row in ordered))
-        for row in ordered:
-            if missing <= row.n:
-                last[stratum] = (row.bucket, missing)
-                break
-            missing -= row.n
+    for stratum, counts in buckets.sort_by("bucket").to_pandas().groupby("stratum"):
+        sizes = counts["count"].to_numpy()
+        quota = math.ceil(share * int(sizes.sum()))
+        position = sizes.cumsum().searchsorted(quota)
+        last[stratum] = (counts["bucket"].iloc[position], quota - int(sizes[:position].sum()))
     return last
 
 
@@ -110,13 +116,13 @@ def _last_drawn_rows(rows: DataFrame, last_buckets: dict[int, tuple[str, int]])
     if not last_buckets:
         return []
     cases = " ".join(
-        f"WHEN stratum = {stratum} AND {_BUCKET} = '{bucket}' THEN {quota}L"
+        f"WHEN stratum = {stratum} AND bucket = '{bucket}' THEN {quota}L"
         for stratum, (bucket, quota) in last_buckets.items()
     )
     distinct_rows = (
         rows.withColumn("quota", F.expr(f"CASE {cases} END"))
         .where("quota IS NOT NULL")
-        .groupBy("stratum", "quota", *_DRAW_ORDER)
+        .groupBy("stratum", "bucket", "quota", *_DRAW_ORDER)
         .agg(F.expr("count(*) AS copies"))
     )
     ranked = running_totals(distinct_rows, _DRAW_ORDER, "copies", by=["stratum"])
@@ -124,6 +130,6 @@ def _last_drawn_rows(rows: DataFrame, last_buckets: dict[int, tuple[str, int]])
 
 
 def _copies_at_cut(spark: SparkSession, cut: Row) -> DataFrame:
-    """The identical copies of a stratum's last drawn row, numbered by a range so that the quota is met exactly."""
+    """Identical rows on both sides of a cut. Nothing tells them apart, so they are numbered by a range."""
     values = (F.lit(cut[name]).alias(name) for name in (*RATING_COLUMNS, "stratum"))
     return spark.range(cut.copies).select(*values, (F.col("id") < cut.taken).alias("drawn"))

@@ -8,7 +8,7 @@ from ratinglab.matrix.sparse import SparseMatrix
 from ratinglab.models import low_rank
 from ratinglab.models.additive import RatingModel, fit_model
 from ratinglab.models.scoring import residuals
-from ratinglab.models.storage import read_model, save_model
+from ratinglab.models.storage import load_model, save_model
 from ratinglab.sources.archives import export_archives
 from ratinglab.sources.schemas import PAIR
 from ratinglab.sources.scratch import materialize, new_folder
@@ -27,11 +27,11 @@ def fitted_model(spark: SparkSession, data_dir: str) -> RatingModel:
 
 
 def saved_model(spark: SparkSession, data_dir: str, model_dir: str, genres: bool = True) -> RatingModel:
-    """The first version in a model folder, which is fitted to the training ratings and saved if there is none."""
+    """The latest model in a folder. If there is none, one is fitted to the training ratings and saved first."""
     if not list_versions(spark, model_dir):
         catalogue = read_movies(spark, data_dir) if genres else None
         save_model(fit_model(read_train(spark, data_dir), catalogue), model_dir)
-    return read_model(list_versions(spark, model_dir)[0])
+    return load_model(spark, model_dir)
 
 
 def scored_train(spark: SparkSession, data_dir: str) -> DataFrame:

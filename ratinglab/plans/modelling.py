@@ -10,12 +10,12 @@ from ratinglab.models.additive import fit_model, fit_trend
 from ratinglab.models.factors import fit_factors
 from ratinglab.models.recommend import recommend
 from ratinglab.models.ridge import fit_joint_effects
-from ratinglab.models.storage import compare_models, list_effects, save_model
+from ratinglab.models.storage import compare_models, list_effects, read_model, save_model
 from ratinglab.operators.quality import require_predictions
 from ratinglab.plans.common import downloaded_archives, fitted_model, output_folder, saved_model, scored_train
 from ratinglab.sources.schemas import RATING_COLUMNS
 from ratinglab.sources.tables import read_holdout, read_movies, read_table, read_train
-from ratinglab.sources.versions import save_tables
+from ratinglab.sources.versions import list_versions, save_tables
 
 
 def fit_rating_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -101,12 +101,12 @@ def observed_cell_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_model_from_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish a version of the saved model that includes the feed, and show how movie and user effects moved."""
+    """Publish a version of the saved model that includes the feed, and show how effects moved since the first."""
     model_dir = f"{output_folder(spark, out_dir)}/model"
-    old = saved_model(spark, data_dir, model_dir)
+    saved_model(spark, data_dir, model_dir)
     feed = read_table(spark, data_dir, "rating_feed")
     new = workflows.refresh_model(read_train(spark, data_dir), feed, read_movies(spark, data_dir), model_dir)
-    return compare_models(old, new)
+    return compare_models(read_model(list_versions(spark, model_dir)[0]), new)
 
 
 def tuned_model_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,9 +11,10 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path with its scheme, so that it means the same on every machine."""
+def create_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder if needed, and return its path with a scheme, which means the same on every machine."""
     filesystem, location = resolve(spark, path)
+    filesystem.mkdirs(location)
     return filesystem.makeQualified(location).toString()
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ratinglab.operators.joins import lookup
 from ratinglab.operators.ranking import greatest_per_key
+from ratinglab.session import local_table
 from ratinglab.sources.versions import Version, list_versions, save_tables
 
 _ALL_ROWS = "rows"
@@ -51,7 +52,7 @@ class KeyedTable:
         """The current rows, or those as of an earlier version number."""
         base, pending = self._current_versions(up_to)
         if not pending:
-            return self._scan(base, _ALL_ROWS) if base else self.spark.createDataFrame([], self.schema)
+            return self._scan(base, _ALL_ROWS) if base else local_table(self.spark, [], self.schema)
         batches = [self._scan(version, _CHANGED_ROWS).withColumn("_order", F.lit(version.number)) for version in pending]
         changes = greatest_per_key(reduce(DataFrame.union, batches), self.keys, ["_order"]).drop("_order")
         return self._overlay(self._scan(base, _ALL_ROWS), changes) if base else changes

@@ -21,3 +21,8 @@ BY_TABLE = {
 
 PAIR = ("user_id", "movie_id")
 RATING_COLUMNS = (*PAIR, "rating", "ts")
+
+
+def column_types(schema: str) -> dict[str, str]:
+    """The column names of one of these schemas, with their types."""
+    return dict(column.split() for column in schema.split(","))

@@ -17,7 +17,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratinglab.session import concurrently
+from ratinglab.session import concurrently, local_table
 from ratinglab.sources import folders
 from ratinglab.sources.scratch import write_parquet
 
@@ -75,4 +75,4 @@ def load_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def read_appended(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
     """The rows of one table over all versions, for folders in which each version adds a batch."""
     paths = [f"{version.path}/{name}" for version in list_versions(spark, folder)]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths) if paths else local_table(spark, [], schema)

@@ -29,7 +29,7 @@ _ODD_MOVIE_LINES = ["", "movie::title::genres", "7", " 008 ::A::B::C", '9::"Q":
 def write_tables(folder: Path, **tables: list[tuple]) -> None:
     """Write every input table into the folder; those not given are empty."""
     for name, schema in schemas.BY_TABLE.items():
-        fields = pa.schema([(column.split()[0], _TYPES[column.split()[1]]) for column in schema.split(",")])
+        fields = pa.schema({column: _TYPES[kind] for column, kind in schemas.column_types(schema).items()})
         records = [dict(zip(fields.names, row)) for row in tables.get(name, [])]
         pq.write_table(pa.Table.from_pylist(records, fields), folder / f"{name}.parquet")
 

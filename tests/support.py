@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ratinglab.matrix.sparse import SparseMatrix
+from ratinglab.session import local_table
 from ratinglab.sources import schemas
 
 SUNDAY = 1_577_577_600
@@ -67,10 +68,8 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
 
 
 def frame(spark: SparkSession, data: Iterable[tuple], schema: str = schemas.RATINGS) -> DataFrame:
-    """A small table whose size Spark knows, as it does for a stored one."""
-    template = spark.createDataFrame([], schema).limit(0).toArrow()
-    table = pa.Table.from_pylist([dict(zip(template.column_names, row)) for row in data], template.schema)
-    return spark.createDataFrame(table)
+    """A small table, of ratings unless another schema is given."""
+    return local_table(spark, data, schema)
 
 
 def matrix_of(spark: SparkSession, values: np.ndarray) -> SparseMatrix:

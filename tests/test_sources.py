@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 
 from ratinglab.sources import archives, delimited, scratch, versions
 from ratinglab.sources.keyed import KeyedTable
-from tests.support import frame, rows, zipped
+from tests.support import frame, rows, setting, zipped
 
 LINE_STATUSES = {
     "1::2::3::4": "ok",
@@ -70,7 +70,8 @@ def test_a_large_archive_is_read_in_place_and_spread_over_tasks(spark, tmp_path)
     (tmp_path / "export-7.zip").write_bytes(zipped({"ratings.dat": "\r\n".join(map(str, range(1, n + 1))).encode()}))
     files = archives.archive_files(spark.read.format("binaryFile").load(str(tmp_path)), largest_in_memory=100)
     assert rows(files, "content") == [(None,)]
-    unpacked = archives.unpack(files, ["ratings.dat"])
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k"):
+        unpacked = archives.unpack(files, ["ratings.dat"])
     summary = unpacked.lines().selectExpr("count(*)", "count_if(line = string(line_no))", "max(archive_id)")
     assert rows(summary) == [(n, n, 7)]
     assert len(unpacked.chunks.inputFiles()) > 2

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ratinglab.operators import smoothing
 from ratinglab.operators.distributions import box_stats, histogram, summarize
 from ratinglab.operators.ranking import greatest_per_key, number_rows, running_totals, top_rows_per_group
 from ratinglab.operators.smoothing import fill_gaps, loess
@@ -84,8 +85,12 @@ def local_fit(x: np.ndarray, y: np.ndarray, at: int, neighbours: int, degree: in
     return np.polyfit((x[near] - x[at]) / width, y[near], degree, w=np.sqrt(weights))[-1]
 
 
+@pytest.mark.parametrize("tiled", [False, True])
 @pytest.mark.parametrize(("neighbours", "span", "degree"), [(12, None, 1), (260, None, 1), (None, 0.75, 2)])
-def test_loess_is_weighted_least_squares_in_every_series(spark, neighbours, span, degree):
+def test_loess_is_weighted_least_squares_in_every_series(spark, monkeypatch, tiled, neighbours, span, degree):
+    if tiled:
+        monkeypatch.setattr(smoothing, "_UNTILED_BYTES", 0)
+        monkeypatch.setattr(smoothing, "_POINTS_PER_TILE", 40)
     rng = np.random.default_rng(2)
     series = {n: (np.sort(rng.choice(400, n, replace=False)), rng.normal(size=n)) for n in (1, 2, 3, 5, 12, 300)}
     series[300][0][0] = -2000
