@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.errors import ConvergenceError
-from ratinglab.functions.hashing import uniform
 from ratinglab.matrix.blocked import LINKS, Arrays, Block, BlockedMatrix
 from ratinglab.matrix.sparse import SparseMatrix
 from ratinglab.matrix.tiles import distances_from_products
@@ -33,6 +32,8 @@ _MAX_ITERATIONS = 300
 _MARGIN = 2e-7
 _UNASSIGNED = -1
 
+# Arrays about groups are indexed by start, family and label.
+Shape = tuple[int, int, int]
 # A row that is put into a group from outside: its start, its id and the group's label.
 Placement = tuple[int, int, int]
 
@@ -88,7 +89,7 @@ def split_families(
         if sizes is None:
             seeded = totals["sizes"] > 0
         else:
-            # The step has judged the grouping before it, whose sizes are still at hand.
+            # The step has measured the grouping before it, whose sizes are still at hand.
             calm = totals["restless"] <= RESTLESS_SHARE * sizes.sum(axis=2)
             done = ~settled & calm & ((sizes > 0) == seeded).all(axis=2)
             final_sizes[done], costs[done] = sizes[done], totals["cost"][done]
@@ -105,16 +106,15 @@ def split_families(
     return materialize(rows.finish(state.where(F.col("name") != LINKS), report, schema)), costs
 
 
-def _seeds(members: DataFrame, shape: tuple[int, int, int], seed: int) -> list[Placement]:
-    """Draw up to k distinct rows per start and family, with chances in proportion to their squared length.
+def _seeds(members: DataFrame, shape: Shape, seed: int) -> list[Placement]:
+    """Draw up to k distinct rows per start and family, each with the same chance.
 
-    Residual rows scatter around the origin and are nearly orthogonal, so this is close to k-means++ in one pass.
+    Weighting by distance, as k-means++ does, would pick the few very long rows, and each would stay alone.
     """
     starts, _, k = shape
-    distinct = members.groupBy("family", "fingerprint").agg(F.min("id").alias("id"), F.max("energy").alias("energy"))
-    waiting_time = -F.log1p(-uniform("fingerprint", "start", F.lit(seed))) / (F.col("energy") + 1e-300)
-    draws = distinct.selectExpr("*", f"explode(sequence(0, {starts - 1})) AS start").withColumn("draw", waiting_time)
-    chosen = top_rows_per_group(draws, ["start", "family"], ["draw", "id"], k)
+    distinct = members.groupBy("family", "fingerprint").agg(F.expr("min(id) AS id"))
+    draws = distinct.selectExpr("*", f"explode(sequence(0, {starts - 1})) AS start")
+    chosen = top_rows_per_group(draws, ["start", "family"], [F.xxhash64("id", "start", F.lit(seed)), "id"], k)
     return [tuple(row) for row in chosen.selectExpr("start", "id", "place - 1").collect()]
 
 
@@ -138,31 +138,34 @@ def _refills(blocked: BlockedMatrix, state: DataFrame, emptied: np.ndarray) -> l
     return placements
 
 
-def _plant(shape: tuple[int, int, int], seeds: list[Placement], block: Block, members: Arrays) -> Arrays:
+def _plant(shape: Shape, seeds: list[Placement], block: Block, members: Arrays) -> Arrays:
+    """Start with only the seeds in groups."""
     labels = np.full((len(block.ids), shape[0]), _UNASSIGNED, np.int32)
     family = members["family"].astype(np.int32)
     return {"family": family, "energy": members["energy"], **_announce(block, labels, family, shape, seeds)}
 
 
 def _sum_groups(block: Block) -> Arrays:
+    """On the columns: add up each group's rows, and send the sums back along with their squared lengths."""
     sums = block.gather(block[LINKS])
     return {LINKS: block.scatter(sums), "squares": np.einsum("cg,cg->g", sums, sums)}
 
 
-def _reassign(sizes: np.ndarray, squares: np.ndarray, settled: np.ndarray, refills: list[Placement], block: Block) -> Arrays:
-    """Measure each row against the means of its family, keep that verdict, and move the row to the nearest mean."""
+def _reassign(
+    sizes: np.ndarray, squares: np.ndarray, settled: np.ndarray, refills: list[Placement], block: Block
+) -> Arrays:
+    """On the rows: measure the current labels, keep that result, and move each row to its nearest mean.
+
+    Rows of a settled start keep their last result and are no longer sent.
+    """
     family, labels = block["family"], block["labels"]
-    dots = block.gather(block[LINKS]).reshape(-1, *sizes.shape)[np.arange(len(family)), :, family]
-    own_sizes, own_squares = (array.swapaxes(0, 1)[family] for array in (sizes, squares))
-    divisors = np.maximum(own_sizes, 1.0)
-    distances = distances_from_products(dots / divisors, block["energy"][:, None, None], own_squares / divisors**2)
-    distances[own_sizes == 0] = np.inf
+    distances = _distances_to_means(block, family, sizes, squares)
     own = np.where(labels == _UNASSIGNED, np.inf, np.take_along_axis(distances, labels[:, :, None], axis=2)[:, :, 0])
     moves = own > distances.min(axis=2) + _MARGIN
-    verdict = {"judged": labels, "distance": own}
+    result = {"measured": labels, "distance": own}
     at_rest = settled.T[family]
     if at_rest.any():
-        verdict = {name: np.where(at_rest, block[name], array) for name, array in verdict.items()}
+        result = {name: np.where(at_rest, block[name], array) for name, array in result.items()}
     moved = np.where(at_rest, _UNASSIGNED, np.where(moves, distances.argmin(axis=2), labels)).astype(np.int32)
 
     def per_family(values: np.ndarray) -> np.ndarray:
@@ -171,25 +174,36 @@ def _reassign(sizes: np.ndarray, squares: np.ndarray, settled: np.ndarray, refil
     # A row without a group makes its family infinitely restless.
     restless = np.where(np.isinf(own), np.inf, moves)
     totals = {"restless": per_family(restless), "cost": per_family(own**2)}
-    return {**verdict, **totals, **_announce(block, moved, family, sizes.shape, refills)}
+    return {**result, **totals, **_announce(block, moved, family, sizes.shape, refills)}
+
+
+def _distances_to_means(block: Block, family: np.ndarray, sizes: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    """By row, start and label: the distance to the mean of that group of the row's family; infinite if it is empty."""
+    dots = block.gather(block[LINKS]).reshape(-1, *sizes.shape)[np.arange(len(family)), :, family]
+    divisors = np.maximum(sizes, 1.0)
+    means = np.where(sizes > 0, squares / divisors**2, np.nan)
+    divisors, means = (array.swapaxes(0, 1)[family] for array in (divisors, means))
+    distances = distances_from_products(dots / divisors, block["energy"][:, None, None], means)
+    distances[np.isnan(distances)] = np.inf
+    return distances
 
 
-def _announce(block: Block, labels: np.ndarray, family: np.ndarray, shape: tuple, placed: list[Placement]) -> Arrays:
+def _announce(block: Block, labels: np.ndarray, family: np.ndarray, shape: Shape, placed: list[Placement]) -> Arrays:
     """Apply the placements that concern this block, and send the group indicators to the columns."""
     for start, row_id, label in placed:
         position = np.searchsorted(block.ids, row_id)
         if position < len(block.ids) and block.ids[position] == row_id:
             labels[position, start] = label
-    indicators = np.zeros((len(labels), *shape))
-    position, start = np.nonzero(labels != _UNASSIGNED)
-    indicators[position, start, family[position], labels[position, start]] = 1.0
-    links = block.scatter(indicators.reshape(len(labels), -1))
-    return {"labels": labels, "sizes": indicators.sum(axis=0).astype(np.int64), LINKS: links}
+    starts, n_families, k = shape
+    groups = np.where(labels == _UNASSIGNED, -1, (np.arange(starts) * n_families + family[:, None]) * k + labels)
+    sizes = np.bincount(groups[groups >= 0], minlength=starts * n_families * k)
+    return {"labels": labels, "sizes": sizes.reshape(shape), LINKS: block.scatter_indicators(groups, len(sizes))}
 
 
 def _report_best(best_starts: np.ndarray, sizes: np.ndarray, block: Block) -> dict:
     family = block["family"]
     chosen = (np.arange(len(family)), best_starts[family])
-    label = block["judged"][chosen]
+    label = block["measured"][chosen]
     size = sizes[best_starts[family], family, label]
-    return {"id": block.ids, "family": family, "label": label, "group_size": size, "distance": block["distance"][chosen]}
+    distance = block["distance"][chosen]
+    return {"id": block.ids, "family": family, "label": label, "group_size": size, "distance": distance}

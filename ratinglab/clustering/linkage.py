@@ -80,7 +80,7 @@ def groups_within(matrix: SparseMatrix, diameter: float) -> DataFrame:
     Only rows that are too far from some other row need the linkage. Each of the others fits any cluster and joins
     the largest.
     """
-    too_far = pairwise_distances(matrix).where(F.col("distance") > diameter)
+    too_far = pairwise_distances(matrix, beyond=diameter)
     contested = matrix.rows.summary.join(too_far.selectExpr("stack(2, id_a, id_b) AS id").distinct(), "id", "left_semi")
     clusters = complete_linkage(matrix, contested).cut(height=diameter)
     largest = clusters.orderBy(F.desc("cluster_size"), "cluster_id").limit(1).select("cluster_id").scalar()

@@ -53,6 +53,7 @@ class Block:
         # An entry ties one of the ids to a link: either as a cell stored here, or to cells stored in another block.
         self._entry_ids, self._entry_links = _read(layout, "entry_ids"), _read(layout, "entry_links")
         self._weights = _read(layout, "weights")
+        self._n_links = int(self._entry_links[-1]) + 1
 
     def __getitem__(self, name: str) -> np.ndarray:
         return _read(self._state, name)
@@ -60,7 +61,15 @@ class Block:
     def scatter(self, vectors: np.ndarray, ones: bool = False) -> np.ndarray:
         """Turn one vector per id into links. With ``ones``, every listed cell counts as 1."""
         weights = np.ones_like(self._weights) if ones else self._weights
-        return sparse_product(self._entry_links, self._entry_ids, weights, vectors, self._entry_links.max() + 1)
+        return sparse_product(self._entry_links, self._entry_ids, weights, vectors, self._n_links)
+
+    def scatter_indicators(self, places: np.ndarray, width: int) -> np.ndarray:
+        """``scatter`` for vectors that are 0 but for a 1 at each of an id's ``places``; negative places are skipped."""
+        places = places[self._entry_ids]
+        entries, slots = np.nonzero(places >= 0)
+        targets = self._entry_links[entries].astype(np.int64) * width + places[entries, slots]
+        sums = np.bincount(targets, self._weights[entries], self._n_links * width)
+        return sums.astype(np.float64, copy=False).reshape(-1, width)
 
     def gather(self, links: np.ndarray, ones: bool = False) -> np.ndarray:
         """Turn received links into, per id, the sum of cell times the other axis's vector over all its cells."""
@@ -70,7 +79,7 @@ class Block:
     def lend(self, vectors: np.ndarray) -> np.ndarray:
         """Like ``scatter``, but fill only the links that ``cell_dots`` reads on the other axis."""
         remote = ~_read(self._layout, "is_cell")
-        links = np.zeros((self._entry_links.max() + 1, vectors.shape[1]), vectors.dtype)
+        links = np.zeros((self._n_links, vectors.shape[1]), vectors.dtype)
         links[self._entry_links[remote]] = vectors[self._entry_ids[remote]]
         return links
 
@@ -155,8 +164,8 @@ class BlockedMatrix:
 
         grouped = entries.repartitionById(2 * n_blocks, "task").groupBy("task")
         layout = materialize(grouped.applyInArrow(lay_out, f"{_STATE_SCHEMA}, on_rows boolean"))
-        rows, columns = (BlockedAxis(layout.where(side).drop("on_rows"), n_blocks) for side in ("on_rows", "NOT on_rows"))
-        return cls(matrix, rows, columns)
+        rows, columns = (layout.where(side).drop("on_rows") for side in ("on_rows", "NOT on_rows"))
+        return cls(matrix, BlockedAxis(rows, n_blocks), BlockedAxis(columns, n_blocks))
 
     def transposed(self) -> BlockedMatrix:
         """The same blocks with rows and columns swapped. Nothing is computed."""
@@ -183,7 +192,7 @@ def _entries(matrix: SparseMatrix, n_blocks: int) -> DataFrame:
         (matrix.rows.summary.selectExpr("id AS row", "n_cells AS row_cells"), "row"),
         (matrix.columns.summary.selectExpr("id AS col", "n_cells AS col_cells"), "col"),
     ).selectExpr("*", "row_cells <= col_cells AS with_row")
-    placed = placed.selectExpr("with_row", "if(with_row, row, col) AS home", "if(with_row, col, row) AS link_id", "value")
+    placed = placed.selectExpr("*", "if(with_row, row, col) AS home", "if(with_row, col, row) AS link_id")
     home, away = _block_of("home", n_blocks), _block_of("link_id", n_blocks)
     cells = placed.selectExpr(
         "with_row AS on_rows", f"{home} AS block", "home AS id", f"{away} AS peer", "with_row", "link_id", "value"

@@ -26,7 +26,8 @@ def pivot_wide(cells: DataFrame, rows: DataFrame, columns: DataFrame, value: str
         .groupBy(row)
         .agg(F.map_from_entries(F.collect_list(F.struct(column, value))).alias("listed"))
     )
-    filled = f"transform(array({', '.join(f'{label}L' for label in labels)}), id -> nvl(try_element_at(listed, id), 0D))"
+    ids = ", ".join(f"{label}L" for label in labels)
+    filled = f"transform(array({ids}), id -> nvl(try_element_at(listed, id), 0D))"
     return (
         rows.join(listed, row, "left")
         .selectExpr(row, f"{filled} AS filled")

@@ -40,9 +40,12 @@ class SparseMatrix:
     @classmethod
     def from_cells(cls, df: DataFrame, row: str, column: str, value: str) -> SparseMatrix:
         """Store a table with one row per cell, labelled by two integer ids, and summarise its axes."""
-        cells = materialize(df.selectExpr(f"bigint({row}) AS row", f"bigint({column}) AS col", f"double({value}) AS value"))
+        typed = df.selectExpr(f"bigint({row}) AS row", f"bigint({column}) AS col", f"double({value}) AS value")
+        cells = materialize(typed)
         (rows, n_cells, energy), (columns, _, _) = concurrently(
-            df.sparkSession, lambda: _summarize(cells, row, "row", "col"), lambda: _summarize(cells, column, "col", "row")
+            df.sparkSession,
+            lambda: _summarize(cells, row, "row", "col"),
+            lambda: _summarize(cells, column, "col", "row"),
         )
         return cls(cells, rows, columns, n_cells, energy)
 

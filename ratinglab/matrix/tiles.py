@@ -75,8 +75,9 @@ def row_products(matrix: SparseMatrix, only: DataFrame | None = None, count_shar
     n_tiles = n_bands * (n_bands + 1) // 2
     parts = (
         matrix.cells.join(F.broadcast(positions), "row")
-        .selectExpr("*", f"int(pmod(xxhash64(col), {n_slices})) AS part", f"explode(sequence(0, {n_bands - 1})) AS other")
-        .selectExpr("position", "col", "value", "part", f"least({band}, other) AS low", f"greatest({band}, other) AS high")
+        .selectExpr("position", "col", "value", f"int(pmod(xxhash64(col), {n_slices})) AS part")
+        .selectExpr("*", f"explode(sequence(0, {n_bands - 1})) AS other")
+        .selectExpr("* EXCEPT (other)", f"least({band}, other) AS low", f"greatest({band}, other) AS high")
         .selectExpr("*", f"int(part * {n_tiles} + high * (high + 1) div 2 + low) AS task")
         .repartitionById(n_tiles * n_slices, "task")
         .groupBy("task")
@@ -85,26 +86,31 @@ def row_products(matrix: SparseMatrix, only: DataFrame | None = None, count_shar
     return RowProducts(ids, energies, sum_packed(parts, ["first", "second"], n_slices).drop("part"))
 
 
-def distances_from_products(products: np.ndarray, first_energies: np.ndarray, second_energies: np.ndarray) -> np.ndarray:
-    """Euclidean distances, given dot products and the squared lengths on either side, broadcast against them."""
-    lengths = first_energies + second_energies
+def distances_from_products(products: np.ndarray, energies_a: np.ndarray, energies_b: np.ndarray) -> np.ndarray:
+    """Euclidean distances, given dot products and the squared lengths of the vectors on either side."""
+    lengths = energies_a + energies_b
     squared = lengths - 2 * products
-    return np.sqrt(np.where(squared <= _CANCELLATION * lengths, 0.0, squared))
+    squared[squared <= _CANCELLATION * lengths] = 0.0
+    return np.sqrt(squared, out=squared)
 
 
-def pairwise_distances(matrix: SparseMatrix, count_shared: bool = False) -> DataFrame:
-    """One row per two different rows, ``id_a`` below ``id_b``, with their ``distance`` and optionally ``n_shared``."""
+def pairwise_distances(matrix: SparseMatrix, count_shared: bool = False, beyond: float | None = None) -> DataFrame:
+    """One row per two different rows, ``id_a`` below ``id_b``, with their ``distance`` and optionally ``n_shared``.
+
+    With ``beyond``, only the pairs that are farther apart than that are listed.
+    """
     products = row_products(matrix, count_shared=count_shared)
     ids, energies = products.ids, products.energies
 
     def list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, second, data in (row for batch in batches for row in zip(*batch.columns)):
             tile = unpack(data.as_buffer())
-            in_tile = np.triu_indices(tile.shape[1], 1 + first.as_py() - second.as_py(), tile.shape[2])
-            a, b = first.as_py() + in_tile[0], second.as_py() + in_tile[1]
-            shared = {"n_shared": tile[1][in_tile].astype(np.int64)} if count_shared else {}
-            distances = distances_from_products(tile[0][in_tile], energies[a], energies[b])
-            yield pa.record_batch({"id_a": ids[a], "id_b": ids[b], **shared, "distance": distances})
+            rows, columns = (start.as_py() + np.arange(n) for start, n in zip((first, second), tile.shape[1:]))
+            distances = distances_from_products(tile[0], energies[rows, None], energies[columns])
+            a, b = np.nonzero((rows[:, None] < columns) & (beyond is None or distances > beyond))
+            pairs = {"id_a": ids[rows[a]], "id_b": ids[columns[b]]}
+            shared = {"n_shared": tile[1, a, b].astype(np.int64)} if count_shared else {}
+            yield pa.record_batch({**pairs, **shared, "distance": distances[a, b]})
 
     schema = f"id_a bigint, id_b bigint, {'n_shared bigint,' if count_shared else ''} distance double"
     return products.tiles.mapInArrow(list_pairs, schema)

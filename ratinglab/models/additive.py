@@ -100,9 +100,10 @@ def fit_model(
 
     # An ordinary user's ratings are brought together once, as narrow as possible, and fan out by genre only there.
     # A hot user's ratings stay where they are and are summed in parts.
-    narrow_first = fits_broadcast(movies)
-    together = leftovers(ordinary.repartition("user_id")) if narrow_first else leftovers(ordinary).repartition("user_id")
-    users = _user_effects(together, shrinkage)
+    if fits_broadcast(movies):
+        users = _user_effects(leftovers(ordinary.repartition("user_id")), shrinkage)
+    else:
+        users = _user_effects(leftovers(ordinary).repartition("user_id"), shrinkage)
     if hot is not None:
         users = users.union(_user_effects(leftovers(hot), shrinkage))
     return RatingModel(trend, shrinkage, movies, materialize(users))

@@ -24,7 +24,9 @@ def worst_keys(scored: DataFrame, key: str, n: int, residual: str = "residual")
     return top_rows(_largest_errors(scored, [key], residual), [F.desc("max_abs_residual"), key], n)
 
 
-def select_cohorts(ratings: DataFrame, scored: DataFrame, size: int = COHORT_SIZE, seed: int = COHORT_SEED) -> DataFrame:
+def select_cohorts(
+    ratings: DataFrame, scored: DataFrame, size: int = COHORT_SIZE, seed: int = COHORT_SEED
+) -> DataFrame:
     """Members (cohort, user_id): the ``worst`` users by ``bias_residual``, and ``random`` ones drawn by activity."""
     worst = worst_keys(scored, "user_id", size, "bias_residual").selectExpr("'worst' AS cohort", "user_id")
     return worst.union(sample_keys_by_activity(ratings, "user_id", size, seed).selectExpr("'random'", "user_id"))
@@ -41,7 +43,7 @@ def describe_members(scored: DataFrame, model: RatingModel) -> DataFrame:
     return errors.join(model.users.select("user_id", "user_effect"), "user_id").select(*errors.columns, "user_effect")
 
 
-def compare_rating_levels(ratings: DataFrame, members: DataFrame, cohorts: tuple[str, ...] = ("worst", "random")) -> DataFrame:
+def compare_rating_levels(ratings: DataFrame, members: DataFrame) -> DataFrame:
     """For each cohort and for ``all`` users: n_users, n_ratings, mean_rating and sd_rating."""
     statistics = (
         "count(DISTINCT user_id) AS n_users",
@@ -50,7 +52,7 @@ def compare_rating_levels(ratings: DataFrame, members: DataFrame, cohorts: tuple
         "stddev_samp(rating) AS sd_rating",
     )
     by_cohort = rows_of_cohorts(ratings, members).groupBy("cohort").agg(*map(F.expr, statistics))
-    names = ratings.sparkSession.range(1).select(F.explode(F.lit(list(cohorts))).alias("cohort"))
+    names = ratings.sparkSession.range(1).select(F.explode(F.lit(["worst", "random"])).alias("cohort"))
     listed = names.join(by_cohort, "cohort", "left").fillna(0, ["n_users", "n_ratings"])
     return listed.union(ratings.selectExpr("'all'", *statistics))
 

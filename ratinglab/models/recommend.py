@@ -9,6 +9,8 @@ Fagin, Lotem and Naor 2001). Pages grow geometrically, so even a user who has ra
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from ratinglab.models.scoring import known_effects_sql, mean_or_zero_sql
 from ratinglab.operators.joins import lookup
 from ratinglab.operators.ranking import number_rows, top_rows_per_group
 from ratinglab.operators.sizing import fits_broadcast
+from ratinglab.session import concurrently
 from ratinglab.sources.schemas import PAIR
 from ratinglab.sources.scratch import materialize, materialize_all
 
@@ -41,35 +44,34 @@ def recommend(model: RatingModel, users: DataFrame, ratings: DataFrame, n: int =
         "genres AS movie_genres",
         f"explode(array_append(nvl(genres, array()), {_COMMON_SHELF})) AS shelf",
     )
-    shelves, readers, rated = materialize_all(
-        number_rows(shelved, [F.desc("movie_effect"), "movie_id"], "position", by=["shelf"]),
-        _first_readers(model, users),
-        lookup(ratings, users, "user_id", "left_semi").select(*PAIR).distinct(),
+    known = users.join(model.users, "user_id", "left")
+    level = model.trend.mean_column + zero_if_missing("user_effect")
+    shelves, profiles, rated = concurrently(
+        users.sparkSession,
+        lambda: materialize(number_rows(shelved, [F.desc("movie_effect"), "movie_id"], "position", by=["shelf"])),
+        lambda: materialize(known.select("user_id", level.alias("level"), "genre_effects")),
+        lambda: materialize(lookup(ratings, users, "user_id", "left_semi").select(*PAIR).distinct()),
     )
-    best, first, last = None, 1, n + 2
+    # A reader is a user at one shelf, with the shelf's bonus and the score that a movie has to reach.
+    bonuses = f"explode(map_concat(nvl(genre_effects, map()), map({_COMMON_SHELF}, 0D))) AS (shelf, bonus)"
+    readers = profiles.selectExpr("user_id", "level", bonuses, "double('-inf') AS to_beat")
+    finished, held, seen = [], None, rated
+    first, last = 1, n + 2
     while True:
-        found = _read_page(readers, shelves, first, last).distinct().join(rated, list(PAIR), "left_anti")
-        pool = found if best is None else found.union(best.drop("place")).distinct()
+        read = _read_page(readers.join(profiles.drop("level"), "user_id"), shelves, first, last)
+        pool = (read if held is None else read.union(held)).dropDuplicates(PAIR).join(seen, list(PAIR), "left_anti")
         best, next_up = materialize_all(
             top_rows_per_group(pool, ["user_id"], [F.desc("score"), "movie_id"], n), _next_up(shelves, last)
         )
         readers = materialize(_still_reading(readers, best.where(F.col("place") == n), next_up))
         if readers.isEmpty():
-            return best.select("user_id", "place", "movie_id", "score")
+            return reduce(DataFrame.union, finished, best).select("user_id", "place", "movie_id", "score")
+        reading = readers.select("user_id").distinct()
+        finished.append(lookup(best, reading, "user_id", "left_anti"))
+        held, seen = (lookup(table, reading, "user_id", "left_semi") for table in (best.drop("place"), rated))
         first, last = last + 1, last * _PAGE_GROWTH
 
 
-def _first_readers(model: RatingModel, users: DataFrame) -> DataFrame:
-    """One row per user and shelf to read, with the shelf's ``bonus`` and the score ``to_beat``."""
-    level = model.trend.mean_column + zero_if_missing("user_effect")
-    bonuses = f"map_concat(nvl(genre_effects, map()), map({_COMMON_SHELF}, 0D))"
-    return (
-        users.join(model.users, "user_id", "left")
-        .select("user_id", level.alias("level"), "genre_effects")
-        .selectExpr("*", f"explode({bonuses}) AS (shelf, bonus)", "double('-inf') AS to_beat")
-    )
-
-
 def _read_page(readers: DataFrame, shelves: DataFrame, first: int, last: int) -> DataFrame:
     """Score the movies at the given positions whose bound is high enough: user_id, movie_id and score."""
     page = shelves.where(F.col("position").between(first, last))

@@ -36,7 +36,8 @@ def attach_terms(rows: DataFrame, model: RatingModel, strict: bool = False) -> D
     return (
         joined.withColumn("pred_mean", model.trend.mean_column)
         .selectExpr("*", f"pred_mean + {time} AS pred_time", f"{known_effects_sql()} AS known_effects")
-        .selectExpr("*", f"pred_time + {movie} + {user} AS pred_bias", f"{mean_or_zero_sql('known_effects')} AS genre_mean")
+        .selectExpr("*", f"pred_time + {movie} + {user} AS pred_bias")
+        .selectExpr("*", f"{mean_or_zero_sql('known_effects')} AS genre_mean")
         .selectExpr("*", "pred_bias + genre_mean AS total")
     )
 
@@ -85,7 +86,7 @@ def residuals(ratings: DataFrame, model: RatingModel) -> DataFrame:
 
 
 def explain(rows: DataFrame, model: RatingModel, key: str) -> DataFrame:
-    """Break each row's prediction into (``key``, term, genre, effect), down to single genres; ``total`` is unclamped."""
+    """Break each prediction into (``key``, term, genre, effect), down to single genres; ``total`` is unclamped."""
     terms = {
         "mean": "pred_mean",
         "time": "nvl(time_effect, 0)",

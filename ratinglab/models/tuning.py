@@ -36,9 +36,8 @@ def shrinkage_curve(
     The trend is not refitted. If it has seen the test rows it leaks a little, equally for every strength.
     """
     fitting, test = split_train_holdout(ratings, share, seed)
-    movies = materialize(
-        trend.detrend(fitting).groupBy("movie_id").agg(F.expr("sum(excess) AS movie_sum"), F.expr("count(*) AS movie_n"))
-    )
+    sums = (F.expr("sum(excess) AS movie_sum"), F.expr("count(*) AS movie_n"))
+    movies = materialize(trend.detrend(fitting).groupBy("movie_id").agg(*sums))
     movie_effects = [f"movie_sum / (movie_n + {lam}D)" for lam in grid]
     user_effects = (
         F.expr(f"sum(excess - {movie}) / (count(*) + {lam}D) AS user_{i}")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratinglab.operators.joins import lookup
+from ratinglab.operators.joins import lookup, separate_hot_rows
 from ratinglab.operators.ranking import running_totals
 from ratinglab.sources.scratch import materialize
 
@@ -31,11 +31,14 @@ def value_counts(df: DataFrame, value: str, by: Sequence[str] = (), weight: str
     return running_totals(counts, [value], "copies", by)
 
 
-def exact_quantile(value: str, probability: float) -> Column:
-    """Aggregate over ``value_counts``: the exact quantile, linearly interpolated between neighbouring ranks."""
+def exact_quantile(value: str, probability: float, over: str = "") -> Column:
+    """Aggregate over ``value_counts``: the exact quantile, linearly interpolated between neighbouring ranks.
+
+    With a SQL ``over`` clause it is a window function instead.
+    """
     position = f"(total - 1) * {probability}D"
-    below, above = (f"min(if(running > {rounding}({position}), `{value}`, NULL))" for rounding in ("floor", "ceil"))
-    return F.expr(f"{below} + ({above} - {below}) * min({position} - floor({position}))")
+    below, above = (f"min(if(running > {to}({position}), `{value}`, NULL)) {over}" for to in ("floor", "ceil"))
+    return F.expr(f"{below} + ({above} - {below}) * min({position} - floor({position})) {over}")
 
 
 def summarize(df: DataFrame, value: str, by: Sequence[str], weight: str | None = None) -> DataFrame:
@@ -53,10 +56,15 @@ def summarize(df: DataFrame, value: str, by: Sequence[str], weight: str | None =
 
 
 def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Per group: ``n``, the exact quartiles, the whiskers and ``n_outliers``, however large the group is."""
-    counts = value_counts(df, value, by).withColumn("_group", F.struct(*by))
-    counts = materialize(counts.select("_group", value, "copies", "running", "total"))
-    boxes = counts.groupBy("_group").agg(*(exact_quantile(value, p).alias(name) for name, p in QUARTILES.items()))
+    """Per group: ``n``, the exact quartiles, the whiskers and ``n_outliers``, however large the group is.
+
+    An ordinary group is sorted in one task, after one shuffle. A hot group is ranked across many.
+    """
+    values = materialize(df.where(F.col(value).isNotNull()).select(F.struct(*by).alias("_group"), value))
+    ordinary, hot = separate_hot_rows(values, "_group")
+    boxed = _with_quartiles(ordinary, value)
+    if hot is not None:
+        boxed = boxed.unionByName(_with_hot_quartiles(hot, value))
     reach = f"({_WHISKER_REACH}D * (q3 - q1) + {_NOISE})"
     inside = f"`{value}` >= q1 - {reach} AND `{value}` <= q3 + {reach}"
     statistics = {
@@ -67,8 +75,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
         "n_outliers": f"sum(if({inside}, 0, copies))",
     }
     return (
-        lookup(counts, materialize(boxes), "_group")
-        .groupBy("_group")
+        boxed.groupBy("_group")
         .agg(*(F.expr(f"{statistic} AS {name}") for name, statistic in statistics.items()))
         .select("_group.*", *statistics)
     )
@@ -112,3 +119,17 @@ def histogram(df: DataFrame, value: str, by: Sequence[str], bins: int = 30, shar
             "coalesce(try_element_at(counts, bin), 0L) AS n",
         )
     )
+
+
+def _with_quartiles(values: DataFrame, value: str) -> DataFrame:
+    group = "OVER (PARTITION BY _group)"
+    place = f"row_number() OVER (PARTITION BY _group ORDER BY `{value}`)"
+    ranked = values.selectExpr("*", "1L AS copies", f"bigint({place}) AS running", f"count(*) {group} AS total")
+    return ranked.withColumns({name: exact_quantile(value, p, group) for name, p in QUARTILES.items()})
+
+
+def _with_hot_quartiles(values: DataFrame, value: str) -> DataFrame:
+    counts = materialize(value_counts(values, value, ["_group"]))
+    quartiles = counts.groupBy("_group").agg(*(exact_quantile(value, p).alias(name) for name, p in QUARTILES.items()))
+    # There are only a few hot groups per shuffle partition.
+    return counts.join(F.broadcast(quartiles), "_group")

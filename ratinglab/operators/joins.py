@@ -22,6 +22,8 @@ Keys = str | Sequence[str]
 _SLOTS_PER_PARTITION = 4
 # Share of the rows that is read to find hot keys. It only steers where rows are joined, never which.
 _PROBE_FRACTION = 0.02
+# A key seen fewer times in the probe has a few thousand rows at most, which any task can take.
+_FEWEST_PROBED_ROWS = 100
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Keys | None = None, how: str = "left") -> DataFrame:
@@ -31,17 +33,23 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Keys | None = None, how: st
     """
     if keys is None:
         keys = [name for name in facts.columns if name in table.columns]
-    return _join(facts, table, keys, how, probe=facts)
+    return _join(facts, table, _key_list(keys), how, probe=facts)
 
 
 def enrich(facts: DataFrame, *tables: tuple[DataFrame, Keys]) -> DataFrame:
     """Left-join several ``(table, keys)`` to the facts, which must hold all the keys.
 
-    Hot keys are looked for in the plain facts, so that no join has to run twice.
+    Hot keys are looked for in the plain facts, so that no join has to run twice. If the facts are few, such as a
+    batch of requests, a large table is only scanned for their keys and not shuffled.
     """
     joined = facts
     for table, keys in tables:
-        joined = _join(joined, table, keys, "left", probe=facts)
+        keys = _key_list(keys)
+        if not fits_broadcast(table) and fits_broadcast(facts):
+            needed = table.join(F.broadcast(facts.select(*keys).distinct()), keys, "left_semi")
+            joined = joined.join(needed, keys, "left")
+        else:
+            joined = _join(joined, table, keys, "left", probe=facts)
     return joined
 
 
@@ -54,10 +62,13 @@ def separate_hot_rows(facts: DataFrame, key: str) -> tuple[DataFrame, DataFrame
     return marked.where("_ways = 1").drop("_ways"), marked.where("_ways > 1").drop("_ways")
 
 
-def _join(facts: DataFrame, table: DataFrame, keys: Keys, how: str, probe: DataFrame) -> DataFrame:
-    keys = [keys] if isinstance(keys, str) else list(keys)
+def _key_list(keys: Keys) -> list[str]:
     if not keys:
         raise ValueError("A lookup needs at least one key column.")
+    return [keys] if isinstance(keys, str) else list(keys)
+
+
+def _join(facts: DataFrame, table: DataFrame, keys: list[str], how: str, probe: DataFrame) -> DataFrame:
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
     hot = _hot_keys(probe, keys)
@@ -68,12 +79,12 @@ def _join(facts: DataFrame, table: DataFrame, keys: Keys, how: str, probe: DataF
 
 
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys to split, with the number of ways. Each holds over 1/slots of the rows, so fewer than ``slots`` exist."""
+    """The keys to split and in how many ways. Each holds over 1/slots of the rows, so fewer than ``slots`` exist."""
     slots = _SLOTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
     counts = facts.select(*keys).sample(_PROBE_FRACTION, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
     ways = F.ceil(F.col("_rows") / counts.agg(F.sum("_rows")).scalar() * slots).cast("int")
-    hot = counts.select(*(F.col(key).alias(f"_hot_{key}") for key in keys), ways.alias("_ways")).where("_ways > 1")
-    return materialize(hot)
+    hot = counts.where(F.col("_rows") >= _FEWEST_PROBED_ROWS).withColumn("_ways", ways).where("_ways > 1")
+    return materialize(hot.select(*(F.col(key).alias(f"_hot_{key}") for key in keys), "_ways"))
 
 
 def _with_ways(df: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:

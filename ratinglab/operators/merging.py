@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.functions.weeks import DAY
 from ratinglab.operators.joins import lookup
 from ratinglab.operators.ranking import greatest_per_key
+from ratinglab.operators.sizing import fits_broadcast
 from ratinglab.sources import schemas
 from ratinglab.sources.keyed import KeyedTable
 from ratinglab.sources.schemas import PAIR, RATING_COLUMNS
+from ratinglab.sources.scratch import materialize
 
 
 def rating_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -55,19 +56,22 @@ def merge_movies(table: KeyedTable, movies: DataFrame) -> None:
     table.upsert(offered.where("NOT struct(title, genres) <=> stored").drop("stored"))
 
 
-def with_outcome(after: DataFrame, before: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add to a keyed table's rows their ``outcome`` since ``before``: inserted, updated or unchanged."""
-    values = F.struct(*(name for name in after.columns if name not in keys))
-    outcome = (
-        F.when(F.col("before").isNull(), "inserted").when(values == F.col("before"), "unchanged").otherwise("updated")
-    )
-    compared = after.join(before.select(*keys, values.alias("before")), list(keys), "left")
-    return compared.select(*after.columns, outcome.alias("outcome"))
+def with_outcome(table: KeyedTable, since: int = 1) -> DataFrame:
+    """The table's rows with their ``outcome`` since a version: inserted, updated or unchanged."""
+    written = table.written_since(since)
+    compared = _beside_stored(table, written, up_to=since).where(~_values(table, written).eqNullSafe(F.col("stored")))
+    outcomes = compared.selectExpr(*table.keys, "if(stored IS NULL, 'inserted', 'updated') AS outcome")
+    return lookup(table.read(), materialize(outcomes), table.keys).fillna("unchanged", "outcome")
 
 
-def _beside_stored(table: KeyedTable, rows: DataFrame) -> DataFrame:
+def _beside_stored(table: KeyedTable, rows: DataFrame, up_to: int | None = None) -> DataFrame:
     """Add the ``stored`` values of each row's key. For a small batch the table is scanned, not shuffled."""
     keys = list(table.keys)
-    touched = lookup(table.read(), rows.select(*keys), keys, "left_semi")
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    return rows.join(touched.select(*keys, values.alias("stored")), keys, "left")
+    stored = table.read(up_to).select(*keys, _values(table, rows).alias("stored"))
+    if fits_broadcast(rows.select(*keys)):
+        stored = lookup(stored, rows.select(*keys), keys, "left_semi")
+    return rows.join(stored, keys, "left")
+
+
+def _values(table: KeyedTable, rows: DataFrame) -> Column:
+    return F.struct(*(name for name in rows.columns if name not in table.keys))

@@ -65,20 +65,28 @@ def loess(
     if degree not in _CENTRE_VALUE:
         raise ValueError("The degree must be 1 or 2.")
     wanted = str(neighbours) if span is None else f"greatest(int(floor({span}D * _length + 1e-9)), 1)"
-    tile = Window.partitionBy(*by, "_tile")
-    frame = tile.orderBy(x).rowsBetween(1 - neighbours, neighbours - 1) if span is None else tile
-    bandwidth = f"if(_length >= {wanted}, try_element_at(_distances, {wanted}), array_max(_distances) * {wanted} / _length)"
+    reach = f"({wanted} - 1)"
+    in_order = Window.partitionBy(*by, "_tile").orderBy(x)
+    whole_tile = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    neighbourhood = {
+        "_xs": F.collect_list(F.col(x).cast("double")).over(whole_tile),
+        "_ys": F.collect_list(y).over(whole_tile),
+        "_first": F.greatest(F.row_number().over(in_order) - F.expr(reach), F.lit(1)),
+    }
+    distances = f"sort_array(transform(_xs, other -> abs(other - `{x}`)))"
+    farthest = f"greatest(`{x}` - array_min(_xs), array_max(_xs) - `{x}`)"
+    bandwidth = f"if(_length >= {wanted}, try_element_at({distances}, {wanted}), {farthest} * {wanted} / _length)"
     moments = [f"sum(_w{' * _u' * power}) AS s{power}" for power in range(2 * degree + 1)]
     moments += [f"sum(_w * _v{' * _u' * power}) AS t{power}" for power in range(degree + 1)]
     columns = [f"`{column}`" for column in points.columns]
     return (
-        _tiles(points.dropna(subset=x), x, by, reach=f"({wanted} - 1)")
-        .withColumn("_near", F.collect_list(F.expr(f"struct(double(`{x}`) AS x, `{y}` AS y)")).over(frame))
+        _tiles(points.dropna(subset=[x, y]), x, by, reach)
+        .withColumns(neighbourhood)
         .where("_is_own")
-        .selectExpr("*", f"sort_array(transform(_near.x, other -> abs(other - `{x}`))) AS _distances")
-        .selectExpr(*columns, "_near", f"{bandwidth} AS _bandwidth")
-        .selectExpr(*columns, "_bandwidth", "explode_outer(_near) AS _other")
-        .selectExpr(*columns, f"try_divide(_other.x - `{x}`, _bandwidth) AS _u", f"_other.y - `{y}` AS _v")
+        .selectExpr(*columns, "_length", *(f"slice({a}, _first, 2 * {reach} + 1) AS {a}" for a in ("_xs", "_ys")))
+        .selectExpr("*", f"{bandwidth} AS _bandwidth")
+        .selectExpr(*columns, "_bandwidth", "inline(arrays_zip(_xs, _ys)) AS (_x, _y)")
+        .selectExpr(*columns, f"try_divide(_x - `{x}`, _bandwidth) AS _u", f"_y - `{y}` AS _v")
         .selectExpr("*", "if(abs(_u) < 1, 1 - abs(_u * _u * _u), NULL) AS _closeness")
         .selectExpr("*", "_closeness * _closeness * _closeness AS _w")
         .groupBy(*columns)

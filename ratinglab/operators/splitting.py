@@ -69,7 +69,8 @@ def repair_cold_start(train: DataFrame, holdout: DataFrame, keys: Sequence[str]
     """
     flagged = flag_known_keys(holdout, train, keys)
     known = " AND ".join(f"`known_{key}`" for key in keys)
-    repaired = flagged.selectExpr(*train.columns, f"if({known}, 'holdout', 'train') AS split", f"NOT ({known}) AS moved")
+    split = f"if({known}, 'holdout', 'train') AS split"
+    repaired = flagged.selectExpr(*train.columns, split, f"NOT ({known}) AS moved")
     return train.selectExpr("*", "'train' AS split", "false AS moved").union(repaired)
 
 

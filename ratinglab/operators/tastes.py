@@ -33,7 +33,10 @@ def with_genre_spread(means: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def user_genre_pivot(ratings: DataFrame, movies: DataFrame, genres: Sequence[str]) -> DataFrame:
     """One row per user: ``n`` ratings and, under each genre's lower-case name, the mean rating or 0 if unrated."""
-    flags = {f"_is_{position}": genre for position, genre in enumerate(genres)}
-    flagged = movies.select("movie_id", *(F.array_contains(genre_list(), g).alias(flag) for flag, g in flags.items()))
-    means = (zero_if_missing(F.expr(f"avg(rating) FILTER (WHERE {flag})")).alias(g.lower()) for flag, g in flags.items())
+    flags = {f"_is_{position}": F.array_contains(genre_list(), genre) for position, genre in enumerate(genres)}
+    flagged = movies.withColumns(flags).select("movie_id", *flags)
+    means = (
+        zero_if_missing(F.expr(f"avg(rating) FILTER (WHERE {flag})")).alias(genre.lower())
+        for flag, genre in zip(flags, genres)
+    )
     return lookup(ratings, flagged, "movie_id").groupBy("user_id").agg(F.expr("count(*) AS n"), *means)

@@ -1,4 +1,4 @@
-"""Common table expressions that the reference SQL of several jobs shares, in DuckDB's dialect."""
+"""Common table expressions that the SQL definitions of several jobs share, in DuckDB's dialect."""
 
 IS_VALID = "user_id IS NOT NULL AND movie_id IS NOT NULL AND ts IS NOT NULL AND rating BETWEEN 0.5 AND 5"
 WEEK = "CAST(floor((ts + 43200) / 604800) AS BIGINT) * 604800 + 259200"
@@ -8,7 +8,8 @@ HOLDOUT = f"holdout AS (SELECT *, {WEEK} AS week FROM holdout_ratings WHERE {IS_
 EVENTS = f"feed_events AS (SELECT DISTINCT *, {WEEK} AS week FROM rating_feed WHERE {IS_VALID})"
 REQUESTS = f"requests AS (SELECT *, {WEEK} AS week FROM score_requests)"
 BRIDGE = """bridge AS (
-    SELECT DISTINCT * FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies) WHERE genre <> '')"""
+    SELECT DISTINCT * FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies)
+    WHERE genre <> '')"""
 
 
 def local_line(name: str, points: str) -> str:

@@ -1,4 +1,4 @@
-"""Reference SQL for the error analysis."""
+"""Plain SQL definitions of the error analysis."""
 
 from ratinglab.plans.common_sql import DRAWN_BY_ACTIVITY, RESIDUALS, boxes, histogram
 

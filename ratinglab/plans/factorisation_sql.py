@@ -1,4 +1,4 @@
-"""Reference SQL for the shapes of the residual matrix."""
+"""Plain SQL definitions of the shapes of the residual matrix."""
 
 from ratinglab.plans.common_sql import RESIDUALS
 

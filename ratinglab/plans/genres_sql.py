@@ -1,4 +1,4 @@
-"""Reference SQL for the genre jobs."""
+"""Plain SQL definitions of the genre jobs."""
 
 from ratinglab.plans.common_sql import BRIDGE, TRAIN, histogram
 

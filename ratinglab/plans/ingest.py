@@ -67,7 +67,7 @@ def upsert_rating_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
         table.replace(merging.current_ratings(read_train(spark, data_dir)))
     for batch in merging.day_batches(read_table(spark, data_dir, "rating_feed").where(is_valid_rating()), batches):
         merging.merge_ratings(table, batch)
-    return merging.with_outcome(table.read(), table.read(up_to=1), table.keys)
+    return merging.with_outcome(table)
 
 
 def merge_catalogue_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -77,7 +77,7 @@ def merge_catalogue_lines(spark: SparkSession, data_dir: str, out_dir: str | Non
         table.replace(read_movies(spark, data_dir))
     lines = parse_movie_lines(read_table(spark, data_dir, "movie_lines")).accepted
     merging.merge_movies(table, greatest_per_key(lines, ["movie_id"], ["line_id"]))
-    return merging.with_outcome(table.read(), table.read(up_to=1), table.keys)
+    return merging.with_outcome(table)
 
 
 def _both_splits(spark: SparkSession, snapshot_dir: str) -> DataFrame:

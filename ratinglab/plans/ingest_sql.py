@@ -1,4 +1,4 @@
-"""Reference SQL for the ingest jobs."""
+"""Plain SQL definitions of the ingest jobs."""
 
 from ratinglab.plans.common_sql import EVENTS, TRAIN
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the modelling jobs."""
+"""Plain SQL definitions of the modelling jobs."""
 
 from ratinglab.plans.common_sql import (
     BRIDGE,

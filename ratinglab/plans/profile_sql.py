@@ -1,4 +1,4 @@
-"""Reference SQL for the profiling jobs."""
+"""Plain SQL definitions of the profiling jobs."""
 
 from ratinglab.plans.common_sql import HOLDOUT, IS_VALID, TRAIN
 

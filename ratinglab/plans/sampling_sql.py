@@ -1,4 +1,4 @@
-"""Reference SQL for the splits and samples."""
+"""Plain SQL definitions of the splits and samples."""
 
 from ratinglab.plans.common_sql import DRAWN_BY_ACTIVITY, SPLIT, TRAIN
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the final results of the streaming jobs."""
+"""Plain SQL definitions of the final results of the streaming jobs."""
 
 from ratinglab.plans.common_sql import EVENTS, MODEL, PREDICTION, REQUESTS, TRAIN, with_terms
 

@@ -25,6 +25,6 @@ def genre_trend_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_effect_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give a time effect to every week of the holdout and the requests, also those without training ratings."""
-    holdout, requests = (read_table(spark, data_dir, name).select("ts") for name in ("holdout_ratings", "score_requests"))
-    wanted = holdout.union(requests).select(nearest_week().alias("week"))
+    holdout, requests = (read_table(spark, data_dir, name) for name in ("holdout_ratings", "score_requests"))
+    wanted = holdout.select("ts").union(requests.select("ts")).select(nearest_week().alias("week"))
     return smoothing.fill_gaps(fit_trend(read_train(spark, data_dir)).weeks, wanted, "week", "time_effect")

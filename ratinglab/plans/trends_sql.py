@@ -1,13 +1,15 @@
-"""Reference SQL for the trend jobs."""
+"""Plain SQL definitions of the trend jobs."""
 
 from ratinglab.plans.common_sql import BRIDGE, MODEL, TRAIN, WEEK, local_line
 
 # The quadratic is fitted on polynomials that are orthogonal under the weights: 1, p1 and p2.
 RATING_TREND = f"""WITH {MODEL},
-pairs AS (SELECT a.week, (b.week - a.week) / 604800 AS dx, b.mean_rating AS y FROM weekly a JOIN weekly b USING (series)),
+pairs AS (
+    SELECT a.week, (b.week - a.week) / 604800 AS dx, b.mean_rating AS y FROM weekly a JOIN weekly b USING (series)),
 widths AS (SELECT week, list_sort(list(abs(dx)))[greatest(count(*) * 3 // 4, 1)] AS h FROM pairs GROUP BY week),
 weighted AS (SELECT *, pow(1 - pow(abs(dx) / h, 3), 3) AS w FROM pairs JOIN widths USING (week) WHERE abs(dx) < h),
-linear AS (SELECT *, dx - sum(w * dx) OVER near / sum(w) OVER near AS p1 FROM weighted WINDOW near AS (PARTITION BY week)),
+linear AS (
+    SELECT *, dx - sum(w * dx) OVER near / sum(w) OVER near AS p1 FROM weighted WINDOW near AS (PARTITION BY week)),
 quadratic AS (
     SELECT *, p1 * p1 - p1 * sum(w * p1 * p1 * p1) OVER near / sum(w * p1 * p1) OVER near
               - sum(w * p1 * p1) OVER near / sum(w) OVER near AS p2

@@ -53,10 +53,21 @@ class KeyedTable:
         base, pending = self._current_versions(up_to)
         if not pending:
             return self._scan(base, _ALL_ROWS) if base else local_table(self.spark, [], self.schema)
-        batches = [self._scan(version, _CHANGED_ROWS).withColumn("_order", F.lit(version.number)) for version in pending]
-        changes = greatest_per_key(reduce(DataFrame.union, batches), self.keys, ["_order"]).drop("_order")
+        changes = self._latest_changes(pending)
         return self._overlay(self._scan(base, _ALL_ROWS), changes) if base else changes
 
+    def written_since(self, number: int) -> DataFrame:
+        """The current rows that were written after that version, which includes all that have changed since."""
+        base, pending = self._current_versions()
+        if base and base.number > number:
+            return self.read()
+        return self._latest_changes([version for version in pending if version.number > number])
+
+    def _latest_changes(self, versions: list[Version]) -> DataFrame:
+        batches = (self._scan(each, _CHANGED_ROWS).withColumn("_order", F.lit(each.number)) for each in versions)
+        nothing = local_table(self.spark, [], f"{self.schema}, _order int")
+        return greatest_per_key(reduce(DataFrame.union, batches, nothing), self.keys, ["_order"]).drop("_order")
+
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return lookup(rows, changes.select(*self.keys), self.keys, "left_anti").unionByName(changes)
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratinglab.models.additive import RatingModel
 from ratinglab.models.scoring import predict
+from ratinglab.sources.scratch import materialize
 from ratinglab.sources.versions import read_appended, save_tables
 from ratinglab.streaming.batches import publish_batches
 
@@ -15,7 +16,7 @@ def start_answering(requests: DataFrame, model: RatingModel, out_dir: str, every
     """Append one prediction per request to ``answers``."""
 
     def publish(batch: DataFrame, number: int) -> None:
-        scored = predict(batch, model).select("request_id", "user_id", "movie_id", "prediction")
+        scored = predict(materialize(batch), model).select("request_id", "user_id", "movie_id", "prediction")
         save_tables({"answers": scored}, out_dir, number)
 
     return publish_batches(requests, out_dir, publish, every)

@@ -10,6 +10,7 @@ import zipfile
 from functools import cached_property
 from importlib import import_module
 from importlib.util import find_spec
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -43,11 +44,15 @@ def checks(job):
     return lambda check: CHECKS.setdefault(job, check)
 
 
-def check_job(job, result: pa.Table, truth: Truth) -> None:
-    """Compare a job's result with its reference SQL, or else run its registered check."""
+def sql_definition(job) -> str | None:
+    """The SQL that stands beside the job, if any."""
     module = f"{job.__module__}_sql"
-    sql = find_spec(module) and getattr(import_module(module), job.__name__.upper(), None)
-    if sql:
+    return find_spec(module) and getattr(import_module(module), job.__name__.upper(), None)
+
+
+def check_job(job, result: pa.Table, truth: Truth) -> None:
+    """Compare a job's result with its SQL definition, or else run its registered check."""
+    if sql := sql_definition(job):
         assert_same_table(result, run_sql(sql, truth.data_dir))
     else:
         CHECKS[job](result.to_pandas(), truth)
@@ -273,7 +278,7 @@ def audience(result, truth):
 @checks(diagnostics.approx_residual_quantiles)
 def residual_quantiles(result, truth):
     by_genre = truth.train.merge(truth.bridge).groupby("genre").bias_residual
-    assert sorted(zip(result.genre, result.pct)) == [(g, p) for g in sorted(by_genre.groups) for p in (1, 25, 50, 75, 99)]
+    assert sorted(zip(result.genre, result.pct)) == sorted(product(by_genre.groups, (1, 25, 50, 75, 99)))
     for row in result.itertuples():
         values = by_genre.get_group(row.genre)
         first, last = (values < row.estimate - 1e-8).sum() + 1, (values <= row.estimate + 1e-8).sum()

@@ -56,10 +56,12 @@ def write_odd_tables(folder: Path) -> None:
     feed = [(number, *event, received + timedelta(hours=number)) for number, event in enumerate(events)]
     asked = [(user, movie, ts) for user, movie, _, ts in (rating(4) for _ in range(60))]
     asked += [(None, 1, SUNDAY), (1, None, SUNDAY), (1, 1, None), (None, None, None), asked[0]]
-    catalogue = [(movie, f"Title {movie}" if movie % 5 else None, _GENRES[movie % 13]) for movie in [*movies[3:], 1, 29]]
+    catalogued = [*movies[3:], 1, 29]
+    catalogue = [(movie, f"Title {movie}" if movie % 5 else None, _GENRES[movie % 13]) for movie in catalogued]
     listing = "\r\n".join([f"{movie}::{title}::{genres or ''}" for movie, title, genres in catalogue]).encode()
     whole = zipped({"a/ratings.dat": "\n".join(lines(500)).encode(), "a/movies.dat": listing})
-    later = {"ratings.dat": "\r".join(lines(300)).encode() + b"\xff\n", "movies.dat": "\n".join(_ODD_MOVIE_LINES).encode()}
+    not_utf8 = "\r".join(lines(300)).encode() + b"\xff\n"
+    later = zipped({"ratings.dat": not_utf8, "movies.dat": "\n".join(_ODD_MOVIE_LINES).encode()})
     write_tables(
         folder,
         ratings=ratings,
@@ -69,5 +71,5 @@ def write_odd_tables(folder: Path) -> None:
         score_requests=[(number, *request) for number, request in enumerate(asked)],
         rating_lines=[(number, f"file {number % 2}", line) for number, line in enumerate(lines(20))],
         movie_lines=list(enumerate([*_ODD_MOVIE_LINES, "3::Title 3::Dark Comedy", "1::Last::"])),
-        rating_archives=list(enumerate([whole, zipped(later), whole[:-30], b"", b"text", zipped({"ratings.dat.bak": b"1"})])),
+        rating_archives=list(enumerate([whole, later, whole[:-30], b"", b"text", zipped({"ratings.dat.bak": b"1"})])),
     )

@@ -42,7 +42,11 @@ def test_each_stage_adds_its_terms(spark, model):
 def test_an_unseen_genre_is_left_out_of_the_mean(spark, model):
     requests = frame(spark, [(1, 1, 30, SUNDAY), (2, 1, 40, SUNDAY), (3, None, None, None)], schemas.SCORE_REQUESTS)
     answers = rows(scoring.predict(requests, model).drop("user_id", "movie_id", "ts"))
-    assert answers == [(1, 4.5, True, False, True, 1), (2, 3.75, True, False, True, 0), (3, 3.5, False, False, False, 0)]
+    assert answers == [
+        (1, 4.5, True, False, True, 1),
+        (2, 3.75, True, False, True, 0),
+        (3, 3.5, False, False, False, 0),
+    ]
 
 
 def test_strict_scoring_exposes_an_unknown_week(spark, model):

@@ -43,7 +43,8 @@ def test_scoring_is_three_joins_in_the_jvm(spark, odd_folder):
     with without_broadcasts(spark):
         plan = physical_plan(predict_stages(read_holdout(spark, odd_folder), model).select("pred_bias"))
     assert plan.count("SortMergeJoin") == 3
-    assert not any(word in plan for word in ("Python", "Arrow", "Cartesian", "NestedLoop", "Aggregate", "genre_effects"))
+    for unwanted in ("Python", "Arrow", "Cartesian", "NestedLoop", "Aggregate", "genre_effects"):
+        assert unwanted not in plan
 
 
 def test_validity_and_columns_reach_the_scan(spark, odd_folder, capsys):

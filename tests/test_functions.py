@@ -27,7 +27,8 @@ def test_wednesday_noon_goes_to_the_later_sunday(spark):
 
 def test_weeks_stay_exact_beyond_double_precision(spark):
     times = [10**18 + 1, -(10**18) - 1]
-    assert evaluate(spark, nearest_week("x"), times, "bigint") == [(t + 43200) // 604800 * 604800 + 259200 for t in times]
+    expected = [(time + 43200) // 604800 * 604800 + 259200 for time in times]
+    assert evaluate(spark, nearest_week("x"), times, "bigint") == expected
 
 
 def test_timestamps_outside_the_calendar_are_null(spark):

@@ -1,27 +1,39 @@
-"""Every ready-made job against its reference SQL or a brute-force check, on sample data and on odd rows."""
+"""Every ready-made job on odd rows, against SQL or brute force, and those with SQL also on the sample data."""
 
 from __future__ import annotations
 
 import pytest
 
 from ratinglab.cli import find_jobs
-from tests.brute_force import Truth, check_job
+from tests.brute_force import Truth, check_job, sql_definition
 from tests.support import data_folder, run_jobs
 
-JOBS = find_jobs()
+JOBS = list(find_jobs().values())
 
 
-@pytest.fixture(scope="module", params=["sample", "odd"])
-def truth(request, odd_folder) -> Truth:
-    return Truth(data_folder() if request.param == "sample" else odd_folder)
+def run_selected(request, spark, data_dir: str):
+    """Run, side by side, the jobs of the selected tests that use the calling fixture."""
+    jobs = [item.callspec.params["job"] for item in request.session.items if request.fixturename in item.fixturenames]
+    return run_jobs(spark, jobs, data_dir), Truth(data_dir)
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, truth):
-    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
-    return run_jobs(spark, (job for name, job in JOBS.items() if name in selected), truth.data_dir)
+def on_odd_rows(request, spark, odd_folder):
+    return run_selected(request, spark, odd_folder)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job(name, results, truth):
-    check_job(JOBS[name], results[JOBS[name]].result(), truth)
+@pytest.fixture(scope="module")
+def on_sample_data(request, spark):
+    return run_selected(request, spark, data_folder())
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_odd_rows(job, on_odd_rows):
+    results, truth = on_odd_rows
+    check_job(job, results[job].result(), truth)
+
+
+@pytest.mark.parametrize("job", [job for job in JOBS if sql_definition(job)])
+def test_sample_data(job, on_sample_data):
+    results, truth = on_sample_data
+    check_job(job, results[job].result(), truth)

@@ -57,6 +57,13 @@ def test_several_tables_are_joined_like_a_star(spark, facts, table):
         assert counted(enrich(facts, (table, "key"), (second, "other"))) == counted(expected)
 
 
+def test_a_large_table_is_only_scanned_for_a_few_facts(spark):
+    few = frame(spark, [(3,), (3,), (None,), (-1,)], "key bigint")
+    joined = enrich(few, (spark.range(5_000_000).selectExpr("id AS key", "id * 2 AS value"), "key"))
+    assert "LeftSemi, BuildRight" in physical_plan(joined)
+    assert rows(joined) == [(None, None), (-1, None), (3, 6), (3, 6)]
+
+
 def test_shared_columns_are_the_default_key(spark):
     left = frame(spark, [(1, 2), (1, 3)], "a int, b int")
     assert rows(lookup(left, frame(spark, [(1, 2, 9)], "a int, b int, c int"))) == [(1, 2, 9), (1, 3, None)]

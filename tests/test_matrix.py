@@ -26,7 +26,8 @@ def stacked(table, column: str) -> np.ndarray:
 def test_unlisted_cells_count_as_zeros(spark):
     cells = frame(spark, [(1, 10, 3.0), (2, 20, 4.0)], "user_id bigint, movie_id bigint, residual double")
     matrix = sparse.SparseMatrix.from_cells(cells, "user_id", "movie_id", "residual")
-    assert_allclose(rows(svd.spectrum(matrix, svd.truncated_svd(matrix, 9).values)), [(1, 4, 0.64, 1.25), (2, 3, 1, 2.5)])
+    values = svd.truncated_svd(matrix, 9).values
+    assert_allclose(rows(svd.spectrum(matrix, values)), [(1, 4, 0.64, 1.25), (2, 3, 1, 2.5)])
     assert_allclose(rows(sparse.column_spread(matrix), "col_sd"), [[2.121320], [2.828427]], atol=1e-6)
     assert rows(sparse.row_means(matrix)) == [(1, 1.5), (2, 2.0)]
     assert rows(tiles.pairwise_distances(matrix, count_shared=True)) == [(1, 2, 0, 5.0)]

@@ -55,8 +55,9 @@ def test_text_files_are_read_verbatim(spark, tmp_path):
 @pytest.mark.filterwarnings("ignore:Duplicate name")
 def test_damaged_archives_give_no_lines_and_are_listed(spark, tmp_path):
     stored = zipped({"movies.dat": b"fine", "ratings.dat": b"original"}, zipfile.ZIP_STORED)
-    twice = [("x/ratings.dat", b"old"), ("x/ratings.dat", b"a\r\n\rb\xff\n"), ("Ratings.dat", b"no"), ("movies.dat", b"")]
-    downloads = [(-1, zipped(twice)), (2, stored.replace(b"original", b"tampered")), (3, stored[:-5]), (4, b"")]
+    twice = [("x/ratings.dat", b"old"), ("x/ratings.dat", b"a\r\n\rb\xff\n")]
+    members = [*twice, ("Ratings.dat", b"no"), ("movies.dat", b"")]
+    downloads = [(-1, zipped(members)), (2, stored.replace(b"original", b"tampered")), (3, stored[:-5]), (4, b"")]
     folder = str(tmp_path / "with space")
     archives.export_archives(frame(spark, downloads, "archive_id bigint, content binary"), folder)
     assert {int(path.stem): path.read_bytes() for path in Path(folder).glob("*.zip")} == dict(downloads)

@@ -38,7 +38,8 @@ def test_a_split_is_complete_and_leaves_no_cold_start(spark):
 
 def test_user_and_movie_need_not_be_known_together(spark):
     schema = "user_id bigint, movie_id bigint"
-    train, holdout = frame(spark, [(1, 10), (2, 20)], schema), frame(spark, [(1, 20), (3, 10), (3, 20), (1, 30)], schema)
+    train = frame(spark, [(1, 10), (2, 20)], schema)
+    holdout = frame(spark, [(1, 20), (3, 10), (3, 20), (1, 30)], schema)
     repaired = repair_cold_start(train, holdout)
     assert rows(repaired.where("split = 'holdout'")) == [(1, 20, "holdout", False)]
     assert rows(repaired.where("moved"), "user_id", "movie_id") == [(1, 30), (3, 10), (3, 20)]

@@ -96,7 +96,8 @@ def test_loess_is_weighted_least_squares_in_every_series(spark, monkeypatch, til
     series[300][0][0] = -2000
     points = frame(spark, [(n, int(x), y) for n in series for x, y in zip(*series[n])], "g int, x bigint, y double")
     fitted = rows(loess(points, "x", "y", "fit", neighbours=neighbours, span=span, degree=degree, by=["g"]))
-    expected = [local_fit(*series[n], at, neighbours or max(1, int(span * n)), degree) for n in series for at in range(n)]
+    reach = {n: neighbours or max(1, int(span * n)) for n in series}
+    expected = [local_fit(*series[n], at, reach[n], degree) for n in series for at in range(n)]
     assert [row[-1] for row in fitted] == pytest.approx(expected, abs=1e-9)
 
 
