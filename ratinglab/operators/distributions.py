@@ -60,7 +60,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 
     An ordinary group is sorted in one task, after one shuffle. A hot group is ranked across many.
     """
-    values = materialize(df.where(F.col(value).isNotNull()).select(F.struct(*by).alias("_group"), value))
+    values = materialize(df.select(F.struct(*by).alias("_group"), value)).where(F.col(value).isNotNull())
     ordinary, hot = separate_hot_rows(values, "_group")
     boxed = _with_quartiles(ordinary, value)
     if hot is not None:
