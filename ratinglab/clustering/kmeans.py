@@ -2,7 +2,7 @@
 
 A centroid has an entry for every column, so centroids grow with the data and cannot be broadcast as MLlib does. They
 stay spread over the column blocks instead. One iteration multiplies the group indicators through the matrix to get
-the groups' sums, and the sums back to get each row's dot products with them. All starts share those two steps.
+the groups' sums, and the sums back to get each row's dot products with them. Each start is a lane of those two steps.
 """
 
 from __future__ import annotations
@@ -11,31 +11,32 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.errors import ConvergenceError
-from ratinglab.matrix.blocked import LINKS, Arrays, Block, BlockedMatrix
+from ratinglab.matrix.blocked import LINKS, Arrays, Block, BlockedAxis, BlockedMatrix
 from ratinglab.matrix.sparse import SparseMatrix
 from ratinglab.matrix.tiles import distances_from_products
 from ratinglab.operators.ranking import top_rows_per_group
-from ratinglab.session import concurrently
+from ratinglab.session import concurrently, local_table
 from ratinglab.sources.scratch import checkpoint, materialize
 
 STARTS = 5
-# A grouping is settled when fewer than this share of its rows are nearer to the mean of another group.
+# A grouping is settled when at most this share of its rows are nearer to the mean of another group.
 RESTLESS_SHARE = 0.009
+# Working memory of a task per id and group: a double and its temporaries.
+BYTES_PER_GROUP = 24
 
 _MAX_ITERATIONS = 300
+# A start is given up if this many more iterations like its last would not make it the best.
+_PATIENCE = 20
 # A row moves only to a mean that is nearer by more than this, so that rounding error cannot keep it moving.
 _MARGIN = 2e-7
 _UNASSIGNED = -1
 
-# Arrays about groups are indexed by start, family and label.
-Shape = tuple[int, int, int]
-# A row that is put into a group from outside: its start, its id and the group's label.
-Placement = tuple[int, int, int]
+# Rows that are put into groups from outside, for one start: the label by row id.
+Placements = dict[int, int]
 
 
 @dataclass(frozen=True)
@@ -48,18 +49,19 @@ class Grouping:
 
 def kmeans(matrix: SparseMatrix | BlockedMatrix, k: int, starts: int = STARTS, seed: int = 1) -> Grouping:
     """Put the rows into ``k`` non-empty groups, fewer if there are fewer distinct rows; the cheapest start wins."""
-    blocked = matrix if isinstance(matrix, BlockedMatrix) else BlockedMatrix.build(matrix, 8 * k * starts)
+    blocked = matrix if isinstance(matrix, BlockedMatrix) else BlockedMatrix.build(matrix, BYTES_PER_GROUP * k)
     members = blocked.matrix.rows.summary.withColumn("family", F.lit(0))
     labelled, costs = split_families(blocked, members, 1, k, starts, seed)
-    assignments = labelled.selectExpr("id", "label + 1 AS group", "group_size", "distance")
-    numbers = np.arange(starts, dtype=np.int32)
-    table = pa.table({"start": numbers + 1, "cost": costs[:, 0].copy(), "is_best": numbers == costs[:, 0].argmin()})
-    return Grouping(assignments, members.sparkSession.createDataFrame(table))
+    listed = [(start + 1, float(cost), start == int(costs.argmin())) for start, (cost,) in enumerate(costs)]
+    return Grouping(
+        assignments=labelled.selectExpr("id", "label + 1 AS group", "group_size", "distance"),
+        costs=local_table(members.sparkSession, listed, "start int, cost double, is_best boolean"),
+    )
 
 
 def cluster_both_axes(matrix: SparseMatrix, row_groups: int, column_groups: int, seed: int = 1) -> list[Grouping]:
     """Group the rows and, separately, the columns, from one layout of the matrix."""
-    blocked = BlockedMatrix.build(matrix, 8 * STARTS * max(row_groups, column_groups))
+    blocked = BlockedMatrix.build(matrix, BYTES_PER_GROUP * max(row_groups, column_groups))
     return concurrently(
         matrix.cells.sparkSession,
         lambda: kmeans(blocked, row_groups, seed=seed),
@@ -76,72 +78,100 @@ def split_families(
     each family's best start, labels counting from 0, and the cost by start and family.
     """
     rows, columns = blocked.rows, blocked.columns
-    shape = (starts, n_families, k)
-    state = rows.start(members.select("id", "family", "energy"), partial(_plant, shape, _seeds(members, shape, seed)))
-    settled = np.zeros(shape[:2], bool)
-    final_sizes, costs = np.zeros(shape, np.int64), np.zeros(shape[:2])
-    sizes = seeded = None
+    planters = (partial(_plant, (n_families, k), seeds) for seeds in _seeds(members, k, starts, seed))
+    state = rows.start(members.select("id", "family", "energy"), *planters)
+    state = checkpoint(columns.step(state, *[_sum_groups] * starts))
+    totals = rows.totals(state, "sizes", "squares")
+    race = _Race(totals.get("sizes", np.zeros((starts, n_families, k), np.int64)))
     for _ in range(_MAX_ITERATIONS):
-        state = checkpoint(columns.step(state, _sum_groups))
+        if race.over.all():
+            return _best_groupings(rows, state, race), race.costs
+        on_rows, on_columns = [None] * starts, [None] * starts
+        for start, refills in enumerate(_refills(rows, state, race.emptied())):
+            if not race.over[start].all():
+                squares = totals["squares"][start].reshape(n_families, k)
+                on_rows[start] = partial(_reassign, race.sizes[start], squares, race.over[start], refills)
+                on_columns[start] = _sum_groups
+        state = checkpoint(columns.step(rows.step(state, *on_rows), *on_columns))
         totals = rows.totals(state, "sizes", "squares", "restless", "cost")
-        if not totals:
-            break
-        if sizes is None:
-            seeded = totals["sizes"] > 0
-        else:
-            # The step has measured the grouping before it, whose sizes are still at hand.
-            calm = totals["restless"] <= RESTLESS_SHARE * sizes.sum(axis=2)
-            done = ~settled & calm & ((sizes > 0) == seeded).all(axis=2)
-            final_sizes[done], costs[done] = sizes[done], totals["cost"][done]
-            settled = settled | done
-            if settled.all():
-                break
-        sizes = totals["sizes"]
-        refills = _refills(blocked, state, seeded & (sizes == 0) & ~settled[:, :, None])
-        state = rows.step(state, partial(_reassign, sizes, totals["squares"].reshape(shape), settled, refills))
-    else:
-        raise ConvergenceError(f"The groups did not settle in {_MAX_ITERATIONS} iterations.")
-    report = partial(_report_best, costs.argmin(axis=0), final_sizes)
-    schema = "id bigint, family int, label int, group_size bigint, distance double"
-    return materialize(rows.finish(state.where(F.col("name") != LINKS), report, schema)), costs
+        race.record(totals)
+    raise ConvergenceError(f"The groups did not settle in {_MAX_ITERATIONS} iterations.")
+
+
+class _Race:
+    """By start and family: the groups' ``sizes``, the ``costs``, and whether the start is ``over``."""
+
+    def __init__(self, seed_sizes: np.ndarray):
+        self.sizes = seed_sizes
+        self._seeded = seed_sizes > 0
+        self.over = ~self._seeded.any(axis=2)
+        self.costs = np.where(self.over, 0.0, np.inf)
 
+    def emptied(self) -> np.ndarray:
+        """The groups of running starts that have lost all their rows."""
+        return self._seeded & (self.sizes == 0) & ~self.over[:, :, None]
 
-def _seeds(members: DataFrame, shape: Shape, seed: int) -> list[Placement]:
+    def record(self, totals: Arrays) -> None:
+        """Take in an iteration, which measured the current groupings and made the next ones.
+
+        A start is over when it is settled, or so far behind the best that it could not catch up at its present pace.
+        """
+        costs = np.where(self.over, self.costs, totals["cost"])
+        pace = np.subtract(self.costs, costs, out=np.full(costs.shape, np.inf), where=np.isfinite(self.costs))
+        behind = costs > costs.min(axis=0) + _PATIENCE * np.abs(pace)
+        settled = (totals["restless"] <= RESTLESS_SHARE * self.sizes.sum(axis=2)) & ~self.emptied().any(axis=2)
+        self.costs, self.over = costs, self.over | settled | behind
+        self.sizes = np.where(self.over[:, :, None], self.sizes, totals["sizes"])
+
+
+def _seeds(members: DataFrame, k: int, starts: int, seed: int) -> list[Placements]:
     """Draw up to k distinct rows per start and family, each with the same chance.
 
     Weighting by distance, as k-means++ does, would pick the few very long rows, and each would stay alone.
     """
-    starts, _, k = shape
     distinct = members.groupBy("family", "fingerprint").agg(F.expr("min(id) AS id"))
     draws = distinct.selectExpr("*", f"explode(sequence(0, {starts - 1})) AS start")
-    chosen = top_rows_per_group(draws, ["start", "family"], [F.xxhash64("id", "start", F.lit(seed)), "id"], k)
-    return [tuple(row) for row in chosen.selectExpr("start", "id", "place - 1").collect()]
+    chosen = top_rows_per_group(draws, ["start", "family"], [F.xxhash64("id", "start", F.lit(seed)), "id"], k).collect()
+    return [{row.id: row.place - 1 for row in chosen if row.start == start} for start in range(starts)]
 
 
-def _refills(blocked: BlockedMatrix, state: DataFrame, emptied: np.ndarray) -> list[Placement]:
-    """For each group that has lost all its rows, one of the rows of its family that lie farthest from their means."""
+def _refills(rows: BlockedAxis, state: DataFrame, emptied: np.ndarray) -> list[Placements]:
+    """For each emptied group, one of the rows of its family that lie farthest from their means."""
+    starts, _, k = emptied.shape
+    placements = [{} for _ in range(starts)]
     if not emptied.any():
-        return []
+        return placements
 
-    def list_distances(block: Block) -> dict:
-        position, start = np.indices(block["distance"].shape, np.int32).reshape(2, -1)
-        family = block["family"][position]
-        return {"id": block.ids[position], "start": start, "family": family, "distance": block["distance"].ravel()}
+    def list_distances(start: int, block: Block) -> dict:
+        family = block["family"]
+        return {"id": block.ids, "start": np.full_like(family, start), "family": family, "distance": block["distance"]}
 
-    distances = blocked.rows.finish(state, list_distances, "id bigint, start int, family int, distance double")
-    farthest = top_rows_per_group(distances, ["start", "family"], [F.desc("distance"), "id"], emptied.shape[2])
-    placements = []
-    for row in farthest.collect():
+    schema = "id bigint, start int, family int, distance double"
+    distances = rows.finish(state, schema, *(partial(list_distances, start) for start in range(starts)))
+    for row in top_rows_per_group(distances, ["start", "family"], [F.desc("distance"), "id"], k).collect():
         labels = np.flatnonzero(emptied[row.start, row.family])
         if row.place <= len(labels):
-            placements.append((row.start, row.id, int(labels[row.place - 1])))
+            placements[row.start][row.id] = int(labels[row.place - 1])
     return placements
 
 
-def _plant(shape: Shape, seeds: list[Placement], block: Block, members: Arrays) -> Arrays:
-    """Start with only the seeds in groups."""
-    labels = np.full((len(block.ids), shape[0]), _UNASSIGNED, np.int32)
-    family = members["family"].astype(np.int32)
+def _best_groupings(rows: BlockedAxis, state: DataFrame, race: _Race) -> DataFrame:
+    best_starts, sizes = race.costs.argmin(axis=0), race.sizes
+
+    def report(start: int, block: Block) -> dict:
+        won = best_starts[block["family"]] == start
+        family, label, distance = (block[name][won] for name in ("family", "measured", "distance"))
+        size = sizes[start, family, label]
+        return {"id": block.ids[won], "family": family, "label": label, "group_size": size, "distance": distance}
+
+    schema = "id bigint, family int, label int, group_size bigint, distance double"
+    reports = (partial(report, start) for start in range(len(sizes)))
+    return materialize(rows.finish(state.where(F.col("name") != LINKS), schema, *reports))
+
+
+def _plant(shape: tuple[int, int], seeds: Placements, block: Block, members: Arrays) -> Arrays:
+    """On the rows: start with only the seeds in groups."""
+    labels, family = np.full(len(block.ids), _UNASSIGNED, np.int32), members["family"].astype(np.int32)
     return {"family": family, "energy": members["energy"], **_announce(block, labels, family, shape, seeds)}
 
 
@@ -151,59 +181,39 @@ def _sum_groups(block: Block) -> Arrays:
     return {LINKS: block.scatter(sums), "squares": np.einsum("cg,cg->g", sums, sums)}
 
 
-def _reassign(
-    sizes: np.ndarray, squares: np.ndarray, settled: np.ndarray, refills: list[Placement], block: Block
-) -> Arrays:
+def _reassign(sizes: np.ndarray, squares: np.ndarray, over: np.ndarray, refills: Placements, block: Block) -> Arrays:
     """On the rows: measure the current labels, keep that result, and move each row to its nearest mean.
 
-    Rows of a settled start keep their last result and are no longer sent.
+    Rows of a family for which the start is over keep their last result and are no longer sent.
     """
     family, labels = block["family"], block["labels"]
     distances = _distances_to_means(block, family, sizes, squares)
-    own = np.where(labels == _UNASSIGNED, np.inf, np.take_along_axis(distances, labels[:, :, None], axis=2)[:, :, 0])
-    moves = own > distances.min(axis=2) + _MARGIN
+    own = np.where(labels == _UNASSIGNED, np.inf, distances[np.arange(len(labels)), labels])
+    moves = own > distances.min(axis=1) + _MARGIN
     result = {"measured": labels, "distance": own}
-    at_rest = settled.T[family]
-    if at_rest.any():
-        result = {name: np.where(at_rest, block[name], array) for name, array in result.items()}
-    moved = np.where(at_rest, _UNASSIGNED, np.where(moves, distances.argmin(axis=2), labels)).astype(np.int32)
-
-    def per_family(values: np.ndarray) -> np.ndarray:
-        return np.stack([np.bincount(family, column, sizes.shape[1]) for column in values.T])
-
+    if over[family].any():
+        result = {name: np.where(over[family], block[name], array) for name, array in result.items()}
+    moved = np.select([over[family], moves], [_UNASSIGNED, distances.argmin(axis=1)], labels).astype(np.int32)
     # A row without a group makes its family infinitely restless.
-    restless = np.where(np.isinf(own), np.inf, moves)
-    totals = {"restless": per_family(restless), "cost": per_family(own**2)}
+    restless = np.bincount(family, np.where(np.isinf(own), np.inf, moves), len(over))
+    totals = {"restless": restless, "cost": np.bincount(family, own**2, len(over))}
     return {**result, **totals, **_announce(block, moved, family, sizes.shape, refills)}
 
 
 def _distances_to_means(block: Block, family: np.ndarray, sizes: np.ndarray, squares: np.ndarray) -> np.ndarray:
-    """By row, start and label: the distance to the mean of that group of the row's family; infinite if it is empty."""
-    dots = block.gather(block[LINKS]).reshape(-1, *sizes.shape)[np.arange(len(family)), :, family]
+    """By row and label: the distance to the mean of that group of the row's family; infinite if it is empty."""
     divisors = np.maximum(sizes, 1.0)
-    means = np.where(sizes > 0, squares / divisors**2, np.nan)
-    divisors, means = (array.swapaxes(0, 1)[family] for array in (divisors, means))
-    distances = distances_from_products(dots / divisors, block["energy"][:, None, None], means)
-    distances[np.isnan(distances)] = np.inf
+    dots = block.gather(block[LINKS]).reshape(-1, *sizes.shape)[np.arange(len(family)), family] / divisors[family]
+    distances = distances_from_products(dots, block["energy"][:, None], (squares / divisors**2)[family])
+    distances[sizes[family] == 0] = np.inf
     return distances
 
 
-def _announce(block: Block, labels: np.ndarray, family: np.ndarray, shape: Shape, placed: list[Placement]) -> Arrays:
+def _announce(block: Block, labels: np.ndarray, family: np.ndarray, shape: tuple, placed: Placements) -> Arrays:
     """Apply the placements that concern this block, and send the group indicators to the columns."""
-    for start, row_id, label in placed:
-        position = np.searchsorted(block.ids, row_id)
-        if position < len(block.ids) and block.ids[position] == row_id:
-            labels[position, start] = label
-    starts, n_families, k = shape
-    groups = np.where(labels == _UNASSIGNED, -1, (np.arange(starts) * n_families + family[:, None]) * k + labels)
-    sizes = np.bincount(groups[groups >= 0], minlength=starts * n_families * k)
+    for position in np.flatnonzero(np.isin(block.ids, np.fromiter(placed, np.int64))):
+        labels[position] = placed[block.ids[position]]
+    n_families, k = shape
+    groups = np.where(labels == _UNASSIGNED, _UNASSIGNED, family * k + labels)
+    sizes = np.bincount(groups[groups != _UNASSIGNED], minlength=n_families * k)
     return {"labels": labels, "sizes": sizes.reshape(shape), LINKS: block.scatter_indicators(groups, len(sizes))}
-
-
-def _report_best(best_starts: np.ndarray, sizes: np.ndarray, block: Block) -> dict:
-    family = block["family"]
-    chosen = (np.arange(len(family)), best_starts[family])
-    label = block["measured"][chosen]
-    size = sizes[best_starts[family], family, label]
-    distance = block["distance"][chosen]
-    return {"id": block.ids, "family": family, "label": label, "group_size": size, "distance": distance}

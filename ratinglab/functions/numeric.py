@@ -42,6 +42,11 @@ def round_off_noise(value: Column, decimals: int = 9) -> Column:
     return F.rint(value * scale) / scale + 0.0
 
 
+def dot_product(left: Column | str, right: Column | str) -> Column:
+    """The dot product of two array columns of doubles; null if either is null."""
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+
+
 def root_mean_square(error: Column) -> Column:
     """Aggregate: root of the mean squared error. Null if any error is missing, so that gaps cannot flatter a score."""
     return F.when(F.count(error) == F.count("*"), F.sqrt(F.avg(error * error)))

@@ -81,9 +81,9 @@ def sum_packed(parts: DataFrame, keys: Sequence[str], n_parts: int, down_to: int
     return parts
 
 
-def collect_sums(parts: DataFrame, key: str, n_parts: int) -> dict[str, np.ndarray]:
-    """The sum of the packed arrays (``key``, part, data) of each key, for a few arrays of model size."""
-    sums: dict[str, np.ndarray] = {}
-    for row in sum_packed(parts, [key], n_parts, down_to=_FAN_IN).collect():
-        sums[row[key]] = sums.get(row[key], 0) + unpack(bytes(row.data))
+def collect_sums(parts: DataFrame, keys: Sequence[str], n_parts: int) -> dict[tuple, np.ndarray]:
+    """The sum of the packed arrays (``keys``, part, data) of each key, for a few arrays of model size."""
+    sums: dict[tuple, np.ndarray] = {}
+    for *key, _, data in sum_packed(parts, keys, n_parts, down_to=_FAN_IN).collect():
+        sums[tuple(key)] = sums.get(tuple(key), 0) + unpack(bytes(data))
     return sums

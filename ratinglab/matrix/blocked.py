@@ -9,12 +9,14 @@ hot movie's cells thus lie with its users, a hot user's with their movies, and n
 root of their total number.
 
 A *state* is a DataFrame of named NumPy arrays per block. One step on one axis is one ``cogroup``: a kernel reads the
-arrays of its block and returns new ones, of which ``links`` is sent on to the blocks of the other axis.
+arrays of its block and returns new ones, of which ``links`` is sent on to the blocks of the other axis. Given
+several kernels, a step runs each in its own *lane* of the state, so that independent runs share the shuffles.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -31,13 +33,13 @@ from ratinglab.sources.scratch import materialize
 
 LINKS = "links"
 
-_STATE_SCHEMA = "block int, name string, part int, piece int, data binary"
+_STATE_SCHEMA = "block int, lane int, name string, part int, piece int, data binary"
 _STATE_FIELDS = pa.schema(
-    {"block": pa.int32(), "name": pa.string(), "part": pa.int32(), "piece": pa.int32(), "data": pa.binary()}
+    dict(block=pa.int32(), lane=pa.int32(), name=pa.string(), part=pa.int32(), piece=pa.int32(), data=pa.binary())
 )
 _PIECE_BYTES = 4 << 20
-_VECTOR_BYTES_PER_BLOCK = 512 << 20
-_FEWEST_CELLS_PER_BLOCK = 20_000
+_VECTOR_BYTES_PER_BLOCK = 640 << 20
+_FEWEST_CELLS_PER_BLOCK = 50_000
 _MOST_CELLS_PER_BLOCK = 4_000_000
 
 Arrays = Mapping[str, np.ndarray]
@@ -64,11 +66,11 @@ class Block:
         return sparse_product(self._entry_links, self._entry_ids, weights, vectors, self._n_links)
 
     def scatter_indicators(self, places: np.ndarray, width: int) -> np.ndarray:
-        """``scatter`` for vectors that are 0 but for a 1 at each of an id's ``places``; negative places are skipped."""
+        """``scatter`` for vectors that are 0 but for a 1 at each id's place; a negative place stands for none."""
         places = places[self._entry_ids]
-        entries, slots = np.nonzero(places >= 0)
-        targets = self._entry_links[entries].astype(np.int64) * width + places[entries, slots]
-        sums = np.bincount(targets, self._weights[entries], self._n_links * width)
+        used = places >= 0
+        targets = self._entry_links[used].astype(np.int64) * width + places[used]
+        sums = np.bincount(targets, self._weights[used], self._n_links * width)
         return sums.astype(np.float64, copy=False).reshape(-1, width)
 
     def gather(self, links: np.ndarray, ones: bool = False) -> np.ndarray:
@@ -89,13 +91,13 @@ class Block:
         own, linked = self._entry_ids[is_cell], self._entry_links[is_cell]
         return self.ids[own], _read(self._layout, "link_ids")[linked], paired_dots(vectors, own, links, linked)
 
-    def records(self, arrays: Arrays) -> pa.Table:
+    def records(self, lane: int, arrays: Arrays) -> pa.Table:
         """State rows for the arrays: the links addressed to their blocks on the other axis, the rest to this one."""
         addressed = [(self.number, name, array) for name, array in arrays.items() if name != LINKS]
         if LINKS in arrays:
             peers, firsts = np.unique(_read(self._layout, "link_peers"), return_index=True)
             addressed += [(peer, LINKS, part) for peer, part in zip(peers, np.split(arrays[LINKS], firsts[1:]))]
-        return _records(self.number, addressed)
+        return _records(self.number, lane, addressed)
 
 
 @dataclass(frozen=True)
@@ -105,39 +107,51 @@ class BlockedAxis:
     layout: DataFrame
     n_blocks: int
 
-    def start(self, table: DataFrame, kernel: Callable[[Block, Arrays], Arrays]) -> DataFrame:
-        """Make a first state from a table with one row per ``id``, whose columns the kernel gets in id order."""
+    def start(self, table: DataFrame, *kernels: Callable[[Block, Arrays], Arrays]) -> DataFrame:
+        """Make a first state from a table with one row per ``id``, whose columns a kernel gets in id order."""
 
         def run(layout: pa.Table, rows: pa.Table) -> pa.Table:
             block, rows = Block(layout), rows.sort_by("id")
-            return block.records(kernel(block, {name: rows[name].to_numpy() for name in rows.column_names}))
+            columns = {name: rows[name].to_numpy() for name in rows.column_names}
+            return pa.concat_tables(block.records(lane, kernel(block, columns)) for lane, kernel in enumerate(kernels))
 
         return self._apply(table.withColumn("block", F.expr(_block_of("id", self.n_blocks))), run, _STATE_SCHEMA)
 
-    def step(self, state: DataFrame, kernel: Callable[[Block], Arrays]) -> DataFrame:
-        """The next state. Links are used up; other arrays live on unless the kernel returns them anew."""
+    def step(self, state: DataFrame, *kernels: Callable[[Block], Arrays] | None) -> DataFrame:
+        """The next state. Links are used up; other arrays live on unless returned anew. A lane with None rests."""
 
         def run(layout: pa.Table, received: pa.Table) -> pa.Table:
             if not layout.num_rows:
                 return received
-            block = Block(layout, received)
-            arrays = kernel(block)
-            kept = received.filter(~pc.field("name").isin([LINKS, *arrays]))
-            return pa.concat_tables([kept.cast(_STATE_FIELDS), block.records(arrays)])
+            tables = []
+            for lane, kernel in enumerate(kernels):
+                own = received.filter(pc.field("lane") == lane)
+                block = Block(layout, own)
+                arrays = kernel(block) if kernel else {}
+                kept = own.filter(~pc.field("name").isin([LINKS, *arrays]))
+                tables += [kept.cast(_STATE_FIELDS), block.records(lane, arrays)]
+            return pa.concat_tables(tables)
 
         return self._apply(state, run, _STATE_SCHEMA)
 
-    def finish(self, state: DataFrame, kernel: Callable[[Block], Mapping], schema: str) -> DataFrame:
-        """Turn a state into an ordinary table, whose columns the kernel returns."""
+    def finish(self, state: DataFrame, schema: str, *kernels: Callable[[Block], Mapping]) -> DataFrame:
+        """Turn a state into an ordinary table, whose columns the kernels return."""
 
         def run(layout: pa.Table, received: pa.Table) -> pa.Table:
-            return pa.table(kernel(Block(layout, received)) if layout.num_rows else {})
+            if not layout.num_rows:
+                return pa.table({})
+            blocks = (Block(layout, received.filter(pc.field("lane") == lane)) for lane in range(len(kernels)))
+            return pa.concat_tables(pa.table(kernel(block)) for kernel, block in zip(kernels, blocks))
 
         return self._apply(state, run, schema)
 
     def totals(self, state: DataFrame, *names: str) -> dict[str, np.ndarray]:
-        """The sums over all blocks of some small arrays of a checkpointed state."""
-        return collect_sums(state.where(F.col("name").isin(*names)), "name", self.n_blocks)
+        """The sums over all blocks of some small arrays of a checkpointed state, stacked by lane."""
+        sums = collect_sums(state.where(F.col("name").isin(*names)), ["name", "lane", "piece"], self.n_blocks)
+        pieces = defaultdict(lambda: defaultdict(list))
+        for name, lane, piece in sorted(sums):
+            pieces[name][lane].append(sums[name, lane, piece])
+        return {name: np.stack([np.concatenate(lane) for lane in lanes.values()]) for name, lanes in pieces.items()}
 
     def _apply(self, other: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         layout, other = (df.repartitionById(self.n_blocks, "block").groupBy("block") for df in (self.layout, other))
@@ -154,9 +168,13 @@ class BlockedMatrix:
 
     @classmethod
     def build(cls, matrix: SparseMatrix, vector_bytes: int, n_blocks: int | None = None) -> BlockedMatrix:
-        """Lay the matrix out, by default in blocks that fit a task when each id has a vector of the given size."""
-        n_blocks = n_blocks or _enough_blocks(matrix, vector_bytes)
-        entries = _entries(matrix, n_blocks).withColumn("task", F.expr(f"block + if(on_rows, 0, {n_blocks})"))
+        """Lay the matrix out in at least ``n_blocks`` blocks, each fitting a task with vectors of the given size."""
+        placed, n_blocks = _place_cells(matrix), n_blocks or _blocks_for_cells(matrix)
+        n_ids, capacity = matrix.rows.size + matrix.columns.size, _VECTOR_BYTES_PER_BLOCK // vector_bytes
+        if n_ids > capacity:
+            placed = materialize(placed)
+            n_blocks = _blocks_for_vectors(placed, n_ids, capacity, n_blocks)
+        entries = _entries(placed, n_blocks).withColumn("task", F.expr(f"block + if(on_rows, 0, {n_blocks})"))
 
         def lay_out(group: pa.Table) -> pa.Table:
             records = _layout_records(group)
@@ -176,23 +194,36 @@ def _block_of(id_column: str, n_blocks: int) -> str:
     return f"int(pmod(xxhash64({id_column}), {n_blocks}))"
 
 
-def _enough_blocks(matrix: SparseMatrix, vector_bytes: int) -> int:
-    """A block has no more links than the matrix has ids, nor than it has entries itself."""
-    n_ids = matrix.rows.size + matrix.columns.size
-    capacity = _VECTOR_BYTES_PER_BLOCK // vector_bytes
-    cells_per_block = _MOST_CELLS_PER_BLOCK if n_ids <= capacity else min(_MOST_CELLS_PER_BLOCK, capacity)
+def _place_cells(matrix: SparseMatrix) -> DataFrame:
+    """Give each cell its ``home``, the id that stores it, and its other id as ``link_id``."""
+    sized = enrich(
+        matrix.cells,
+        (matrix.rows.summary.selectExpr("id AS row", "n_cells AS row_cells"), "row"),
+        (matrix.columns.summary.selectExpr("id AS col", "n_cells AS col_cells"), "col"),
+    )
+    return sized.selectExpr("*", "row_cells <= col_cells AS with_row").selectExpr(
+        "with_row", "if(with_row, row, col) AS home", "if(with_row, col, row) AS link_id", "value"
+    )
+
+
+def _blocks_for_cells(matrix: SparseMatrix) -> int:
+    """Enough blocks to hold the cells and, unless there are very few, to use every core."""
     cores = matrix.cells.sparkSession.sparkContext.defaultParallelism
-    return max(math.ceil(matrix.n_cells / cells_per_block), min(cores, matrix.n_cells // _FEWEST_CELLS_PER_BLOCK), 2)
+    busy = min(cores, matrix.n_cells // _FEWEST_CELLS_PER_BLOCK)
+    return max(math.ceil(matrix.n_cells / _MOST_CELLS_PER_BLOCK), busy, 2)
+
+
+def _blocks_for_vectors(placed: DataFrame, n_ids: int, capacity: int, n_blocks: int) -> int:
+    """Double the blocks until each has at most ``capacity`` ids and links. More blocks mean more links in all."""
+    per_id = placed.groupBy("link_id").agg(F.expr("pow(2, ceil(log2(count(*)))) AS cells_elsewhere"))
+    histogram = per_id.groupBy("cells_elsewhere").count().collect()
+    while n_ids + sum(ids * min(cells, n_blocks) for cells, ids in histogram) > capacity * n_blocks:
+        n_blocks *= 2
+    return n_blocks
 
 
-def _entries(matrix: SparseMatrix, n_blocks: int) -> DataFrame:
+def _entries(placed: DataFrame, n_blocks: int) -> DataFrame:
     """Both ends of every link: the cells in the block that stores them, and one entry in the linked id's block."""
-    placed = enrich(
-        matrix.cells,
-        (matrix.rows.summary.selectExpr("id AS row", "n_cells AS row_cells"), "row"),
-        (matrix.columns.summary.selectExpr("id AS col", "n_cells AS col_cells"), "col"),
-    ).selectExpr("*", "row_cells <= col_cells AS with_row")
-    placed = placed.selectExpr("*", "if(with_row, row, col) AS home", "if(with_row, col, row) AS link_id")
     home, away = _block_of("home", n_blocks), _block_of("link_id", n_blocks)
     cells = placed.selectExpr(
         "with_row AS on_rows", f"{home} AS block", "home AS id", f"{away} AS peer", "with_row", "link_id", "value"
@@ -218,12 +249,12 @@ def _layout_records(entries: pa.Table) -> pa.Table:
         "link_ids": link_ids[opens_link],
     }
     block = entries["block"][0].as_py()
-    return _records(block, [(block, name, array) for name, array in arrays.items()])
+    return _records(block, 0, [(block, name, array) for name, array in arrays.items()])
 
 
-def _records(sender: int, addressed: list[tuple[int, str, np.ndarray]]) -> pa.Table:
+def _records(sender: int, lane: int, addressed: list[tuple[int, str, np.ndarray]]) -> pa.Table:
     rows = [
-        {"block": int(block), "name": name, "part": sender, "piece": number, "data": pack(piece)}
+        {"block": int(block), "lane": lane, "name": name, "part": sender, "piece": number, "data": pack(piece)}
         for block, name, array in addressed
         for number, piece in enumerate(np.array_split(array, 1 + array.nbytes // _PIECE_BYTES))
     ]

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratinglab.functions.numeric import dot_product
 from ratinglab.matrix.sparse import SparseMatrix
 from ratinglab.matrix.svd import remaining_error, spectrum, truncated_svd
 from ratinglab.models.cohorts import worst_keys
@@ -109,8 +110,7 @@ def correct_with_factors(rows: DataFrame, factors: Version, base: str = "base")
     movies = factors.read("movie_factors").select(F.col("id").alias("movie_id"), scaled.alias("scaled"))
     users = factors.read("user_factors").toDF("user_id", "factors")
     pairs = lookup(lookup(rows.select(*PAIR).distinct(), users, "user_id", "inner"), movies, "movie_id", "inner")
-    dot = "aggregate(zip_with(factors, scaled, (a, b) -> a * b), 0D, (total, term) -> total + term)"
-    return _subtract(rows, materialize(pairs.selectExpr(*PAIR, f"{dot} AS estimate")), base)
+    return _subtract(rows, materialize(pairs.select(*PAIR, dot_product("factors", "scaled").alias("estimate"))), base)
 
 
 def _subtract(rows: DataFrame, estimates: DataFrame, base: str) -> DataFrame:

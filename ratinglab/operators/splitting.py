@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
 from operator import and_
@@ -40,20 +40,19 @@ def stratified_split(ratings: DataFrame, share: float, seed: int) -> DataFrame:
     if not 0 < share <= 1:
         raise ValueError("The share must be above 0 and at most 1.")
     ticket = lottery_ticket(seed, *PAIR)
-    spread = use_all_cores(ratings.select(*RATING_COLUMNS))
-    bucketed = materialize(spread.withColumn("bucket", F.substring(ticket, 1, _BUCKET_DIGITS)))
-    rows = bucketed.withColumns({"stratum": _stratum(bucketed), "ticket": ticket})
-    buckets = rows.groupBy("stratum", "bucket").count().toArrow()
-    cuts = _last_drawn_rows(rows, _last_buckets(buckets, Fraction(str(share))))
-
-    def of_own_cut(value: Callable[[Row], Column]) -> Column:
-        return F.coalesce(*(F.when(F.col("stratum") == cut.stratum, value(cut)) for cut in cuts), F.lit(None))
-
-    last_bucket = of_own_cut(lambda cut: F.lit(cut.bucket))
-    last_row = of_own_cut(lambda cut: F.struct(*(F.lit(cut[name]).alias(name) for name in _DRAW_ORDER)))
-    # Written into this one branch, the ticket is computed again only for the rows of the last bucket.
-    in_last_bucket = F.struct(ticket.alias("ticket"), *_DRAW_ORDER[1:]) <= last_row
-    drawn = F.when(F.col("bucket") == last_bucket, in_last_bucket).otherwise(F.col("bucket") < last_bucket)
+    bucket = F.conv(F.substring(ticket, 1, _BUCKET_DIGITS), 16, 10).cast("int")
+    bucketed = materialize(use_all_cores(ratings.select(*RATING_COLUMNS)).withColumn("bucket", bucket))
+    edges = _inner_breaks(bucketed)
+    rows = bucketed.withColumn("stratum", _by_stratum(edges, {n: n for n in range(1, len(edges) + 2)}))
+    last_buckets, quotas = _last_buckets(rows.groupBy("stratum", "bucket").count().toArrow(), Fraction(str(share)))
+    last_bucket = _by_stratum(edges, last_buckets)
+    undecided = rows.where(F.col("bucket") == last_bucket)
+    quota = _by_stratum(edges, quotas).cast("bigint")
+    cuts = _last_drawn_rows(undecided.withColumns({"ticket": ticket, "quota": quota}))
+
+    last_rows = {cut.stratum: F.struct(*(F.lit(cut[name]).alias(name) for name in _DRAW_ORDER)) for cut in cuts}
+    up_to_cut = F.struct(ticket.alias("ticket"), *_DRAW_ORDER[1:]) <= _by_stratum(edges, last_rows)
+    drawn = F.when(F.col("bucket") == last_bucket, up_to_cut).otherwise(F.col("bucket") < last_bucket)
     split = rows.select(*RATING_COLUMNS, "stratum", drawn.alias("drawn"))
     for cut in cuts:
         if cut.taken < cut.copies:
@@ -93,39 +92,34 @@ def flag_known_keys(df: DataFrame, train: DataFrame, keys: Sequence[str]) -> Dat
     return enrich(df, *known_keys(train, keys)).fillna(False, [f"known_{key}" for key in keys])
 
 
-def _stratum(ratings: DataFrame) -> Column:
-    """The number, from 1, of the right-closed interval between distinct breaks that holds the rating."""
+def _inner_breaks(ratings: DataFrame) -> list[float]:
+    """The upper edges of all strata but the last."""
     quantiles = (exact_quantile("rating", probability) for probability in _BREAK_PROBABILITIES)
-    breaks = value_counts(ratings, "rating").agg(*quantiles).first()
-    inner_breaks = sorted(set(breaks))[1:-1]
-    return sum(((F.col("rating") > edge).cast("int") for edge in inner_breaks), F.lit(1))
+    return sorted(set(value_counts(ratings, "rating").agg(*quantiles).first()))[1:-1]
 
 
-def _last_buckets(buckets: pa.Table, share: Fraction) -> dict[int, tuple[str, int]]:
-    """Per stratum, the bucket in which its quota runs out and how many rows that bucket gives."""
-    last = {}
-    for stratum, counts in buckets.sort_by("bucket").to_pandas().groupby("stratum"):
-        sizes = counts["count"].to_numpy()
+def _by_stratum(edges: list[float], values: Mapping[int, Column | int]) -> Column:
+    """The value for the row's stratum. Strata are right-closed and count from 1; an empty one needs no value."""
+    chosen = F.lit(values.get(len(edges) + 1))
+    for stratum, edge in reversed(list(enumerate(edges, start=1))):
+        chosen = F.when(F.col("rating") <= edge, values.get(stratum)).otherwise(chosen)
+    return chosen
+
+
+def _last_buckets(counts: pa.Table, share: Fraction) -> tuple[dict[int, int], dict[int, int]]:
+    """By stratum: the bucket in which its quota runs out, and how many rows that bucket gives."""
+    buckets, quotas = {}, {}
+    for stratum, own in counts.sort_by("bucket").to_pandas().groupby("stratum"):
+        sizes = own["count"].to_numpy()
         quota = math.ceil(share * int(sizes.sum()))
         position = sizes.cumsum().searchsorted(quota)
-        last[stratum] = (counts["bucket"].iloc[position], quota - int(sizes[:position].sum()))
-    return last
+        buckets[stratum], quotas[stratum] = int(own["bucket"].iloc[position]), quota - int(sizes[:position].sum())
+    return buckets, quotas
 
 
-def _last_drawn_rows(rows: DataFrame, last_buckets: dict[int, tuple[str, int]]) -> list[Row]:
+def _last_drawn_rows(undecided: DataFrame) -> list[Row]:
     """Per stratum, the last drawn row with its number of ``copies`` and how many of them are ``taken``."""
-    if not last_buckets:
-        return []
-    cases = " ".join(
-        f"WHEN stratum = {stratum} AND bucket = '{bucket}' THEN {quota}L"
-        for stratum, (bucket, quota) in last_buckets.items()
-    )
-    distinct_rows = (
-        rows.withColumn("quota", F.expr(f"CASE {cases} END"))
-        .where("quota IS NOT NULL")
-        .groupBy("stratum", "bucket", "quota", *_DRAW_ORDER)
-        .agg(F.expr("count(*) AS copies"))
-    )
+    distinct_rows = undecided.groupBy("stratum", "quota", *_DRAW_ORDER).agg(F.expr("count(*) AS copies"))
     ranked = running_totals(distinct_rows, _DRAW_ORDER, "copies", by=["stratum"])
     return ranked.selectExpr("*", "quota - running + copies AS taken").where("taken BETWEEN 1 AND copies").collect()
 

@@ -19,6 +19,7 @@ from ratinglab.operators.catalogue import attach_catalogue
 from ratinglab.operators.profile import table_profile
 from ratinglab.operators.quality import require_known_keys, require_predictions
 from ratinglab.operators.ranking import greatest_per_key
+from ratinglab.operators.sizing import use_all_cores
 from ratinglab.operators.smoothing import rating_trend
 from ratinglab.operators.splitting import split_train_holdout
 from ratinglab.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, read_archives
@@ -35,7 +36,7 @@ HOLDOUT_SEED = 1
 def save_snapshot(train: DataFrame, holdout: DataFrame, movies: DataFrame, folder: str, **extras: DataFrame) -> Version:
     """Publish ``train`` and ``holdout``, with rated_at, title and genres attached, beside ``movies`` and any extras."""
     splits = {
-        name: attach_catalogue(rows.withColumn("rated_at", epoch_to_timestamp()), movies)
+        name: attach_catalogue(use_all_cores(rows).withColumn("rated_at", epoch_to_timestamp()), movies)
         for name, rows in (("train", train), ("holdout", holdout))
     }
     return save_tables({**splits, "movies": movies, **extras}, folder)

@@ -35,7 +35,7 @@ def test_the_cheapest_start_is_returned_with_its_centroids(spark):
 def test_a_group_that_loses_all_its_rows_is_refilled(spark, monkeypatch):
     # From these seeds the middle group takes 1 and 5.4, and then loses one to each side.
     points = np.array([[0.0], [0.4], [1.0], [5.4], [5.6], [5.7], [5.8], [10.0]])
-    monkeypatch.setattr(kmeans, "_seeds", lambda *_: [(0, 0, 0), (0, 2, 1), (0, 7, 2)])
+    monkeypatch.setattr(kmeans, "_seeds", lambda *_: [{0: 0, 2: 1, 7: 2}])
     members = kmeans.kmeans(matrix_of(spark, points), 3, starts=1).assignments.toPandas().set_index("id")
     assert_settled(pd.DataFrame(points), members.group, 3)
 

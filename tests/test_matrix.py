@@ -1,12 +1,14 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
 from ratinglab.errors import TooLargeError
 from ratinglab.matrix import arrays, reshape, sparse, svd, tiles
-from ratinglab.matrix.blocked import LINKS, BlockedMatrix
+from ratinglab.matrix.blocked import _VECTOR_BYTES_PER_BLOCK, LINKS, BlockedMatrix
 from tests.support import distances_between, frame, matrix_of, rows
 
 
@@ -43,8 +45,8 @@ def test_sparse_product_sums_repeated_entries():
 
 def test_many_partial_arrays_are_summed_in_a_tree(spark):
     parts = [(name, part, arrays.pack(np.array([part, 1]))) for name in "ab" for part in range(300)]
-    sums = arrays.collect_sums(frame(spark, parts, "name string, part int, data binary"), "name", 300)
-    assert {name: list(total) for name, total in sums.items()} == {"a": [44850, 300], "b": [44850, 300]}
+    sums = arrays.collect_sums(frame(spark, parts, "name string, part int, data binary"), ["name"], 300)
+    assert {name: list(total) for (name,), total in sums.items()} == {"a": [44850, 300], "b": [44850, 300]}
 
 
 @pytest.mark.parametrize("shape", [(260, 240), (3, 2)])
@@ -60,7 +62,7 @@ def test_blocked_products_match_dense_ones(spark, skewed, shape):
 
     for matrix, expected in ((blocked, values), (blocked.transposed(), values.T)):
         sent = matrix.columns.start(matrix.matrix.columns.summary.select("id"), send)
-        product = stacked(matrix.rows.finish(sent, receive, "id bigint, product array<double>"), "product")
+        product = stacked(matrix.rows.finish(sent, "id bigint, product array<double>", receive), "product")
         assert_allclose(product, expected @ np.vander(np.arange(expected.shape[1]), 2), atol=1e-9)
 
 
@@ -70,6 +72,16 @@ def test_no_block_holds_a_hot_row_or_column(spark, skewed):
     assert max(len(arrays.unpack(bytes(row.data))) for row in layouts.collect()) < min(skewed.shape) / 2
 
 
+def test_long_vectors_get_enough_blocks(spark, skewed):
+    capacity = 150
+    blocked = BlockedMatrix.build(matrix_of(spark, skewed), _VECTOR_BYTES_PER_BLOCK // capacity)
+    for axis in (blocked.rows, blocked.columns):
+        vectors = Counter()
+        for row in axis.layout.where("name IN ('ids', 'link_ids')").collect():
+            vectors[row.block] += len(arrays.unpack(bytes(row.data)))
+        assert capacity / 4 < max(vectors.values()) <= capacity
+
+
 def test_tiles_add_up_over_bands_slices_and_strips(spark, skewed, monkeypatch):
     for name, small in (("_MOST_ROWS_PER_BAND", 70), ("_CELLS_PER_SLICE", 300), ("_DENSE_COLUMNS_AT_A_TIME", 16)):
         monkeypatch.setattr(tiles, name, small)
