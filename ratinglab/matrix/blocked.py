@@ -215,7 +215,7 @@ def _blocks_for_cells(matrix: SparseMatrix) -> int:
 
 def _blocks_for_vectors(placed: DataFrame, n_ids: int, capacity: int, n_blocks: int) -> int:
     """Double the blocks until each has at most ``capacity`` ids and links. More blocks mean more links in all."""
-    per_id = placed.groupBy("link_id").agg(F.expr("pow(2, ceil(log2(count(*)))) AS cells_elsewhere"))
+    per_id = placed.groupBy("with_row", "link_id").agg(F.expr("pow(2, ceil(log2(count(*)))) AS cells_elsewhere"))
     histogram = per_id.groupBy("cells_elsewhere").count().collect()
     while n_ids + sum(ids * min(cells, n_blocks) for cells, ids in histogram) > capacity * n_blocks:
         n_blocks *= 2

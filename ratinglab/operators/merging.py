@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratinglab.functions.weeks import DAY
 from ratinglab.operators.joins import lookup
 from ratinglab.operators.ranking import greatest_per_key
-from ratinglab.operators.sizing import fits_broadcast
+from ratinglab.operators.sizing import fits_broadcast, use_all_cores
 from ratinglab.sources import schemas
 from ratinglab.sources.keyed import KeyedTable
 from ratinglab.sources.schemas import PAIR, RATING_COLUMNS
@@ -29,7 +29,7 @@ def catalogue_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """Each pair's latest rating, ties going to the higher one."""
-    return greatest_per_key(ratings.select(*RATING_COLUMNS), PAIR, ["ts", "rating"])
+    return greatest_per_key(use_all_cores(ratings.select(*RATING_COLUMNS), PAIR), PAIR, ["ts", "rating"])
 
 
 def day_batches(feed: DataFrame, batches: int) -> list[DataFrame]:

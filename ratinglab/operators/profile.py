@@ -12,6 +12,7 @@ from ratinglab.functions.numeric import is_finite, is_whole, zero_if_missing
 from ratinglab.operators.catalogue import attach_catalogue
 from ratinglab.operators.joins import lookup
 from ratinglab.operators.ranking import greatest_per_key, number_rows
+from ratinglab.session import local_table
 from ratinglab.sources.schemas import PAIR
 from ratinglab.sources.scratch import materialize
 
@@ -85,21 +86,23 @@ def genre_match_counts(ratings: DataFrame, movies: DataFrame, patterns: Sequence
 def approximate_audience(ratings: DataFrame, movies: DataFrame, precision: int = 14) -> DataFrame:
     """Per genre, and overall under the genre '': ``n_ratings``, ``approx_users`` and ``approx_movies``.
 
-    Users are sketched per movie with HyperLogLog (2 ** precision registers) and the sketches merged per genre, so
-    neither the ratings nor their genre fan-out are ever shuffled.
+    Users are sketched per movie and the sketches merged per genre, so the genre fan-out is never shuffled. A theta
+    sketch keeps the 2 ** precision smallest hashes; its estimate depends on neither the order nor repeats of rows.
     """
     per_movie = ratings.groupBy("movie_id").agg(
-        F.expr("count(*) AS n_ratings"), F.hll_sketch_agg("user_id", precision).alias("audience")
+        F.expr("count(*) AS n_ratings"), F.theta_sketch_agg("user_id", precision).alias("audience")
     )
     genre = F.explode(F.array_append(F.coalesce(genre_list(), F.array()), ""))
+    overall_even_if_empty = local_table(ratings.sparkSession, [(0, None, "")], "n bigint, sketch binary, genre string")
     return (
         per_movie.join(movies, "movie_id", "left")
         .select("n_ratings", "audience", genre.alias("genre"))
+        .union(overall_even_if_empty)
         .groupBy("genre")
         .agg(
             F.expr("sum(n_ratings) AS n_ratings"),
-            F.expr("hll_sketch_estimate(hll_union_agg(audience)) AS approx_users"),
-            F.expr("count(*) AS approx_movies"),
+            F.theta_sketch_estimate(F.theta_union_agg("audience", precision)).alias("approx_users"),
+            F.expr("count(audience) AS approx_movies"),
         )
     )
 

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 # Spark gives a scan one task per 4 MB at most, so a smaller input leaves cores idle.
 _BYTES_PER_SCAN_TASK = 4 << 20
 # Below this, a shuffle takes longer than the work it would spread.
-_BYTES_WORTH_SPREADING = 1 << 20
+_FEWEST_BYTES_TO_SPREAD = 1 << 20
+# Up to this, it does no harm if a hot key sends most rows to one task.
+_MOST_BYTES_TO_SPREAD = 32 << 20
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -27,11 +29,11 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def use_all_cores(df: DataFrame, by: Sequence[str] = ("user_id", "movie_id", "ts")) -> DataFrame:
-    """Before costly per-row work, spread a table that is too small for its scan to fill the cluster.
+    """Before costly per-row work, spread a table that is too small for its scan to use all cores.
 
-    A table of cluster size is returned as it is.
+    Any larger table is returned as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if _BYTES_WORTH_SPREADING <= estimated_bytes(df) < cores * _BYTES_PER_SCAN_TASK:
+    if _FEWEST_BYTES_TO_SPREAD <= estimated_bytes(df) < min(cores * _BYTES_PER_SCAN_TASK, _MOST_BYTES_TO_SPREAD):
         return df.repartition(cores, *by)
     return df

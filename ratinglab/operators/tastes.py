@@ -12,6 +12,8 @@ from ratinglab.functions.numeric import zero_if_missing
 from ratinglab.operators.catalogue import fan_out_genres
 from ratinglab.operators.distributions import summarize
 from ratinglab.operators.joins import lookup
+from ratinglab.operators.sizing import use_all_cores
+from ratinglab.sources.schemas import PAIR
 
 
 def genre_stats(ratings: DataFrame, movies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -22,7 +24,7 @@ def genre_stats(ratings: DataFrame, movies: DataFrame, by: Sequence[str] = ()) -
 
 def user_genre_means(ratings: DataFrame, movies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group, user and genre: ``n`` ratings and their ``mean_rating``."""
-    fanned = fan_out_genres(ratings.select(*by, "user_id", "movie_id", "rating"), movies)
+    fanned = fan_out_genres(use_all_cores(ratings.select(*by, *PAIR, "rating"), PAIR), movies)
     return fanned.groupBy(*by, "user_id", "genre").agg(F.expr("count(*) AS n"), F.expr("avg(rating) AS mean_rating"))
 
 

@@ -6,6 +6,10 @@ are kept in the state store, which should be RocksDB on a cluster.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,9 +28,24 @@ from ratinglab.sources.versions import read_appended, save_tables
 from ratinglab.streaming.batches import publish_batches
 
 
+def distinct_events(feed: DataFrame) -> DataFrame:
+    """Each event once, of a stream or of a stored feed.
+
+    Spark shuffles a stream's duplicates without combining them first, so a flood of copies of one event would all
+    reach one task. They are thinned out where they are read.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["event_id"], return_index=True)
+            yield batch.take(firsts)
+
+    return (feed.mapInArrow(thin, feed.schema) if feed.isStreaming else feed).dropDuplicates(["event_id"])
+
+
 def valid_events(feed: DataFrame) -> DataFrame:
-    """Each valid event once, of a stream or of a stored feed."""
-    return feed.where(is_valid_rating()).dropDuplicates(["event_id"])
+    """Each valid event once."""
+    return distinct_events(feed.where(is_valid_rating()))
 
 
 def start_cleaning(feed: DataFrame, movies: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
@@ -37,7 +56,7 @@ def start_cleaning(feed: DataFrame, movies: DataFrame, out_dir: str, every: str
         clean = attach_catalogue(events.where(is_valid_rating()), movies)
         save_tables({"clean": clean, "invalid": events.where(~is_valid_rating())}, out_dir, number)
 
-    return publish_batches(feed.dropDuplicates(["event_id"]), out_dir, publish, every)
+    return publish_batches(distinct_events(feed), out_dir, publish, every)
 
 
 def clean_events(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratinglab.operators import smoothing
 from ratinglab.operators.distributions import box_stats, histogram, summarize
+from ratinglab.operators.profile import approximate_audience
 from ratinglab.operators.ranking import greatest_per_key, number_rows, running_totals, top_rows_per_group
 from ratinglab.operators.smoothing import fill_gaps, loess
 from tests.support import frame, physical_plan, rows, setting
@@ -67,6 +68,15 @@ def test_statistics_stay_exact_for_a_hot_group_with_a_hot_value(spark, many_rang
         assert summary[1:] == pytest.approx((len(own), own.mean(), median, own.std(ddof=1)))
 
 
+def test_audience_estimates_ignore_repeats_and_order(spark, many_ranges):
+    ratings = spark.range(120_000).selectExpr("id AS user_id", "if(id % 3 = 0, 0, id % 2000) AS movie_id")
+    movies = spark.range(2000).selectExpr("id AS movie_id", "if(id % 2 = 0, 'even', 'odd') AS genres")
+    repeated = ratings.union(ratings.where("user_id % 7 = 0")).repartition(5)
+    once, again = (rows(approximate_audience(df, movies), "genre", "approx_users") for df in (ratings, repeated))
+    assert once == again
+    assert dict(once) == pytest.approx({"": 120_000, "even": 80_000, "odd": 40_000}, rel=0.03)
+
+
 def test_histogram_edges_and_empty_bins(spark):
     values = [("a", v) for v in (0.0, 1 - 1e-10, 1 - 1e-8, 4.0, None)] + [("same", 2.0)] * 2
     df = frame(spark, values, "g string, v double")

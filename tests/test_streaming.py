@@ -71,6 +71,13 @@ def test_cleaning_stores_each_event_once(spark, deliver, out, monkeypatch, publi
     assert rows(feed.invalid_events(spark, out), "event_id") == [(3,)]
 
 
+def test_a_flood_of_copies_does_not_reach_the_state_store(spark, deliver, out):
+    query = feed.start_cleaning(deliver(FIRST + [FIRST[0]] * 30_000), frame(spark, [], schemas.MOVIES), out)
+    query.awaitTermination()
+    assert rows(feed.clean_events(spark, out), "event_id") == [(1,), (2,)]
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_late_event_revises_its_week(spark, deliver, out, monkeypatch):
     crash(monkeypatch, lambda: feed.start_weekly_means(deliver(FIRST), 3.0, out), published=True)
     assert rows(feed.weekly_table(spark, out).read())[0] == (SUNDAY, 1, 5.0, 2.0)
