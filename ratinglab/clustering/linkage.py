@@ -77,13 +77,16 @@ def complete_linkage(matrix: SparseMatrix, only: DataFrame | None = None) -> Den
 def groups_within(matrix: SparseMatrix, diameter: float) -> DataFrame:
     """Clusters (id, cluster_id, cluster_size) no wider than ``diameter``, no two of which could be joined.
 
-    Only rows that are too far from some other row need the linkage. Each of the others fits any cluster and joins
-    the largest.
+    Rows no longer than half the diameter all fit together, so only the few long ones need the linkage. The short
+    ones then join the largest cluster that none of them is too far from, or else form their own.
     """
-    too_far = pairwise_distances(matrix, beyond=diameter)
-    contested = matrix.rows.summary.join(too_far.selectExpr("stack(2, id_a, id_b) AS id").distinct(), "id", "left_semi")
-    clusters = complete_linkage(matrix, contested).cut(height=diameter)
-    largest = clusters.orderBy(F.desc("cluster_size"), "cluster_id").limit(1).select("cluster_id").scalar()
+    long_rows = matrix.rows.summary.where(F.col("energy") > (diameter / 2) ** 2)
+    clusters = complete_linkage(matrix, long_rows).cut(height=diameter)
+    too_far = pairwise_distances(matrix, beyond=diameter).selectExpr("stack(2, id_a, id_b, id_b, id_a) AS (id, other)")
+    far_from_short = too_far.join(long_rows.selectExpr("id AS other"), "other", "left_anti")
+    closed = far_from_short.join(clusters, "id").select("cluster_id").distinct()
+    hosts = clusters.join(closed, "cluster_id", "left_anti")
+    largest = hosts.orderBy(F.desc("cluster_size"), "cluster_id").limit(1).select("cluster_id").scalar()
     together = Window.partitionBy("label")
     return (
         matrix.rows.summary.join(clusters, "id", "left")

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from ratinglab.session import shuffle_partitions
+
 # No task, and not the application's main process either, adds up more partial arrays than this.
 _FAN_IN = 16
 # Numbers gathered at a time in the sparse product; small enough to stay in the processor's cache.
@@ -66,6 +68,13 @@ def list_column(vectors: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, vectors.astype(np.float64).ravel())
 
 
+def in_numbered_groups(df: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Group by a column that counts from 0, dealing the groups out evenly, where hashing would let some collide."""
+    spark = df.sparkSession
+    n_partitions = min(n_groups, max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism))
+    return df.repartitionById(n_partitions, number).groupBy(number)
+
+
 def sum_packed(parts: DataFrame, keys: Sequence[str], n_parts: int, down_to: int = 1) -> DataFrame:
     """Add up packed arrays (``keys``, part, data) in a tree, until at most ``down_to`` parts are left per key."""
 

@@ -26,18 +26,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratinglab.matrix.arrays import collect_sums, pack, paired_dots, sparse_product, unpack
+from ratinglab.matrix.arrays import collect_sums, in_numbered_groups, pack, paired_dots, sparse_product, unpack
 from ratinglab.matrix.sparse import SparseMatrix
 from ratinglab.operators.joins import enrich
+from ratinglab.sources.schemas import column_types
 from ratinglab.sources.scratch import materialize
 
 LINKS = "links"
 
-_STATE_SCHEMA = "block int, lane int, name string, part int, piece int, data binary"
-_STATE_FIELDS = pa.schema(
-    dict(block=pa.int32(), lane=pa.int32(), name=pa.string(), part=pa.int32(), piece=pa.int32(), data=pa.binary())
-)
+# ``part`` is the sending block. ``data`` is a packed array, or bare vectors whose NumPy type ``form`` gives.
+_STATE_SCHEMA = "block int, lane int, name string, part int, piece int, form string, data binary"
+_ARROW_TYPES = {"int": pa.int32(), "string": pa.string(), "binary": pa.binary()}
+_STATE_FIELDS = pa.schema({name: _ARROW_TYPES[kind] for name, kind in column_types(_STATE_SCHEMA).items()})
 _PIECE_BYTES = 4 << 20
+# Among more blocks than this, any two share so few links that packing them pair by pair would cost more than it saves.
+_MOST_BLOCKS_FOR_PACKING = 256
 _VECTOR_BYTES_PER_BLOCK = 640 << 20
 _FEWEST_CELLS_PER_BLOCK = 50_000
 _MOST_CELLS_PER_BLOCK = 4_000_000
@@ -58,7 +61,8 @@ class Block:
         self._n_links = int(self._entry_links[-1]) + 1
 
     def __getitem__(self, name: str) -> np.ndarray:
-        return _read(self._state, name)
+        array = _read(self._state, name)
+        return array.reshape(self._n_links, array.size // self._n_links) if name == LINKS else array
 
     def scatter(self, vectors: np.ndarray, ones: bool = False) -> np.ndarray:
         """Turn one vector per id into links. With ``ones``, every listed cell counts as 1."""
@@ -91,13 +95,17 @@ class Block:
         own, linked = self._entry_ids[is_cell], self._entry_links[is_cell]
         return self.ids[own], _read(self._layout, "link_ids")[linked], paired_dots(vectors, own, links, linked)
 
-    def records(self, lane: int, arrays: Arrays) -> pa.Table:
+    def records(self, lane: int, arrays: Arrays, pack_links: bool) -> pa.Table:
         """State rows for the arrays: the links addressed to their blocks on the other axis, the rest to this one."""
         addressed = [(self.number, name, array) for name, array in arrays.items() if name != LINKS]
+        tables = []
         if LINKS in arrays:
             peers, firsts = np.unique(_read(self._layout, "link_peers"), return_index=True)
-            addressed += [(peer, LINKS, part) for peer, part in zip(peers, np.split(arrays[LINKS], firsts[1:]))]
-        return _records(self.number, lane, addressed)
+            if pack_links:
+                addressed += [(peer, LINKS, part) for peer, part in zip(peers, np.split(arrays[LINKS], firsts[1:]))]
+            else:
+                tables.append(_bare_links(self.number, lane, peers, firsts, arrays[LINKS]))
+        return pa.concat_tables([*tables, _records(self.number, lane, addressed)])
 
 
 @dataclass(frozen=True)
@@ -109,16 +117,19 @@ class BlockedAxis:
 
     def start(self, table: DataFrame, *kernels: Callable[[Block, Arrays], Arrays]) -> DataFrame:
         """Make a first state from a table with one row per ``id``, whose columns a kernel gets in id order."""
+        pack_links = self.n_blocks <= _MOST_BLOCKS_FOR_PACKING
 
         def run(layout: pa.Table, rows: pa.Table) -> pa.Table:
             block, rows = Block(layout), rows.sort_by("id")
             columns = {name: rows[name].to_numpy() for name in rows.column_names}
-            return pa.concat_tables(block.records(lane, kernel(block, columns)) for lane, kernel in enumerate(kernels))
+            states = (kernel(block, columns) for kernel in kernels)
+            return pa.concat_tables(block.records(lane, arrays, pack_links) for lane, arrays in enumerate(states))
 
         return self._apply(table.withColumn("block", F.expr(_block_of("id", self.n_blocks))), run, _STATE_SCHEMA)
 
     def step(self, state: DataFrame, *kernels: Callable[[Block], Arrays] | None) -> DataFrame:
         """The next state. Links are used up; other arrays live on unless returned anew. A lane with None rests."""
+        pack_links = self.n_blocks <= _MOST_BLOCKS_FOR_PACKING
 
         def run(layout: pa.Table, received: pa.Table) -> pa.Table:
             if not layout.num_rows:
@@ -129,7 +140,7 @@ class BlockedAxis:
                 block = Block(layout, own)
                 arrays = kernel(block) if kernel else {}
                 kept = own.filter(~pc.field("name").isin([LINKS, *arrays]))
-                tables += [kept.cast(_STATE_FIELDS), block.records(lane, arrays)]
+                tables += [kept.cast(_STATE_FIELDS), block.records(lane, arrays, pack_links)]
             return pa.concat_tables(tables)
 
         return self._apply(state, run, _STATE_SCHEMA)
@@ -154,7 +165,7 @@ class BlockedAxis:
         return {name: np.stack([np.concatenate(lane) for lane in lanes.values()]) for name, lanes in pieces.items()}
 
     def _apply(self, other: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        layout, other = (df.repartitionById(self.n_blocks, "block").groupBy("block") for df in (self.layout, other))
+        layout, other = (in_numbered_groups(df, "block", self.n_blocks) for df in (self.layout, other))
         return layout.cogroup(other).applyInArrow(function, schema)
 
 
@@ -180,7 +191,7 @@ class BlockedMatrix:
             records = _layout_records(group)
             return records.append_column("on_rows", pa.repeat(group["on_rows"][0], records.num_rows))
 
-        grouped = entries.repartitionById(2 * n_blocks, "task").groupBy("task")
+        grouped = in_numbered_groups(entries, "task", 2 * n_blocks)
         layout = materialize(grouped.applyInArrow(lay_out, f"{_STATE_SCHEMA}, on_rows boolean"))
         rows, columns = (layout.where(side).drop("on_rows") for side in ("on_rows", "NOT on_rows"))
         return cls(matrix, BlockedAxis(rows, n_blocks), BlockedAxis(columns, n_blocks))
@@ -261,7 +272,20 @@ def _records(sender: int, lane: int, addressed: list[tuple[int, str, np.ndarray]
     return pa.Table.from_pylist(rows, _STATE_FIELDS)
 
 
+def _bare_links(sender: int, lane: int, peers: np.ndarray, firsts: np.ndarray, links: np.ndarray) -> pa.Table:
+    """One record per peer, each a slice of the same buffer, without a Python step per record."""
+    offsets = (np.append(firsts, len(links)) * links.shape[1] * links.itemsize).astype(np.int32)
+    data = pa.Array.from_buffers(pa.binary(), len(peers), [None, pa.py_buffer(offsets), pa.py_buffer(links.tobytes())])
+    labels = (pa.repeat(label, len(peers)) for label in (lane, LINKS, sender, 0, links.dtype.str))
+    return pa.table([peers, *labels, data], _STATE_FIELDS.names).cast(_STATE_FIELDS)
+
+
 def _read(records: pa.Table, name: str) -> np.ndarray:
-    labels = zip(*(records[column].to_pylist() for column in ("name", "part", "piece")), range(records.num_rows))
-    positions = [label[-1] for label in sorted(labels) if label[0] == name]
-    return np.concatenate([unpack(records["data"][position].as_buffer()) for position in positions])
+    """The array of that name, put together in the order of its senders; bare vectors come back flat."""
+    positions = np.flatnonzero(pc.equal(records["name"], name))
+    positions = positions[np.lexsort([records[key].to_numpy()[positions] for key in ("piece", "part")])]
+    form = records["form"][positions[0]].as_py()
+    if form is None:
+        return np.concatenate([unpack(records["data"][position].as_buffer()) for position in positions])
+    data = records["data"].take(positions).combine_chunks()
+    return np.frombuffer(data.buffers()[2][: data.total_values_length], form)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.errors import TooLargeError
-from ratinglab.matrix.arrays import pack, sum_packed, unpack
+from ratinglab.matrix.arrays import in_numbered_groups, pack, sum_packed, unpack
 from ratinglab.matrix.sparse import SparseMatrix
 
 # The square of this many doubles is 288 MB.
@@ -73,16 +73,15 @@ def row_products(matrix: SparseMatrix, only: DataFrame | None = None, count_shar
     positions = matrix.cells.sparkSession.createDataFrame(pa.table({"row": ids, "position": np.arange(len(ids))}))
     band = f"position div {band_size}"
     n_tiles = n_bands * (n_bands + 1) // 2
-    parts = (
+    copies = (
         matrix.cells.join(F.broadcast(positions), "row")
         .selectExpr("position", "col", "value", f"int(pmod(xxhash64(col), {n_slices})) AS part")
         .selectExpr("*", f"explode(sequence(0, {n_bands - 1})) AS other")
         .selectExpr("* EXCEPT (other)", f"least({band}, other) AS low", f"greatest({band}, other) AS high")
         .selectExpr("*", f"int(part * {n_tiles} + high * (high + 1) div 2 + low) AS task")
-        .repartitionById(n_tiles * n_slices, "task")
-        .groupBy("task")
-        .applyInArrow(multiply, "first int, second int, part int, data binary")
     )
+    tasks = in_numbered_groups(copies, "task", n_tiles * n_slices)
+    parts = tasks.applyInArrow(multiply, "first int, second int, part int, data binary")
     return RowProducts(ids, energies, sum_packed(parts, ["first", "second"], n_slices).drop("part"))
 
 

@@ -19,11 +19,12 @@ def create_folder(spark: SparkSession, path: str) -> str:
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of a folder's entries; none if the folder does not exist."""
+    """Sorted names of a folder's visible entries; none if the folder does not exist."""
     filesystem, location = resolve(spark, folder)
     if not filesystem.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+    names = (status.getPath().getName() for status in filesystem.listStatus(location))
+    return sorted(name for name in names if not name.startswith("."))
 
 
 def create_empty_file(spark: SparkSession, path: str) -> None:

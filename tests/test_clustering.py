@@ -7,6 +7,7 @@ from numpy.testing import assert_allclose
 
 from ratinglab.clustering import kmeans, linkage, profile
 from ratinglab.clustering.divisive import divisive_tree
+from ratinglab.matrix.blocked import BlockedMatrix
 from tests.brute_force import assert_divisive_tree, assert_settled, assert_tight_and_maximal, greedy_merges
 from tests.support import distances_between, matrix_of, rows
 
@@ -32,6 +33,12 @@ def test_the_cheapest_start_is_returned_with_its_centroids(spark):
     assert_allclose(centroids, pd.DataFrame(SCATTERED).groupby(members.group).mean().values.ravel())
 
 
+def test_the_grouping_does_not_depend_on_the_number_of_blocks(spark):
+    matrix = matrix_of(spark, SCATTERED)
+    few, many = (kmeans.kmeans(BlockedMatrix.build(matrix, 8, n), 3, starts=2).assignments for n in (2, 300))
+    assert_allclose(rows(few), rows(many), atol=1e-9)
+
+
 def test_a_group_that_loses_all_its_rows_is_refilled(spark, monkeypatch):
     # From these seeds the middle group takes 1 and 5.4, and then loses one to each side.
     points = np.array([[0.0], [0.4], [1.0], [5.4], [5.6], [5.7], [5.8], [10.0]])
@@ -64,7 +71,7 @@ def test_linkage_breaks_ties_by_id(spark):
     assert rows(tree.cut(count=99).select("n_clusters").distinct()) == [(70,)]
 
 
-@pytest.mark.parametrize("diameter", [2.0, 4.5])
+@pytest.mark.parametrize("diameter", [2.0, 3.0, 4.5])
 def test_groups_are_tight_and_cannot_be_joined(spark, diameter):
     groups = linkage.groups_within(matrix_of(spark, SCATTERED), diameter).toPandas()
     assert groups.cluster_id.nunique() > 1

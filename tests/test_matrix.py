@@ -49,10 +49,10 @@ def test_many_partial_arrays_are_summed_in_a_tree(spark):
     assert {name: list(total) for (name,), total in sums.items()} == {"a": [44850, 300], "b": [44850, 300]}
 
 
-@pytest.mark.parametrize("shape", [(260, 240), (3, 2)])
-def test_blocked_products_match_dense_ones(spark, skewed, shape):
+@pytest.mark.parametrize(("shape", "n_blocks"), [((260, 240), 6), ((3, 2), 6), ((260, 240), 300)])
+def test_blocked_products_match_dense_ones(spark, skewed, shape, n_blocks):
     values = skewed[: shape[0], : shape[1]]
-    blocked = BlockedMatrix.build(matrix_of(spark, values), 16, n_blocks=6)
+    blocked = BlockedMatrix.build(matrix_of(spark, values), 16, n_blocks)
 
     def send(block, _):
         return {LINKS: block.scatter(np.column_stack([block.ids, np.ones(len(block.ids))]))}
