@@ -55,14 +55,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         filesystem.delete(location, True)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a table once, store it as Parquet and read it back.
+def materialize(df: DataFrame, **options: str) -> DataFrame:
+    """Compute a table once, store it as Parquet with any further writer ``options``, and read it back.
 
     Besides cutting the lineage, this gives later joins the table's true size and lets later scans prune columns.
     """
     spark = df.sparkSession
     path = f"{_scope.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
-    write_parquet(df, path)
+    write_parquet(df, path, **options)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -79,9 +79,9 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
+def write_parquet(df: DataFrame, path: str, **options: str) -> None:
     """Write a table to a path that must not exist yet."""
     # Computed doubles hardly ever repeat, so building a dictionary for them is wasted work.
     computed = [name for name, kind in df.dtypes if kind == "double" and name != "rating"]
-    options = {f"parquet.enable.dictionary#{name}": False for name in computed}
+    options |= {f"parquet.enable.dictionary#{name}": "false" for name in computed}
     df.write.options(**options).option("parquet.block.row.count.limit", _ROWS_PER_ROW_GROUP).parquet(path)
