@@ -1,0 +1,41 @@
+"""Connected components by alternating large and small stars (Kiveris et al. 2014)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ratinglab.sources.scratch import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For a table of two id columns, (node, component) of every node that can reach a smaller one: the smallest.
+
+    Long chains shrink geometrically, and links never multiply. A node's neighbours are only aggregated or joined to,
+    never collected, so a hub does no harm. Repeated links, loops and links with a null end are ignored.
+    """
+    ends = links.toDF("a", "b").where("a != b")
+    edges = materialize(ends.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct())
+    while not _are_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)))
+    return edges.toDF("node", "component")
+
+
+def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
+    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hand every node's larger neighbours over to its smallest one."""
+    return edges.join(_least_neighbours(edges, "low"), "low", "left").selectExpr("high", "coalesce(least, low) AS low")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Hand every node's smaller neighbours over to its smallest one."""
+    joined = edges.join(_least_neighbours(edges, "high"), "high")
+    return joined.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    return ends.groupBy("node").agg(F.expr("max(is_high) = 1 AND count(*) > 1 AS inner")).where("inner").isEmpty()
