@@ -23,8 +23,9 @@ from ratinglab.llm.tokenizing import ID_TYPE, Encoder
 from ratinglab.operators.ranking import number_rows, running_totals
 from ratinglab.sources.scratch import materialize
 
+_TOKENIZED = "ids binary, doc_tokens bigint, curve_key bigint"
 _HASHED_DIMENSIONS = 4096
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 4 << 20
 # The logistic function of this multiple of a standard normal value is nearly uniform.
 _NORMAL_TO_LOGISTIC = 1.702
 
@@ -51,12 +52,16 @@ def pack_documents(
     if length < 1 or not 1 <= dimensions <= 63:
         raise ValueError("The length must be positive, and the dimensions from 1 to 63.")
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text("utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def start_task():
+        # A worker keeps its copy of a broadcast between tasks, and with it the words that the encoder remembers.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
         projection = np.random.default_rng(seed).standard_normal((dimensions, _HASHED_DIMENSIONS))
-        return partial(_tokenize, Encoder(definition), end_id, projection)
+        return partial(_tokenize, shared.value["encoder"], end_id, projection)
 
-    tokenized = annotate(docs.select("doc_id", "text"), start_task, "ids binary, doc_tokens bigint, curve_key bigint")
+    tokenized = annotate(docs.select("doc_id", "text"), start_task, _TOKENIZED, slice_bytes=_SLICE_BYTES)
     rows = tokenized.drop("text").withColumns({"digest": F.xxhash64("ids"), "row": F.monotonically_increasing_id()})
     stored = materialize(rows, compression="zstd")
     placed = stored.select("row", "doc_id", "doc_tokens", "ids").join(_places(stored.drop("ids")), "row")

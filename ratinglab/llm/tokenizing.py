@@ -1,4 +1,4 @@
-"""Token ids of whole texts, with each distinct word tokenised only once per task."""
+"""Token ids of whole texts, with frequent words tokenised only once."""
 
 from __future__ import annotations
 
@@ -14,15 +14,13 @@ from ratinglab.llm.text import binary_column, decoded, offsets_of, utf8_bytes
 ID_TYPE = np.dtype("<u4")
 
 _WORDS_PER_CALL = 128
-_MOST_REMEMBERED_BYTES = 96 << 20
-# What Python spends on a dictionary entry and its two bytes objects.
-_ENTRY_BYTES = 128
+_MOST_REMEMBERED_BYTES = 32 << 20
 # The last byte but one, in UTF-8, of the white-space characters beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
 
 class Encoder:
-    """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``. Create it once per task.
+    """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     A byte-level BPE never merges across the end of a word, that is, from another character into white space. Its
     texts are cut there and the ids of the pieces are remembered. Any other tokenizer gets the texts whole.
@@ -33,8 +31,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(json.loads(definition))
-        self._remembered: dict[bytes, bytes] = {}
-        self._remembered_bytes = 0
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of the texts in them."""
@@ -45,27 +42,24 @@ class Encoder:
         is_cut = _word_ends(data)
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
-        words = binary_column(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if self._remembered_bytes > _MOST_REMEMBERED_BYTES:
-            self._remembered, self._remembered_bytes = {}, 0
-        self._remember([word for word in distinct if word not in self._remembered])
-        known = pa.array([self._remembered[word] for word in distinct], pa.large_binary())
-        ids, word_starts = utf8_bytes(known.take(words.indices))
+        if self._words.nbytes + self._ids.nbytes > _MOST_REMEMBERED_BYTES:
+            # The words met first include the frequent ones.
+            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
+        n_known = len(self._words)
+        numbered = pa.concat_arrays([self._words, binary_column(data, cuts)]).dictionary_encode()
+        new_ids = self._ids_of(numbered.dictionary[n_known:])
+        self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, new_ids])
+        ids, word_starts = utf8_bytes(self._ids.take(numbered.indices[n_known:]))
         return ids.view(ID_TYPE), word_starts[np.searchsorted(cuts, text_starts)] // ID_TYPE.itemsize
 
-    def _remember(self, words: list[bytes]) -> None:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
         """Tokenise many words per call, and tell their ids apart by the tokens' lengths in bytes."""
-        if not words:
-            return
-        data, starts = utf8_bytes(pa.array(words, pa.large_binary()))
+        data, starts = utf8_bytes(words)
         opens_call = ~_word_ends(data)[starts]
         opens_call[::_WORDS_PER_CALL] = True
         ids, _ = self._encode(decoded(binary_column(data, starts[opens_call])))
         firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), starts)
-        encoded = binary_column(ids, firsts * ID_TYPE.itemsize)
-        self._remembered.update(zip(words, encoded.to_numpy(zero_copy_only=False).tolist()))
-        self._remembered_bytes += data.nbytes + ids.nbytes + _ENTRY_BYTES * len(words)
+        return binary_column(ids, firsts * ID_TYPE.itemsize)
 
     def _encode(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # One text per call keeps the library on this task's own core.
