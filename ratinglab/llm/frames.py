@@ -13,9 +13,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratinglab.llm.text import SLICE_BYTES, offsets_of, slice_bounds
+from ratinglab.sources.scratch import materialize
 
 Kernel = Callable[..., Sequence]
 
+_MOST_BROADCAST_ROWS = 1_000_000
+
 
 def private_name() -> str:
     """A name for a working column that no column of the input has."""
@@ -69,6 +72,17 @@ def attach(docs: DataFrame, table: DataFrame, key: str = "doc_id", how: str = "l
     return kept.join(table.withColumnRenamed(key, name), F.col(key).eqNullSafe(F.col(name)), how).drop(name)
 
 
+def small_side(table: DataFrame) -> DataFrame:
+    """Store a narrow table that is about to be joined to texts, and mark it for broadcast if it has few enough rows.
+
+    The alternative is to shuffle the texts, which justifies a larger broadcast than Spark's usual limit. That happens
+    to a longer table, and in a session that has broadcasts off.
+    """
+    stored = materialize(table)
+    allowed = not table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return F.broadcast(stored) if allowed and stored.count() <= _MOST_BROADCAST_ROWS else stored
+
+
 def keeping_columns(docs: DataFrame, used: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply a step that sees only the ``used`` columns by name, and return exactly the columns of ``docs``.
 
