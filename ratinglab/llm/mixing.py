@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratinglab.functions.hashing import uniform
 from ratinglab.llm.frames import attach, private_name, whole_text
 from ratinglab.llm.text import WORD
 from ratinglab.operators.ranking import number_rows
@@ -78,12 +79,11 @@ def draw_copies(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame
     empty text has size 0. A source without words, or without a target, gets no copies.
     """
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", whole_text()), 11) / float(1 << 53)
     # Sizing and drawing before the join keeps the text out of it, unless the caller asks for the text.
     size, draw = private_name(), private_name()
-    joined = attach(docs.withColumns({size: word_count(), draw: uniform}), targets, "source")
+    sized = docs.withColumns({size: word_count(), draw: uniform(F.lit(seed), "doc_id", whole_text())})
     copies = F.floor(rate) + (F.col(draw) < rate - F.floor(rate)).cast("bigint")
-    return joined.withColumns({"size": F.col(size), "copies": copies}).drop(size, draw)
+    return attach(sized, targets, "source").withColumns({"size": F.col(size), "copies": copies}).drop(size, draw)
 
 
 def repeat_documents(drawn: DataFrame) -> DataFrame:
