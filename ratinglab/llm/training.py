@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratinglab.llm.blocks import BLOCKS, Columns, per_bucket, sum_by_key, to_blocks
-from ratinglab.llm.frames import whole_text
+from ratinglab.llm.frames import small_side, whole_text
 from ratinglab.llm.text import mix, run_starts, slots, text_slices
 from ratinglab.session import shuffle_partitions
 from ratinglab.sources.scratch import materialize
@@ -28,7 +28,7 @@ def one_label_each(labels: DataFrame) -> DataFrame:
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, text, label) of the documents that have a label."""
-    return docs.select("doc_id", whole_text().alias("text")).join(one_label_each(labels), "doc_id")
+    return docs.select("doc_id", whole_text().alias("text")).join(small_side(one_label_each(labels)), "doc_id")
 
 
 def training_sample(
