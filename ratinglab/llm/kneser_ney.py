@@ -187,15 +187,10 @@ def _finish_shard(model: NgramModel, n: int, shard: int, columns: Columns) -> pa
     model.ngrams(n).write(model.folder, shard, mix(*words)[real], [value[real] for value in values])
     seen = values[0] > 0
     words, count, real = [word[seen] for word in words], values[0][seen], real[seen]
-    count = count.astype(np.min_scalar_type(count.max(initial=0)))
-    follower = count[real]
-    as_suffix = np.concatenate([np.where(real, 1, count), np.zeros(len(follower), bool)])
-    as_prefix = [
-        np.concatenate([np.zeros(len(count), bool), statistic])
-        for statistic in (follower, follower == 1, follower == 2, follower >= 3)
-    ]
-    shorter = [np.concatenate([later, earlier[real]]) for earlier, later in zip(words, words[1:])]
-    return _summed_blocks(model, shorter, [as_suffix, *as_prefix])
+    follower, nothing = count[real], np.zeros(len(count), bool)
+    suffixes = _summed_blocks(model, words[1:], [np.where(real, 1, count)])
+    as_context = [nothing[real], follower, follower == 1, follower == 2, follower >= 3]
+    return pa.concat_batches([suffixes, _summed_blocks(model, [word[real] for word in words[:-1]], as_context)])
 
 
 def _with_discounts(spark: SparkSession, model: NgramModel) -> NgramModel:
