@@ -27,14 +27,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratinglab.llm.components import connected_components
-from ratinglab.llm.frames import annotate, attach, private_name, whole_text
+from ratinglab.llm.frames import annotate, attach, private_name, small_side, whole_text
 from ratinglab.llm.shared_shingles import FREQUENCY_CLASSES, count_shared_shingles
-from ratinglab.llm.shingles import Similarity
+from ratinglab.llm.shingles import SKETCH_WORDS, Similarity, parity_sketches
 from ratinglab.llm.text import decoded, ranges, run_starts, text_slices
 from ratinglab.operators.ranking import top_rows_per_group
 from ratinglab.sources.scratch import materialize, materialize_all
 
 _LINK = ("left_id", "right_id")
+# The postings of one component in one list.
+_PART = ["list", "other_component"]
 _SET_COLUMNS = ("set_id", "component", "size", *FREQUENCY_CLASSES)
 _SIGNATURES = {
     "band": "bigint",
@@ -63,10 +65,10 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """Per input row, its doc_id, ``n_shingles`` and ``component_id``: the smallest doc_id that links lead to."""
     members, sets = _linkable_sets(docs, similarity)
     first_groups = connected_components(_verified(_first_candidates(sets, similarity), sets, similarity).select(*_LINK))
-    grouped = materialize(_with_component(sets, first_groups, "component"), compression="zstd")
-    shared = count_shared_shingles(grouped.selectExpr("component AS owner", "text"), similarity, _total(sets, "size"))
-    outside = materialize(shared.select(F.col("owner").alias("component"), _n_shared().alias("n_outside")))
-    unsettled = materialize(grouped.join(outside, "component").where(f"100 * n_outside >= {similarity.percent} * size"))
+    grouped = materialize(_with_component(sets.drop(*FREQUENCY_CLASSES), first_groups, "component"), compression="zstd")
+    by_component = grouped.selectExpr("set_id AS id", "component", "text")
+    outside = count_shared_shingles(by_component, similarity, _total(sets, "size")).withColumnRenamed("id", "set_id")
+    unsettled = materialize(grouped.join(outside, "set_id").where(_shares_enough(similarity)))
     bridges = _verified(_pigeonhole_candidates(unsettled, similarity), unsettled, similarity).select(*_LINK)
     groups = connected_components(first_groups.union(bridges).union(members.select("doc_id", "representative")))
     return _with_component(members, groups, "component_id").select("doc_id", "n_shingles", "component_id")
@@ -81,10 +83,10 @@ def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -
     firsts = similarity_groups(docs, similarity).where("doc_id <=> component_id")
     counted = materialize(firsts.groupBy("doc_id").agg(F.count("doc_id").alias(rows)))
     single, repeated = counted.where(F.col(rows) <= 1), counted.where(F.col(rows) > 1)
-    kept = attach(docs, single, how="left_semi")
+    kept = attach(docs, small_side(single), how="left_semi")
     if repeated.isEmpty():
         return kept
-    choices = attach(docs, repeated, how="left_semi").select("doc_id", "text", F.struct("*").alias(row))
+    choices = attach(docs, small_side(repeated), how="left_semi").select("doc_id", "text", F.struct("*").alias(row))
     return kept.union(top_rows_per_group(choices, ["doc_id"], ["text"], 1).select(f"{row}.*"))
 
 
@@ -99,16 +101,16 @@ def _linkable_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     digests = materialize(annotate(texts, lambda: digest, "size bigint, digest binary").drop("text"))
     first = F.min(F.struct("doc_id", "text_hash")).alias("first")
-    named = texts.where("doc_id IS NOT NULL").selectExpr("doc_id AS owner", "text")
+    named = texts.where("doc_id IS NOT NULL").selectExpr("doc_id AS id", "doc_id AS component", "text")
     distinct, shared = materialize_all(
         digests.where("size > 0 AND doc_id IS NOT NULL").groupBy("digest", "size").agg(first),
-        count_shared_shingles(named, similarity, _total(digests, "size")).withColumnRenamed("owner", "doc_id"),
+        count_shared_shingles(named, similarity, _total(digests, "size")).withColumnRenamed("id", "doc_id"),
     )
     members = digests.join(distinct.select("digest", "first"), "digest", "left").selectExpr(
         "doc_id", "size AS n_shingles", "nvl2(doc_id, coalesce(first.doc_id, doc_id), NULL) AS representative"
     )
     linkable = distinct.select("first.*", "size").join(shared, "doc_id")
-    linkable = materialize(linkable.where(100 * _n_shared() >= similarity.percent * F.col("size")))
+    linkable = small_side(linkable.where(_shares_enough(similarity)))
     sets = texts.join(linkable, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"]).drop("text_hash")
     return members, materialize(sets.withColumn("set_id", F.monotonically_increasing_id()), compression="zstd")
 
@@ -151,13 +153,28 @@ def _pigeonhole_candidates(sets: DataFrame, similarity: Similarity) -> DataFrame
     postings = signatures.where("indexed").select(F.expr("signature ^ bigint(deleted) AS list"), *others)
     most_shared = [F.max(f"other_{name}").alias(f"other_{name}") for name in FREQUENCY_CLASSES]
     summary = [F.count("*").alias("n"), F.min("other_size").alias("other_size"), *most_shared]
-    parts = materialize(postings.groupBy("list", "other_component").agg(*summary))
+    parts = materialize(postings.groupBy(_PART).agg(*summary))
     probes = materialize(_allocated_probes(signatures, parts, similarity))
     reached = probes.join(parts, "list").where((F.col("component") != F.col("other_component")) & _may_link(similarity))
+    return _pairs_in_parts(materialize(reached.select(*_PART, "set_id")), postings, sets, similarity)
+
+
+def _pairs_in_parts(reached: DataFrame, postings: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pair each set with the members of the list parts it has reached, unless counts or sketches rule a link out."""
+
+    def sketch(texts: pa.Array) -> list[list]:
+        return [list(parity_sketches(*similarity.hashed_sets(texts)))]
+
+    sketched = annotate(sets, lambda: sketch, "sketch array<bigint>")
+    profiles = materialize(sketched.select("set_id", "size", *FREQUENCY_CLASSES, "sketch"))
+    members = postings.select(*_PART, "other_set_id").join(reached, _PART, "left_semi")
+    members = members.join(profiles.toDF(*(f"other_{name}" for name in profiles.columns)), "other_set_id")
+    distance = " + ".join(f"bit_count(sketch[{word}] ^ other_sketch[{word}])" for word in range(SKETCH_WORDS))
     return (
-        reached.select("list", "other_component", *_SET_COLUMNS)
-        .join(postings, ["list", "other_component"])
+        reached.join(profiles, "set_id")
+        .join(members, _PART)
         .where(_may_link(similarity) & F.expr("other_size < size OR other_set_id < set_id"))
+        .where(f"({distance}) * {100 + similarity.percent} <= (size + other_size) * {100 - similarity.percent}")
         .select("set_id", "other_set_id")
         .distinct()
     )
@@ -224,8 +241,8 @@ def _with_component(rows: DataFrame, groups: DataFrame, name: str) -> DataFrame:
     return rows.join(groups.toDF("doc_id", name), "doc_id", "left").withColumn(name, F.coalesce(name, "doc_id"))
 
 
-def _n_shared() -> Column:
-    return sum(F.col(name) for name in FREQUENCY_CLASSES)
+def _shares_enough(similarity: Similarity) -> Column:
+    return 100 * sum(F.col(name) for name in FREQUENCY_CLASSES) >= similarity.percent * F.col("size")
 
 
 def _total(table: DataFrame, column: str) -> int:

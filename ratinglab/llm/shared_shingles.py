@@ -19,18 +19,18 @@ _SLICE_BYTES = 4 << 20
 
 
 def count_shared_shingles(texts: DataFrame, similarity: Similarity, n_shingles: int) -> DataFrame:
-    """For rows (owner, text) with ``n_shingles`` in all, each owner's shingles that another owner has too, by class.
+    """For rows (id, component, text) with ``n_shingles`` in all, each id's shingles that other components have too.
 
-    A shingle is in the same class for all its owners, so two owners have at most the smaller of their counts in common
-    in each class. Counts may be too high but never too low: only 32 bits of a shingle's hash travel besides its bucket,
-    and an owner's several texts may each count a shingle. Owners that share nothing get no row.
+    A shingle is in the same frequency class for all who have it, so two texts from different components have at most
+    the smaller of their counts in common in each class. Counts may be too high but never too low: only 32 bits of a
+    hash travel besides its bucket, and a common shingle always counts. Ids that share nothing get no row.
     """
     n_buckets = bucket_count(texts.sparkSession, n_shingles)
 
     def send_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
             hashes, offsets = similarity.hashed_sets(batch["text"])
-            owners = np.repeat(batch["owner"].to_numpy(), np.diff(offsets))
+            ids, components = (np.repeat(batch[name].to_numpy(), np.diff(offsets)) for name in ("id", "component"))
             # A shingle that is common within this slice needs no answer from its bucket, where it would pile up.
             # One occurrence goes there to tell the others, and the rest go anywhere.
             order = np.argsort(hashes)
@@ -39,26 +39,28 @@ def count_shared_shingles(texts: DataFrame, similarity: Similarity, n_shingles:
             common = np.zeros(len(hashes), bool)
             common[order[np.repeat(counts >= _COMMON, counts)]] = True
             routes, tellers = hashes.copy(), order[firsts[counts >= _COMMON]]
-            routes[common] = mix(hashes[common], owners[common], np.flatnonzero(common))
+            routes[common] = mix(hashes[common], ids[common], np.flatnonzero(common))
             routes[tellers] = hashes[tellers]
-            yield to_blocks(slots(routes, n_buckets), [(routes == hashes) * hashes.astype(np.uint32), owners, common])
+            fingerprints = (routes == hashes) * hashes.astype(np.uint32)
+            # The component travels as its difference from the id, which takes no room where they are equal.
+            yield to_blocks(slots(routes, n_buckets), [fingerprints, ids, ids ^ components, common])
 
     def classify(_: int, columns: Columns) -> pa.RecordBatch:
         order = np.argsort(columns[0])
-        fingerprints, owners, common = (column[order] for column in columns)
-        firsts = run_starts(fingerprints)
-        counts = np.diff(firsts, append=len(owners))
+        fingerprints, ids, differences, common = (column[order] for column in columns)
+        firsts, components = run_starts(fingerprints), ids ^ differences
+        counts = np.diff(firsts, append=len(ids))
         is_common = (np.maximum.reduceat(common, firsts) > 0) | (counts >= _COMMON)
-        is_shared = is_common | (np.minimum.reduceat(owners, firsts) != np.maximum.reduceat(owners, firsts))
+        is_shared = is_common | (np.minimum.reduceat(components, firsts) != np.maximum.reduceat(components, firsts))
         classes = np.repeat(np.where(is_common, 2, counts >= _UNCOMMON)[is_shared], counts[is_shared])
-        owners = owners[np.repeat(is_shared, counts)]
-        (owners,), sums = sum_by_key([owners], [classes == number for number in range(3)], owners)
-        return to_blocks(slots(mix(owners), n_buckets), [owners, *sums])
+        ids = ids[np.repeat(is_shared, counts)]
+        (ids,), sums = sum_by_key([ids], [classes == number for number in range(3)], ids)
+        return to_blocks(slots(mix(ids), n_buckets), [ids, *sums])
 
     def add_up(_: int, columns: Columns) -> pa.RecordBatch:
-        owners, sums = sum_by_key(columns[:1], columns[1:], columns[0])
-        return pa.record_batch([column.view(np.int64) for column in owners + sums], names=["owner", *FREQUENCY_CLASSES])
+        ids, sums = sum_by_key(columns[:1], columns[1:], columns[0])
+        return pa.record_batch([column.view(np.int64) for column in ids + sums], names=["id", *FREQUENCY_CLASSES])
 
-    partial_sums = per_bucket(texts.mapInArrow(send_shingles, BLOCKS), n_buckets, 3, classify, BLOCKS)
-    schema = ", ".join(f"{name} bigint" for name in ("owner", *FREQUENCY_CLASSES))
+    partial_sums = per_bucket(texts.mapInArrow(send_shingles, BLOCKS), n_buckets, 4, classify, BLOCKS)
+    schema = ", ".join(f"{name} bigint" for name in ("id", *FREQUENCY_CLASSES))
     return per_bucket(partial_sums, n_buckets, 4, add_up, schema)

@@ -10,9 +10,21 @@ import pyarrow as pa
 
 from ratinglab.llm.text import mix, offsets_of, owners_of, ranges, slice_bounds, slots, spaced_words
 
+SKETCH_WORDS = 16
 _WORD_MULTIPLIER = 0xD6E8FEB86659FD93
 
 
+def parity_sketches(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """``SKETCH_WORDS`` integers per set, in which each shingle flips one bit (Sandes, Teodoro and Melo 2020).
+
+    Two sets differ in at least as many shingles as their sketches differ in bits.
+    """
+    sketches = np.zeros((len(offsets) - 1, SKETCH_WORDS), np.uint64)
+    places = owners_of(offsets) * SKETCH_WORDS + slots(hashes, SKETCH_WORDS)
+    np.bitwise_xor.at(sketches.ravel(), places, 1 << hashes % 64)
+    return sketches.view(np.int64)
+
+
 @dataclass(frozen=True)
 class Similarity:
     """Two texts link if the Jaccard similarity of their sets of ``words``-word shingles is ``percent`` or more.
