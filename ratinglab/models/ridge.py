@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from ratinglab.errors import ConvergenceError
 from ratinglab.models.additive import DEFAULT_SHRINKAGE, Trend, fit_movie_effects
-from ratinglab.operators.joins import lookup
-from ratinglab.sources.scratch import materialize, materialize_all
+from ratinglab.operators.joins import repeated_lookup
+from ratinglab.sources.scratch import discard, materialize, materialize_all
 
 _MAX_ITERATIONS = 200
 
@@ -26,17 +26,20 @@ def fit_joint_effects(
     )
 
     def best_given(others: DataFrame, other_key: str, own_key: str) -> DataFrame:
-        joined = lookup(rows, others.selectExpr(f"id AS {other_key}", "effect"), other_key)
+        joined = join_on[other_key](others.selectExpr(f"id AS {other_key}", "effect"))
         effect = F.expr(f"sum(excess - effect) / (count(*) + {shrinkage}D) AS effect")
         return materialize(joined.groupBy(F.col(own_key).alias("id")).agg(F.expr("count(*) AS n"), effect))
 
-    for _ in range(_MAX_ITERATIONS):
-        movies, users = _balance(movies, best_given(movies, "movie_id", "user_id"), shrinkage)
-        updated = best_given(users, "user_id", "movie_id")
-        compared = updated.join(movies.selectExpr("id", "effect AS before"), "id")
-        if compared.where(F.expr("abs(effect - before)") > tolerance).isEmpty():
-            return updated.selectExpr("'movie' AS side", "*").union(users.selectExpr("'user'", "*"))
-        movies = updated
+    with repeated_lookup(rows, "movie_id") as on_movie, repeated_lookup(rows, "user_id") as on_user:
+        join_on = {"movie_id": on_movie, "user_id": on_user}
+        for _ in range(_MAX_ITERATIONS):
+            stored = movies, best_given(movies, "movie_id", "user_id")
+            before, users = _balance(*stored, shrinkage)
+            movies = best_given(users, "user_id", "movie_id")
+            compared = movies.join(before.selectExpr("id", "effect AS before"), "id")
+            if compared.where(F.expr("abs(effect - before)") > tolerance).isEmpty():
+                return movies.selectExpr("'movie' AS side", "*").union(users.selectExpr("'user'", "*"))
+            discard(*stored)
     raise ConvergenceError(f"The effects did not settle in {_MAX_ITERATIONS} iterations.")
 
 

@@ -7,23 +7,28 @@ and a salt that spreads each hot key over as many tasks as its share of the rows
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from functools import lru_cache
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.operators.sizing import fits_broadcast
 from ratinglab.session import shuffle_partitions
-from ratinglab.sources.scratch import materialize
 
 Keys = str | Sequence[str]
 
 # A key is split when it alone would fill more than a quarter of an average shuffle partition.
 _SLOTS_PER_PARTITION = 4
-# Share of the rows that is read to find hot keys. It only steers where rows are joined, never which.
+# A probe scans the key columns and counts this share of the rows. It steers where rows are joined, never which.
 _PROBE_FRACTION = 0.02
 # A key seen fewer times in the probe has a few thousand rows at most, which any task can take.
 _FEWEST_PROBED_ROWS = 100
+# 2^21 words of 64 bits: ten million keys let about 7% of the other rows through.
+_BITMAP_BITS = 21
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Keys | None = None, how: str = "left") -> DataFrame:
@@ -53,13 +58,42 @@ def enrich(facts: DataFrame, *tables: tuple[DataFrame, Keys]) -> DataFrame:
     return joined
 
 
+@contextmanager
+def repeated_lookup(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A left ``lookup`` for a loop: it takes one table after another, and shuffles the facts at most once."""
+    hot, partitions = _hot_keys(facts, [key]), shuffle_partitions(facts.sparkSession)
+    placed = _salted(facts, hot, [key]).repartition(partitions, key, "_salt").sortWithinPartitions(key, "_salt")
+
+    def join(table: DataFrame) -> DataFrame:
+        if fits_broadcast(table):
+            return facts.join(F.broadcast(table), key, "left")
+        return placed.join(_repeated(table, hot, [key]), [key, "_salt"], "left").drop("_salt")
+
+    placed.persist()
+    try:
+        yield join
+    finally:
+        placed.unpersist()
+
+
+def possible_matches(table: DataFrame, rows: DataFrame, keys: Keys) -> DataFrame:
+    """The table's rows whose key occurs in ``rows``, and a few more, found without shuffling the table.
+
+    The keys are hashed into a bitmap of fixed size, so the broadcast is bounded however many there are.
+    """
+    hashed = F.xxhash64(*_key_list(keys))
+    place = {"_word": F.shiftrightunsigned(hashed, 64 - _BITMAP_BITS), "_bit": F.pmod(hashed, F.lit(64)).cast("int")}
+    bitmap = rows.withColumns(place).groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit)) AS _bits"))
+    return table.withColumns(place).join(F.broadcast(bitmap), "_word").where("getbit(_bits, _bit) = 1")[table.columns]
+
+
 def separate_hot_rows(facts: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
     """The rows that are safe to partition by the key, and those of hot keys if there are any."""
-    hot = _hot_keys(facts, [key])
-    if hot.isEmpty():
+    hot = _hot_keys(facts, [key])[0].to_pylist()
+    if not hot:
         return facts, None
-    marked = _with_ways(facts, hot, [key])
-    return marked.where("_ways = 1").drop("_ways"), marked.where("_ways > 1").drop("_ways")
+    is_hot = F.coalesce(F.col(key).isin(hot), F.col(key).isNull() & F.lit(None in hot))
+    return facts.where(~is_hot), facts.where(is_hot)
 
 
 def _key_list(keys: Keys) -> list[str]:
@@ -72,21 +106,47 @@ def _join(facts: DataFrame, table: DataFrame, keys: list[str], how: str, probe:
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
     hot = _hot_keys(probe, keys)
+    if not hot.num_rows:
+        return facts.join(table, keys, how)
+    return _salted(facts, hot, keys).join(_repeated(table, hot, keys), [*keys, "_salt"], how).drop("_salt")
+
+
+def _salted(facts: DataFrame, hot: pa.Table, keys: list[str]) -> DataFrame:
     # The source partition spreads even exact copies of a row, and stays the same when a task is run again.
-    salted = _with_ways(facts, hot, keys).withColumn("_salt", F.expr("pmod(spark_partition_id(), _ways)"))
-    repeated = _with_ways(table, hot, keys).withColumn("_salt", F.expr("explode(sequence(0, _ways - 1))"))
-    return salted.drop("_ways").join(repeated.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
+    return _with_ways(facts, hot, keys).withColumn("_salt", F.expr("pmod(spark_partition_id(), _ways)")).drop("_ways")
+
+
+def _repeated(table: DataFrame, hot: pa.Table, keys: list[str]) -> DataFrame:
+    return _with_ways(table, hot, keys).withColumn("_salt", F.expr("explode(sequence(0, _ways - 1))")).drop("_ways")
+
+
+def _hot_keys(facts: DataFrame, keys: list[str]) -> pa.Table:
+    """The keys to split and in how many ways. The same key columns of the same table are probed only once."""
+    columns, slots = facts.select(*keys), _SLOTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    plan = columns._jdf.queryExecution().optimizedPlan().semanticHash()
+    return _probe(_KeyColumns(plan, tuple(columns.dtypes), columns), slots)
+
+
+@dataclass(frozen=True)
+class _KeyColumns:
+    """Equal for equal plans. A stale or mistaken match could only make a join slower."""
+
+    plan: int
+    types: tuple
+    rows: DataFrame = field(compare=False)
 
 
-def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys to split and in how many ways. Each holds over 1/slots of the rows, so fewer than ``slots`` exist."""
-    slots = _SLOTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-    counts = facts.select(*keys).sample(_PROBE_FRACTION, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
+@lru_cache(maxsize=64)
+def _probe(columns: _KeyColumns, slots: int) -> pa.Table:
+    """Each hot key holds over 1/slots of the rows, so fewer than ``slots`` are collected."""
+    keys = columns.rows.columns
+    counts = columns.rows.sample(_PROBE_FRACTION, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
     ways = F.ceil(F.col("_rows") / counts.agg(F.sum("_rows")).scalar() * slots).cast("int")
     hot = counts.where(F.col("_rows") >= _FEWEST_PROBED_ROWS).withColumn("_ways", ways).where("_ways > 1")
-    return materialize(hot.select(*(F.col(key).alias(f"_hot_{key}") for key in keys), "_ways"))
+    return hot.select(*(F.col(key).alias(f"_hot_{key}") for key in keys), "_ways").toArrow()
 
 
-def _with_ways(df: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
+def _with_ways(df: DataFrame, hot: pa.Table, keys: list[str]) -> DataFrame:
     same_key = F.expr(" AND ".join(f"`{key}` <=> `_hot_{key}`" for key in keys))
-    return df.join(F.broadcast(hot), same_key, "left").select(*df.columns, F.expr("coalesce(_ways, 1) AS _ways"))
+    marked = df.join(F.broadcast(df.sparkSession.createDataFrame(hot)), same_key, "left")
+    return marked.select(*df.columns, F.expr("coalesce(_ways, 1) AS _ways"))

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,7 @@ from ratinglab.sources.folders import resolve
 _ROWS_PER_ROW_GROUP = 131_072
 
 _scope: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -63,7 +65,16 @@ def materialize(df: DataFrame, **options: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{_scope.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
     write_parquet(df, path, **options)
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _written[stored] = path
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned in this run, once nothing will read them again."""
+    for table in tables:
+        filesystem, location = resolve(table.sparkSession, _written.pop(table))
+        filesystem.delete(location, True)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:

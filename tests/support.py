@@ -50,7 +50,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1
     assert [_plain(kind) for kind in actual.schema.types] == [_plain(kind) for kind in expected.schema.types]
     assert actual.num_rows == expected.num_rows
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
-    order = [(name, "ascending") for name in sorted(actual.column_names, key=doubles.__contains__)]
+    sortable = [field.name for field in actual.schema if not pa.types.is_list(field.type)]
+    order = [(name, "ascending") for name in sorted(sortable, key=doubles.__contains__)]
     schema = pa.schema([(field.name, _plain(field.type)) for field in actual.schema])
     actual, expected = (table.cast(schema).sort_by(order) for table in (actual, expected))
     for name in actual.column_names:
@@ -105,6 +106,16 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_inputs(df: DataFrame) -> int:
+    """The number of shuffles that the plan has to run, not counting those behind a cached table."""
+
+    def count(node) -> int:
+        children = node.children()
+        return (node.nodeName() == "Exchange") + sum(count(children.apply(n)) for n in range(children.size()))
+
+    return count(df._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str):
     """Change a session setting within a block."""
@@ -122,6 +133,8 @@ def without_broadcasts(spark: SparkSession):
 
 
 def _plain(kind: pa.DataType) -> pa.DataType:
+    if pa.types.is_list(kind):
+        return pa.list_(_plain(kind.value_type))
     if pa.types.is_timestamp(kind):
         return pa.timestamp("us")
     return pa.string() if pa.types.is_large_string(kind) or pa.types.is_string_view(kind) else kind

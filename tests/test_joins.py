@@ -3,9 +3,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from ratinglab.operators.joins import enrich, lookup
+from ratinglab.operators.joins import enrich, lookup, possible_matches, repeated_lookup
 from ratinglab.operators.sizing import fits_broadcast
-from tests.support import frame, physical_plan, rows, setting, without_broadcasts
+from tests.support import frame, physical_plan, rows, setting, shuffled_inputs, without_broadcasts
 
 
 @pytest.fixture
@@ -64,6 +64,19 @@ def test_a_large_table_is_only_scanned_for_a_few_facts(spark):
     assert rows(joined) == [(None, None), (-1, None), (3, 6), (3, 6)]
 
 
+def test_a_repeated_lookup_shuffles_the_facts_once(spark, facts, table):
+    with without_broadcasts(spark), repeated_lookup(facts, "key") as join:
+        assert counted(join(table)) == counted(facts.join(table, "key", "left"))
+        assert shuffled_inputs(join(table.where("key < 500"))) == 1
+
+
+def test_possible_matches_lose_no_row_and_keep_few_others(spark):
+    many, wanted = spark.range(1_000_000).toDF("key"), spark.range(0, 2_000_000, 50).toDF("key")
+    found = possible_matches(many, wanted, "key")
+    assert shuffled_inputs(found) == 1
+    assert found.where("key % 50 = 0").count() == 20_000 > 20 * found.where("key % 50 > 0").count()
+
+
 def test_shared_columns_are_the_default_key(spark):
     left = frame(spark, [(1, 2), (1, 3)], "a int, b int")
     assert rows(lookup(left, frame(spark, [(1, 2, 9)], "a int, b int, c int"))) == [(1, 2, 9), (1, 3, None)]
