@@ -7,6 +7,7 @@ the groups' sums, and the sums back to get each row's dot products with them. Ea
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,6 +23,7 @@ from ratinglab.operators.ranking import top_rows_per_group
 from ratinglab.session import concurrently, local_table
 from ratinglab.sources.scratch import checkpoint, materialize
 
+GROUPS = 20
 STARTS = 5
 # A grouping is settled when at most this share of its rows are nearer to the mean of another group.
 RESTLESS_SHARE = 0.009
@@ -29,8 +31,6 @@ RESTLESS_SHARE = 0.009
 BYTES_PER_GROUP = 24
 
 _MAX_ITERATIONS = 300
-# A start is given up if this many more iterations like its last would not make it the best.
-_PATIENCE = 20
 # A row moves only to a mean that is nearer by more than this, so that rounding error cannot keep it moving.
 _MARGIN = 2e-7
 _UNASSIGNED = -1
@@ -51,7 +51,8 @@ def kmeans(matrix: SparseMatrix | BlockedMatrix, k: int, starts: int = STARTS, s
     """Put the rows into ``k`` non-empty groups, fewer if there are fewer distinct rows; the cheapest start wins."""
     blocked = matrix if isinstance(matrix, BlockedMatrix) else BlockedMatrix.build(matrix, BYTES_PER_GROUP * k)
     members = blocked.matrix.rows.summary.withColumn("family", F.lit(0))
-    labelled, costs = split_families(blocked, members, 1, k, starts, seed)
+    with nullcontext() if blocked is matrix else blocked.kept_in_place():
+        labelled, costs = split_families(blocked, members, 1, k, starts, seed)
     listed = [(start + 1, float(cost), start == int(costs.argmin())) for start, (cost,) in enumerate(costs)]
     return Grouping(
         assignments=labelled.selectExpr("id", "label + 1 AS group", "group_size", "distance"),
@@ -62,11 +63,12 @@ def kmeans(matrix: SparseMatrix | BlockedMatrix, k: int, starts: int = STARTS, s
 def cluster_both_axes(matrix: SparseMatrix, row_groups: int, column_groups: int, seed: int = 1) -> list[Grouping]:
     """Group the rows and, separately, the columns, from one layout of the matrix."""
     blocked = BlockedMatrix.build(matrix, BYTES_PER_GROUP * max(row_groups, column_groups))
-    return concurrently(
-        matrix.cells.sparkSession,
-        lambda: kmeans(blocked, row_groups, seed=seed),
-        lambda: kmeans(blocked.transposed(), column_groups, seed=seed),
-    )
+    with blocked.kept_in_place():
+        return concurrently(
+            matrix.cells.sparkSession,
+            lambda: kmeans(blocked, row_groups, seed=seed),
+            lambda: kmeans(blocked.transposed(), column_groups, seed=seed),
+        )
 
 
 def split_families(
@@ -114,13 +116,11 @@ class _Race:
     def record(self, totals: Arrays) -> None:
         """Take in an iteration, which measured the current groupings and made the next ones.
 
-        A start is over when it is settled, or so far behind the best that it could not catch up at its present pace.
+        A start is over only when it is settled: one that lags may still overtake the others.
         """
         costs = np.where(self.over, self.costs, totals["cost"])
-        pace = np.subtract(self.costs, costs, out=np.full(costs.shape, np.inf), where=np.isfinite(self.costs))
-        behind = costs > costs.min(axis=0) + _PATIENCE * np.abs(pace)
         settled = (totals["restless"] <= RESTLESS_SHARE * self.sizes.sum(axis=2)) & ~self.emptied().any(axis=2)
-        self.costs, self.over = costs, self.over | settled | behind
+        self.costs, self.over = costs, self.over | settled
         self.sizes = np.where(self.over[:, :, None], self.sizes, totals["sizes"])
 
 
@@ -188,6 +188,9 @@ def _reassign(sizes: np.ndarray, squares: np.ndarray, over: np.ndarray, refills:
     """
     family, labels = block["family"], block["labels"]
     distances = _distances_to_means(block, family, sizes, squares)
+    # A row that is alone is its group's mean, however much rounding error its length has gathered.
+    alone = np.flatnonzero((labels != _UNASSIGNED) & (sizes[family, labels] == 1))
+    distances[alone, labels[alone]] = 0.0
     own = np.where(labels == _UNASSIGNED, np.inf, distances[np.arange(len(labels)), labels])
     moves = own > distances.min(axis=1) + _MARGIN
     result = {"measured": labels, "distance": own}

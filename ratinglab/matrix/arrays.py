@@ -48,6 +48,25 @@ def paired_dots(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, righ
     return dots
 
 
+def mix(*columns: np.ndarray | int) -> np.ndarray:
+    """A 64-bit hash of each row of integer columns, by the SplitMix64 finaliser; only the first must be an array."""
+    hashes = np.full(np.shape(columns[0]), 0x9E3779B97F4A7C15, np.uint64)
+    for column in columns:
+        hashes += np.asarray(column).astype(np.uint64, copy=False)
+        hashes ^= hashes >> 30
+        hashes *= 0xBF58476D1CE4E5B9
+        hashes ^= hashes >> 27
+        hashes *= 0x94D049BB133111EB
+        hashes ^= hashes >> 31
+    return hashes
+
+
+def random_vectors(ids: np.ndarray, width: int, seed: int) -> np.ndarray:
+    """Per id, uniform random numbers of mean 0 and variance 1 that depend on nothing but the seed and that id."""
+    of_ids = mix(ids, seed)
+    return np.column_stack([((mix(of_ids, place) >> 11) / 2**53 - 0.5) * math.sqrt(12) for place in range(width)])
+
+
 def pack(array: np.ndarray) -> bytes:
     """Serialise an array, compressed so that runs of zeros cost next to nothing in a shuffle."""
     sink = pa.BufferOutputStream()
@@ -69,10 +88,15 @@ def list_column(vectors: np.ndarray) -> pa.Array:
 
 
 def in_numbered_groups(df: DataFrame, number: str, n_groups: int) -> GroupedData:
-    """Group by a column that counts from 0, dealing the groups out evenly, where hashing would let some collide."""
+    """Group by a column that counts from 0, with the groups ``dealt_out``."""
+    return dealt_out(df, number, n_groups).groupBy(number)
+
+
+def dealt_out(df: DataFrame, number: str, n_groups: int) -> DataFrame:
+    """Partition by a column that counts from 0, dealing its values out evenly, where hashing would let some collide."""
     spark = df.sparkSession
     n_partitions = min(n_groups, max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism))
-    return df.repartitionById(n_partitions, number).groupBy(number)
+    return df.repartitionById(n_partitions, number)
 
 
 def sum_packed(parts: DataFrame, keys: Sequence[str], n_parts: int, down_to: int = 1) -> DataFrame:

@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +27,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratinglab.matrix.arrays import collect_sums, in_numbered_groups, pack, paired_dots, sparse_product, unpack
+from ratinglab.matrix.arrays import (
+    collect_sums,
+    dealt_out,
+    in_numbered_groups,
+    pack,
+    paired_dots,
+    sparse_product,
+    unpack,
+)
 from ratinglab.matrix.sparse import SparseMatrix
 from ratinglab.operators.joins import enrich
 from ratinglab.sources.schemas import column_types
@@ -110,7 +119,7 @@ class Block:
 
 @dataclass(frozen=True)
 class BlockedAxis:
-    """The blocks of the rows, or of the columns."""
+    """The blocks of the rows, or of the columns. The ``layout`` is partitioned and sorted by block."""
 
     layout: DataFrame
     n_blocks: int
@@ -165,8 +174,8 @@ class BlockedAxis:
         return {name: np.stack([np.concatenate(lane) for lane in lanes.values()]) for name, lanes in pieces.items()}
 
     def _apply(self, other: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        layout, other = (in_numbered_groups(df, "block", self.n_blocks) for df in (self.layout, other))
-        return layout.cogroup(other).applyInArrow(function, schema)
+        received = in_numbered_groups(other, "block", self.n_blocks)
+        return self.layout.groupBy("block").cogroup(received).applyInArrow(function, schema)
 
 
 @dataclass(frozen=True)
@@ -193,8 +202,21 @@ class BlockedMatrix:
 
         grouped = in_numbered_groups(entries, "task", 2 * n_blocks)
         layout = materialize(grouped.applyInArrow(lay_out, f"{_STATE_SCHEMA}, on_rows boolean"))
-        rows, columns = (layout.where(side).drop("on_rows") for side in ("on_rows", "NOT on_rows"))
-        return cls(matrix, BlockedAxis(rows, n_blocks), BlockedAxis(columns, n_blocks))
+        sides = (dealt_out(layout.where(side).drop("on_rows"), "block", n_blocks) for side in ("on_rows", "!on_rows"))
+        return cls(matrix, *(BlockedAxis(side.sortWithinPartitions("block"), n_blocks) for side in sides))
+
+    @contextmanager
+    def kept_in_place(self) -> Iterator[None]:
+        """Within the block, the layouts stay in their partitions, so that a step moves only its state.
+
+        They are cached over their stored table, from which the partitions of a lost executor are read again.
+        """
+        layouts = [axis.layout.persist() for axis in (self.rows, self.columns)]
+        try:
+            yield
+        finally:
+            for layout in layouts:
+                layout.unpersist()
 
     def transposed(self) -> BlockedMatrix:
         """The same blocks with rows and columns swapped. Nothing is computed."""

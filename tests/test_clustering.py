@@ -9,7 +9,7 @@ from ratinglab.clustering import kmeans, linkage, profile
 from ratinglab.clustering.divisive import divisive_tree
 from ratinglab.matrix.blocked import BlockedMatrix
 from tests.brute_force import assert_divisive_tree, assert_settled, assert_tight_and_maximal, greedy_merges
-from tests.support import distances_between, matrix_of, rows
+from tests.support import distances_between, frame, matrix_of, rows
 
 # Two kinds of users by two kinds of movies, alternating.
 PLANTED = np.outer(np.tile([1.0, -2.0], 20), np.tile([1.0, 0.5], 10))
@@ -47,6 +47,40 @@ def test_a_group_that_loses_all_its_rows_is_refilled(spark, monkeypatch):
     assert_settled(pd.DataFrame(points), members.group, 3)
 
 
+def test_a_start_that_lags_is_run_to_its_end_and_wins(spark, monkeypatch):
+    # From the first seeds the cost stalls near 69, while the second start is at 45, and then falls to 43.
+    points, seeds = np.random.default_rng(204).normal(size=(60, 2)), [[0, 1, 2], [3, 4, 5]]
+    monkeypatch.setattr(kmeans, "_seeds", lambda *_: [{row: n for n, row in enumerate(own)} for own in seeds])
+
+    def settled_cost(means: np.ndarray) -> float:
+        for _ in range(50):
+            distances = distances_between(points, means)
+            means = pd.DataFrame(points).groupby(distances.argmin(axis=1)).mean().values
+        return np.sum(distances.min(axis=1) ** 2)
+
+    costs = rows(kmeans.kmeans(matrix_of(spark, points), 3, starts=2).costs)
+    assert_allclose(costs, [(1, settled_cost(points[:3]), True), (2, settled_cost(points[3:6]), False)])
+
+
+def test_a_long_row_that_is_alone_lies_on_its_mean(spark):
+    values = 30 * np.random.default_rng(1).normal(size=(8, 40_000))
+    assert rows(kmeans.kmeans(matrix_of(spark, values), 8, starts=1).assignments, "distance") == [(0.0,)] * 8
+
+
+def test_a_hand_worked_residual_profile(spark):
+    residuals = [(1, 10, 1.0), (1, 10, 3.0), (2, 20, -1.0), (3, 10, -3.0), (4, 10, 9.0)]
+    scored = frame(spark, residuals, "user_id bigint, movie_id bigint, residual double")
+    found = profile.residual_profile(scored, frame(spark, [(1, 1), (2, 1), (3, 2)], "user_id bigint, user_group int"))
+    assert rows(found) == [
+        ("all", 0, 0, 4, 3, 0.0, 2.0, 5.0, pytest.approx((20 / 3) ** 0.5)),
+        ("group", 1, 0, 3, 2, 1.0, 5 / 3, 11 / 3, 2.0),
+        ("group", 2, 0, 1, 1, -3.0, 3.0, 9.0, None),
+        ("group_movie", 1, 10, 2, 1, 2.0, 2.0, 5.0, pytest.approx(2**0.5)),
+        ("group_movie", 1, 20, 1, 1, -1.0, 1.0, 1.0, None),
+        ("group_movie", 2, 10, 1, 1, -3.0, 3.0, 9.0, None),
+    ]
+
+
 def test_a_divisive_tree_stops_at_equal_rows_and_bounds_its_clusters(spark):
     values = np.vstack([SCATTERED[:12], np.full((4, 4), 50.0)])
     tree = divisive_tree(matrix_of(spark, values), depth=3)
