@@ -11,3 +11,7 @@ class TooLargeError(ValueError):
 
 class ConvergenceError(RuntimeError):
     """An iterative job did not reach its tolerance within the allowed number of iterations."""
+
+
+class StorageError(RuntimeError):
+    """The storage failed to deliver a file, which says nothing about the file's content."""

@@ -7,11 +7,14 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
+from ratinglab.errors import StorageError
 from ratinglab.sources import archives, delimited, scratch, versions
 from ratinglab.sources.keyed import KeyedTable
+from ratinglab.streaming.archives import ingested, start_ingesting
 from tests.support import frame, rows, setting, zipped
 
 LINE_STATUSES = {
@@ -66,6 +69,32 @@ def test_damaged_archives_give_no_lines_and_are_listed(spark, tmp_path):
     assert rows(unpacked.unreadable(), "archive_id") == [(2,), (3,), (4,)]
 
 
+@pytest.mark.parametrize("largest_in_memory", [1, 1 << 20])
+def test_damage_is_treated_alike_at_every_size(spark, tmp_path, monkeypatch, largest_in_memory):
+    monkeypatch.setattr(archives, "_LARGEST_FILE_IN_MEMORY", largest_in_memory)
+    methods = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2)
+    sound = [zipped({"ratings.dat": "\n".join(map(str, range(500))).encode()}, method) for method in methods]
+    damaged = [sound[1][:-9], sound[1][200:], b"PK", b"", *(data[:60] + b"\xff" * 30 + data[90:] for data in sound)]
+    landing, out = tmp_path / "a+b c", str(tmp_path / "out")
+    landing.mkdir()
+    for number, content in enumerate(sound + damaged):
+        (landing / f"{number}.zip").write_bytes(content)
+    start_ingesting(spark, str(landing), out).awaitTermination()
+    for listed in (archives.read_archives(spark, str(landing)).archives(), ingested(spark, out, "archives")):
+        assert rows(listed, "archive_id", "readable") == [(number, number < 3) for number in range(10)]
+
+
+def test_a_storage_failure_is_not_taken_for_damage(monkeypatch):
+    class Failing(pa.BufferReader):
+        def read_at(self, *_):
+            raise OSError("connection reset")
+
+    store = SimpleNamespace(open_input_file=lambda _: Failing(zipped({"ratings.dat": b"1"})))
+    monkeypatch.setattr(archives, "_task_filesystem", lambda path: (store, path))
+    with pytest.raises(StorageError, match="connection reset"):
+        list(archives._archive_rows("store:/1.zip", None, frozenset(["ratings.dat"])))
+
+
 def test_a_large_archive_is_read_in_place_and_spread_over_tasks(spark, tmp_path):
     n = 300_000
     (tmp_path / "export-7.zip").write_bytes(zipped({"ratings.dat": "\r\n".join(map(str, range(1, n + 1))).encode()}))
