@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.functions.weeks import DAY
-from ratinglab.operators.joins import lookup
 from ratinglab.operators.ranking import greatest_per_key
-from ratinglab.operators.sizing import fits_broadcast, use_all_cores
+from ratinglab.operators.sizing import use_all_cores
 from ratinglab.sources import schemas
 from ratinglab.sources.keyed import KeyedTable
 from ratinglab.sources.schemas import PAIR, RATING_COLUMNS
@@ -61,15 +60,13 @@ def with_outcome(table: KeyedTable, since: int = 1) -> DataFrame:
     written = table.written_since(since)
     compared = _beside_stored(table, written, up_to=since).where(~_values(table, written).eqNullSafe(F.col("stored")))
     outcomes = compared.selectExpr(*table.keys, "if(stored IS NULL, 'inserted', 'updated') AS outcome")
-    return lookup(table.read(), materialize(outcomes), table.keys).fillna("unchanged", "outcome")
+    return table.read().join(materialize(outcomes), list(table.keys), "left").fillna("unchanged", "outcome")
 
 
 def _beside_stored(table: KeyedTable, rows: DataFrame, up_to: int | None = None) -> DataFrame:
-    """Add the ``stored`` values of each row's key. For a small batch the table is scanned, not shuffled."""
+    """Add the ``stored`` values of each row's key. The table is scanned, and only its matches are shuffled."""
     keys = list(table.keys)
-    stored = table.read(up_to).select(*keys, _values(table, rows).alias("stored"))
-    if fits_broadcast(rows.select(*keys)):
-        stored = lookup(stored, rows.select(*keys), keys, "left_semi")
+    stored = table.read(up_to, near=rows).select(*keys, _values(table, rows).alias("stored"))
     return rows.join(stored, keys, "left")
 
 

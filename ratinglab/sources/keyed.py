@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglab.operators.joins import lookup
+from ratinglab.operators.joins import possible_matches
 from ratinglab.operators.ranking import greatest_per_key
 from ratinglab.session import local_table
 from ratinglab.sources.versions import Version, list_versions, save_tables
@@ -48,13 +48,17 @@ class KeyedTable:
         else:
             self.replace(self._overlay(self.read(), changes), number)
 
-    def read(self, up_to: int | None = None) -> DataFrame:
-        """The current rows, or those as of an earlier version number."""
+    def read(self, up_to: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those as of an earlier version number.
+
+        With ``near``, only that table's keys are sure to be there: nearly all others are dropped from the last full
+        version as it is scanned, before any shuffle.
+        """
         base, pending = self._current_versions(up_to)
-        if not pending:
-            return self._scan(base, _ALL_ROWS) if base else local_table(self.spark, [], self.schema)
-        changes = self._latest_changes(pending)
-        return self._overlay(self._scan(base, _ALL_ROWS), changes) if base else changes
+        rows = self._scan(base, _ALL_ROWS) if base else local_table(self.spark, [], self.schema)
+        if near is not None:
+            rows = possible_matches(rows, near.select(*self.keys).to(rows.select(*self.keys).schema), self.keys)
+        return self._overlay(rows, self._latest_changes(pending)) if pending else rows
 
     def written_since(self, number: int) -> DataFrame:
         """The current rows that were written after that version, which includes all that have changed since."""
@@ -69,7 +73,8 @@ class KeyedTable:
         return greatest_per_key(reduce(DataFrame.union, batches, nothing), self.keys, ["_order"]).drop("_order")
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return lookup(rows, changes.select(*self.keys), self.keys, "left_anti").unionByName(changes)
+        """The rows with the changes in place of theirs. Keys are unique on both sides, so none can be hot."""
+        return rows.join(changes.select(*self.keys), list(self.keys), "left_anti").unionByName(changes)
 
     def _scan(self, version: Version, name: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{version.path}/{name}")
