@@ -25,6 +25,8 @@ from ratinglab.sources.scratch import materialize
 # Movie and user effects are pulled towards 0 as if by this many neutral ratings.
 DEFAULT_SHRINKAGE = 5
 
+_COUNT_AND_MEAN = ("nvl(sum(n), 0)", "sum(n * mean_rating) / sum(n)")
+
 
 @dataclass(frozen=True)
 class Trend:
@@ -67,11 +69,16 @@ def fit_trend(ratings: DataFrame, window_weeks: int = TREND_WEEKS) -> Trend:
     weekly = materialize(weekly_means(ratings))
     (n, mean), smoothed = concurrently(
         ratings.sparkSession,
-        weekly.selectExpr("nvl(sum(n), 0)", "sum(n * mean_rating) / sum(n)").first,
+        weekly.selectExpr(*_COUNT_AND_MEAN).first,
         lambda: materialize(loess(weekly, "week", "mean_rating", "trend", neighbours=window_weeks)),
     )
-    time_effect = F.col("trend") - F.lit(mean).cast("double")
-    return Trend(mean, n, smoothed.select("week", "n", time_effect.alias("time_effect")))
+    return _trend(n, mean, smoothed)
+
+
+def trend_of(weekly: DataFrame) -> Trend:
+    """The trend in a stored ``rating_trend`` table, for a caller that needs both and reads the ratings once."""
+    n, mean = weekly.selectExpr(*_COUNT_AND_MEAN).first()
+    return _trend(n, mean, weekly)
 
 
 def fit_model(
@@ -115,6 +122,11 @@ def fit_movie_effects(ratings: DataFrame, trend: Trend, shrinkage: float = DEFAU
     return trend.detrend(ratings).groupBy("movie_id").agg(F.expr("count(*) AS n"), effect)
 
 
+def _trend(n: int, mean: float | None, smoothed: DataFrame) -> Trend:
+    time_effect = F.col("trend") - F.lit(mean).cast("double")
+    return Trend(mean, n, smoothed.select("week", "n", time_effect.alias("time_effect")))
+
+
 def _user_effects(leftovers: DataFrame, shrinkage: float) -> DataFrame:
     """The ``users`` table of a model, from what the trend and the movie effect leave of each rating.
 

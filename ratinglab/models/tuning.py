@@ -14,7 +14,9 @@ from ratinglab.functions.numeric import round_off_noise
 from ratinglab.models.additive import DEFAULT_SHRINKAGE, RatingModel, Trend
 from ratinglab.models.evaluation import compare_predictors
 from ratinglab.models.scoring import HIGHEST_PREDICTION, LOWEST_PREDICTION, attach_terms, known_effects_sql
-from ratinglab.operators.splitting import split_train_holdout
+from ratinglab.operators.joins import enrich
+from ratinglab.operators.splitting import flag_known_keys, stratified_split
+from ratinglab.sources.schemas import PAIR
 from ratinglab.sources.scratch import materialize
 
 SHRINKAGE_GRID = tuple(range(21))
@@ -35,16 +37,20 @@ def shrinkage_curve(
 
     The trend is not refitted. If it has seen the test rows it leaks a little, equally for every strength.
     """
-    fitting, test = split_train_holdout(ratings, share, seed)
+    split = trend.detrend(stratified_split(ratings, share, seed)).select(*PAIR, "rating", "excess", "drawn")
+    undrawn = materialize(split.where("NOT drawn"))
+    drawn = materialize(flag_known_keys(split.where("drawn"), undrawn, PAIR))
+    known = F.expr("known_user_id AND known_movie_id")
+    fitting, test = undrawn.union(drawn.where(~known).select(*undrawn.columns)), drawn.where(known)
     sums = (F.expr("sum(excess) AS movie_sum"), F.expr("count(*) AS movie_n"))
-    movies = materialize(trend.detrend(fitting).groupBy("movie_id").agg(*sums))
+    movies = materialize(fitting.groupBy("movie_id").agg(*sums))
     movie_effects = [f"movie_sum / (movie_n + {lam}D)" for lam in grid]
     user_effects = (
         F.expr(f"sum(excess - {movie}) / (count(*) + {lam}D) AS user_{i}")
         for i, (lam, movie) in enumerate(zip(grid, movie_effects))
     )
-    users = materialize(trend.detrend(fitting, (movies, "movie_id")).groupBy("user_id").agg(*user_effects))
-    scored = trend.detrend(test, (movies, "movie_id"), (users, "user_id"))
+    users = materialize(enrich(fitting, (movies, "movie_id")).groupBy("user_id").agg(*user_effects))
+    scored = enrich(test, (movies, "movie_id"), (users, "user_id"))
     predictions = [f"rating - excess + {movie} + user_{i}" for i, movie in enumerate(movie_effects)]
     curve = compare_predictors(scored, predictions, grid, "lam").selectExpr("lam", "n AS n_test", "rmse")
     return mark_best(curve, "lam")

@@ -43,9 +43,9 @@ def distinct_events(feed: DataFrame) -> DataFrame:
     return (feed.mapInArrow(thin, feed.schema) if feed.isStreaming else feed).dropDuplicates(["event_id"])
 
 
-def valid_events(feed: DataFrame) -> DataFrame:
-    """Each valid event once."""
-    return distinct_events(feed.where(is_valid_rating()))
+def valid_events(feed: DataFrame, *columns: str) -> DataFrame:
+    """These columns of each valid event, once. Spark cannot prune columns through the thinning, so they are named."""
+    return distinct_events(feed.where(is_valid_rating()).select("event_id", *columns)).drop("event_id")
 
 
 def start_cleaning(feed: DataFrame, movies: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
@@ -77,7 +77,7 @@ def weekly_table(spark: SparkSession, out_dir: str) -> KeyedTable:
 def start_weekly_means(feed: DataFrame, mean: float | None, out_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep each week's count, mean and offset from a long-term ``mean``; a late event revises its own week."""
     raw_effect = F.col("mean_rating") - F.lit(mean).cast("double")
-    weeks = weekly_means(valid_events(feed)).withColumn("raw_effect", raw_effect)
+    weeks = weekly_means(valid_events(feed, "rating", "ts")).withColumn("raw_effect", raw_effect)
     return publish_batches(weeks, out_dir, weekly_table(feed.sparkSession, out_dir).replace, every, "complete")
 
 
@@ -104,7 +104,7 @@ def start_error_monitor(feed: DataFrame, model: RatingModel, out_dir: str, every
         )
         table.upsert(_added_to_stored(table, sums).selectExpr("*", *scores), number)
 
-    return publish_batches(valid_events(feed), out_dir, publish, every)
+    return publish_batches(valid_events(feed, *schemas.RATING_COLUMNS, "received_at"), out_dir, publish, every)
 
 
 def user_effect_table(spark: SparkSession, out_dir: str) -> KeyedTable:
@@ -132,7 +132,7 @@ def start_user_updates(feed: DataFrame, model: RatingModel, out_dir: str, every:
         columns = (*sums.columns, "nvl(n, 0) AS n_train", f"{user_effect} AS user_effect")
         table.upsert(changed.selectExpr(*columns), number)
 
-    return publish_batches(valid_events(feed), out_dir, publish, every)
+    return publish_batches(valid_events(feed, *schemas.RATING_COLUMNS), out_dir, publish, every)
 
 
 def _added_to_stored(table: KeyedTable, sums: DataFrame) -> DataFrame:

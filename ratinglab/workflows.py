@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratinglab.functions.validity import is_valid_rating
 from ratinglab.functions.weeks import epoch_to_timestamp
 from ratinglab.models import low_rank
-from ratinglab.models.additive import RatingModel, fit_model, fit_trend
+from ratinglab.models.additive import RatingModel, fit_model, trend_of
 from ratinglab.models.evaluation import leaderboard
 from ratinglab.models.scoring import STAGES, predict_stages, residuals
 from ratinglab.models.storage import load_model, read_model, save_model
@@ -73,7 +73,8 @@ def write_report(spark: SparkSession, snapshot_dir: str, report_dir: str) -> Ver
     """
     snapshot = latest_version(spark, snapshot_dir)
     train, holdout = _valid_splits(snapshot)
-    trend = fit_trend(train)
+    weekly = materialize(rating_trend(train))
+    trend = trend_of(weekly)
     curve = materialize(shrinkage_curve(train, trend))
     shrinkage = best_shrinkage(curve)
     model = fit_model(train, snapshot.read("movies"), shrinkage, trend)
@@ -83,7 +84,7 @@ def write_report(spark: SparkSession, snapshot_dir: str, report_dir: str) -> Ver
     )
     tables = {
         "sizes": train_size.union(holdout_size),
-        "weekly_trend": rating_trend(train),
+        "weekly_trend": weekly,
         "lambda_curve": curve,
         "leaderboard": scores.select("step", "method", F.lit(shrinkage).alias("best_lam"), "n", "rmse"),
     }
@@ -128,7 +129,7 @@ def refresh_model(ratings: DataFrame, feed: DataFrame, movies: DataFrame, model_
     A new mean and trend move every effect, so the fit starts from the rows. That also makes a repeat harmless.
     """
     shrinkage = load_model(ratings.sparkSession, model_dir).shrinkage
-    combined = ratings.select(*RATING_COLUMNS).union(materialize(valid_events(feed).select(*RATING_COLUMNS)))
+    combined = ratings.select(*RATING_COLUMNS).union(materialize(valid_events(feed, *RATING_COLUMNS)))
     return read_model(save_model(fit_model(combined, movies, shrinkage), model_dir))
 
 
