@@ -80,11 +80,11 @@ def groups_within(matrix: SparseMatrix, diameter: float) -> DataFrame:
     Rows no longer than half the diameter all fit together, so only the few long ones need the linkage. The short
     ones then join the largest cluster that none of them is too far from, or else form their own.
     """
-    long_rows = matrix.rows.summary.where(F.col("energy") > (diameter / 2) ** 2)
+    is_long = F.col("energy") > (diameter / 2) ** 2
+    long_rows, short_rows = matrix.rows.summary.where(is_long), matrix.rows.summary.where(~is_long)
     clusters = complete_linkage(matrix, long_rows).cut(height=diameter)
-    too_far = pairwise_distances(matrix, beyond=diameter).selectExpr("stack(2, id_a, id_b, id_b, id_a) AS (id, other)")
-    far_from_short = too_far.join(long_rows.selectExpr("id AS other"), "other", "left_anti")
-    closed = far_from_short.join(clusters, "id").select("cluster_id").distinct()
+    too_far = pairwise_distances(matrix, only=long_rows, against=short_rows).where(F.col("distance") > diameter)
+    closed = too_far.selectExpr("id_a AS id").distinct().join(clusters, "id").select("cluster_id").distinct()
     hosts = clusters.join(closed, "cluster_id", "left_anti")
     largest = hosts.orderBy(F.desc("cluster_size"), "cluster_id").limit(1).select("cluster_id").scalar()
     together = Window.partitionBy("label")

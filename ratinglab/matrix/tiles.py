@@ -52,32 +52,39 @@ class RowProducts:
         return products
 
 
-def row_products(matrix: SparseMatrix, only: DataFrame | None = None, count_shared: bool = False) -> RowProducts:
-    """Multiply all rows with each other, or only those in a subset of the rows' summary table."""
-    summary = matrix.rows.summary if only is None else only
-    rows = summary.select("id", "energy").limit(MAX_ROWS + 1).toArrow().sort_by("id")
-    if rows.num_rows > MAX_ROWS:
+def row_products(
+    matrix: SparseMatrix, only: DataFrame | None = None, count_shared: bool = False, against: DataFrame | None = None
+) -> RowProducts:
+    """Multiply all rows with each other, or ``only`` those in a subset of the rows' summary table.
+
+    With a second, disjoint subset ``against``, just the products between the two are made, and its ids come last.
+    """
+    subsets = [matrix.rows.summary if only is None else only, *([] if against is None else [against])]
+    sides = [subset.select("id", "energy").limit(MAX_ROWS + 1).toArrow().sort_by("id") for subset in subsets]
+    ids, energies = (np.concatenate([side[name].to_numpy() for side in sides]) for name in ("id", "energy"))
+    if len(ids) > MAX_ROWS:
         raise TooLargeError(f"Products between all rows are limited to {MAX_ROWS} rows.")
-    ids, energies = rows["id"].to_numpy(), rows["energy"].to_numpy()
-    band_size = max(1, min(_MOST_ROWS_PER_BAND, math.ceil(len(ids) / _FEWEST_BANDS)))
-    n_bands = max(1, math.ceil(len(ids) / band_size))
+    band_size, n_first = max(1, min(_MOST_ROWS_PER_BAND, math.ceil(len(ids) / _FEWEST_BANDS))), sides[0].num_rows
+    edges = [*range(0, n_first, band_size), *range(n_first, len(ids), band_size), len(ids)]
+    n_bands, first_bands = max(1, len(edges) - 1), math.ceil(n_first / band_size)
     n_slices = max(1, math.ceil(matrix.n_cells / _CELLS_PER_SLICE))
 
     def multiply(cells: pa.Table) -> pa.Table:
-        first, second = (cells[band][0].as_py() * band_size for band in ("low", "high"))
-        bands = [slice(start, min(start + band_size, len(ids))) for start in (first, second)]
+        bands = [slice(*edges[cells[band][0].as_py() :][:2]) for band in ("low", "high")]
+        first, second = (band.start for band in bands)
         tile = _tile(*(cells[name].to_numpy() for name in ("position", "col", "value")), *bands, count_shared)
         numbers = (pa.array([number], pa.int32()) for number in (first, second, cells["part"][0].as_py()))
         return pa.table([*numbers, pa.array([pack(tile)], pa.binary())], ["first", "second", "part", "data"])
 
-    positions = matrix.cells.sparkSession.createDataFrame(pa.table({"row": ids, "position": np.arange(len(ids))}))
-    band = f"position div {band_size}"
+    places = {"row": ids, "position": np.arange(len(ids)), "band": np.repeat(np.arange(len(edges) - 1), np.diff(edges))}
+    positions = matrix.cells.sparkSession.createDataFrame(pa.table(places))
     n_tiles = n_bands * (n_bands + 1) // 2
     copies = (
         matrix.cells.join(F.broadcast(positions), "row")
-        .selectExpr("position", "col", "value", f"int(pmod(xxhash64(col), {n_slices})) AS part")
+        .selectExpr("band", "position", "col", "value", f"int(pmod(xxhash64(col), {n_slices})) AS part")
         .selectExpr("*", f"explode(sequence(0, {n_bands - 1})) AS other")
-        .selectExpr("* EXCEPT (other)", f"least({band}, other) AS low", f"greatest({band}, other) AS high")
+        .selectExpr("* EXCEPT (band, other)", "least(band, other) AS low", "greatest(band, other) AS high")
+        .where("true" if against is None else f"low < {first_bands} AND high >= {first_bands}")
         .selectExpr("*", f"int(part * {n_tiles} + high * (high + 1) div 2 + low) AS task")
     )
     tasks = in_numbered_groups(copies, "task", n_tiles * n_slices)
@@ -93,12 +100,14 @@ def distances_from_products(products: np.ndarray, energies_a: np.ndarray, energi
     return np.sqrt(squared, out=squared)
 
 
-def pairwise_distances(matrix: SparseMatrix, count_shared: bool = False, beyond: float | None = None) -> DataFrame:
+def pairwise_distances(
+    matrix: SparseMatrix, count_shared: bool = False, only: DataFrame | None = None, against: DataFrame | None = None
+) -> DataFrame:
     """One row per two different rows, ``id_a`` below ``id_b``, with their ``distance`` and optionally ``n_shared``.
 
-    With ``beyond``, only the pairs that are farther apart than that are listed.
+    With the two subsets of ``row_products``, ``id_a`` is from ``only`` and ``id_b`` from ``against``.
     """
-    products = row_products(matrix, count_shared=count_shared)
+    products = row_products(matrix, only, count_shared, against)
     ids, energies = products.ids, products.energies
 
     def list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +115,7 @@ def pairwise_distances(matrix: SparseMatrix, count_shared: bool = False, beyond:
             tile = unpack(data.as_buffer())
             rows, columns = (start.as_py() + np.arange(n) for start, n in zip((first, second), tile.shape[1:]))
             distances = distances_from_products(tile[0], energies[rows, None], energies[columns])
-            a, b = np.nonzero((rows[:, None] < columns) & (beyond is None or distances > beyond))
+            a, b = np.nonzero(rows[:, None] < columns)
             pairs = {"id_a": ids[rows[a]], "id_b": ids[columns[b]]}
             shared = {"n_shared": tile[1, a, b].astype(np.int64)} if count_shared else {}
             yield pa.record_batch({**pairs, **shared, "distance": distances[a, b]})

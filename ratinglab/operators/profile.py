@@ -86,23 +86,19 @@ def genre_match_counts(ratings: DataFrame, movies: DataFrame, patterns: Sequence
 def approximate_audience(ratings: DataFrame, movies: DataFrame, precision: int = 14) -> DataFrame:
     """Per genre, and overall under the genre '': ``n_ratings``, ``approx_users`` and ``approx_movies``.
 
-    Users are sketched per movie and the sketches merged per genre, so the genre fan-out is never shuffled. A theta
+    Each task keeps two sketches per genre, so neither the genre fan-out nor anything per user is shuffled. A theta
     sketch keeps the 2 ** precision smallest hashes; its estimate depends on neither the order nor repeats of rows.
     """
-    per_movie = ratings.groupBy("movie_id").agg(
-        F.expr("count(*) AS n_ratings"), F.theta_sketch_agg("user_id", precision).alias("audience")
-    )
-    genre = F.explode(F.array_append(F.coalesce(genre_list(), F.array()), ""))
-    overall_even_if_empty = local_table(ratings.sparkSession, [(0, None, "")], "n bigint, sketch binary, genre string")
+    listed = lookup(ratings.select(*PAIR), movies.select("movie_id", genre_list().alias("labels")), "movie_id")
+    overall_even_if_empty = local_table(ratings.sparkSession, [(None, None, 0, "")], "u long, m long, n int, g string")
     return (
-        per_movie.join(movies, "movie_id", "left")
-        .select("n_ratings", "audience", genre.alias("genre"))
+        listed.selectExpr(*PAIR, "1 AS n", "explode(array_append(nvl(labels, array()), '')) AS genre")
         .union(overall_even_if_empty)
         .groupBy("genre")
         .agg(
-            F.expr("sum(n_ratings) AS n_ratings"),
-            F.theta_sketch_estimate(F.theta_union_agg("audience", precision)).alias("approx_users"),
-            F.expr("count(audience) AS approx_movies"),
+            F.expr("sum(n) AS n_ratings"),
+            F.theta_sketch_estimate(F.theta_sketch_agg("user_id", precision)).alias("approx_users"),
+            F.theta_sketch_estimate(F.theta_sketch_agg("movie_id", precision)).alias("approx_movies"),
         )
     )
 
