@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratinglab import workflows
+from ratinglab import studies, workflows
 from ratinglab.plans import (
     clustering,
     diagnostics,
@@ -23,7 +23,7 @@ from ratinglab.plans import (
 )
 from ratinglab.session import build_session
 from ratinglab.sources.scratch import scratch_scope
-from ratinglab.sources.versions import save_tables
+from ratinglab.sources.versions import latest_version, save_tables
 
 _JOB_MODULES = (ingest, profile, genres, trends, sampling, modelling, diagnostics, factorisation, clustering, streams)
 
@@ -57,6 +57,9 @@ def _execute(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         return workflows.write_report(spark, arguments.source, arguments.out).read("leaderboard")
     if arguments.command == "study":
         return workflows.run_study(spark, arguments.source, arguments.out)
+    if arguments.command == "mine":
+        scored = latest_version(spark, arguments.source).read("residuals")
+        return studies.mine_residuals(scored, arguments.out).read("estimates")
     job = find_jobs()[arguments.job]
     options = {"out_dir": arguments.out} if "out_dir" in inspect.signature(job).parameters else {}
     result = job(spark, arguments.source, **options)
@@ -76,6 +79,7 @@ def _parser() -> argparse.ArgumentParser:
         ("prepare", "folder of zip archives", "turn archives into a train and holdout snapshot"),
         ("report", "snapshot folder", "tune, fit and score the additive model on a snapshot"),
         ("study", "folder of zip archives", "run all five stages; start it again to resume"),
+        ("mine", "folder of saved residuals", "factorise, cluster and learn saved residuals without refitting"),
     ):
         workflow = commands.add_parser(name, help=purpose)
         workflow.add_argument("source", help=source)

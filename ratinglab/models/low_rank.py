@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 
 from ratinglab.functions.numeric import dot_product
 from ratinglab.matrix.sparse import SparseMatrix
-from ratinglab.matrix.svd import remaining_error, spectrum, truncated_svd
+from ratinglab.matrix.svd import GramSvd, IterativeSvd, gram_svd, iterative_svd, remaining_error, spectrum
 from ratinglab.models.cohorts import worst_keys
 from ratinglab.models.evaluation import rmse
 from ratinglab.operators.joins import lookup
+from ratinglab.operators.sampling import sample_keys_uniform
+from ratinglab.session import local_table
 from ratinglab.sources.schemas import PAIR
 from ratinglab.sources.scratch import materialize
 from ratinglab.sources.versions import Version, save_tables
@@ -46,6 +49,11 @@ def worst_block(scored: DataFrame, n_users: int = WORST_USERS, n_movies: int = W
     return residual_cells(scored, worst_keys(scored, "user_id", n_users), worst_keys(scored, "movie_id", n_movies))
 
 
+def random_block(scored: DataFrame) -> DataFrame:
+    """All cells of a seeded, uniform sample of the users."""
+    return residual_cells(scored, sample_keys_uniform(scored, "user_id", RANDOM_USERS, RANDOM_SEED))
+
+
 def residual_matrix(cells: DataFrame) -> SparseMatrix:
     """The cells as a matrix with a row per user and a column per movie."""
     return SparseMatrix.from_cells(cells, "user_id", "movie_id", "residual")
@@ -83,7 +91,17 @@ class Correction:
         return reduce(DataFrame.union, scores)
 
 
-def fit_correction(cells: DataFrame, wanted: DataFrame, rank: int = RANK) -> Correction:
+def unbounded_svd(matrix: SparseMatrix, rank: int) -> IterativeSvd:
+    """The decomposition for a correction from a matrix in which both the users and the movies grow with the data."""
+    return iterative_svd(matrix, rank, tolerance=_ERROR_TOLERANCE, measure=remaining_error, precision=np.float32)
+
+
+def fit_correction(
+    cells: DataFrame,
+    wanted: DataFrame,
+    rank: int = RANK,
+    decompose: Callable[[SparseMatrix, int], GramSvd | IterativeSvd] = gram_svd,
+) -> Correction:
     """Approximate a block at its own cells and at those ``wanted`` pairs whose user and movie are both in it."""
     cells = materialize(cells)
     for key in PAIR:
@@ -91,16 +109,37 @@ def fit_correction(cells: DataFrame, wanted: DataFrame, rank: int = RANK) -> Cor
     # An unlisted cell is 0 anyway, so listing the wanted ones does not change the matrix.
     listed = cells.unionByName(wanted.withColumn("residual", F.lit(0.0)))
     matrix = residual_matrix(listed.groupBy(*PAIR).agg(F.expr("sum(residual) AS residual")))
-    svd = truncated_svd(matrix, rank, tolerance=_ERROR_TOLERANCE, measure=remaining_error)
+    svd = decompose(matrix, rank)
     return Correction(matrix, svd.values, materialize(svd.estimates().toDF(*PAIR, "estimate")))
 
 
-def save_factors(matrix: SparseMatrix, folder: str, rank: int = RANK) -> Version:
-    """Decompose the matrix and publish ``user_factors`` and ``movie_factors`` (id, factors) and ``singular_values``."""
-    svd = truncated_svd(matrix, rank, SPECTRUM_FLOOR)
+def factor_tables(svd: GramSvd) -> dict[str, DataFrame]:
+    """``user_factors`` and ``movie_factors`` (id, factors), and ``singular_values``."""
     users, movies = svd.factors()
-    tables = {"user_factors": users, "movie_factors": movies, "singular_values": spectrum(matrix, svd.values)}
-    return save_tables(tables, folder)
+    return {"user_factors": users, "movie_factors": movies, "singular_values": spectrum(svd.matrix, svd.values)}
+
+
+def save_factors(matrix: SparseMatrix, folder: str, rank: int = RANK) -> Version:
+    """Decompose a bounded block and publish its ``factor_tables``."""
+    return save_tables(factor_tables(gram_svd(matrix, rank, SPECTRUM_FLOOR)), folder)
+
+
+def compression(matrix: SparseMatrix, rank: int) -> DataFrame:
+    """One row for a bounded block: its shape, what ``rank`` keeps and costs, and what 90% of its energy would cost.
+
+    A cost is the number of parameters of the factors over that of the dense block.
+    """
+    height, width = matrix.rows.size, matrix.columns.size
+    kept, per_rank = min(height, width, rank), (height + width + 1) / max(height * width, 1)
+    energy_share = rank_90 = ratio_90 = None
+    if matrix.energy:
+        shares = np.cumsum(gram_svd(matrix, min(height, width)).values ** 2) / matrix.energy
+        energy_share, rank_90 = float(shares[:kept][-1]), int(np.searchsorted(shares, 0.9)) + 1
+        ratio_90 = rank_90 * per_rank
+    row = (height, width, matrix.n_cells, kept, energy_share, kept * per_rank if kept else None, rank_90, ratio_90)
+    schema = "n_users bigint, n_movies bigint, n_cells bigint, rank_kept int, energy_share double, "
+    schema += "parameter_ratio double, rank_90 int, ratio_90 double"
+    return local_table(matrix.cells.sparkSession, [row], schema)
 
 
 def correct_with_factors(rows: DataFrame, factors: Version, base: str = "base") -> DataFrame:

@@ -5,21 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratinglab import studies
 from ratinglab.clustering import linkage, profile
 from ratinglab.clustering.divisive import divisive_tree
-from ratinglab.clustering.kmeans import cluster_both_axes, kmeans
+from ratinglab.clustering.kmeans import GROUPS, cluster_both_axes, kmeans
 from ratinglab.functions.numeric import round_to_step
 from ratinglab.matrix.sparse import SparseMatrix
 from ratinglab.matrix.tiles import pairwise_distances, summarize_distances
 from ratinglab.models import low_rank, trees
+from ratinglab.models.evaluation import rmse
 from ratinglab.operators.distributions import box_stats
 from ratinglab.operators.joins import lookup
-from ratinglab.plans.common import full_matrix, output_folder, scored_train, stored_residuals, worst_block_matrix
-from ratinglab.sources.schemas import PAIR
+from ratinglab.plans.common import (
+    full_matrix,
+    output_folder,
+    scored_splits,
+    scored_train,
+    stored_residuals,
+    worst_block_matrix,
+)
+from ratinglab.sources.schemas import PAIR, RATING_COLUMNS
 from ratinglab.sources.scratch import materialize
-from ratinglab.sources.versions import save_tables
+from ratinglab.sources.versions import latest_version, list_versions, save_tables
 
-GROUPS = 20
 FINE_USER_GROUPS = 60
 COARSE_MOVIE_GROUPS = 10
 TREE_DEPTH = 4
@@ -104,6 +112,15 @@ def block_group_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.residual_profile(matrix.cells.toDF(*PAIR, "residual"), groups)
 
 
+def user_group_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the k-means groups of the worst block's users by the errors on all their members' ratings."""
+    scored = stored_residuals(spark, data_dir)
+    groups = kmeans(low_rank.residual_matrix(low_rank.worst_block(scored)), GROUPS).assignments.drop("distance")
+    errors = profile.member_errors(groups, scored, "user_id")
+    errors = errors.withColumn("overall_mean_square", scored.selectExpr("avg(residual * residual)").scalar())
+    return errors.withColumnsRenamed({"id": "user_id", "group": "user_group"})
+
+
 def block_movie_group_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the worst block's movies by k-means, and give each movie's group beside the box plot of its cells."""
     matrix = worst_block_matrix(spark, data_dir)
@@ -147,6 +164,34 @@ def tree_tuning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return trees.fit_tuned_tree(_labelled_cells(full_matrix(spark, data_dir))).curve
 
 
+def tree_holdout_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the groups and the tuned residual tree, and correct the training and holdout predictions with them."""
+    train, holdout = scored_splits(spark, data_dir)
+    matrix = low_rank.residual_matrix(low_rank.residual_cells(train))
+    users, movies = (grouping.assignments for grouping in cluster_both_axes(matrix, GROUPS, GROUPS))
+    tree = trees.fit_tuned_tree(profile.label_pairs(matrix.cells.toDF(*PAIR, "residual"), users, movies))
+    tables = {"user_groups": users, "movie_groups": movies, "leaves": tree.predictions, "tuning_curve": tree.curve}
+    users, movies, leaves, curve = map(save_tables(tables, output_folder(spark, out_dir)).read, tables)
+
+    def corrected(split: str, rows: DataFrame) -> DataFrame:
+        labelled = profile.label_pairs(rows.selectExpr(f"'{split}' AS split", *RATING_COLUMNS, "base"), users, movies)
+        placed = trees.TreeFit(leaves, curve).predict(labelled)
+        scored = materialize(placed.selectExpr("* EXCEPT (predicted)", "base - nvl(predicted, 0) AS prediction"))
+        errors = scored.agg(rmse("base").alias("rmse_before"), rmse("prediction").alias("rmse_after")).first()
+        return scored.withColumns({name: F.lit(value).cast("double") for name, value in errors.asDict().items()})
+
+    return corrected("train", train).union(corrected("holdout", holdout))
+
+
+def residual_mining_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Estimate the worst block's cells by factors, centroids and a forest, from residuals that are saved only once."""
+    out_dir = output_folder(spark, out_dir)
+    if not list_versions(spark, f"{out_dir}/residuals"):
+        save_tables({"residuals": scored_train(spark, data_dir)}, f"{out_dir}/residuals")
+    scored = latest_version(spark, f"{out_dir}/residuals").read("residuals")
+    return studies.mine_residuals(scored, f"{out_dir}/mined").read("estimates")
+
+
 def _labelled_cells(matrix: SparseMatrix) -> DataFrame:
     users, movies = cluster_both_axes(matrix, GROUPS, GROUPS)
     return profile.label_pairs(matrix.cells.toDF(*PAIR, "residual"), users.assignments, movies.assignments)

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ratinglab.matrix.sparse import SparseMatrix
 from ratinglab.models import low_rank
 from ratinglab.models.additive import RatingModel, fit_model
-from ratinglab.models.scoring import residuals
+from ratinglab.models.scoring import predict_stages, residuals
 from ratinglab.models.storage import load_model, save_model
 from ratinglab.sources.archives import export_archives
-from ratinglab.sources.schemas import PAIR
-from ratinglab.sources.scratch import materialize, new_folder
-from ratinglab.sources.tables import read_movies, read_table, read_train
+from ratinglab.sources.schemas import PAIR, RATING_COLUMNS
+from ratinglab.sources.scratch import materialize, materialize_all, new_folder
+from ratinglab.sources.tables import read_holdout, read_movies, read_table, read_train
 from ratinglab.sources.versions import list_versions
 
 
@@ -44,6 +44,15 @@ def stored_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(scored_train(spark, data_dir).select(*PAIR, "residual"))
 
 
+def scored_splits(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The training and holdout ratings with the additive prediction as ``base``; the former also with ``residual``."""
+    model = fitted_model(spark, data_dir)
+    return materialize_all(
+        residuals(read_train(spark, data_dir), model).selectExpr(*RATING_COLUMNS, "prediction AS base", "residual"),
+        predict_stages(read_holdout(spark, data_dir), model).selectExpr(*RATING_COLUMNS, "pred_genre AS base"),
+    )
+
+
 def full_matrix(spark: SparkSession, data_dir: str) -> SparseMatrix:
     """The residual matrix of all users and movies."""
     return low_rank.residual_matrix(low_rank.residual_cells(scored_train(spark, data_dir)))

@@ -2,29 +2,46 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratinglab import studies
+from ratinglab.functions.genres import genre_list
 from ratinglab.functions.numeric import round_off_noise
 from ratinglab.models import cohorts
 from ratinglab.models.additive import RatingModel, fit_model
 from ratinglab.models.low_rank import WORST_MOVIES, WORST_USERS
-from ratinglab.models.scoring import residuals
+from ratinglab.models.scoring import attach_terms, residuals
 from ratinglab.operators.catalogue import fan_out_genres
 from ratinglab.operators.distributions import approximate_percentiles, box_stats, histogram
 from ratinglab.operators.joins import lookup
+from ratinglab.operators.sampling import sample_keys_by_activity
 from ratinglab.operators.tastes import genre_stats, user_genre_means, with_genre_spread
-from ratinglab.plans.common import scored_train, stored_residuals
+from ratinglab.plans.common import fitted_model, output_folder, scored_train, stored_residuals
 from ratinglab.sources.schemas import RATING_COLUMNS
-from ratinglab.sources.scratch import materialize
+from ratinglab.sources.scratch import materialize, materialize_all
 from ratinglab.sources.tables import read_movies, read_train
 
+_SPOT_CHECK_SEEDS = {"movie_id": 5, "user_id": 6}
+
 
 def worst_predictions(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """List the training ratings that the model predicts worst."""
-    worst = materialize(cohorts.worst_ratings(scored_train(spark, data_dir), n))
-    titles = lookup(read_movies(spark, data_dir), worst.select("movie_id"), "movie_id", "left_semi")
-    return worst.join(titles, "movie_id", "left").select("place", *RATING_COLUMNS, "title", "prediction", "residual")
+    return _worst_with_titles(scored_train(spark, data_dir), read_movies(spark, data_dir), n)
+
+
+def residual_spot_check(spark: SparkSession, data_dir: str, n_drawn: int = 50, n: int = 100) -> DataFrame:
+    """Sample movies and users in proportion to their ratings, and list the worst predictions where the samples meet."""
+    ratings = read_train(spark, data_dir)
+    movies, users = materialize_all(
+        *(sample_keys_by_activity(ratings, key, n_drawn, seed) for key, seed in _SPOT_CHECK_SEEDS.items())
+    )
+    sampled = ratings.join(F.broadcast(movies), "movie_id", "semi").join(F.broadcast(users), "user_id", "semi")
+    scored = residuals(materialize(sampled), fitted_model(spark, data_dir))
+    sizes = {"n_movies": F.lit(movies.count()), "n_users": F.lit(users.count())}
+    return _worst_with_titles(scored, read_movies(spark, data_dir), n).withColumns(sizes)
 
 
 def worst_users_and_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +64,12 @@ def movie_residual_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles and tails, per genre, of all errors before the genre effects."""
     ratings = read_train(spark, data_dir)
-    fanned = fan_out_genres(residuals(ratings, fit_model(ratings)), read_movies(spark, data_dir))
+    model = fit_model(ratings)
+    # The genres ride along with the movie effects, so the ratings are joined on the movie only once.
+    genres = read_movies(spark, data_dir).select("movie_id", genre_list().alias("genres"))
+    movies = materialize(model.movies.drop("genres").join(genres, "movie_id", "left"))
+    error = round_off_noise(F.expr("pred_bias - rating")).alias("bias_residual")
+    fanned = attach_terms(ratings, replace(model, movies=movies)).select(error, F.expr("explode(movie_genres) genre"))
     return approximate_percentiles(fanned, "bias_residual", ["genre"], percents=(1, 25, 50, 75, 99))
 
 
@@ -92,6 +114,22 @@ def cohort_residual_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_stats(fan_out_genres(scored, read_movies(spark, data_dir)), "bias_residual", ["cohort", "genre"])
 
 
+def tuned_error_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cohort report under the tuned shrinkage, and return its statistics, boxes and histogram per genre."""
+    ratings, keys = read_train(spark, data_dir), ["cohort", "genre", "best_lam"]
+    report = studies.write_error_report(ratings, read_movies(spark, data_dir), output_folder(spark, out_dir))
+    counts = F.expr("sort_array(collect_list(struct(bin, n))).n AS mean_histogram")
+    extent = (F.expr("min(bin_low) AS bins_from"), F.expr("max(bin_high) AS bins_to"))
+    histograms = report.read("genre_histograms").groupBy(keys).agg(*extent, counts)
+    return report.read("genre_stats").join(report.read("error_boxes").drop("n"), keys).join(histograms, keys)
+
+
+def _worst_with_titles(scored: DataFrame, movies: DataFrame, n: int) -> DataFrame:
+    worst = materialize(cohorts.worst_ratings(scored, n))
+    titles = lookup(movies, worst.select("movie_id"), "movie_id", "left_semi")
+    return worst.join(titles, "movie_id", "left").select("place", *RATING_COLUMNS, "title", "prediction", "residual")
+
+
 def _cohorts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RatingModel, DataFrame]:
     """The training ratings, their model without genre effects, and the members of the two cohorts."""
     ratings = read_train(spark, data_dir)

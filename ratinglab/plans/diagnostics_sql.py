@@ -1,6 +1,7 @@
 """Plain SQL definitions of the error analysis."""
 
-from ratinglab.plans.common_sql import DRAWN_BY_ACTIVITY, RESIDUALS, boxes, histogram
+from ratinglab.plans.common_sql import DRAWN_BY_ACTIVITY, RESIDUALS, boxes, histogram, model_tables
+from ratinglab.plans.modelling_sql import LAMBDA_CURVE
 
 MEMBERS = f"""{RESIDUALS}, {DRAWN_BY_ACTIVITY},
 described AS (
@@ -15,6 +16,16 @@ SELECT CAST(row_number() OVER (ORDER BY abs(residual) DESC, user_id, movie_id, t
        user_id, movie_id, rating, ts, title, prediction, residual
 FROM residuals LEFT JOIN movies USING (movie_id) QUALIFY place <= 100"""
 
+RESIDUAL_SPOT_CHECK = f"""WITH {RESIDUALS},
+drawn_movies AS (SELECT movie_id FROM train ORDER BY md5('5:' || user_id || ':' || movie_id || ':' || ts) LIMIT 50),
+drawn_users AS (SELECT user_id FROM train ORDER BY md5('6:' || user_id || ':' || movie_id || ':' || ts) LIMIT 50)
+SELECT CAST(row_number() OVER (ORDER BY abs(residual) DESC, user_id, movie_id, ts, rating) AS INTEGER) AS place,
+       user_id, movie_id, rating, ts, title, prediction, residual,
+       (SELECT CAST(count(DISTINCT movie_id) AS INTEGER) FROM drawn_movies) AS n_movies,
+       (SELECT CAST(count(DISTINCT user_id) AS INTEGER) FROM drawn_users) AS n_users
+FROM residuals LEFT JOIN movies USING (movie_id)
+WHERE movie_id IN (FROM drawn_movies) AND user_id IN (FROM drawn_users) QUALIFY place <= 100"""
+
 WORST_USERS_AND_MOVIES = f"WITH {RESIDUALS} SELECT side, id, place, n, max_abs_residual FROM worst"
 
 MOVIE_RESIDUAL_BOXES = f"""WITH {RESIDUALS}, errors AS (SELECT movie_id, residual AS x FROM residuals)
@@ -47,3 +58,20 @@ COHORT_RESIDUAL_BOXES = f"""WITH {MEMBERS},
 errors AS (
     SELECT cohort, genre, bias_residual AS x FROM members JOIN residuals USING (user_id) JOIN bridge USING (movie_id))
 {boxes("errors", "cohort, genre")}"""
+
+TUNED_ERROR_REPORT = f"""
+WITH best AS (SELECT coalesce(min(lam), 5) AS best_lam FROM ({LAMBDA_CURVE}) WHERE is_best),
+{MEMBERS.replace(model_tables(), model_tables(shrinkage="(SELECT best_lam FROM best)"))},
+errors AS (
+    SELECT cohort, genre, user_id, rating, bias_residual AS x
+    FROM members JOIN residuals USING (user_id) JOIN bridge USING (movie_id)),
+means AS (SELECT cohort, genre, avg(rating) AS x FROM errors GROUP BY cohort, genre, user_id)
+SELECT *
+FROM (SELECT cohort, genre, (SELECT best_lam FROM best) AS best_lam, count(*) AS n, avg(rating) AS mean_rating,
+             median(rating) AS median_rating, stddev_samp(rating) AS sd_rating
+      FROM errors GROUP BY cohort, genre)
+JOIN ({boxes("errors", "cohort, genre")}) USING (cohort, genre, n)
+JOIN (SELECT cohort, genre, min(bin_low) AS bins_from, max(bin_high) AS bins_to,
+             list(n_users ORDER BY bin) AS mean_histogram
+      FROM ({histogram("means", "cohort, genre", same_range="PARTITION BY cohort")})
+      GROUP BY cohort, genre) USING (cohort, genre)"""

@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratinglab import workflows
-from ratinglab.models import evaluation, scoring, tuning
-from ratinglab.models.additive import fit_model, fit_trend
+from ratinglab.models import evaluation, list_quality, scoring, tuning
+from ratinglab.models.additive import RatingModel, fit_model, fit_trend
+from ratinglab.models.backtest import backtest_by_year
 from ratinglab.models.factors import fit_factors
 from ratinglab.models.recommend import recommend
 from ratinglab.models.ridge import fit_joint_effects
 from ratinglab.models.storage import compare_models, list_effects, read_model, save_model
 from ratinglab.operators.quality import require_predictions
 from ratinglab.plans.common import downloaded_archives, fitted_model, output_folder, saved_model, scored_train
+from ratinglab.session import concurrently
 from ratinglab.sources.schemas import RATING_COLUMNS
+from ratinglab.sources.scratch import materialize
 from ratinglab.sources.tables import read_holdout, read_movies, read_table, read_train
 from ratinglab.sources.versions import list_versions, save_tables
 
@@ -38,6 +41,11 @@ def training_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.join(holdout, ["step", "method"]).selectExpr("*", "holdout_rmse - train_rmse AS gap")
 
 
+def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the model for every year on all earlier ratings, and score each stage on that year's."""
+    return backtest_by_year(read_train(spark, data_dir), read_movies(spark, data_dir))
+
+
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every holdout rating with each of the four additive predictors; a missing prediction fails the job."""
     return require_predictions(_scored_holdout(spark, data_dir), list(scoring.STAGES.values()))
@@ -72,6 +80,20 @@ def top_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> Data
     return recommend(fitted_model(spark, data_dir), requests, read_train(spark, data_dir), n)
 
 
+def recommendation_quality(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Judge the model's lists by the movies that users liked in the holdout, beside lists of the most rated movies."""
+    train, model = read_train(spark, data_dir), fitted_model(spark, data_dir)
+    liked = materialize(list_quality.liked_pairs(read_holdout(spark, data_dir), train, model))
+
+    def judge(method: str, ranking: RatingModel) -> DataFrame:
+        quality = list_quality.list_quality(recommend(ranking, liked, train, n), liked, n)
+        return quality.selectExpr(f"'{method}' AS method", "*")
+
+    popular = list_quality.by_popularity(model)
+    personal, plain = concurrently(spark, lambda: judge("model", model), lambda: judge("popular", popular))
+    return personal.union(plain)
+
+
 def lambda_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the shrinkage of the movie and user effects on an inner split of the training ratings."""
     ratings = read_train(spark, data_dir)

@@ -218,7 +218,7 @@ def assert_both_groupings(result: pd.DataFrame, matrix: pd.DataFrame, user_group
         assert_settled(vectors, labels[f"{side}_group"], k)
 
 
-def assert_correction(result: pd.DataFrame, truth: Truth, block: pd.DataFrame, rank: int) -> None:
+def assert_correction(result: pd.DataFrame, truth: Truth, block: pd.DataFrame, rank: int, within: float = 1e-7) -> None:
     assert sorted(result.split) == ["holdout", "train"]
     for row in result.itertuples():
         scored = getattr(truth, row.split)
@@ -226,7 +226,7 @@ def assert_correction(result: pd.DataFrame, truth: Truth, block: pd.DataFrame, r
         assert row.n == len(scored)
         assert "n_in_block" not in result or row.n_in_block == np.isfinite(estimates).sum()
         expected = [rms(errors), rms(errors - np.nan_to_num(estimates))]
-        assert_allclose([row.rmse_before, row.rmse_after], expected, atol=1e-7)
+        assert_allclose([row.rmse_before, row.rmse_after], expected, rtol=within, atol=1e-7)
 
 
 @checks(ingest.read_archive_lines)
@@ -288,10 +288,14 @@ def residual_quantiles(result, truth):
 
 @checks(modelling.top_recommendations)
 def recommendations(result, truth):
+    users = truth.sql("SELECT DISTINCT user_id FROM score_requests WHERE user_id IS NOT NULL").user_id
+    assert_same_frame(result, pd.DataFrame(best_movies(truth, users), columns=result.columns))
+
+
+def best_movies(truth: Truth, users) -> list[tuple]:
     effects = dict(list(truth.sql(modelling_sql.FIT_RATING_MODEL).set_index("term_key").groupby("term")))
     movies = effects["movie"].effect.sort_index()
     has_genre = pd.crosstab(truth.bridge.movie_id, truth.bridge.genre).reindex(movies.index, fill_value=0)
-    users = truth.sql("SELECT DISTINCT user_id FROM score_requests WHERE user_id IS NOT NULL").user_id
     tastes = effects["user_genre"].pivot(columns="genre", values="effect").reindex(users, columns=has_genre.columns)
     rated, labels, expected = truth.train.groupby("user_id").movie_id.unique(), has_genre.values.astype(float), []
     for user, taste in zip(users, tastes.values):
@@ -299,7 +303,7 @@ def recommendations(result, truth):
         scores = (effects["mean"].effect[0] + effects["user"].effect.get(user, 0) + movies + genre_mean).round(9)
         best = scores.drop(rated.get(user, [])).sort_values(ascending=False, kind="stable").head(10)
         expected += [(user, place, *entry) for place, entry in enumerate(best.items(), start=1)]
-    assert_same_frame(result, pd.DataFrame(expected, columns=result.columns))
+    return expected
 
 
 @checks(modelling.joint_ridge_effects)
@@ -544,3 +548,94 @@ def tuning_curve(result, truth):
     result = result.sort_values("complexity")
     assert len(result) >= 3 and result.n_leaves.is_monotonic_decreasing
     assert_allclose(result.rmse[result.is_best], [result.rmse.min()], strict=True)
+
+
+@checks(factorisation.block_compression_report)
+def compression(result, truth):
+    sampled = truth.train.merge(truth.sql(sampling_sql.SAMPLE_USERS_UNIFORM))
+    expected = []
+    for name, cells, rank in (("worst", truth.block_cells, 500), ("random", sampled, 1000)):
+        block = dense(pa.table(cells))
+        shares = np.cumsum(np.linalg.svdvals(block.values) ** 2) / np.sum(block.values**2)
+        kept, needed, cost = min(*block.shape, rank), np.sum(shares < 0.9) + 1, (sum(block.shape) + 1) / block.size
+        n_cells = len(cells[PAIR].drop_duplicates())
+        expected.append((name, *block.shape, n_cells, kept, shares[kept - 1], kept * cost, needed, needed * cost))
+    assert_same_frame(result, pd.DataFrame(expected, columns=result.columns))
+
+
+@checks(clustering.user_group_errors)
+def errors_of_groups(result, truth):
+    groups = result.set_index("user_id").user_group
+    assert_settled(truth.block, groups, 20)
+    rated = truth.train.merge(groups.reset_index()).eval("square = residual ** 2").eval("size = abs(residual)")
+    for key, prefix in (("user_id", ""), ("user_group", "group_")):
+        expected = rated.groupby(key).agg(n=("size", "size"), mean_square=("square", "mean"), mean_abs=("size", "mean"))
+        assert_allclose(result[prefix + expected.columns], expected.loc[result[key]], atol=1e-8)
+    assert_allclose(result.overall_mean_square, rms(truth.train.residual) ** 2)
+    assert (result.group_size == result.user_group.map(groups.value_counts())).all()
+
+
+@checks(clustering.residual_mining_run)
+def four_estimates(result, truth):
+    forest_predictions(result.assign(predicted=result.forest, rmse=rms(result.forest - result.residual)), truth)
+    assert_allclose(result.low_rank, corrections(truth.block, 500, result), atol=1e-6)
+    for own, other, vectors in (("user", "movie", truth.block), ("movie", "user", truth.block.T)):
+        centroids = vectors.groupby(result.groupby(f"{own}_id")[f"{own}_group"].first()).mean().stack()
+        expected = centroids[list(zip(result[f"{own}_group"], result[f"{other}_id"]))]
+        assert_allclose(result[f"{own}_centroid"], expected, atol=1e-8)
+
+
+@checks(clustering.tree_holdout_study)
+def corrected_by_the_tree(result, truth):
+    cells = truth.train.groupby(PAIR, as_index=False).residual.mean()
+    cells = cells.merge(result[result.split == "train"][[*PAIR, "user_group", "movie_group", "leaf"]].drop_duplicates())
+    assert_both_groupings(cells, truth.matrix, 20, 20)
+    for side in ("user", "movie"):
+        learnt = cells.groupby(f"{side}_id")[f"{side}_group"].first()
+        assert_allclose(result[f"{side}_group"], result[f"{side}_id"].map(learnt))
+    leaf_means = result.leaf.map(cells.groupby("leaf").residual.mean())
+    assert (leaf_means.isna() == (result.user_group.isna() | result.movie_group.isna())).all()
+    assert result.leaf.nunique() > 1 and result.groupby(["user_group", "movie_group"]).leaf.nunique().eq(1).all()
+    assert_allclose(result.prediction, result.base - leaf_means.fillna(0), atol=1e-8)
+    for split in ("train", "holdout"):
+        own = result[result.split == split]
+        assert_same_frame(own, getattr(truth, split)[[*RATING, "base"]])
+        assert_allclose(own.rmse_before, rms(own.base - own.rating))
+        assert_allclose(own.rmse_after, rms(own.prediction - own.rating))
+
+
+@checks(modelling.recommendation_quality)
+def hits_of_lists(result, truth):
+    liked = truth.holdout[(truth.holdout.rating >= 4) & truth.holdout.movie_id.isin(truth.train.movie_id)]
+    liked = liked[~liked.set_index(PAIR).index.isin(truth.train.set_index(PAIR).index)].groupby("user_id").movie_id
+    liked, rated = liked.agg(set), truth.train.groupby("user_id").movie_id.unique()
+    counts = truth.train.groupby("movie_id").size().sort_values(ascending=False, kind="stable")
+    best = pd.DataFrame(best_movies(truth, liked.index), columns=["user_id", "place", "movie_id", "score"])
+    popular = {user: list(counts.drop(rated.get(user, [])).index[:10]) for user in liked.index}
+    gains, expected = 1 / np.log2(np.arange(2, 12)), []
+    for method, lists in (("model", best.groupby("user_id").movie_id.agg(list).to_dict()), ("popular", popular)):
+        hits = [np.flatnonzero([movie in own for movie in lists[user]]) for user, own in liked.items()]
+        scores = [(len(h) / 10, len(h) / n, gains[h].sum() / gains[:n].sum()) for h, n in zip(hits, liked.map(len))]
+        listed = set().union(*lists.values())
+        expected.append((method, len(liked), sum(map(len, hits)), len(listed), *np.mean(scores, axis=0)))
+    assert_same_frame(result, pd.DataFrame(expected, columns=result.columns))
+
+
+@checks(modelling.yearly_backtest)
+def year_by_year(result, truth):
+    dated = truth.train[truth.train.ts.between(1, 253_402_300_799)][RATING]
+    years, expected = pd.to_datetime(dated.ts, unit="s").dt.year, []
+    for year in sorted(set(years))[1:]:
+        train, test = dated[years < year], dated[years == year]
+        test = test.assign(ts=test.ts.clip(upper=train.ts.max()))
+        tables = {"ratings": train, "holdout_ratings": test, "movies": truth.sql("SELECT * FROM movies")}
+        with tempfile.TemporaryDirectory() as folder:
+            write_tables(Path(folder), **{name: list(rows.itertuples(index=False)) for name, rows in tables.items()})
+            scored = Truth(folder).holdout
+        known = scored.user_id.isin(train.user_id) & scored.movie_id.isin(train.movie_id)
+        stages = {"mean": "pred_mean", "time": "pred_time", "movie_user": "pred_bias", "user_genre": "base"}
+        for step, (method, column) in enumerate(stages.items(), start=1):
+            errors = scored[column] - scored.rating
+            expected.append((year, step, method, len(train), len(test), known.sum(), rms(errors), rms(errors[known])))
+    assert expected
+    assert_same_frame(result, pd.DataFrame(expected, columns=result.columns))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import pytest
 
 from ratinglab.models.scoring import predict_stages
+from ratinglab.operators import joins
 from ratinglab.plans import diagnostics, genres, ingest, modelling, profile, sampling
 from ratinglab.plans.common import fitted_model
 from ratinglab.sources.tables import read_holdout
@@ -38,6 +41,23 @@ def test_results_do_not_depend_on_broadcasts(job, shuffled_results, odd_folder):
     check_job(job, shuffled_results[job].result(), Truth(odd_folder))
 
 
+@pytest.mark.parametrize(
+    "job", [modelling.model_leaderboard, modelling.joint_ridge_effects, diagnostics.approx_residual_quantiles]
+)
+def test_hot_keys_are_probed_once_per_table_and_key_and_never_above_a_join(spark, odd_folder, monkeypatch, job):
+    probed, probe = [], joins._probe.__wrapped__
+
+    def recording(columns, slots):
+        assert "Join" not in physical_plan(columns.rows)
+        probed.append((tuple(columns.rows.inputFiles()), tuple(columns.rows.columns)))
+        return probe(columns, slots)
+
+    monkeypatch.setattr(joins, "_probe", lru_cache(recording))
+    with without_broadcasts(spark):
+        check_job(job, job(spark, odd_folder).toArrow(), Truth(odd_folder))
+    assert 0 < len(probed) == len(set(probed)) <= 6
+
+
 def test_scoring_is_three_joins_in_the_jvm(spark, odd_folder):
     model = fitted_model(spark, odd_folder)
     with without_broadcasts(spark):

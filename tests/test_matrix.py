@@ -9,7 +9,9 @@ from numpy.testing import assert_allclose
 from ratinglab.errors import TooLargeError
 from ratinglab.matrix import arrays, reshape, sparse, svd, tiles
 from ratinglab.matrix.blocked import _VECTOR_BYTES_PER_BLOCK, LINKS, BlockedMatrix
-from tests.support import distances_between, frame, matrix_of, rows
+from ratinglab.models.factors import FactorSettings, fit_factors
+from ratinglab.sources.scratch import checkpoint
+from tests.support import distances_between, frame, matrix_of, rows, shuffled_inputs
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +30,7 @@ def stacked(table, column: str) -> np.ndarray:
 def test_unlisted_cells_count_as_zeros(spark):
     cells = frame(spark, [(1, 10, 3.0), (2, 20, 4.0)], "user_id bigint, movie_id bigint, residual double")
     matrix = sparse.SparseMatrix.from_cells(cells, "user_id", "movie_id", "residual")
-    values = svd.truncated_svd(matrix, 9).values
+    values = svd.gram_svd(matrix, 9).values
     assert_allclose(rows(svd.spectrum(matrix, values)), [(1, 4, 0.64, 1.25), (2, 3, 1, 2.5)])
     assert_allclose(rows(sparse.column_spread(matrix), "col_sd"), [[2.121320], [2.828427]], atol=1e-6)
     assert rows(sparse.row_means(matrix)) == [(1, 1.5), (2, 2.0)]
@@ -112,13 +114,11 @@ def test_the_exact_decomposition_truncates_like_numpy(spark, skewed, tall):
     assert_allclose((left * decomposition.values) @ right.T, best, atol=1e-9)
 
 
-def test_two_long_axes_take_the_iterative_method(spark, monkeypatch):
-    monkeypatch.setattr(svd, "MAX_ROWS", 50)
+def test_the_iterative_method_truncates_like_numpy(spark):
     rng = np.random.default_rng(6)
     values = rng.normal(size=(400, 300)) * (rng.random((400, 300)) < 0.05)
-    decomposition = svd.truncated_svd(matrix_of(spark, values), 20)
+    decomposition = svd.iterative_svd(matrix_of(spark, values), 20)
     exact = np.linalg.svdvals(values)
-    assert isinstance(decomposition, svd.IterativeSvd)
     assert_allclose(decomposition.values, exact[:20], rtol=0.005)
     left, right = (stacked(table, "factors") for table in decomposition.factors())
     approximation = (left * decomposition.values) @ right.T
@@ -138,6 +138,38 @@ def test_the_iterative_method_returns_a_low_rank_matrix_unchanged(spark, rank):
     assert_allclose(estimate, values[row.astype(int), col.astype(int)], atol=1e-5)
 
 
+def test_the_iterative_method_keeps_small_values(spark):
+    left, right = (np.linalg.qr(np.random.default_rng(n).normal(size=(n, 6))).Q for n in (80, 70))
+    exact = 10.0 ** -np.arange(6)
+    assert_allclose(svd.iterative_svd(matrix_of(spark, (left * exact) @ right.T), 20).values, exact, rtol=0.01)
+    assert_allclose(svd.iterative_svd(matrix_of(spark, np.array([[-3.0]])), 20).values, [3.0])
+
+
+def test_random_starts_do_not_depend_on_the_number_of_blocks(spark, skewed, monkeypatch):
+    matrix = matrix_of(spark, skewed)
+    scored = matrix.cells.selectExpr("row AS user_id", "col AS movie_id", "5 * value AS rating", "0D AS base")
+    estimates, predictions = [], []
+    for n_blocks in (2, 8):
+        monkeypatch.setattr("ratinglab.matrix.blocked._blocks_for_cells", lambda _, n=n_blocks: n)
+        estimates.append(rows(svd.iterative_svd(matrix, 20, tolerance=0.5).estimates()))
+        predictions.append(rows(fit_factors(scored, settings=FactorSettings(iterations=1)).improve(scored)))
+    assert_allclose(*estimates, atol=1e-9)
+    assert_allclose(*predictions, atol=1e-9)
+
+
+def test_a_step_does_not_shuffle_a_layout_that_is_kept_in_place(spark, skewed):
+    blocked = BlockedMatrix.build(matrix_of(spark, skewed), 16, 4)
+    ids = blocked.matrix.rows.summary.select("id")
+
+    def send(block, _):
+        return {LINKS: block.scatter(np.ones((len(block.ids), 1)))}
+
+    with blocked.kept_in_place():
+        checkpoint(blocked.rows.start(ids, send))
+        assert shuffled_inputs(blocked.rows.start(ids, send)) == 1
+    assert shuffled_inputs(blocked.rows.start(ids, send)) == 2
+
+
 def test_a_wide_table_keeps_empty_rows_and_columns(spark, monkeypatch):
     cells = frame(spark, [(1, -5, 0.5), (1, 7, 9.0), (3, -5, 9.0)], "user_id bigint, movie_id bigint, residual double")
     users, movies = frame(spark, [(1,), (2,)], "user_id bigint"), frame(spark, [(2**40,), (-5,)], "movie_id bigint")
