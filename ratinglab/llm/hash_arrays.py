@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyarrow import fs
 
 from ratinglab.llm.blocks import Columns
-from ratinglab.llm.text import distinct_values, mix, offsets_of, run_starts
+from ratinglab.llm.text import distinct_values, offsets_of, run_starts
+from ratinglab.matrix.arrays import mix
 
 _ENTRIES_PER_SLOT = 32
 # Linux allows a process about 65,000 mappings.

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from ratinglab.llm.blocks import BLOCKS, Columns, bucket_count, per_bucket, sum_by_key, to_blocks
 from ratinglab.llm.frames import annotate, whole_text
 from ratinglab.llm.hash_arrays import HashArrays, MappedArrays, read_file, write_file
-from ratinglab.llm.text import mix, offsets_of, ranges, slice_bounds, spaced_words, text_slices
+from ratinglab.llm.text import offsets_of, ranges, slice_bounds, spaced_words, text_slices
+from ratinglab.matrix.arrays import mix
 from ratinglab.session import shuffle_partitions
 from ratinglab.sources.folders import child_names, create_folder, resolve
 from ratinglab.sources.scratch import new_folder

@@ -22,7 +22,6 @@ from ratinglab.llm.text import (
     SpanHasher,
     code_points,
     distinct_values,
-    mix,
     offsets_of,
     owners_of,
     ranges,
@@ -30,6 +29,7 @@ from ratinglab.llm.text import (
     slots,
 )
 from ratinglab.llm.training import count_features, training_sample
+from ratinglab.matrix.arrays import mix
 from ratinglab.sources.scratch import materialize
 
 UNDETERMINED = "und"

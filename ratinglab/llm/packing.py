@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.llm.frames import annotate
-from ratinglab.llm.text import binary_column, mix, owners_of, run_starts, slots
+from ratinglab.llm.text import binary_column, owners_of, run_starts, slots
 from ratinglab.llm.tokenizing import ID_TYPE, Encoder
+from ratinglab.matrix.arrays import mix
 from ratinglab.operators.ranking import number_rows, running_totals
 from ratinglab.sources.scratch import materialize
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ratinglab.llm.frames import annotate
-from ratinglab.llm.text import mix, owners_of, run_starts, slots, spaced_words
+from ratinglab.llm.text import owners_of, run_starts, slots, spaced_words
 from ratinglab.llm.training import (
     collect_in_order,
     count_features,
@@ -26,6 +26,7 @@ from ratinglab.llm.training import (
     sigmoid,
     training_sample,
 )
+from ratinglab.matrix.arrays import mix
 
 _SHAPE_SLOTS = 1 << 16
 _LONGEST_SHAPE = 4

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from ratinglab.llm.blocks import BLOCKS, Columns, bucket_count, per_bucket, sum_by_key, to_blocks
 from ratinglab.llm.shingles import Similarity
-from ratinglab.llm.text import mix, run_starts, slots, text_slices
+from ratinglab.llm.text import run_starts, slots, text_slices
+from ratinglab.matrix.arrays import mix
 
 # Shared shingles are counted apart by their number of occurrences: from 2, from 4 and from 16.
 FREQUENCY_CLASSES = ("n_rare", "n_uncommon", "n_common")

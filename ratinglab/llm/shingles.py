@@ -8,7 +8,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from ratinglab.llm.text import mix, offsets_of, owners_of, ranges, slice_bounds, slots, spaced_words
+from ratinglab.llm.text import offsets_of, owners_of, ranges, slice_bounds, slots, spaced_words
+from ratinglab.matrix.arrays import mix
 
 SKETCH_WORDS = 16
 _WORD_MULTIPLIER = 0xD6E8FEB86659FD93

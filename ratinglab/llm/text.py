@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from ratinglab.matrix.arrays import mix
+
 # A word: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -62,19 +64,6 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
-def mix(*columns: np.ndarray | int) -> np.ndarray:
-    """A 64-bit hash of each row of integer columns, by the SplitMix64 finaliser; only the first must be an array."""
-    hashes = np.full(np.shape(columns[0]), _BASE, np.uint64)
-    for column in columns:
-        hashes += np.asarray(column).astype(np.uint64, copy=False)
-        hashes ^= hashes >> 30
-        hashes *= 0xBF58476D1CE4E5B9
-        hashes ^= hashes >> 27
-        hashes *= 0x94D049BB133111EB
-        hashes ^= hashes >> 31
-    return hashes
-
-
 def slots(hashes: np.ndarray, n_slots: int | np.ndarray) -> np.ndarray:
     """Spread hashes evenly over fewer than 2^32 slots, keeping their order."""
     return ((hashes >> 32) * np.asarray(n_slots, np.uint64) >> 32).view(np.int64)

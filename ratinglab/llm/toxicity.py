@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.llm.frames import annotate, records_per_text
-from ratinglab.llm.text import LetterSplitter, SpanHasher, code_points, distinct_values, mix, offsets_of, owners_of
+from ratinglab.llm.text import LetterSplitter, SpanHasher, code_points, distinct_values, offsets_of, owners_of
 from ratinglab.llm.training import (
     collect_in_order,
     count_features,
@@ -24,6 +24,7 @@ from ratinglab.llm.training import (
     sigmoid,
     training_sample,
 )
+from ratinglab.matrix.arrays import mix
 from ratinglab.sources.scratch import materialize
 
 _SCORES = "score double, toxic_sentences array<struct<start: int, end: int, score: double>>"
@@ -35,6 +36,7 @@ _MOST_PER_TEXT = 4
 # A cue must be more frequent in toxic documents at the 1% level of a likelihood-ratio test.
 _LEAST_EVIDENCE = 6.63
 _FILTER_BITS = 22
+_START_WEIGHT = 2.0
 
 
 @dataclass(frozen=True)
@@ -198,7 +200,8 @@ def _fit_noisy_or(
     n_plain = np.diff(offsets) - np.bincount(owners, minlength=len(toxic))
     n_cues = len(penalty)
     lowest = np.append(np.zeros(n_cues), -np.log(100 * (offsets[-1] + 10_000)))
-    fitted = np.append(np.zeros(n_cues), np.log((toxic.sum() + 1e-6) / (offsets[-1] + 1)))
+    # At 0, a cue gets so little of a long document's blame that the penalty would hold it there for good.
+    fitted = np.append(np.full(n_cues, _START_WEIGHT), np.log((toxic.sum() + 1e-6) / (offsets[-1] + 1)))
     steps, last_direction = np.full(n_cues + 1, 0.05), np.zeros(n_cues + 1)
     for iteration in range(iterations):
         if iteration == iterations * 2 // 3:

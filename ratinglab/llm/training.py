@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ratinglab.llm.blocks import BLOCKS, Columns, per_bucket, sum_by_key, to_blocks
 from ratinglab.llm.frames import small_side, whole_text
-from ratinglab.llm.text import mix, run_starts, slots, text_slices
+from ratinglab.llm.text import run_starts, slots, text_slices
+from ratinglab.matrix.arrays import mix
 from ratinglab.session import shuffle_partitions
 from ratinglab.sources.scratch import materialize
 
