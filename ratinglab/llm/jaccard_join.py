@@ -35,8 +35,9 @@ from ratinglab.operators.ranking import top_rows_per_group
 from ratinglab.sources.scratch import materialize, materialize_all
 
 _LINK = ("left_id", "right_id")
-# The postings of one component in one list.
-_PART = ["list", "other_component"]
+# A component with many postings in a list has a part of its own, which its members skip. The others share one.
+_PART = ["list", "own_part", "part"]
+_FEWEST_FOR_OWN_PART = 16
 _SET_COLUMNS = ("set_id", "component", "size", *FREQUENCY_CLASSES)
 _SIGNATURES = {
     "band": "bigint",
@@ -149,30 +150,32 @@ def _pigeonhole_candidates(sets: DataFrame, similarity: Similarity) -> DataFrame
     schema = ", ".join(f"{name} {kind}" for name, kind in (dict.fromkeys(_SET_COLUMNS, "bigint") | _SIGNATURES).items())
     signatures = materialize(sets.select(*_SET_COLUMNS, "text").mapInArrow(all_signatures, schema))
     # Subsets and their deletions have separate lists, told apart by the last bit.
-    others = [F.col(name).alias(f"other_{name}") for name in _SET_COLUMNS]
+    others = [F.col(name).alias(f"other_{name}") for name in ("set_id", "component")]
     postings = signatures.where("indexed").select(F.expr("signature ^ bigint(deleted) AS list"), *others)
-    most_shared = [F.max(f"other_{name}").alias(f"other_{name}") for name in FREQUENCY_CLASSES]
-    summary = [F.count("*").alias("n"), F.min("other_size").alias("other_size"), *most_shared]
-    parts = materialize(postings.groupBy(_PART).agg(*summary))
-    probes = materialize(_allocated_probes(signatures, parts, similarity))
-    reached = probes.join(parts, "list").where((F.col("component") != F.col("other_component")) & _may_link(similarity))
-    return _pairs_in_parts(materialize(reached.select(*_PART, "set_id")), postings, sets, similarity)
+    counted = postings.groupBy("list", "other_component").agg(F.count("*").alias("n"))
+    shares = counted.withColumn("own_part", F.col("n") >= _FEWEST_FOR_OWN_PART)
+    shares = materialize(shares.withColumn("part", F.expr("if(own_part, other_component, 0)")))
+    probes = materialize(_allocated_probes(signatures, shares, similarity))
+    large_parts = probes.join(shares.where("own_part"), "list").where("component != other_component")
+    reached = large_parts.select(*_PART, "set_id").union(probes.selectExpr("list", "false", "0L", "set_id"))
+    members = postings.join(shares.join(reached, _PART, "left_semi"), ["list", "other_component"])
+    return _pairs_in_parts(reached, members.select(*_PART, "other_set_id"), sets, similarity)
 
 
-def _pairs_in_parts(reached: DataFrame, postings: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _pairs_in_parts(reached: DataFrame, members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Pair each set with the members of the list parts it has reached, unless counts or sketches rule a link out."""
 
     def sketch(texts: pa.Array) -> list[list]:
         return [list(parity_sketches(*similarity.hashed_sets(texts)))]
 
     sketched = annotate(sets, lambda: sketch, "sketch array<bigint>")
-    profiles = materialize(sketched.select("set_id", "size", *FREQUENCY_CLASSES, "sketch"))
-    members = postings.select(*_PART, "other_set_id").join(reached, _PART, "left_semi")
+    profiles = materialize(sketched.select(*_SET_COLUMNS, "sketch"))
     members = members.join(profiles.toDF(*(f"other_{name}" for name in profiles.columns)), "other_set_id")
     distance = " + ".join(f"bit_count(sketch[{word}] ^ other_sketch[{word}])" for word in range(SKETCH_WORDS))
     return (
         reached.join(profiles, "set_id")
         .join(members, _PART)
+        .where("component != other_component")
         .where(_may_link(similarity) & F.expr("other_size < size OR other_set_id < set_id"))
         .where(f"({distance}) * {100 + similarity.percent} <= (size + other_size) * {100 - similarity.percent}")
         .select("set_id", "other_set_id")
@@ -180,15 +183,15 @@ def _pairs_in_parts(reached: DataFrame, postings: DataFrame, sets: DataFrame, si
     )
 
 
-def _allocated_probes(signatures: DataFrame, parts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The lists that each set has to read, given the ``parts`` of each list per component.
+def _allocated_probes(signatures: DataFrame, shares: DataFrame, similarity: Similarity) -> DataFrame:
+    """The lists that each set has to read, given each component's number of postings in each list.
 
     The first unit of a segment reads the list of the subset. The second also reads the list of the deletions equal to
     the subset, and those of the subsets equal to its deletions. A unit costs the other components' postings in these
     lists, and each set leaves out the dearest units that it can spare. Lists that cost nothing need not be read.
     """
     main_part = [F.max("n").alias("n_main"), F.max_by("other_component", "n").alias("main")]
-    lists = parts.groupBy("list").agg(F.sum("n").alias("n"), *main_part)
+    lists = shares.groupBy("list").agg(F.sum("n").alias("n"), *main_part)
     wanted = "if(deleted, array((signature, 2)), array((signature, 1), (signature ^ 1 AS signature, 2)))"
     percent = similarity.percent
     n_shared = " + ".join(FREQUENCY_CLASSES)
