@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratinglab.llm.text import run_starts
 from ratinglab.matrix.arrays import in_numbered_groups
 
-BLOCKS = "bucket int, n_records int, widths binary, data binary"
+BLOCKS = "bucket int, n_records int, widths binary, as_gaps boolean, data binary"
 Columns = Sequence[np.ndarray]
 
 # What one group may hold; its arrays then take one or two hundred MB.
@@ -29,13 +29,18 @@ def bucket_count(spark: SparkSession, n_records: int) -> int:
 
 
 def to_blocks(buckets: np.ndarray, columns: Columns) -> pa.RecordBatch:
-    """Rows of ``BLOCKS`` that hold the records, those of a bucket in their given order."""
+    """Rows of ``BLOCKS`` that hold the records, those of a bucket in their given order. Omitted columns are 0."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     buckets = buckets[order]
+    firsts, leading = run_starts(buckets), columns[0][order].astype(np.uint64)
+    # A sorted first column is sent as the gaps between its values.
+    if as_gaps := bool(np.all(columns[0][1:] >= columns[0][:-1])):
+        before = np.roll(leading, 1)
+        before[firsts] = 0
+        leading -= before
     # Bytes of equal significance lie together, which is what makes small numbers compress.
-    planes = [_byte_planes(column[order]) for column in columns]
+    planes = [_byte_planes(leading), *(_byte_planes(column[order]) for column in columns[1:])]
     stacked = np.concatenate(planes)
-    firsts = run_starts(buckets)
     sizes = np.diff(firsts, append=len(buckets))
     codec = pa.Codec("zstd", 1)
     data = [codec.compress(stacked[:, first : first + n].tobytes(), asbytes=True) for first, n in zip(firsts, sizes)]
@@ -44,6 +49,7 @@ def to_blocks(buckets: np.ndarray, columns: Columns) -> pa.RecordBatch:
             "bucket": pa.array(buckets[firsts], pa.int32()),
             "n_records": pa.array(sizes, pa.int32()),
             "widths": pa.array([bytes(map(len, planes))] * len(data), pa.binary()),
+            "as_gaps": pa.array([as_gaps] * len(data), pa.bool_()),
             "data": pa.array(data, pa.binary()),
         }
     )
@@ -57,7 +63,8 @@ def per_bucket(
     def reduce_group(group: pa.Table) -> pa.Table:
         return pa.table(reduce(group["bucket"][0].as_py(), _from_blocks(group, n_columns)))
 
-    every_bucket = blocks.sparkSession.range(n_buckets, numPartitions=1).selectExpr("int(id)", "0", "X''", "X''")
+    numbers = blocks.sparkSession.range(n_buckets, numPartitions=1)
+    every_bucket = numbers.selectExpr("int(id)", "0", "X''", "false", "X''")
     return in_numbered_groups(blocks.union(every_bucket), "bucket", n_buckets).applyInArrow(reduce_group, schema)
 
 
@@ -91,4 +98,7 @@ def _from_blocks(blocks: pa.Table, n_columns: int) -> list[np.ndarray]:
     columns = [np.zeros(filled, "<u8") for _ in range(n_columns)]
     for place in set().union(*places.values()):
         columns[place // 8].view(np.uint8)[place % 8 :: 8] = planes[place]
+    for leading, as_gaps in zip(np.split(columns[0], np.cumsum(sizes)), blocks["as_gaps"].to_pylist()):
+        if as_gaps:
+            np.cumsum(leading, out=leading)
     return columns
