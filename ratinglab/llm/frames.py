@@ -49,6 +49,9 @@ def annotate(
                 columns = zip(kernel(*batch[rows].flatten()), arrow_fields, strict=True)
                 arrays = [pa.array(column, field.type) for column, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
+        # A worker outlives its task, and would sit on the freed memory while later stages need it.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     # Marked so that a later filter on the result is not pushed below it, which would run the kernel twice.
     computed = annotations.asNondeterministic()(F.struct(whole_text().alias("text"), *inputs))
