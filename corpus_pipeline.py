@@ -5,6 +5,9 @@ back as the next stage's documents, so a lost executor never costs more than its
 
 All stages but the last return the columns they were given. Null and empty texts pass through every filter and are
 packed as one end token, long texts are processed whole, and no documents give an empty result.
+
+The stages follow each other on the same executors, whose heaps are soon fully grown. Those that run Python therefore
+switch the session to small Arrow batches, which bounds the memory needed beside the heap.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglab.llm.frames import keeping_columns
+from ratinglab.llm.frames import keeping_columns, use_small_batches
 from ratinglab.llm.jaccard_join import keep_one_per_group
 from ratinglab.llm.jobs import SOURCE_WEIGHTS, TOXIC_FROM
 from ratinglab.llm.mixing import plan_mix, repeat_documents
@@ -25,17 +28,20 @@ from ratinglab.sources.scratch import materialize
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's toxicity labels rejects; repeated rows share their fate."""
+    use_small_batches(spark)
     model = fit_toxicity(docs, read_labels(spark, data_dir, "toxic"))
     return keeping_columns(docs, ["text"], lambda own: score_toxicity(own, model).where(F.col("score") < TOXIC_FROM))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each group of repeated rows, copies and near copies: that with the smallest doc_id."""
+    use_small_batches(spark)
     return keep_one_per_group(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mask every secret and correct ``n_chars``. All rows stay, and those without a secret are unchanged."""
+    use_small_batches(spark)
     changes = {"text": F.coalesce("redacted", "text")}
     if "n_chars" in docs.columns:
         changes["n_chars"] = F.coalesce(F.length("redacted"), "n_chars")
@@ -50,6 +56,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack every row, repeats too, into sequences of 1024 tokens: a row per piece, with its ids and their checksum."""
+    use_small_batches(spark)
     return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,7 +17,10 @@ from ratinglab.sources.scratch import materialize
 
 Kernel = Callable[..., Sequence]
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _MOST_BROADCAST_ROWS = 1_000_000
+_SMALL_BATCH_BYTES = 2 << 20
 
 
 def private_name() -> str:
@@ -30,6 +33,16 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python 2 MB of rows at a time, unless it sets ``BATCH_LIMIT`` itself.
+
+    Spark's default is 64 MB, and a task holds each batch three times outside the heap: as vectors, as bytes on their
+    way, and in the worker. A text longer than the limit still travels whole.
+    """
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, _SMALL_BATCH_BYTES)
+
+
 def annotate(
     docs: DataFrame, start_task: Callable[[], Kernel], schema: str, *inputs: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:

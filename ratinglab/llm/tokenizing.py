@@ -47,6 +47,8 @@ class Encoder:
             self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
         n_known = len(self._words)
         numbered = pa.concat_arrays([self._words, binary_column(data, cuts)]).dictionary_encode()
+        # The hash table behind that step is the worker's largest allocation, and the pool would hold on to it.
+        pa.default_memory_pool().release_unused()
         new_ids = self._ids_of(numbered.dictionary[n_known:])
         self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, new_ids])
         ids, word_starts = utf8_bytes(self._ids.take(numbered.indices[n_known:]))
