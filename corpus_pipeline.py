@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglab.llm.frames import keeping_columns, use_small_batches
+from ratinglab.llm.frames import BATCH_LIMIT, keeping_columns, use_small_batches
 from ratinglab.llm.jaccard_join import keep_one_per_group
 from ratinglab.llm.jobs import SOURCE_WEIGHTS, TOXIC_FROM
 from ratinglab.llm.mixing import plan_mix, repeat_documents
@@ -23,7 +23,7 @@ from ratinglab.llm.packing import pack_documents
 from ratinglab.llm.secret_scan import scan_secrets
 from ratinglab.llm.tables import read_documents, read_labels
 from ratinglab.llm.toxicity import fit_toxicity, score_toxicity
-from ratinglab.sources.scratch import materialize
+from ratinglab.sources.scratch import new_folder, scratch_scope, write_parquet
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -70,8 +70,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, and return the packed pieces."""
-    docs = read_documents(spark, data_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir))
+    """Apply all stages to the folder's documents, and return the packed pieces.
+
+    A stage's working tables are removed once its result is stored, and the session gets its batch size back.
+    """
+    docs, own_limit = read_documents(spark, data_dir), spark.conf.get(BATCH_LIMIT, None)
+    try:
+        for name, stage in STAGES:
+            folder = new_folder(spark, name)
+            with scratch_scope(spark):
+                result = stage(spark, docs, data_dir)
+                write_parquet(result, folder)
+            docs = spark.read.schema(result.schema).parquet(folder)
+    finally:
+        if own_limit is None:
+            spark.conf.unset(BATCH_LIMIT)
     return docs

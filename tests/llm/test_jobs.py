@@ -12,6 +12,7 @@ import pytest
 
 import corpus_pipeline
 from ratinglab.llm import jobs, jobs_sql
+from ratinglab.llm.frames import BATCH_LIMIT
 from ratinglab.llm.tables import read_documents
 from ratinglab.sources.scratch import materialize
 from tests.llm import brute_force
@@ -167,3 +168,12 @@ def test_the_pipeline_on_empty_tables(spark, tmp_path):
     for name in ("documents", "labels"):
         pq.write_table(pq.read_table(f"{data_folder()}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_the_pipeline_gives_the_same_pieces_with_any_batch_size_and_restores_it(spark):
+    spark.conf.set(BATCH_LIMIT, "4096")
+    in_tiny_batches = sorted(corpus_pipeline.run(spark, data_folder()).collect())
+    assert spark.conf.get(BATCH_LIMIT) == "4096"
+    spark.conf.unset(BATCH_LIMIT)
+    assert sorted(corpus_pipeline.run(spark, data_folder()).collect()) == in_tiny_batches != []
+    assert spark.conf.get(BATCH_LIMIT, None) is None
