@@ -89,10 +89,12 @@ def possible_matches(table: DataFrame, rows: DataFrame, keys: Keys) -> DataFrame
 
 def separate_hot_rows(facts: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
     """The rows that are safe to partition by the key, and those of hot keys if there are any."""
-    hot = _hot_keys(facts, [key])[0].to_pylist()
-    if not hot:
+    hot = _hot_keys(facts, [key])
+    if not hot.num_rows:
         return facts, None
-    is_hot = F.coalesce(F.col(key).isin(hot), F.col(key).isNull() & F.lit(None in hot))
+    # Hashes work for null and struct keys too. A collision only treats all rows of one more key as hot.
+    hashes = facts.sparkSession.createDataFrame(hot).select(F.xxhash64(f"_hot_{key}")).collect()
+    is_hot = F.xxhash64(key).isin([value for (value,) in hashes])
     return facts.where(~is_hot), facts.where(is_hot)
 
 
