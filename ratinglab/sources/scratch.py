@@ -5,6 +5,8 @@ Nothing is kept on an executor's own disk or memory, so losing an executor costs
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -28,14 +30,14 @@ _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder that lasts as long as the process.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
         if not configured and context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ratinglab-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return f"{configured or context.getCheckpointDir()}/{context.applicationId}"
 
 
@@ -96,3 +98,9 @@ def write_parquet(df: DataFrame, path: str, **options: str) -> None:
     computed = [name for name, kind in df.dtypes if kind == "double" and name != "rating"]
     options |= {f"parquet.enable.dictionary#{name}": "false" for name in computed}
     df.write.options(**options).option("parquet.block.row.count.limit", _ROWS_PER_ROW_GROUP).parquet(path)
+
+
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="ratinglab-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
