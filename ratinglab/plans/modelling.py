@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratinglab import workflows
+from ratinglab.matrix.neighbours import similar_columns
 from ratinglab.models import evaluation, list_quality, scoring, tuning
 from ratinglab.models.additive import RatingModel, fit_model, fit_trend
 from ratinglab.models.backtest import backtest_by_year
@@ -12,6 +14,7 @@ from ratinglab.models.factors import fit_factors
 from ratinglab.models.recommend import recommend
 from ratinglab.models.ridge import fit_joint_effects
 from ratinglab.models.storage import compare_models, list_effects, read_model, save_model
+from ratinglab.operators.joins import lookup
 from ratinglab.operators.quality import require_predictions
 from ratinglab.plans.common import downloaded_archives, fitted_model, output_folder, saved_model, scored_train
 from ratinglab.session import concurrently
@@ -94,6 +97,20 @@ def recommendation_quality(spark: SparkSession, data_dir: str, n: int = 10) -> D
     return personal.union(plain)
 
 
+def similar_movies(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n: int = 10, min_shared: int = 5
+) -> DataFrame:
+    """Find and save each movie's most similar movies, by what ratings share beyond time, movie and user effects."""
+    train = read_train(spark, data_dir)
+    scored = scoring.residuals(train, fit_model(train)).withColumnsRenamed({"user_id": "row", "movie_id": "col"})
+    cells = scored.groupBy("row", "col").agg(F.avg("bias_residual").alias("value"))
+    titles = read_movies(spark, data_dir).selectExpr("movie_id AS similar_id", "title AS similar_title")
+    lists = lookup(materialize(similar_columns(cells, n, min_shared)), titles, "similar_id").selectExpr(
+        "col AS movie_id", "place", "similar_id", "similar_title", "n_shared", "similarity"
+    )
+    return save_tables({"similar_movies": lists}, output_folder(spark, out_dir)).read("similar_movies")
+
+
 def lambda_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the shrinkage of the movie and user effects on an inner split of the training ratings."""
     ratings = read_train(spark, data_dir)

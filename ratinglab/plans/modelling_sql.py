@@ -111,3 +111,17 @@ FROM new_movie_effects b LEFT JOIN movie_effects a USING (movie_id)
 UNION ALL
 SELECT 'user', user_id, coalesce(a.n, 0), b.n, a.effect, b.effect
 FROM new_user_effects b LEFT JOIN user_effects a USING (user_id)"""
+
+SIMILAR_MOVIES = f"""
+WITH pair_means AS MATERIALIZED (
+  SELECT user_id, movie_id, avg(bias_residual) AS value FROM ({TRAIN_RESIDUALS}) GROUP BY ALL),
+norms AS (SELECT movie_id, sqrt(sum(value * value)) AS norm FROM pair_means GROUP BY ALL HAVING norm > 0),
+unit AS MATERIALIZED (SELECT user_id, movie_id, value / norm AS value FROM pair_means JOIN norms USING (movie_id)),
+cosines AS (
+  SELECT a.movie_id, b.movie_id AS similar_id, count(*) AS n_shared, round(sum(a.value * b.value), 6) AS similarity
+  FROM unit a JOIN unit b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
+  GROUP BY ALL HAVING n_shared >= 5 AND similarity > 0)
+SELECT c.movie_id, row_number() OVER (PARTITION BY c.movie_id ORDER BY similarity DESC, similar_id)::INT AS place,
+  similar_id, m.title AS similar_title, n_shared, similarity
+FROM cosines c LEFT JOIN movies m ON m.movie_id = c.similar_id
+QUALIFY place <= 10"""
