@@ -21,7 +21,7 @@ from ratinglab.matrix.sparse import SparseMatrix
 from ratinglab.matrix.tiles import distances_from_products
 from ratinglab.operators.ranking import top_rows_per_group
 from ratinglab.session import concurrently, local_table
-from ratinglab.sources.scratch import checkpoint, materialize
+from ratinglab.sources.scratch import checkpoint, discard, materialize
 
 GROUPS = 20
 STARTS = 5
@@ -87,14 +87,16 @@ def split_families(
     race = _Race(totals.get("sizes", np.zeros((starts, n_families, k), np.int64)))
     for _ in range(_MAX_ITERATIONS):
         if race.over.all():
-            return _best_groupings(rows, state, race), race.costs
+            best = _best_groupings(rows, state, race)
+            discard(state)
+            return best, race.costs
         on_rows, on_columns = [None] * starts, [None] * starts
         for start, refills in enumerate(_refills(rows, state, race.emptied())):
             if not race.over[start].all():
                 squares = totals["squares"][start].reshape(n_families, k)
                 on_rows[start] = partial(_reassign, race.sizes[start], squares, race.over[start], refills)
                 on_columns[start] = _sum_groups
-        state = checkpoint(columns.step(rows.step(state, *on_rows), *on_columns))
+        state = checkpoint(columns.step(rows.step(state, *on_rows), *on_columns), replaces=state)
         totals = rows.totals(state, "sizes", "squares", "restless", "cost")
         race.record(totals)
     raise ConvergenceError(f"The groups did not settle in {_MAX_ITERATIONS} iterations.")

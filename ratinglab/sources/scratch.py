@@ -73,7 +73,7 @@ def materialize(df: DataFrame, **options: str) -> DataFrame:
 
 
 def discard(*tables: DataFrame) -> None:
-    """Remove tables that ``materialize`` returned in this run, once nothing will read them again."""
+    """Remove tables that ``materialize`` or ``checkpoint`` returned in this run, once nothing will read them again."""
     for table in tables:
         filesystem, location = resolve(table.sparkSession, _written.pop(table))
         filesystem.delete(location, True)
@@ -86,10 +86,18 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return concurrently(spark, *(partial(materialize, table) for table in tables))
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Cut the lineage of an iterative job's state with a reliable checkpoint."""
+def checkpoint(df: DataFrame, replaces: DataFrame | None = None) -> DataFrame:
+    """Cut the lineage of an iterative job's state with a reliable checkpoint.
+
+    The earlier checkpoint that it ``replaces`` is removed once the new one is complete, so a loop never holds more
+    than two.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    _written[stored] = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    if replaces is not None:
+        discard(replaces)
+    return stored
 
 
 def write_parquet(df: DataFrame, path: str, **options: str) -> None:

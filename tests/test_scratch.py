@@ -4,6 +4,15 @@ import os
 import subprocess
 import sys
 from pathlib import Path
+from urllib.parse import urlparse
+
+import numpy as np
+import pytest
+
+from ratinglab.clustering.kmeans import kmeans
+from ratinglab.matrix.svd import iterative_svd
+from ratinglab.sources.scratch import checkpoint, discard, shared_folder
+from tests.support import matrix_of, rows
 
 STORE_A_TABLE = """
 from ratinglab.session import build_session
@@ -20,3 +29,35 @@ def test_a_local_session_leaves_no_temporary_tables_behind(tmp_path):
     stored = subprocess.check_output(command, cwd=Path(__file__).parents[1], env=environment, text=True, timeout=300)
     assert f"{tmp_path}/ratinglab-" in stored
     assert not list(tmp_path.glob("ratinglab-*"))
+
+
+def checkpoints(spark) -> set[Path]:
+    shared_folder(spark)
+    return set(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).glob("rdd-*"))
+
+
+def test_a_checkpoint_removes_the_one_it_replaces(spark):
+    before = checkpoints(spark)
+    first = checkpoint(spark.range(3))
+    (first_folder,) = checkpoints(spark) - before
+    second = checkpoint(first.selectExpr("id + 1 AS id"), replaces=first)
+    assert not first_folder.exists()
+    assert rows(second) == [(1,), (2,), (3,)]
+
+
+def test_a_table_that_the_library_did_not_write_cannot_be_discarded(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "own"))
+    own = spark.read.parquet(str(tmp_path / "own"))
+    with pytest.raises(KeyError):
+        discard(own)
+    assert own.count() == 3
+
+
+def test_iterations_keep_only_the_state_that_their_result_needs(spark):
+    matrix, before = matrix_of(spark, np.random.default_rng(0).normal(size=(30, 8))), checkpoints(spark)
+    grouping = kmeans(matrix, 3)
+    assert not checkpoints(spark) - before
+    assert grouping.assignments.count() == 30
+    decomposition = iterative_svd(matrix, 2)
+    assert len(checkpoints(spark) - before) == 1
+    assert len(decomposition.values) == 2
