@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab import workflows
-from ratinglab.matrix.neighbours import similar_columns
-from ratinglab.models import evaluation, list_quality, scoring, tuning
+from ratinglab.models import evaluation, list_quality, neighbourhood, scoring, tuning
 from ratinglab.models.additive import RatingModel, fit_model, fit_trend
 from ratinglab.models.backtest import backtest_by_year
 from ratinglab.models.factors import fit_factors
@@ -102,13 +101,25 @@ def similar_movies(
 ) -> DataFrame:
     """Find and save each movie's most similar movies, by what ratings share beyond time, movie and user effects."""
     train = read_train(spark, data_dir)
-    scored = scoring.residuals(train, fit_model(train)).withColumnsRenamed({"user_id": "row", "movie_id": "col"})
-    cells = scored.groupBy("row", "col").agg(F.avg("bias_residual").alias("value"))
+    lists = neighbourhood.neighbour_lists(neighbourhood.bias_cells(train, fit_model(train)), n, min_shared)
     titles = read_movies(spark, data_dir).selectExpr("movie_id AS similar_id", "title AS similar_title")
-    lists = lookup(materialize(similar_columns(cells, n, min_shared)), titles, "similar_id").selectExpr(
-        "col AS movie_id", "place", "similar_id", "similar_title", "n_shared", "similarity"
+    columns = ["movie_id", "place", "similar_id", "similar_title", "n_shared", "similarity"]
+    titled = lookup(lists, titles, "similar_id").select(*columns)
+    return save_tables({"similar_movies": titled}, output_folder(spark, out_dir)).read("similar_movies")
+
+
+def neighbour_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether users' errors on similar movies improve holdout predictions, by how many of those they rated."""
+    train = read_train(spark, data_dir)
+    model = fit_model(train)
+    cells = neighbourhood.bias_cells(train, model)
+    holdout = scoring.predict_stages(read_holdout(spark, data_dir), model).select(*RATING_COLUMNS, "pred_bias")
+    corrected = neighbourhood.correct_with_neighbours(holdout, cells, neighbourhood.neighbour_lists(cells))
+    return corrected.groupBy("n_neighbours").agg(
+        F.expr("count(*) AS n"),
+        F.expr("sqrt(avg(pow(pred_bias - rating, 2))) AS rmse_before"),
+        F.expr("sqrt(avg(pow(prediction - rating, 2))) AS rmse_after"),
     )
-    return save_tables({"similar_movies": lists}, output_folder(spark, out_dir)).read("similar_movies")
 
 
 def lambda_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,3 +125,16 @@ SELECT c.movie_id, row_number() OVER (PARTITION BY c.movie_id ORDER BY similarit
   similar_id, m.title AS similar_title, n_shared, similarity
 FROM cosines c LEFT JOIN movies m ON m.movie_id = c.similar_id
 QUALIFY place <= 10"""
+
+NEIGHBOUR_CORRECTION = f"""
+WITH predicted AS MATERIALIZED ({HOLDOUT_PREDICTIONS}),
+shifts AS (
+  SELECT p.user_id, p.movie_id, count(*) AS n_neighbours, sum(similarity * value) / (sum(similarity) + 1) AS shift
+  FROM (SELECT DISTINCT user_id, movie_id FROM predicted) p
+  JOIN ({SIMILAR_MOVIES}) s ON s.movie_id = p.movie_id
+  JOIN (SELECT user_id, movie_id, avg(bias_residual) AS value FROM ({TRAIN_RESIDUALS}) GROUP BY ALL) r
+    ON r.user_id = p.user_id AND r.movie_id = s.similar_id
+  GROUP BY ALL)
+SELECT coalesce(n_neighbours, 0) AS n_neighbours, count(*) AS n, sqrt(avg(pow(pred_bias - rating, 2))) AS rmse_before,
+  sqrt(avg(pow(pred_bias - coalesce(shift, 0) - rating, 2))) AS rmse_after
+FROM predicted LEFT JOIN shifts USING (user_id, movie_id) GROUP BY 1"""

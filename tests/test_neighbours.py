@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from ratinglab.matrix.neighbours import similar_columns
+from ratinglab.models.neighbourhood import correct_with_neighbours
 from ratinglab.plans import modelling, modelling_sql
 from ratinglab.sources.versions import load_tables
 from tests.support import assert_same_table, data_folder, frame, rows, run_sql, setting, without_broadcasts
@@ -61,6 +62,25 @@ def test_no_cells_give_no_lists(spark):
         similar_columns(frame(spark, [], CELLS), min_shared=0)
 
 
+def test_a_correction_is_the_damped_mean_of_the_rated_neighbours(spark):
+    cells = [(1, 20, 1.0), (1, 30, -0.5), (1, 50, 9.0), (2, 50, 9.0)]
+    lists = [(10, 20, 0.75), (10, 30, 0.25), (10, 40, 0.125)]
+    requests = [(1, 10, 3.0), (1, 10, 4.0), (1, 99, 3.0), (2, 10, 3.0), (None, 10, 3.0)]
+    corrected = correct_with_neighbours(
+        frame(spark, requests, "user_id bigint, movie_id bigint, pred_bias double"),
+        frame(spark, cells, "user_id bigint, movie_id bigint, bias_residual double"),
+        frame(spark, lists, "movie_id bigint, similar_id bigint, similarity double"),
+    )
+    shift = (0.75 * 1.0 - 0.25 * 0.5) / (0.75 + 0.25 + 1)
+    assert rows(corrected, "user_id", "movie_id", "n_neighbours", "prediction") == [
+        (None, 10, 0, 3.0),
+        (1, 10, 2, 3.0 - shift),
+        (1, 10, 2, 4.0 - shift),
+        (1, 99, 0, 3.0),
+        (2, 10, 0, 3.0),
+    ]
+
+
 def test_the_job_saves_its_lists(spark, tmp_path):
     modelling.similar_movies(spark, data_folder("sf0.01"), str(tmp_path))
     saved = load_tables(spark, str(tmp_path))["similar_movies"].toArrow()
