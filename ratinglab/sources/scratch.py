@@ -15,7 +15,7 @@ from contextvars import ContextVar
 from functools import partial
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from ratinglab.session import concurrently
 from ratinglab.sources.folders import resolve
@@ -72,6 +72,15 @@ def materialize(df: DataFrame, **options: str) -> DataFrame:
     return stored
 
 
+def materialize_and_observe(df: DataFrame, *metrics: Column, **options: str) -> tuple[DataFrame, list]:
+    """``materialize``, and the values of some aggregates over the rows, which the write gathers in passing."""
+    observation = Observation()
+    named = [metric.alias(f"metric_{number}") for number, metric in enumerate(metrics)]
+    stored = materialize(df.observe(observation, *named), **options)
+    values = observation.get
+    return stored, [values[f"metric_{number}"] for number in range(len(metrics))]
+
+
 def discard(*tables: DataFrame) -> None:
     """Remove tables that ``materialize`` or ``checkpoint`` returned in this run, once nothing will read them again."""
     for table in tables:
