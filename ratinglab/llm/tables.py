@@ -25,6 +25,11 @@ def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", "embedding")
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All test items, as (item_id, text)."""
+    return spark.read.parquet(f"{data_dir}/benchmark.parquet").select("item_id", "text")
+
+
 def in_fold(n_folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the doc_id's digits leaves this remainder; false for a null doc_id."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(fold)

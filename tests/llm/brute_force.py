@@ -140,3 +140,48 @@ def signals(text: str | None) -> dict:
         "n_repeat_words": repeated,
         "base_failed": len(words) < 20 or 100 * repeated > 30 * len(words),
     }
+
+
+def terms(text: str | None) -> list[str]:
+    """The words of the positional index."""
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+
+
+def shortest_matches(words: list[str], phrase: list[str], slop: int) -> list[tuple[int, int]]:
+    """The stretches that hold the phrase with at most ``slop`` other words, and lose it if either end is cut off."""
+
+    def holds(start: int, end: int) -> bool:
+        remaining = iter(words[start:end])
+        return all(term in remaining for term in phrase)
+
+    starts = [start for start, word in enumerate(words) if word in phrase[:1]]
+    spans = [(start, start + len(phrase) + extra) for start in starts for extra in range(slop + 1)]
+    return [(a, z) for a, z in spans if holds(a, z) and not holds(a + 1, z) and not holds(a, z - 1)]
+
+
+def runs(words: list, min_repeats: int = 4, min_words: int = 6) -> list[tuple[int, int, int]]:
+    """(start, length, period) of every run, by trying each period at each word."""
+    found, symbols = {}, np.unique(words, return_inverse=True)[1]
+    for period in range(1, len(words) // min_repeats + 1):
+        edges = np.flatnonzero(np.diff(symbols[:-period] == symbols[period:], prepend=False, append=False))
+        starts, lengths = edges[::2], edges[1::2] - edges[::2] + period
+        for span in np.column_stack([starts, lengths])[lengths >= max(min_words, min_repeats * period)].tolist():
+            found.setdefault(tuple(span), period)
+    return sorted(((*span, period) for span, period in found.items()), key=lambda run: (run[0], run[2]))
+
+
+def without_repeats(words: list[str], found: Iterable[tuple[int, int, int]]) -> list[str]:
+    """The words that no run holds after its first period."""
+    dropped = {place for start, length, period in found for place in range(start + period, start + length)}
+    return [word for place, word in enumerate(words) if place not in dropped]
+
+
+def phrase_counts(docs: Iterable[tuple[str | None, str | None]], order: int) -> Counter:
+    """By (lang, words), the occurrences of all phrases in rows (lang, text); the empty phrase counts all words."""
+    counts = Counter()
+    for lang, text in docs:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", text or ""):
+            words = tuple(words_of(piece, lower=True))
+            spans = ((i, n) for i in range(len(words)) for n in range(order + 1) if i + n <= len(words))
+            counts.update(("und" if lang is None else lang, words[i : i + n]) for i, n in spans)
+    return counts
