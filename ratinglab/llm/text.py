@@ -89,7 +89,7 @@ class SpanHasher:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts, as spans of one array of code points in which a line feed follows each text."""
+    """The words of several texts, as spans of one array of code points or bytes with a line feed after each text."""
 
     codes: np.ndarray
     text_starts: np.ndarray
@@ -127,6 +127,14 @@ def spaced_words(texts: pa.Array, lower: bool = True) -> Words:
     return Words.where((codes != 0x20) & (codes - 0x09 > 0x0D - 0x09), codes, text_starts)
 
 
+def byte_words(texts: pa.Array, separators: bytes) -> tuple[Words, pa.DictionaryArray]:
+    """The words between ASCII separators, the line feed among them, as spans of bytes and numbered by spelling."""
+    data, text_starts = utf8_bytes(pc.binary_join_element_wise(texts.cast(pa.binary()), b"", b"\n"))
+    in_word = ~np.isin(np.arange(256), list(separators))[data]
+    words = Words.where(in_word, data, text_starts)
+    return words, binary_column(data[in_word], offsets_of(words.ends - words.starts)).dictionary_encode()
+
+
 class LetterSplitter:
     """Splits texts into runs of letters of any script, in lower case. Create it once per task."""
 
