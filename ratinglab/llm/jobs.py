@@ -9,16 +9,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.llm import mixing
+from ratinglab.llm.collocations import score_collocations, top_collocations
+from ratinglab.llm.de_bruijn import build_phrase_graph
+from ratinglab.llm.decontamination import contamination, find_leaks
 from ratinglab.llm.frames import attach
 from ratinglab.llm.jaccard_join import similarity_groups
 from ratinglab.llm.kneser_ney import fit_ngram_model, score_texts
 from ratinglab.llm.language_id import fit_languages, identify_languages
 from ratinglab.llm.packing import pack_documents
+from ratinglab.llm.positional_index import build_index
 from ratinglab.llm.quality_classifier import fit_quality, score_quality
 from ratinglab.llm.quality_rules import apply_cutoffs, calibrate_cutoffs, quality_signals
 from ratinglab.llm.search import quantize, top_inner_products
 from ratinglab.llm.secret_scan import BASE_RULES, scan_secrets
-from ratinglab.llm.tables import in_fold, read_documents, read_embeddings, read_labels
+from ratinglab.llm.tables import in_fold, read_benchmark, read_documents, read_embeddings, read_labels
 from ratinglab.llm.toxicity import fit_toxicity, score_toxicity
 from ratinglab.llm.training import one_label_each
 from ratinglab.sources.scratch import materialize
@@ -116,5 +120,26 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, model).select(*_verdict(held_out, GOOD_FROM))
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every document's words that lie in ten words of a test item, and those that do but for inserted words."""
+    index = build_index(read_documents(spark, data_dir))
+    return contamination(index, find_leaks(index, read_benchmark(spark, data_dir))).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(sort_array(cast(item_ids AS array<string>)), ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+        "n_near",
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's 2000 most cohesive phrases of two to five words among those that occur 100 times."""
+    best = top_collocations(score_collocations(build_phrase_graph(read_documents(spark, data_dir))))
+    counts = ("count AS a", "left_count AS l", "right_count AS r", "n_lang AS n")
+    return best.selectExpr("lang", "rank", "phrase", *counts, "score", "path_words")
+
+
 def _verdict(held_out: Column, cutoff: float) -> list[Column | str]:
     return ["doc_id", held_out.alias("held_out"), "score", (F.col("score") >= cutoff).cast("int").alias("predicted")]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ratinglab.llm.tables import DOCUMENTS
 from tests.support import frame
 
+CORPUS_TABLES = ("documents", "labels", "embeddings", "benchmark")
 VOCABULARY = [first + second for first in "ba de ki lo mu na po ri".split() for second in "l m n r s t x z".split()]
 ODD_TEXTS = [
     None,
@@ -70,6 +71,6 @@ def by_id(table: DataFrame) -> list[dict]:
 def run_corpus_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the corpus tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in ("documents", "labels", "embeddings"):
+        for name in CORPUS_TABLES:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
         return pa.table(connection.sql(sql))

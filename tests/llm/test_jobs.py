@@ -30,6 +30,8 @@ COLUMNS = {
     jobs.quality_verdicts: "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept",
     jobs.near_duplicate_groups: "doc_id n_shingles component_id",
     jobs.quality_scores: "doc_id held_out score predicted",
+    jobs.benchmark_contamination: "doc_id n_words n_hit n_items items_sha256 contaminated",
+    jobs.phrase_collocations: "lang rank phrase a l r n score",
 }
 
 
@@ -64,10 +66,11 @@ def test_columns(results, job):
     assert results[job].result().column_names[: len(expected)] == expected
 
 
-@pytest.mark.parametrize("job", [jobs.nearest_vectors, jobs.near_duplicate_groups])
+@pytest.mark.parametrize("job", [job for job in COLUMNS if hasattr(jobs_sql, job.__name__.upper())])
 def test_against_sql(results, job):
-    sql = getattr(jobs_sql, job.__name__.upper())
-    assert_same_table(results[job].result(), run_corpus_sql(sql, data_folder("sf0.01")))
+    expected = run_corpus_sql(getattr(jobs_sql, job.__name__.upper()), data_folder("sf0.01"))
+    assert expected.num_rows
+    assert_same_table(results[job].result().select(expected.column_names), expected)
 
 
 def test_language_model_scores(beside_documents):
