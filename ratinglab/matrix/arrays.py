@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.session import shuffle_partitions
@@ -21,7 +22,12 @@ _GATHER_SIZE = 1 << 17
 def sparse_product(
     targets: np.ndarray, sources: np.ndarray, weights: np.ndarray, vectors: np.ndarray, n_targets: int
 ) -> np.ndarray:
-    """Row t of the result is the sum of ``weight * vectors[source]`` over the entries with target t."""
+    """Row t of the result is the sum of ``weight * vectors[source]`` over the entries with target t.
+
+    Vectors of zeros cost nothing.
+    """
+    if not (is_live := vectors.any(axis=1)).all():
+        targets, sources, weights = (column[is_live[sources]] for column in (targets, sources, weights))
     order = np.argsort(targets, kind="stable")
     sources, weights = sources[order], weights[order].astype(vectors.dtype)
     lengths = np.bincount(targets, minlength=n_targets)
@@ -94,9 +100,17 @@ def in_numbered_groups(df: DataFrame, number: str, n_groups: int) -> GroupedData
 
 def dealt_out(df: DataFrame, number: str, n_groups: int) -> DataFrame:
     """Partition by a column that counts from 0, dealing its values out evenly, where hashing would let some collide."""
-    spark = df.sparkSession
-    n_partitions = min(n_groups, max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism))
-    return df.repartitionById(n_partitions, number)
+    return df.repartitionById(_partitions_for(df.sparkSession, n_groups), number)
+
+
+def in_even_slots(df: DataFrame, number: str, n_groups: int) -> DataFrame:
+    """Like ``dealt_out``, but by the hash of an added column ``slot``, which stands for the number.
+
+    Spark keeps a hash partitioning through a union, so such tables can be read together without a shuffle.
+    """
+    n_partitions = _partitions_for(df.sparkSession, n_groups)
+    slot = F.get(_even_slots(df.sparkSession, n_groups, n_partitions), number)
+    return df.withColumn("slot", slot).repartition(n_partitions, "slot")
 
 
 def sum_packed(parts: DataFrame, keys: Sequence[str], n_parts: int, down_to: int = 1) -> DataFrame:
@@ -120,3 +134,15 @@ def collect_sums(parts: DataFrame, keys: Sequence[str], n_parts: int) -> dict[tu
     for *key, _, data in sum_packed(parts, keys, n_parts, down_to=_FAN_IN).collect():
         sums[tuple(key)] = sums.get(tuple(key), 0) + unpack(bytes(data))
     return sums
+
+
+def _partitions_for(spark: SparkSession, n_groups: int) -> int:
+    return min(n_groups, max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism))
+
+
+@lru_cache(maxsize=16)
+def _even_slots(spark: SparkSession, n_groups: int, n_partitions: int) -> Column:
+    """An array of distinct integers whose hashes fall into each partition in turn."""
+    tried = spark.range(2 * n_groups + 16 * n_partitions, numPartitions=1)
+    partitions = tried.selectExpr(f"pmod(hash(id), {n_partitions}) AS partition").toArrow().to_pandas()
+    return F.lit(np.argsort(partitions.groupby("partition").cumcount().to_numpy(), kind="stable")[:n_groups])

@@ -11,15 +11,20 @@ root of their total number.
 A *state* is a DataFrame of named NumPy arrays per block. One step on one axis is one ``cogroup``: a kernel reads the
 arrays of its block and returns new ones, of which ``links`` is sent on to the blocks of the other axis. Given
 several kernels, a step runs each in its own *lane* of the state, so that independent runs share the shuffles.
+
+Links that are mostly zero can be sent as ``changes`` instead, of which only the other numbers travel. Arrays that many
+later steps will read go into a ``Ledger``, which keeps them with their block.
 """
 
 from __future__ import annotations
 
+import copy
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +34,7 @@ from pyspark.sql import functions as F
 
 from ratinglab.matrix.arrays import (
     collect_sums,
-    dealt_out,
+    in_even_slots,
     in_numbered_groups,
     pack,
     paired_dots,
@@ -39,15 +44,18 @@ from ratinglab.matrix.arrays import (
 from ratinglab.matrix.sparse import SparseMatrix
 from ratinglab.operators.joins import enrich
 from ratinglab.sources.schemas import column_types
-from ratinglab.sources.scratch import materialize
+from ratinglab.sources.scratch import discard, materialize
 
 LINKS = "links"
+CHANGES = "changes"
 
 # ``part`` is the sending block. ``data`` is a packed array, or bare vectors whose NumPy type ``form`` gives.
 _STATE_SCHEMA = "block int, lane int, name string, part int, piece int, form string, data binary"
 _ARROW_TYPES = {"int": pa.int32(), "string": pa.string(), "binary": pa.binary()}
 _STATE_FIELDS = pa.schema({name: _ARROW_TYPES[kind] for name, kind in column_types(_STATE_SCHEMA).items()})
 _PIECE_BYTES = 4 << 20
+# A change: its place among the numbers of the links between two blocks, and its value.
+_CHANGE = np.dtype([("place", "<i4"), ("value", "<f8")])
 # Among more blocks than this, any two share so few links that packing them pair by pair would cost more than it saves.
 _MOST_BLOCKS_FOR_PACKING = 256
 _VECTOR_BYTES_PER_BLOCK = 640 << 20
@@ -60,19 +68,41 @@ Arrays = Mapping[str, np.ndarray]
 class Block:
     """What a kernel sees: the sorted ``ids`` of one block, its share of the matrix and, by name, its state."""
 
-    def __init__(self, layout: pa.Table, state: pa.Table | None = None):
+    def __init__(self, layout: pa.Table):
         self.number = layout["block"][0].as_py()
         self.ids = _read(layout, "ids")
-        self._layout, self._state = layout, state
+        self._layout, self._state, self._lane = layout, layout.slice(0, 0), 0
         # An entry ties one of the ids to a link: either as a cell stored here, or to cells stored in another block.
         self._entry_ids, self._entry_links = _read(layout, "entry_ids"), _read(layout, "entry_links")
         self._weights = _read(layout, "weights")
         self._n_links = int(self._entry_links[-1]) + 1
+        self._peers, self._first_links = np.unique(_read(layout, "link_peers"), return_index=True)
+
+    def in_lane(self, lane: int, state: pa.Table) -> Block:
+        """The same block with one lane of a state."""
+        block = copy.copy(self)
+        block._lane, block._state = lane, state.filter(pc.equal(state["lane"], lane))
+        return block
 
     def __getitem__(self, name: str) -> np.ndarray:
         array = _read(self._state, name)
         return array.reshape(self._n_links, array.size // self._n_links) if name == LINKS else array
 
+    def held(self, name: str) -> np.ndarray:
+        """An array from the ledger, whichever lane put it there."""
+        return _read(self._layout, name)
+
+    def changes(self, width: int) -> np.ndarray:
+        """The links that all of this lane's changes add up to, those in the ledger included."""
+        both = pa.concat_tables([self._layout, self._state], promote_options="default")
+        records = both.filter(pc.and_(pc.equal(both["name"], CHANGES), pc.equal(both["lane"], self._lane)))
+        records = records.sort_by("piece")
+        data = records["data"].combine_chunks()
+        sent = np.frombuffer(data.buffers()[2][: data.total_values_length] if len(data) else b"", _CHANGE)
+        firsts = self._first_links[np.searchsorted(self._peers, records["part"].to_numpy())]
+        places = sent["place"] + np.repeat(firsts * width, pc.binary_length(data).to_numpy() // _CHANGE.itemsize)
+        return np.bincount(places, sent["value"], self._n_links * width).astype(np.float64).reshape(-1, width)
+
     def scatter(self, vectors: np.ndarray, ones: bool = False) -> np.ndarray:
         """Turn one vector per id into links. With ``ones``, every listed cell counts as 1."""
         weights = np.ones_like(self._weights) if ones else self._weights
@@ -91,6 +121,12 @@ class Block:
         weights = np.ones_like(self._weights) if ones else self._weights
         return sparse_product(self._entry_ids, self._entry_links, weights, links, len(self.ids))
 
+    def gather_for(self, chosen: np.ndarray, links: np.ndarray) -> np.ndarray:
+        """The rows of ``gather`` that a mask over the ids chooses; the cells of the others are not touched."""
+        used = chosen[self._entry_ids]
+        targets = (np.cumsum(chosen) - 1)[self._entry_ids[used]]
+        return sparse_product(targets, self._entry_links[used], self._weights[used], links, np.count_nonzero(chosen))
+
     def lend(self, vectors: np.ndarray) -> np.ndarray:
         """Like ``scatter``, but fill only the links that ``cell_dots`` reads on the other axis."""
         remote = ~_read(self._layout, "is_cell")
@@ -106,20 +142,24 @@ class Block:
 
     def records(self, lane: int, arrays: Arrays, pack_links: bool) -> pa.Table:
         """State rows for the arrays: the links addressed to their blocks on the other axis, the rest to this one."""
-        addressed = [(self.number, name, array) for name, array in arrays.items() if name != LINKS]
-        tables = []
-        if LINKS in arrays:
-            peers, firsts = np.unique(_read(self._layout, "link_peers"), return_index=True)
-            if pack_links:
-                addressed += [(peer, LINKS, part) for peer, part in zip(peers, np.split(arrays[LINKS], firsts[1:]))]
-            else:
-                tables.append(_bare_links(self.number, lane, peers, firsts, arrays[LINKS]))
+        addressed = [(self.number, name, array) for name, array in arrays.items() if name not in (LINKS, CHANGES)]
+        tables, peers, firsts = [], self._peers, self._first_links
+        if LINKS in arrays and pack_links:
+            addressed += [(peer, LINKS, part) for peer, part in zip(peers, np.split(arrays[LINKS], firsts[1:]))]
+        elif LINKS in arrays:
+            tables.append(_bare_records(self.number, lane, LINKS, peers, firsts, arrays[LINKS]))
+        if CHANGES in arrays:
+            places, starts = np.flatnonzero(arrays[CHANGES]), firsts * arrays[CHANGES].shape[1]
+            owners = np.searchsorted(starts, places, side="right") - 1
+            changes = np.rec.fromarrays([places - starts[owners], arrays[CHANGES].ravel()[places]], _CHANGE)
+            reached, first_changes = np.unique(owners, return_index=True)
+            tables.append(_bare_records(self.number, lane, CHANGES, peers[reached], first_changes, changes))
         return pa.concat_tables([*tables, _records(self.number, lane, addressed)])
 
 
 @dataclass(frozen=True)
 class BlockedAxis:
-    """The blocks of the rows, or of the columns. The ``layout`` is partitioned and sorted by block."""
+    """The blocks of the rows, or of the columns. The ``layout`` is partitioned by the slots of the blocks."""
 
     layout: DataFrame
     n_blocks: int
@@ -136,19 +176,17 @@ class BlockedAxis:
 
         return self._apply(table.withColumn("block", F.expr(_block_of("id", self.n_blocks))), run, _STATE_SCHEMA)
 
-    def step(self, state: DataFrame, *kernels: Callable[[Block], Arrays] | None) -> DataFrame:
-        """The next state. Links are used up; other arrays live on unless returned anew. A lane with None rests."""
+    def step(self, state: DataFrame, *kernels: Callable[[Block], Arrays]) -> DataFrame:
+        """The next state. What was sent is used up; the rest lives on unless it is returned anew."""
         pack_links = self.n_blocks <= _MOST_BLOCKS_FOR_PACKING
 
         def run(layout: pa.Table, received: pa.Table) -> pa.Table:
             if not layout.num_rows:
                 return received
-            tables = []
+            tables, block = [], Block(layout)
             for lane, kernel in enumerate(kernels):
-                own = received.filter(pc.field("lane") == lane)
-                block = Block(layout, own)
-                arrays = kernel(block) if kernel else {}
-                kept = own.filter(~pc.field("name").isin([LINKS, *arrays]))
+                arrays = kernel(block.in_lane(lane, received))
+                kept = received.filter((pc.field("lane") == lane) & ~pc.field("name").isin([LINKS, CHANGES, *arrays]))
                 tables += [kept.cast(_STATE_FIELDS), block.records(lane, arrays, pack_links)]
             return pa.concat_tables(tables)
 
@@ -160,22 +198,69 @@ class BlockedAxis:
         def run(layout: pa.Table, received: pa.Table) -> pa.Table:
             if not layout.num_rows:
                 return pa.table({})
-            blocks = (Block(layout, received.filter(pc.field("lane") == lane)) for lane in range(len(kernels)))
-            return pa.concat_tables(pa.table(kernel(block)) for kernel, block in zip(kernels, blocks))
+            block = Block(layout)
+            reports = (kernel(block.in_lane(lane, received)) for lane, kernel in enumerate(kernels))
+            return pa.concat_tables(map(pa.table, reports))
 
         return self._apply(state, run, schema)
 
     def totals(self, state: DataFrame, *names: str) -> dict[str, np.ndarray]:
         """The sums over all blocks of some small arrays of a checkpointed state, stacked by lane."""
-        sums = collect_sums(state.where(F.col("name").isin(*names)), ["name", "lane", "piece"], self.n_blocks)
+        sums = collect_sums(only(state, *names), ["name", "lane", "piece"], self.n_blocks)
         pieces = defaultdict(lambda: defaultdict(list))
         for name, lane, piece in sorted(sums):
             pieces[name][lane].append(sums[name, lane, piece])
         return {name: np.stack([np.concatenate(lane) for lane in lanes.values()]) for name, lanes in pieces.items()}
 
     def _apply(self, other: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        received = in_numbered_groups(other, "block", self.n_blocks)
-        return self.layout.groupBy("block").cogroup(received).applyInArrow(function, schema)
+        def run(layout: pa.Table, received: pa.Table) -> pa.Table:
+            return function(layout.drop_columns("slot"), received.drop_columns("slot"))
+
+        received = in_even_slots(other, "block", self.n_blocks)
+        return self.layout.groupBy("slot").cogroup(received.groupBy("slot")).applyInArrow(run, schema)
+
+
+class Ledger:
+    """Arrays that pile up beside the blocks of an axis during an iteration, to be read in place by all later steps.
+
+    Each page is shuffled once and then cached. The ledger keeps the checkpoint that a page came from, so that a lost
+    executor's share can be read again, and removes it with the page or on leaving its ``with`` block.
+    """
+
+    def __init__(self, axis: BlockedAxis):
+        self._plain = axis
+        self._pages: list[tuple[DataFrame, DataFrame]] = []
+
+    def __enter__(self) -> Ledger:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.truncate(0)
+
+    def __len__(self) -> int:
+        return len(self._pages)
+
+    @property
+    def axis(self) -> BlockedAxis:
+        """The axis, whose blocks now also hold the pages."""
+        layout = reduce(DataFrame.union, (page for page, _ in self._pages), self._plain.layout)
+        return BlockedAxis(layout, self._plain.n_blocks)
+
+    def add(self, state: DataFrame, *names: str) -> None:
+        """Make a page of some arrays of a checkpointed state."""
+        self._pages.append((self._page(only(state, *names)), state))
+
+    def truncate(self, n_pages: int) -> None:
+        """Remove all but the first pages."""
+        self._pages, removed = self._pages[:n_pages], self._pages[n_pages:]
+        for page, _ in removed:
+            page.unpersist()
+        discard(*{state for _, state in removed} - {state for _, state in self._pages})
+
+    def _page(self, records: DataFrame) -> DataFrame:
+        # Numbering the pieces by page makes a repeated task add up the changes in the same order.
+        numbered = records.withColumn("piece", F.col("piece") + len(self._pages))
+        return in_even_slots(numbered, "block", self._plain.n_blocks).persist()
 
 
 @dataclass(frozen=True)
@@ -202,8 +287,9 @@ class BlockedMatrix:
 
         grouped = in_numbered_groups(entries, "task", 2 * n_blocks)
         layout = materialize(grouped.applyInArrow(lay_out, f"{_STATE_SCHEMA}, on_rows boolean"))
-        sides = (dealt_out(layout.where(side).drop("on_rows"), "block", n_blocks) for side in ("on_rows", "!on_rows"))
-        return cls(matrix, *(BlockedAxis(side.sortWithinPartitions("block"), n_blocks) for side in sides))
+        sides = (layout.where(side).drop("on_rows") for side in ("on_rows", "!on_rows"))
+        layouts = (in_even_slots(side, "block", n_blocks).sortWithinPartitions("slot") for side in sides)
+        return cls(matrix, *(BlockedAxis(side, n_blocks) for side in layouts))
 
     @contextmanager
     def kept_in_place(self) -> Iterator[None]:
@@ -223,6 +309,11 @@ class BlockedMatrix:
         return BlockedMatrix(self.matrix.transposed(), self.columns, self.rows)
 
 
+def only(state: DataFrame, *names: str) -> DataFrame:
+    """Some arrays of a state."""
+    return state.where(F.col("name").isin(*names))
+
+
 def _block_of(id_column: str, n_blocks: int) -> str:
     return f"int(pmod(xxhash64({id_column}), {n_blocks}))"
 
@@ -294,11 +385,11 @@ def _records(sender: int, lane: int, addressed: list[tuple[int, str, np.ndarray]
     return pa.Table.from_pylist(rows, _STATE_FIELDS)
 
 
-def _bare_links(sender: int, lane: int, peers: np.ndarray, firsts: np.ndarray, links: np.ndarray) -> pa.Table:
+def _bare_records(sender: int, lane: int, name: str, peers: np.ndarray, firsts: np.ndarray, rows: np.ndarray) -> pa.Table:
     """One record per peer, each a slice of the same buffer, without a Python step per record."""
-    offsets = (np.append(firsts, len(links)) * links.shape[1] * links.itemsize).astype(np.int32)
-    data = pa.Array.from_buffers(pa.binary(), len(peers), [None, pa.py_buffer(offsets), pa.py_buffer(links.tobytes())])
-    labels = (pa.repeat(label, len(peers)) for label in (lane, LINKS, sender, 0, links.dtype.str))
+    offsets = (np.append(firsts, len(rows)) * math.prod(rows.shape[1:]) * rows.itemsize).astype(np.int32)
+    data = pa.Array.from_buffers(pa.binary(), len(peers), [None, pa.py_buffer(offsets), pa.py_buffer(rows.tobytes())])
+    labels = (pa.repeat(label, len(peers)) for label in (lane, name, sender, 0, rows.dtype.str))
     return pa.table([peers, *labels, data], _STATE_FIELDS.names).cast(_STATE_FIELDS)
 
 

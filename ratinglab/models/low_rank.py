@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.functions.numeric import dot_product
+from ratinglab.matrix.krylov import each_vector, remaining_error
 from ratinglab.matrix.sparse import SparseMatrix
-from ratinglab.matrix.svd import GramSvd, IterativeSvd, gram_svd, iterative_svd, remaining_error, spectrum
+from ratinglab.matrix.svd import GramSvd, IterativeSvd, gram_svd, iterative_svd, spectrum
 from ratinglab.models.cohorts import worst_keys
 from ratinglab.models.evaluation import rmse
-from ratinglab.operators.joins import lookup
+from ratinglab.operators.joins import enrich, lookup, possible_matches
 from ratinglab.operators.sampling import sample_keys_uniform
 from ratinglab.session import local_table
 from ratinglab.sources.schemas import PAIR
@@ -34,6 +35,7 @@ RANDOM_RANK = 1000
 SPECTRUM_FLOOR = 1e-3
 
 _ERROR_TOLERANCE = 0.01
+_VECTOR_TOLERANCE = 0.05
 
 
 def residual_cells(scored: DataFrame, users: DataFrame | None = None, movies: DataFrame | None = None) -> DataFrame:
@@ -113,7 +115,7 @@ def fit_correction(
     return Correction(matrix, svd.values, materialize(svd.estimates().toDF(*PAIR, "estimate")))
 
 
-def factor_tables(svd: GramSvd) -> dict[str, DataFrame]:
+def factor_tables(svd: GramSvd | IterativeSvd) -> dict[str, DataFrame]:
     """``user_factors`` and ``movie_factors`` (id, factors), and ``singular_values``."""
     users, movies = svd.factors()
     return {"user_factors": users, "movie_factors": movies, "singular_values": spectrum(svd.matrix, svd.values)}
@@ -124,6 +126,14 @@ def save_factors(matrix: SparseMatrix, folder: str, rank: int = RANK) -> Version
     return save_tables(factor_tables(gram_svd(matrix, rank, SPECTRUM_FLOOR)), folder)
 
 
+def save_unbounded_factors(matrix: SparseMatrix, folder: str, rank: int = RANK) -> Version:
+    """Decompose a matrix of any size, closely enough to correct single pairs, and publish its ``factor_tables``."""
+    tables = factor_tables(iterative_svd(matrix, rank, 0.0, _VECTOR_TOLERANCE, each_vector, precision=np.float32))
+    for name in ("user_factors", "movie_factors"):
+        tables[name] = tables[name].withColumn("factors", F.col("factors").cast("array<float>"))
+    return save_tables(tables, folder)
+
+
 def compression(matrix: SparseMatrix, rank: int) -> DataFrame:
     """One row for a bounded block: its shape, what ``rank`` keeps and costs, and what 90% of its energy would cost.
 
@@ -148,7 +158,9 @@ def correct_with_factors(rows: DataFrame, factors: Version, base: str = "base")
     scaled = F.zip_with("factors", F.lit(np.array(values)), lambda factor, value: factor * value)
     movies = factors.read("movie_factors").select(F.col("id").alias("movie_id"), scaled.alias("scaled"))
     users = factors.read("user_factors").toDF("user_id", "factors")
-    pairs = lookup(lookup(rows.select(*PAIR).distinct(), users, "user_id", "inner"), movies, "movie_id", "inner")
+    asked = materialize(rows.select(*PAIR).dropna().distinct())
+    users, movies = (possible_matches(table, asked, key) for table, key in zip((users, movies), PAIR))
+    pairs = enrich(asked, (movies, "movie_id"), (users, "user_id"))
     return _subtract(rows, materialize(pairs.select(*PAIR, dot_product("factors", "scaled").alias("estimate"))), base)
 
 

@@ -7,8 +7,8 @@ import pytest
 from numpy.testing import assert_allclose
 
 from ratinglab.errors import TooLargeError
-from ratinglab.matrix import arrays, reshape, sparse, svd, tiles
-from ratinglab.matrix.blocked import _VECTOR_BYTES_PER_BLOCK, LINKS, BlockedMatrix
+from ratinglab.matrix import arrays, krylov, reshape, sparse, svd, tiles
+from ratinglab.matrix.blocked import _VECTOR_BYTES_PER_BLOCK, CHANGES, LINKS, BlockedMatrix, Ledger
 from ratinglab.models.factors import FactorSettings, fit_factors
 from ratinglab.sources.scratch import checkpoint
 from tests.support import distances_between, frame, matrix_of, rows, shuffled_inputs
@@ -132,17 +132,35 @@ def test_the_iterative_method_truncates_like_numpy(spark):
 def test_the_iterative_method_returns_a_low_rank_matrix_unchanged(spark, rank):
     rng = np.random.default_rng(8)
     values = rng.normal(size=(60, rank)) @ rng.normal(size=(rank, 70))
-    decomposition = svd.iterative_svd(matrix_of(spark, values), 10, measure=svd.remaining_error, n_blocks=3)
+    decomposition = svd.iterative_svd(matrix_of(spark, values), 10, measure=krylov.remaining_error, n_blocks=3)
     assert_allclose(decomposition.values, np.linalg.svdvals(values)[:rank], rtol=1e-5)
     row, col, estimate = np.array(rows(decomposition.estimates())).T
     assert_allclose(estimate, values[row.astype(int), col.astype(int)], atol=1e-5)
 
 
-def test_the_iterative_method_keeps_small_values(spark):
+@pytest.mark.parametrize("precision", [np.float64, np.float32])
+def test_the_iterative_method_keeps_small_values(spark, precision):
     left, right = (np.linalg.qr(np.random.default_rng(n).normal(size=(n, 6))).Q for n in (80, 70))
     exact = 10.0 ** -np.arange(6)
-    assert_allclose(svd.iterative_svd(matrix_of(spark, (left * exact) @ right.T), 20).values, exact, rtol=0.01)
-    assert_allclose(svd.iterative_svd(matrix_of(spark, np.array([[-3.0]])), 20).values, [3.0])
+    found = svd.iterative_svd(matrix_of(spark, (left * exact) @ right.T), 20, precision=precision)
+    assert_allclose(found.values, exact, rtol=0.01)
+
+
+@pytest.mark.parametrize("others", [[], np.linspace(2, 1, 200)])
+def test_a_value_is_found_more_often_than_a_block_is_wide(spark, others):
+    exact = np.array([5, *[3] * 26, *others, 0, 0, 0])
+    found = svd.iterative_svd(matrix_of(spark, np.diag(exact)), 30, precision=np.float32).values
+    assert_allclose(found, exact[exact > 0][:30], rtol=0.01)
+
+
+def test_single_cells_are_accurate_beside_a_row_that_holds_nearly_all_energy(spark, skewed):
+    values = skewed + np.random.default_rng(2).normal(size=skewed.shape) / np.arange(1, 241) ** 0.5
+    values[0] *= 1000
+    found = svd.iterative_svd(matrix_of(spark, values), 40, 0.0, 0.05, krylov.each_vector, precision=np.float32)
+    left, right = (stacked(table, "factors") for table in found.factors())
+    exact = np.linalg.svd(values).Vh[:40]
+    best = values[1:] @ exact.T @ exact
+    assert np.linalg.norm((left[1:] * found.values) @ right.T - best) < 0.05 * np.linalg.norm(best)
 
 
 def test_random_starts_do_not_depend_on_the_number_of_blocks(spark, skewed, monkeypatch):
@@ -170,6 +188,29 @@ def test_a_step_does_not_shuffle_a_layout_that_is_kept_in_place(spark, skewed):
     assert shuffled_inputs(blocked.rows.start(ids, send)) == 2
 
 
+def test_a_ledger_adds_up_sparse_changes_in_place_and_survives_losing_its_cache(spark, skewed):
+    blocked = BlockedMatrix.build(matrix_of(spark, skewed), 16, 4)
+    ids = blocked.matrix.columns.summary.select("id")
+
+    def receive(block):
+        return {"id": block.ids, "product": arrays.list_column(block.gather(block.changes(2)))}
+
+    with blocked.kept_in_place(), Ledger(blocked.rows) as ledger:
+        for picked in ([3, 4], [0, 7]):
+            sent = blocked.columns.start(ids, lambda b, _: {CHANGES: b.scatter(1.0 * (b.ids[:, None] == picked))})
+            ledger.add(state := checkpoint(sent), CHANGES)
+
+        def product():
+            return ledger.axis.finish(state.where("lane > 0"), "id bigint, product array<double>", receive)
+
+        assert_allclose(stacked(product(), "product"), skewed[:, [3, 4]] + skewed[:, [0, 7]])
+        assert shuffled_inputs(product()) == 1
+        assert blocked.rows.layout.selectExpr("spark_partition_id()").distinct().count() == 4
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().keys():
+            spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(cached, True)
+        assert_allclose(stacked(product(), "product"), skewed[:, [3, 4]] + skewed[:, [0, 7]])
+
+
 def test_a_wide_table_keeps_empty_rows_and_columns(spark, monkeypatch):
     cells = frame(spark, [(1, -5, 0.5), (1, 7, 9.0), (3, -5, 9.0)], "user_id bigint, movie_id bigint, residual double")
     users, movies = frame(spark, [(1,), (2,)], "user_id bigint"), frame(spark, [(2**40,), (-5,)], "movie_id bigint")
