@@ -1,8 +1,10 @@
 """k-means on the rows of a sparse matrix of any height and width.
 
-A centroid has an entry for every column, so centroids grow with the data and cannot be broadcast as MLlib does. They
-stay spread over the column blocks instead. One iteration multiplies the group indicators through the matrix to get
-the groups' sums, and the sums back to get each row's dot products with them. Each start is a lane of those two steps.
+A centroid has an entry for every column, so centroids grow with the data and cannot be broadcast as MLlib does. Each
+block of rows instead keeps the groups' sums for just the columns that it touches. In an iteration only the rows that
+moved send their cells to the columns, and only the sums that changed come back, so the shuffles shrink as the rows
+settle. A row is not even measured while the means have drifted less than its lead over the second nearest (Hamerly
+2010). The groups are those of Lloyd's algorithm, and each start is a lane of the same steps.
 """
 
 from __future__ import annotations
@@ -16,12 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.errors import ConvergenceError
-from ratinglab.matrix.blocked import LINKS, Arrays, Block, BlockedAxis, BlockedMatrix
+from ratinglab.matrix.blocked import CHANGES, Arrays, Block, BlockedMatrix, Ledger, only
 from ratinglab.matrix.sparse import SparseMatrix
 from ratinglab.matrix.tiles import distances_from_products
 from ratinglab.operators.ranking import top_rows_per_group
 from ratinglab.session import concurrently, local_table
-from ratinglab.sources.scratch import checkpoint, discard, materialize
+from ratinglab.sources.scratch import checkpoint, materialize
 
 GROUPS = 20
 STARTS = 5
@@ -34,6 +36,10 @@ _MAX_ITERATIONS = 300
 # A row moves only to a mean that is nearer by more than this, so that rounding error cannot keep it moving.
 _MARGIN = 2e-7
 _UNASSIGNED = -1
+# The sums are made afresh after this many changes, or once one has shrunk so far that its rounding errors would show.
+_MOST_PAGES = 16
+_MOST_SHRINKAGE = 1e-6
+_ROW_STATE = ("labels", "measured", "lead")
 
 # Rows that are put into groups from outside, for one start: the label by row id.
 Placements = dict[int, int]
@@ -77,53 +83,102 @@ def split_families(
     """Run Lloyd's algorithm within each of several disjoint families of rows at once.
 
     ``members`` is the rows' summary with a ``family`` from 0. Returns (id, family, label, group_size, distance) from
-    each family's best start, labels counting from 0, and the cost by start and family.
+    each family's best ``start``, labels counting from 0, and the cost by start and family.
     """
-    rows, columns = blocked.rows, blocked.columns
-    planters = (partial(_plant, (n_families, k), seeds) for seeds in _seeds(members, k, starts, seed))
-    state = rows.start(members.select("id", "family", "energy"), *planters)
-    state = checkpoint(columns.step(state, *[_sum_groups] * starts))
-    totals = rows.totals(state, "sizes", "squares")
-    race = _Race(totals.get("sizes", np.zeros((starts, n_families, k), np.int64)))
-    for _ in range(_MAX_ITERATIONS):
-        if race.over.all():
-            best = _best_groupings(rows, state, race)
-            discard(state)
-            return best, race.costs
-        on_rows, on_columns = [None] * starts, [None] * starts
-        for start, refills in enumerate(_refills(rows, state, race.emptied())):
-            if not race.over[start].all():
-                squares = totals["squares"][start].reshape(n_families, k)
-                on_rows[start] = partial(_reassign, race.sizes[start], squares, race.over[start], refills)
-                on_columns[start] = _sum_groups
-        state = checkpoint(columns.step(rows.step(state, *on_rows), *on_columns), replaces=state)
-        totals = rows.totals(state, "sizes", "squares", "restless", "cost")
-        race.record(totals)
+    with Ledger(blocked.rows) as sums:
+        race = _Race(blocked, sums, members, (n_families, k), _seeds(members, k, starts, seed))
+        for _ in range(_MAX_ITERATIONS):
+            if race.over.all():
+                return materialize(race.measure(np.arange(starts)[:, None] == race.costs.argmin(axis=0))), race.costs
+            race.iterate()
     raise ConvergenceError(f"The groups did not settle in {_MAX_ITERATIONS} iterations.")
 
 
 class _Race:
-    """By start and family: the groups' ``sizes``, the ``costs``, and whether the start is ``over``."""
+    """All starts of all families: by start and family, their ``costs`` and whether they are ``over``.
 
-    def __init__(self, seed_sizes: np.ndarray):
-        self.sizes = seed_sizes
-        self._seeded = seed_sizes > 0
+    The ledger's first page has each row's family and energy, and its other pages add up to the groups' sums. Here only
+    the groups' sizes, the squared lengths of their sums and the last drift of their means are known.
+    """
+
+    def __init__(self, blocked: BlockedMatrix, sums: Ledger, members: DataFrame, shape: tuple, seeds: list[Placements]):
+        self._columns, self._sums, self._shape, self._starts = blocked.columns, sums, shape, len(seeds)
+        planters = (partial(_plant, shape, own, not start) for start, own in enumerate(seeds))
+        self._send(blocked.rows.start(members.select("id", "family", "energy"), *planters))
+        sums.add(self._state, "family", "energy")
+        self._open_sums()
+        self._seeded = self._sizes > 0
         self.over = ~self._seeded.any(axis=2)
         self.costs = np.where(self.over, 0.0, np.inf)
 
-    def emptied(self) -> np.ndarray:
-        """The groups of running starts that have lost all their rows."""
-        return self._seeded & (self.sizes == 0) & ~self.over[:, :, None]
-
-    def record(self, totals: Arrays) -> None:
-        """Take in an iteration, which measured the current groupings and made the next ones.
+    def iterate(self) -> None:
+        """Measure the current groupings and make the next ones.
 
         A start is over only when it is settled: one that lags may still overtake the others.
         """
-        costs = np.where(self.over, self.costs, totals["cost"])
-        settled = (totals["restless"] <= RESTLESS_SHARE * self.sizes.sum(axis=2)) & ~self.emptied().any(axis=2)
-        self.costs, self.over = costs, self.over | settled
-        self.sizes = np.where(self.over[:, :, None], self.sizes, totals["sizes"])
+        emptied = self._seeded & (self._sizes == 0) & ~self.over[:, :, None]
+        refills = self._refills(emptied)
+        worn = (self._squares < _MOST_SHRINKAGE * self._peaks)[~self.over].any()
+        if worn or emptied.any() or len(self._sums) > _MOST_PAGES:
+            self._sum_afresh("labels", ~self.over)
+        lanes = zip(self._sizes, self._squares, self._drift, self.over, refills)
+        kernels = (partial(_reassign, *lane) for lane in lanes)
+        self._send(self._sums.axis.step(only(self._state, *_ROW_STATE), *kernels))
+        self._sums.add(self._state, CHANGES)
+        restless, energies, sizes, along, changes = self._totals("restless", "energies", "sizes", "along", "squares")
+        costs = np.sum(energies - self._squares / np.maximum(self._sizes, 1), axis=2).clip(0)
+        settled = (restless.sum(axis=2) <= RESTLESS_SHARE * self._sizes.sum(axis=2)) & ~emptied.any(axis=2)
+        self.costs, self.over = np.where(self.over, self.costs, costs), self.over | settled
+        self._drift = _drift(self._sizes, sizes, self._squares, along, changes)
+        self._sizes, self._squares = sizes, (self._squares + 2 * along + changes).clip(0)
+        self._peaks = np.maximum(self._peaks, self._squares)
+
+    def measure(self, chosen: np.ndarray) -> DataFrame:
+        """The last measured groupings of the chosen starts and families, with every row's exact distance."""
+        self._sum_afresh("measured", chosen)
+        lanes = zip(self._sizes, self._squares, chosen)
+        reports = (partial(_report, start, *lane) for start, lane in enumerate(lanes))
+        schema = "id bigint, start int, family int, label int, group_size bigint, distance double"
+        return self._sums.axis.finish(only(self._state, "measured"), schema, *reports)
+
+    def _refills(self, emptied: np.ndarray) -> list[Placements]:
+        """For each emptied group, one of the rows of its family that lie farthest from their means."""
+        placements = [{} for _ in range(self._starts)]
+        if emptied.any():
+            order = [F.desc("distance"), "id"]
+            farthest = top_rows_per_group(self.measure(emptied.any(axis=2)), ["start", "family"], order, self._shape[1])
+            for row in farthest.collect():
+                labels = np.flatnonzero(emptied[row.start, row.family])
+                if row.place <= len(labels):
+                    placements[row.start][row.id] = int(labels[row.place - 1])
+        return placements
+
+    def _sum_afresh(self, labels: str, chosen: np.ndarray) -> None:
+        kernels = (partial(_enrol, self._shape, labels, own) for own in chosen)
+        self._send(self._sums.axis.step(only(self._state, *_ROW_STATE), *kernels))
+        self._sums.truncate(1)
+        self._open_sums()
+
+    def _open_sums(self) -> None:
+        self._sums.add(self._state, CHANGES)
+        self._sizes, self._squares = self._totals("sizes", "squares")
+        self._peaks, self._drift = self._squares, np.full_like(self._squares, np.inf)
+
+    def _send(self, from_rows: DataFrame) -> None:
+        relay = partial(_relay, self._shape[0] * self._shape[1])
+        self._state = checkpoint(self._columns.step(from_rows, *[relay] * self._starts))
+
+    def _totals(self, *names: str) -> list[np.ndarray]:
+        totals, shape = self._columns.totals(self._state, *names), (self._starts, *self._shape)
+        return [totals[name].reshape(shape) if totals else np.zeros(shape) for name in names]
+
+
+def _drift(old_sizes, new_sizes, squares, along, changes) -> np.ndarray:
+    """At least how far each mean has moved, from the squares of its old sum and of the change, and their product."""
+    added = 1 / np.maximum(new_sizes, 1)
+    rescaled = added - 1 / np.maximum(old_sizes, 1)
+    moved = (1 + _MOST_SHRINKAGE) * (rescaled**2 * squares + added**2 * changes) + 2 * rescaled * added * along
+    return np.select([new_sizes == 0, old_sizes == 0], [0.0, np.inf], np.sqrt(moved.clip(0)))
 
 
 def _seeds(members: DataFrame, k: int, starts: int, seed: int) -> list[Placements]:
@@ -137,88 +192,107 @@ def _seeds(members: DataFrame, k: int, starts: int, seed: int) -> list[Placement
     return [{row.id: row.place - 1 for row in chosen if row.start == start} for start in range(starts)]
 
 
-def _refills(rows: BlockedAxis, state: DataFrame, emptied: np.ndarray) -> list[Placements]:
-    """For each emptied group, one of the rows of its family that lie farthest from their means."""
-    starts, _, k = emptied.shape
-    placements = [{} for _ in range(starts)]
-    if not emptied.any():
-        return placements
-
-    def list_distances(start: int, block: Block) -> dict:
-        family = block["family"]
-        return {"id": block.ids, "start": np.full_like(family, start), "family": family, "distance": block["distance"]}
-
-    schema = "id bigint, start int, family int, distance double"
-    distances = rows.finish(state, schema, *(partial(list_distances, start) for start in range(starts)))
-    for row in top_rows_per_group(distances, ["start", "family"], [F.desc("distance"), "id"], k).collect():
-        labels = np.flatnonzero(emptied[row.start, row.family])
-        if row.place <= len(labels):
-            placements[row.start][row.id] = int(labels[row.place - 1])
-    return placements
-
-
-def _best_groupings(rows: BlockedAxis, state: DataFrame, race: _Race) -> DataFrame:
-    best_starts, sizes = race.costs.argmin(axis=0), race.sizes
-
-    def report(start: int, block: Block) -> dict:
-        won = best_starts[block["family"]] == start
-        family, label, distance = (block[name][won] for name in ("family", "measured", "distance"))
-        size = sizes[start, family, label]
-        return {"id": block.ids[won], "family": family, "label": label, "group_size": size, "distance": distance}
-
-    schema = "id bigint, family int, label int, group_size bigint, distance double"
-    reports = (partial(report, start) for start in range(len(sizes)))
-    return materialize(rows.finish(state.where(F.col("name") != LINKS), schema, *reports))
+def _plant(shape: tuple[int, int], seeds: Placements, is_first: bool, block: Block, members: Arrays) -> Arrays:
+    """On the rows: start with only the seeds in groups. The first lane also lays down what all of them will read."""
+    nowhere, family = np.full(len(block.ids), _UNASSIGNED, np.int32), members["family"].astype(np.int32)
+    labels = _placed(block, nowhere, seeds)
+    state = {"labels": labels, "measured": nowhere, "lead": np.zeros(len(labels), np.float32)}
+    shared = {"family": family, "energy": members["energy"]} if is_first else {}
+    return state | shared | _announce(block, family, nowhere, labels, shape)
 
 
-def _plant(shape: tuple[int, int], seeds: Placements, block: Block, members: Arrays) -> Arrays:
-    """On the rows: start with only the seeds in groups."""
-    labels, family = np.full(len(block.ids), _UNASSIGNED, np.int32), members["family"].astype(np.int32)
-    return {"family": family, "energy": members["energy"], **_announce(block, labels, family, shape, seeds)}
+def _enrol(shape: tuple[int, int], labels: str, chosen: np.ndarray, block: Block) -> Arrays:
+    """On the rows: send those of the chosen families as if all had just joined their groups."""
+    family = block.held("family")
+    joined = np.where(chosen[family], block[labels], _UNASSIGNED)
+    return _announce(block, family, np.full_like(joined, _UNASSIGNED), joined, shape)
 
 
-def _sum_groups(block: Block) -> Arrays:
-    """On the columns: add up each group's rows, and send the sums back along with their squared lengths."""
-    sums = block.gather(block[LINKS])
-    return {LINKS: block.scatter(sums), "squares": np.einsum("cg,cg->g", sums, sums)}
+def _relay(width: int, block: Block) -> Arrays:
+    """On the columns: add up the changes to each group's sum, and send them back along with their squared lengths."""
+    changes = block.gather(block.changes(width))
+    return {CHANGES: block.scatter(changes), "squares": np.einsum("cg,cg->g", changes, changes)}
 
 
-def _reassign(sizes: np.ndarray, squares: np.ndarray, over: np.ndarray, refills: Placements, block: Block) -> Arrays:
-    """On the rows: measure the current labels, keep that result, and move each row to its nearest mean.
+def _reassign(
+    sizes: np.ndarray, squares: np.ndarray, drift: np.ndarray, over: np.ndarray, refills: Placements, block: Block
+) -> Arrays:
+    """On the rows: keep the current labels as ``measured``, and move each row to its nearest mean.
 
-    Rows of a family for which the start is over keep their last result and are no longer sent.
+    A row's ``lead`` is at most the distance by which its own mean is nearer than any other. Rows of a family for which
+    the start is over keep their last result.
     """
-    family, labels = block["family"], block["labels"]
-    distances = _distances_to_means(block, family, sizes, squares)
+    family, labels, energy = block.held("family"), block["labels"], block.held("energy")
+    ranked = np.sort(np.pad(drift, ((0, 0), (0, 1))), axis=1)
+    of_others = np.where(drift == ranked[:, -1:], ranked[:, -2:-1], ranked[:, -1:])
+    lost = (drift + of_others)[family, labels]
+    doubtful = (block["lead"] <= lost) & ~over[family]
+    lead = block["lead"] - np.where(block["lead"] > lost, lost, 0.0)
+
+    dots, distances = _distances_to_means(block, doubtful, labels, sizes, squares)
+    each, before = np.arange(len(dots)), labels[doubtful]
+    own = np.where(before == _UNASSIGNED, np.inf, distances[each, before])
+    after = np.where(own > distances.min(axis=1) + _MARGIN, distances.argmin(axis=1), before)
+    nearest, distances[each, after] = distances[each, after], np.inf
+    lead[doubtful] = distances.min(axis=1) - nearest
+    chosen = labels.copy()
+    chosen[doubtful] = after
+    moved = _placed(block, chosen, refills)
+
+    def by_group(rows: np.ndarray, groups: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(family[rows] * sizes.shape[1] + groups[rows], weights, sizes.size).astype(np.float64)
+
+    def along(groups: np.ndarray) -> np.ndarray:
+        rows = (moved != labels) & (groups != _UNASSIGNED)
+        return by_group(rows, groups, dots[rows[doubtful], groups[rows]])
+
+    # A row without a group makes its family infinitely restless.
+    restless = by_group(doubtful, chosen, np.where(np.isinf(own), np.inf, after != before))
+    totals = {"restless": restless, "energies": by_group(~over[family], chosen, energy[~over[family]])}
+    measured = np.where(over[family], block["measured"], labels)
+    state = {"labels": moved, "measured": measured, "lead": np.nextafter(lead.astype(np.float32), np.float32(0))}
+    return state | totals | {"along": along(moved) - along(labels)} | _announce(block, family, labels, moved, sizes.shape)
+
+
+def _report(start: int, sizes: np.ndarray, squares: np.ndarray, chosen: np.ndarray, block: Block) -> dict:
+    rows = chosen[block.held("family")]
+    family, labels = block.held("family")[rows], block["measured"][rows]
+    _, distances = _distances_to_means(block, rows, block["measured"], sizes, squares)
+    return {
+        "id": block.ids[rows],
+        "start": np.full_like(family, start),
+        "family": family,
+        "label": labels,
+        "group_size": sizes[family, labels],
+        "distance": distances[np.arange(len(labels)), labels],
+    }
+
+
+def _distances_to_means(
+    block: Block, rows: np.ndarray, labels: np.ndarray, sizes: np.ndarray, squares: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """By chosen row and label: the dot product with that group's sum, and the distance to its mean if it has one."""
+    family, labels, divisors = block.held("family")[rows], labels[rows], np.maximum(sizes, 1.0)
+    dots = block.gather_for(rows, block.changes(sizes.size)).reshape(-1, *sizes.shape)[np.arange(len(family)), family]
+    energies = block.held("energy")[rows, None], (squares / divisors**2)[family]
+    distances = distances_from_products(dots / divisors[family], *energies)
+    distances[sizes[family] == 0] = np.inf
     # A row that is alone is its group's mean, however much rounding error its length has gathered.
     alone = np.flatnonzero((labels != _UNASSIGNED) & (sizes[family, labels] == 1))
     distances[alone, labels[alone]] = 0.0
-    own = np.where(labels == _UNASSIGNED, np.inf, distances[np.arange(len(labels)), labels])
-    moves = own > distances.min(axis=1) + _MARGIN
-    result = {"measured": labels, "distance": own}
-    if over[family].any():
-        result = {name: np.where(over[family], block[name], array) for name, array in result.items()}
-    moved = np.select([over[family], moves], [_UNASSIGNED, distances.argmin(axis=1)], labels).astype(np.int32)
-    # A row without a group makes its family infinitely restless.
-    restless = np.bincount(family, np.where(np.isinf(own), np.inf, moves), len(over))
-    totals = {"restless": restless, "cost": np.bincount(family, own**2, len(over))}
-    return {**result, **totals, **_announce(block, moved, family, sizes.shape, refills)}
+    return dots, distances
 
 
-def _distances_to_means(block: Block, family: np.ndarray, sizes: np.ndarray, squares: np.ndarray) -> np.ndarray:
-    """By row and label: the distance to the mean of that group of the row's family; infinite if it is empty."""
-    divisors = np.maximum(sizes, 1.0)
-    dots = block.gather(block[LINKS]).reshape(-1, *sizes.shape)[np.arange(len(family)), family] / divisors[family]
-    distances = distances_from_products(dots, block["energy"][:, None], (squares / divisors**2)[family])
-    distances[sizes[family] == 0] = np.inf
-    return distances
+def _placed(block: Block, labels: np.ndarray, placements: Placements) -> np.ndarray:
+    labels = labels.copy()
+    for position in np.flatnonzero(np.isin(block.ids, np.fromiter(placements, np.int64))):
+        labels[position] = placements[block.ids[position]]
+    return labels
 
 
-def _announce(block: Block, labels: np.ndarray, family: np.ndarray, shape: tuple, placed: Placements) -> Arrays:
-    """Apply the placements that concern this block, and send the group indicators to the columns."""
-    for position in np.flatnonzero(np.isin(block.ids, np.fromiter(placed, np.int64))):
-        labels[position] = placed[block.ids[position]]
-    n_families, k = shape
-    groups = np.where(labels == _UNASSIGNED, _UNASSIGNED, family * k + labels)
-    sizes = np.bincount(groups[groups != _UNASSIGNED], minlength=n_families * k)
-    return {"labels": labels, "sizes": sizes.reshape(shape), LINKS: block.scatter_indicators(groups, len(sizes))}
+def _announce(block: Block, family: np.ndarray, old: np.ndarray, new: np.ndarray, shape: tuple[int, int]) -> Arrays:
+    """Count the new groups, and send the columns the rows that joined a group less those that left it."""
+    width = shape[0] * shape[1]
+    left, joined = (np.where(labels == _UNASSIGNED, _UNASSIGNED, family * shape[1] + labels) for labels in (old, new))
+    gone, come = (block.scatter_indicators(np.where(old == new, _UNASSIGNED, own), width) for own in (left, joined))
+    return {"sizes": np.bincount(joined[joined != _UNASSIGNED], minlength=width), CHANGES: come - gone}

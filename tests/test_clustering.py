@@ -62,6 +62,48 @@ def test_a_start_that_lags_is_run_to_its_end_and_wins(spark, monkeypatch):
     assert_allclose(costs, [(1, settled_cost(points[:3]), True), (2, settled_cost(points[3:6]), False)])
 
 
+def test_bounds_and_sparse_changes_give_plain_lloyd_for_ever_less_traffic(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    points = np.hstack([rng.normal(size=(1500, 3)), rng.normal(size=(1500, 900)) * (rng.random((1500, 900)) < 0.005)])
+    seeds, sent, measured = [range(6), range(6, 12)], [], spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(kmeans, "_seeds", lambda *_: [{row: n for n, row in enumerate(own)} for own in seeds])
+    store, reassign = kmeans.checkpoint, kmeans._reassign
+
+    def weigh(state):
+        stored = store(state)
+        sent.append(stored.where("name = 'changes'").selectExpr("sum(length(data))").first()[0])
+        return stored
+
+    def count_rows(*arguments):
+        block, gather_for = arguments[-1], arguments[-1].gather_for
+        block.gather_for = lambda chosen, links: measured.add(int(chosen.sum())) or gather_for(chosen, links)
+        return reassign(*arguments)
+
+    def lloyd(means: np.ndarray) -> tuple[float, int, np.ndarray]:
+        labels = distances_between(points, means).argmin(axis=1)
+        for n_steps in range(2, 100):
+            distances = distances_between(points, pd.DataFrame(points).groupby(labels).mean().values)
+            if np.mean(distances.argmin(axis=1) != labels) <= kmeans.RESTLESS_SHARE:
+                return np.sum(distances[np.arange(len(points)), labels] ** 2), n_steps, labels
+            labels = distances.argmin(axis=1)
+
+    monkeypatch.setattr(kmeans, "checkpoint", weigh)
+    monkeypatch.setattr(kmeans, "_reassign", count_rows)
+    grouping = kmeans.kmeans(matrix_of(spark, points), 6, starts=2)
+    costs, steps, labels = zip(*(lloyd(points[own]) for own in seeds))
+    assert_allclose([cost for _, cost, _ in rows(grouping.costs)], costs)
+    assert [group - 1 for _, group in rows(grouping.assignments, "id", "group")] == list(labels[np.argmin(costs)])
+    assert sent[-2] < sent[1] / 10
+    assert measured.value < 0.75 * sum(steps) * len(points)
+
+
+def test_sums_that_are_made_afresh_change_nothing(spark, monkeypatch):
+    matrix = matrix_of(spark, SCATTERED)
+    carried = rows(kmeans.kmeans(matrix, 4, starts=2).assignments)
+    monkeypatch.setattr(kmeans, "_MOST_PAGES", 3)
+    assert_allclose(rows(kmeans.kmeans(matrix, 4, starts=2).assignments), carried, atol=1e-9)
+
+
 def test_a_long_row_that_is_alone_lies_on_its_mean(spark):
     values = 30 * np.random.default_rng(1).normal(size=(8, 40_000))
     assert rows(kmeans.kmeans(matrix_of(spark, values), 8, starts=1).assignments, "distance") == [(0.0,)] * 8
