@@ -1,18 +1,22 @@
 """Weekly series: means, local regression (LOESS; Cleveland 1979) and filling of gaps.
 
 The ratings are reduced to one point per week first, so a series is normally short whatever their number. Broken
-clocks can make it long, and it is then cut into overlapping tiles.
+clocks can make it long, and it is then cut into overlapping tiles. A point is sent to at most three of them, and the
+work on a tile is near linear however many neighbours each fit has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratinglab.functions.weeks import nearest_week
 from ratinglab.operators.joins import enrich
+from ratinglab.operators.local_fits import bandwidths, local_fits
 from ratinglab.operators.ranking import running_totals
 from ratinglab.operators.sizing import estimated_bytes
 from ratinglab.sources.scratch import materialize
@@ -27,14 +31,6 @@ BROAD_DEGREE = 2
 _UNTILED_BYTES = 64 << 10
 _POINTS_PER_TILE = 2048
 
-# Value at the centre of the weighted least-squares polynomial, by Cramer's rule. With weights w and offsets u and v
-# from the centre point, sK is the sum of w * u^K and tK the sum of w * u^K * v.
-_CENTRE_VALUE = {
-    1: "try_divide(t0 * s2 - t1 * s1, s0 * s2 - s1 * s1)",
-    2: """try_divide(t0 * (s2 * s4 - s3 * s3) - t1 * (s1 * s4 - s2 * s3) + t2 * (s1 * s3 - s2 * s2),
-                     s0 * (s2 * s4 - s3 * s3) - s1 * (s1 * s4 - s2 * s3) + s2 * (s1 * s3 - s2 * s2))""",
-}
-
 
 def weekly_means(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group and nearest week: ``n`` ratings and their ``mean_rating``."""
@@ -62,42 +58,29 @@ def loess(
     """
     if (neighbours is None) == (span is None):
         raise ValueError("Give either neighbours or span.")
-    if degree not in _CENTRE_VALUE:
+    if degree not in (1, 2):
         raise ValueError("The degree must be 1 or 2.")
     wanted = str(neighbours) if span is None else f"greatest(int(floor({span}D * _length + 1e-9)), 1)"
-    reach = f"({wanted} - 1)"
-    in_order = Window.partitionBy(*by, "_tile").orderBy(x)
-    whole_tile = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    neighbourhood = {
-        "_xs": F.collect_list(F.col(x).cast("double")).over(whole_tile),
-        "_ys": F.collect_list(y).over(whole_tile),
-        "_first": F.greatest(F.row_number().over(in_order) - F.expr(reach), F.lit(1)),
-    }
-    distances = f"sort_array(transform(_xs, other -> abs(other - `{x}`)))"
-    farthest = f"greatest(`{x}` - array_min(_xs), array_max(_xs) - `{x}`)"
-    bandwidth = f"if(_length >= {wanted}, try_element_at({distances}, {wanted}), {farthest} * {wanted} / _length)"
-    moments = [f"sum(_w{' * _u' * power}) AS s{power}" for power in range(2 * degree + 1)]
-    moments += [f"sum(_w * _v{' * _u' * power}) AS t{power}" for power in range(degree + 1)]
-    columns = [f"`{column}`" for column in points.columns]
-    return (
-        _tiles(points.dropna(subset=[x, y]), x, by, reach)
-        .withColumns(neighbourhood)
-        .where("_is_own")
-        .selectExpr(*columns, "_length", *(f"slice({a}, _first, 2 * {reach} + 1) AS {a}" for a in ("_xs", "_ys")))
-        .selectExpr("*", f"{bandwidth} AS _bandwidth")
-        .selectExpr(*columns, "_bandwidth", "inline(arrays_zip(_xs, _ys)) AS (_x, _y)")
-        .selectExpr(*columns, f"try_divide(_x - `{x}`, _bandwidth) AS _u", f"_y - `{y}` AS _v")
-        .selectExpr("*", "if(abs(_u) < 1, 1 - abs(_u * _u * _u), NULL) AS _closeness")
-        .selectExpr("*", "_closeness * _closeness * _closeness AS _w")
-        .groupBy(*columns)
-        .agg(F.expr("count(_w) AS _weighted"), *map(F.expr, moments))
-        .selectExpr(*columns, f"`{y}` + if(_weighted > {degree}, nvl({_CENTRE_VALUE[degree]}, 0), 0) AS `{name}`")
-    )
+    columns = points.columns
+
+    def smooth(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by(x)
+        xs, ys = (tile[column].to_numpy().astype(np.float64) for column in (x, y))
+        own = np.flatnonzero(tile["_is_own"])
+        widths = bandwidths(xs, own, tile["_wanted"][0].as_py(), tile["_length"][0].as_py())
+        return tile.select(columns).take(own).append_column(name, pa.array(local_fits(xs, ys, own, widths, degree)))
+
+    tiles = _tiles(points.dropna(subset=[x, y]), x, by, f"({wanted} - 1)").withColumn("_wanted", F.expr(wanted))
+    return tiles.groupBy(*by, "_tile").applyInArrow(smooth, points.schema.toNullable().add(name, "double"))
 
 
 def rating_trend(ratings: DataFrame) -> DataFrame:
     """Per week: n, mean_rating, its ``raw_effect`` over the mean, the five-year ``trend`` and a broad ``smooth``."""
-    weekly = materialize(weekly_means(ratings))
+    return smooth_weeks(materialize(weekly_means(ratings)))
+
+
+def smooth_weeks(weekly: DataFrame) -> DataFrame:
+    """The ``rating_trend`` of stored ``weekly_means``."""
     raw_effect = F.col("mean_rating") - weekly.selectExpr("sum(n * mean_rating) / sum(n)").scalar()
     trend = loess(weekly, "week", "mean_rating", "trend", neighbours=TREND_WEEKS)
     smooth = loess(weekly, "week", "mean_rating", "smooth", span=BROAD_SPAN, degree=BROAD_DEGREE)
@@ -135,14 +118,13 @@ def fill_gaps(known: DataFrame, wanted: DataFrame, x: str, y: str) -> DataFrame:
 def _tiles(points: DataFrame, x: str, by: Sequence[str], reach: str) -> DataFrame:
     """Add the series' ``_length``, and list each point in its own ``_tile`` and in those within ``reach`` places."""
     if estimated_bytes(points) <= _UNTILED_BYTES:
-        length = F.count("*").over(Window.partitionBy(*by))
-        return points.withColumns({"_length": length, "_tile": F.lit(0), "_is_own": F.lit(True)})
+        whole = points.withColumns({"_tile": F.lit(0), "_is_own": F.lit(True)})
+        return whole.withColumn("_length", F.count("*").over(Window.partitionBy(*by, "_tile")))
+    size = f"greatest({reach}, {_POINTS_PER_TILE})"
     first, last = f"greatest(running - {reach}, 1)", f"least(running + {reach}, _length)"
-    tiles = f"explode(sequence({first} div {_POINTS_PER_TILE}, {last} div {_POINTS_PER_TILE})) AS _tile"
     return (
         running_totals(points, [x], F.lit(1), by)
         .withColumnRenamed("total", "_length")
-        .selectExpr("*", tiles)
-        .selectExpr("*", f"_tile = running div {_POINTS_PER_TILE} AS _is_own")
-        .repartition(points.sparkSession.sparkContext.defaultParallelism, *by, "_tile")
+        .selectExpr("*", f"explode(sequence({first} div {size}, {last} div {size})) AS _tile")
+        .selectExpr("*", f"_tile = running div {size} AS _is_own")
     )

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ratinglab.operators import smoothing
+from ratinglab.operators import local_fits, smoothing
 from ratinglab.operators.distributions import box_stats, histogram, summarize
 from ratinglab.operators.profile import approximate_audience
 from ratinglab.operators.ranking import greatest_per_key, number_rows, running_totals, top_rows_per_group
@@ -111,6 +111,20 @@ def test_loess_is_weighted_least_squares_in_every_series(spark, monkeypatch, til
     assert [row[-1] for row in fitted] == pytest.approx(expected, abs=1e-9)
 
 
+@pytest.mark.parametrize(("neighbours", "degree"), [(5, 1), (260, 1), (260, 2), (75_000, 2)])
+def test_sliding_sums_stay_accurate_and_linear_on_a_long_uneven_series(monkeypatch, neighbours, degree):
+    rng = np.random.default_rng(5)
+    x = np.unique(np.concatenate([np.arange(70_000), rng.integers(70_000, 400_000, 30_000), [-(10**7), 10**9]]))
+    x, y = 604_800.0 * x + 1.5e9, 3.5 + np.sin(x / 500) + rng.normal(size=len(x))
+    powered, vander, everywhere = [], np.vander, np.arange(len(x))
+    monkeypatch.setattr(np, "vander", lambda u, *more, **named: powered.append(len(u)) or vander(u, *more, **named))
+    widths = local_fits.bandwidths(x, everywhere, neighbours, len(x))
+    fitted = local_fits.local_fits(x, y, everywhere, widths, degree)
+    assert sum(powered) < 40 * len(x)
+    tried = [1, 2, 69_999, 70_002, len(x) - 2, *rng.integers(1, len(x) - 1, 40)]
+    assert fitted[tried] == pytest.approx([local_fit(x, y, at, neighbours, degree) for at in tried], abs=1e-9)
+
+
 def test_gaps_are_interpolated_inside_and_carried_outside(spark):
     known = frame(spark, [(10, 1.0), (50, 3.0), (70, 0.0)], "x bigint, y double")
     wanted = frame(spark, [(0,), (10,), (20,), (20,), (99,), (None,)], "x bigint")
