@@ -64,8 +64,8 @@ def with_outcome(table: KeyedTable, since: int = 1) -> DataFrame:
 
 
 def _beside_stored(table: KeyedTable, rows: DataFrame, up_to: int | None = None) -> DataFrame:
-    """Add the ``stored`` values of each row's key. The table is scanned, and only its matches are shuffled."""
-    keys = list(table.keys)
+    """Add the ``stored`` values of each row's key. Only their buckets are read, and only matches shuffled."""
+    keys, rows = list(table.keys), materialize(rows)
     stored = table.read(up_to, near=rows).select(*keys, _values(table, rows).alias("stored"))
     return rows.join(stored, keys, "left")
 

@@ -13,6 +13,7 @@ from ratinglab.operators.ranking import greatest_per_key
 from ratinglab.plans.common import downloaded_archives, output_folder
 from ratinglab.sources.archives import read_archives
 from ratinglab.sources.delimited import parse_movie_lines, parse_rating_lines
+from ratinglab.sources.keyed import KeyedTable
 from ratinglab.sources.schemas import RATING_COLUMNS
 from ratinglab.sources.tables import read_movies, read_table, read_train
 from ratinglab.sources.versions import load_tables, save_tables
@@ -62,14 +63,18 @@ def snapshot_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def upsert_rating_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Merge the feed, in batches of whole days, into a stored table with one current rating per user and movie."""
-    table = merging.rating_table(spark, output_folder(spark, out_dir))
-    if not table.exists():
-        table.replace(merging.current_ratings(read_train(spark, data_dir)))
+    table = _stored_ratings(spark, data_dir, out_dir)
     for batch in merging.day_batches(read_table(spark, data_dir, "rating_feed").where(is_valid_rating()), batches):
         merging.merge_ratings(table, batch)
     return merging.with_outcome(table)
 
 
+def lookup_current_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer the requests from the stored table of current ratings, opening only the buckets of the pairs asked for."""
+    found = _stored_ratings(spark, data_dir, out_dir).lookup(read_table(spark, data_dir, "score_requests").drop("ts"))
+    return found.selectExpr("request_id", "user_id", "movie_id", "rating", "ts AS rated_ts")
+
+
 def merge_catalogue_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge delivered catalogue lines into the stored catalogue; a movie's last line wins."""
     table = merging.catalogue_table(spark, output_folder(spark, out_dir))
@@ -80,6 +85,13 @@ def merge_catalogue_lines(spark: SparkSession, data_dir: str, out_dir: str | Non
     return merging.with_outcome(table)
 
 
+def _stored_ratings(spark: SparkSession, data_dir: str, out_dir: str | None) -> KeyedTable:
+    table = merging.rating_table(spark, output_folder(spark, out_dir))
+    if not table.exists():
+        table.replace(merging.current_ratings(read_train(spark, data_dir)))
+    return table
+
+
 def _both_splits(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     tables = load_tables(spark, snapshot_dir)
     train, holdout = (tables[name].select(F.lit(name).alias("split"), "*") for name in ("train", "holdout"))

@@ -54,3 +54,9 @@ SELECT n.*, CASE WHEN o.movie_id IS NULL THEN 'inserted'
                  WHEN n.title IS DISTINCT FROM o.title OR n.genres IS DISTINCT FROM o.genres THEN 'updated'
                  ELSE 'unchanged' END AS outcome
 FROM merged n LEFT JOIN movies o ON n.movie_id = o.movie_id"""
+
+LOOKUP_CURRENT_RATINGS = f"""WITH {TRAIN},
+stored AS (
+    SELECT * FROM train QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC, rating DESC) = 1)
+SELECT request_id, user_id, movie_id, rating, stored.ts AS rated_ts
+FROM score_requests LEFT JOIN stored USING (user_id, movie_id)"""

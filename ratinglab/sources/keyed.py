@@ -9,9 +9,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglab.operators.joins import possible_matches
+from ratinglab.operators.joins import lookup, possible_matches
 from ratinglab.operators.ranking import greatest_per_key
 from ratinglab.session import local_table
+from ratinglab.sources.buckets import BUCKET, in_buckets, read_buckets, slots_of
+from ratinglab.sources.scratch import materialize
 from ratinglab.sources.versions import Version, list_versions, save_tables
 
 _ALL_ROWS = "rows"
@@ -23,7 +25,8 @@ class KeyedTable:
     """Versions that hold either all rows or only the rows changed since the version before.
 
     An upsert costs as much as its batch. After ``max_pending`` of them the next one writes all rows again, which
-    keeps reading cheap.
+    keeps reading cheap. Each version lies in buckets of its keys, ``n_buckets`` or as many as its size calls for, and
+    a small lookup or merge opens only the buckets of its own keys.
     """
 
     spark: SparkSession
@@ -31,6 +34,7 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     max_pending: int = 16
+    n_buckets: int | None = None
 
     def exists(self) -> bool:
         """Whether anything has been published."""
@@ -38,46 +42,63 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Publish ``rows``, one per key, as the whole table."""
-        save_tables({_ALL_ROWS: rows}, self.folder, number)
+        self._save(_ALL_ROWS, rows, number)
 
     def upsert(self, changes: DataFrame, number: int | None = None) -> None:
         """Publish ``changes``, one row per key, each replacing the stored row of its key if there is one."""
         _, pending = self._current_versions()
         if len(pending) < self.max_pending:
-            save_tables({_CHANGED_ROWS: changes}, self.folder, number)
+            self._save(_CHANGED_ROWS, materialize(changes), number)
         else:
             self.replace(self._overlay(self.read(), changes), number)
 
     def read(self, up_to: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The current rows, or those as of an earlier version number.
 
-        With ``near``, only that table's keys are sure to be there: nearly all others are dropped from the last full
-        version as it is scanned, before any shuffle.
+        With ``near``, only that table's keys are sure to be there. Only their buckets are read, and nearly all other
+        rows are dropped from those before any shuffle.
         """
         base, pending = self._current_versions(up_to)
-        rows = self._scan(base, _ALL_ROWS) if base else local_table(self.spark, [], self.schema)
-        if near is not None:
-            rows = possible_matches(rows, near.select(*self.keys).to(rows.select(*self.keys).schema), self.keys)
-        return self._overlay(rows, self._latest_changes(pending)) if pending else rows
+        keys = None if near is None else near.to(self._nothing().select(*self.keys).schema)
+        slots = slots_of(keys) if keys is not None and (base or pending) else None
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else possible_matches(rows, keys, self.keys)
+
+        rows = narrowed(self._scan(base, _ALL_ROWS, slots)) if base else self._nothing()
+        return self._overlay(rows, self._latest(narrowed(self._changes(pending, slots)))) if pending else rows
+
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """The rows, whose keys may be repeated, null or unknown, each with the stored values of its key."""
+        return lookup(rows, materialize(self.read(near=rows)), self.keys)
 
     def written_since(self, number: int) -> DataFrame:
         """The current rows that were written after that version, which includes all that have changed since."""
         base, pending = self._current_versions()
         if base and base.number > number:
             return self.read()
-        return self._latest_changes([version for version in pending if version.number > number])
+        return self._latest(self._changes([version for version in pending if version.number > number]))
 
-    def _latest_changes(self, versions: list[Version]) -> DataFrame:
-        batches = (self._scan(each, _CHANGED_ROWS).withColumn("_order", F.lit(each.number)) for each in versions)
-        nothing = local_table(self.spark, [], f"{self.schema}, _order int")
-        return greatest_per_key(reduce(DataFrame.union, batches, nothing), self.keys, ["_order"]).drop("_order")
+    def _changes(self, versions: list[Version], slots: list[int] | None = None) -> DataFrame:
+        batches = (self._scan(each, _CHANGED_ROWS, slots).withColumn("_order", F.lit(each.number)) for each in versions)
+        return reduce(DataFrame.union, batches, self._nothing().withColumn("_order", F.lit(0)))
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return greatest_per_key(changes, self.keys, ["_order"]).drop("_order")
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         """The rows with the changes in place of theirs. Keys are unique on both sides, so none can be hot."""
         return rows.join(changes.select(*self.keys), list(self.keys), "left_anti").unionByName(changes)
 
-    def _scan(self, version: Version, name: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{version.path}/{name}")
+    def _nothing(self) -> DataFrame:
+        return local_table(self.spark, [], self.schema)
+
+    def _save(self, name: str, rows: DataFrame, number: int | None) -> None:
+        arranged = in_buckets(rows.to(self._nothing().schema), self.keys, self.n_buckets)
+        save_tables({name: arranged}, self.folder, number, partition_by=[BUCKET])
+
+    def _scan(self, version: Version, name: str, slots: list[int] | None) -> DataFrame:
+        return read_buckets(self.spark, f"{version.path}/{name}", self.schema, slots)
 
     def _current_versions(self, up_to: int | None = None) -> tuple[Version | None, list[Version]]:
         """The last version with all rows, and the versions with changes after it."""

@@ -9,7 +9,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -59,8 +59,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         filesystem.delete(location, True)
 
 
-def materialize(df: DataFrame, **options: str) -> DataFrame:
-    """Compute a table once, store it as Parquet with any further writer ``options``, and read it back.
+def materialize(df: DataFrame, **options) -> DataFrame:
+    """Compute a table once, store it as Parquet with any ``options`` of ``write_parquet``, and read it back.
 
     Besides cutting the lineage, this gives later joins the table's true size and lets later scans prune columns.
     """
@@ -72,7 +72,7 @@ def materialize(df: DataFrame, **options: str) -> DataFrame:
     return stored
 
 
-def materialize_and_observe(df: DataFrame, *metrics: Column, **options: str) -> tuple[DataFrame, list]:
+def materialize_and_observe(df: DataFrame, *metrics: Column, **options) -> tuple[DataFrame, list]:
     """``materialize``, and the values of some aggregates over the rows, which the write gathers in passing."""
     observation = Observation()
     named = [metric.alias(f"metric_{number}") for number, metric in enumerate(metrics)]
@@ -109,12 +109,13 @@ def checkpoint(df: DataFrame, replaces: DataFrame | None = None) -> DataFrame:
     return stored
 
 
-def write_parquet(df: DataFrame, path: str, **options: str) -> None:
-    """Write a table to a path that must not exist yet."""
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> None:
+    """Write a table to a path that must not exist yet, with a folder for each value of the ``partition_by`` columns."""
     # Computed doubles hardly ever repeat, so building a dictionary for them is wasted work.
     computed = [name for name, kind in df.dtypes if kind == "double" and name != "rating"]
     options |= {f"parquet.enable.dictionary#{name}": "false" for name in computed}
-    df.write.options(**options).option("parquet.block.row.count.limit", _ROWS_PER_ROW_GROUP).parquet(path)
+    options["parquet.block.row.count.limit"] = str(_ROWS_PER_ROW_GROUP)
+    df.write.options(**options).parquet(path, partitionBy=list(partition_by) or None)
 
 
 def _temporary_folder() -> str:

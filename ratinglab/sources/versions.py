@@ -11,7 +11,7 @@ ever overwritten, renamed or deleted. A folder takes one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -55,13 +55,16 @@ def latest_version(spark: SparkSession, folder: str) -> Version:
     return versions[-1]
 
 
-def save_tables(tables: Mapping[str, DataFrame], folder: str, number: int | None = None) -> Version:
+def save_tables(
+    tables: Mapping[str, DataFrame], folder: str, number: int | None = None, partition_by: Sequence[str] = ()
+) -> Version:
     """Publish the tables as the folder's next version, or under the given number."""
     spark = next(iter(tables.values())).sparkSession
     if number is None:
         number = 1 + max((version.number for version in list_versions(spark, folder)), default=0)
     attempt = f"{number:08d}-{uuid.uuid4().hex[:8]}"
-    concurrently(spark, *(partial(write_parquet, df, f"{folder}/{attempt}/{name}") for name, df in tables.items()))
+    writes = (partial(write_parquet, df, f"{folder}/{attempt}/{name}", partition_by) for name, df in tables.items())
+    concurrently(spark, *writes)
     folders.create_empty_file(spark, f"{folder}/{_MARKERS}/{attempt}")
     return Version(spark, number, f"{folder}/{attempt}")
 

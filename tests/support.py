@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -116,6 +117,25 @@ def shuffled_inputs(df: DataFrame) -> int:
     return count(df._jdf.queryExecution().executedPlan().executedPlan())
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of an action read from files."""
+
+    def total() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        known = (stage for stage in stages if tracker.getStageInfo(stage))
+        return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return total()
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str):
     """Change a session setting within a block."""

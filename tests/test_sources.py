@@ -12,10 +12,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from ratinglab.errors import StorageError
-from ratinglab.sources import archives, delimited, scratch, versions
+from ratinglab.operators.merging import merge_ratings
+from ratinglab.sources import archives, delimited, schemas, scratch, versions
 from ratinglab.sources.keyed import KeyedTable
 from ratinglab.streaming.archives import ingested, start_ingesting
-from tests.support import frame, rows, setting, zipped
+from tests.support import frame, rows, rows_read, setting, zipped
 
 LINE_STATUSES = {
     "1::2::3::4": "ok",
@@ -131,6 +132,31 @@ def test_upserts_write_only_their_rows_until_compaction(spark, tmp_path):
     assert written == ["rows", "changes", "changes", "rows", "changes"]
 
 
+def test_a_small_lookup_or_merge_reads_only_its_own_buckets(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), schemas.RATINGS, schemas.PAIR, n_buckets=32)
+    # One user holds a third of the rows.
+    columns = ("if(id % 3 = 0, 0, id) AS user_id", "id AS movie_id", "3D AS rating", "1L AS ts")
+    table.replace(spark.range(32_000, numPartitions=2).selectExpr(*columns))
+    sizes = [n for _, n in rows(versions.load_tables(spark, str(tmp_path))["rows"].groupBy("_bucket").count())]
+    assert len(sizes) == 32 and max(sizes) < 1200
+    batch = frame(spark, [(0, 3, 5.0, 2), (7, 7, 5.0, 0), (9, 1, 1.0, 2)])
+    assert 0 < rows_read(spark, lambda: merge_ratings(table, batch)) < 4000
+    # The keys asked for have a narrower type than the stored ones.
+    asked = frame(spark, [(0, 3), (0, 3), (7, 7), (9, 1), (8, 1), (None, 7)], "user_id int, movie_id int")
+    assert len([path for path in table.read(near=asked).inputFiles() if "/rows/" in path]) <= 5
+    assert [row[2] for row in rows(table.lookup(asked))] == [None, 5.0, 5.0, 3.0, None, 1.0]
+    assert rows(table.lookup(asked.limit(0))) == []
+    everyone = table.read().select(*schemas.PAIR)
+    assert table.lookup(everyone).where("rating IS NOT NULL").count() == 32_001
+
+
+def test_versions_without_buckets_stay_readable(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "k int, v string", ["k"])
+    versions.save_tables({"rows": frame(spark, [(1, "a"), (2, "b")], table.schema)}, str(tmp_path))
+    table.upsert(frame(spark, [], table.schema))
+    assert rows(table.lookup(frame(spark, [(2,)], "k int"))) == [(2, "b")]
+
+
 def test_a_scope_removes_only_its_own_scratch_tables(spark):
     def stored_file(df) -> Path:
         return Path(urlparse(df.inputFiles()[0]).path)
