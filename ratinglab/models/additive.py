@@ -8,6 +8,7 @@ that is known about a user, sits in one row, so scoring is three lookups and nev
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ from ratinglab.operators.joins import enrich, separate_hot_rows
 from ratinglab.operators.sizing import fits_broadcast
 from ratinglab.operators.smoothing import TREND_WEEKS, loess, weekly_means
 from ratinglab.session import concurrently
-from ratinglab.sources.scratch import materialize
+from ratinglab.sources.scratch import materialize, materialize_and_observe
 
 # Movie and user effects are pulled towards 0 as if by this many neutral ratings.
 DEFAULT_SHRINKAGE = 5
@@ -67,18 +68,14 @@ class RatingModel:
 def fit_trend(ratings: DataFrame, window_weeks: int = TREND_WEEKS) -> Trend:
     """Fit the mean and the time effect: a local line through the weekly means, each week weighing the same."""
     weekly = materialize(weekly_means(ratings))
-    (n, mean), smoothed = concurrently(
-        ratings.sparkSession,
-        weekly.selectExpr(*_COUNT_AND_MEAN).first,
-        lambda: materialize(loess(weekly, "week", "mean_rating", "trend", neighbours=window_weeks)),
-    )
-    return _trend(n, mean, smoothed)
+    return store_trend(loess(weekly, "week", "mean_rating", "trend", neighbours=window_weeks))[0]
 
 
-def trend_of(weekly: DataFrame) -> Trend:
-    """The trend in a stored ``rating_trend`` table, for a caller that needs both and reads the ratings once."""
-    n, mean = weekly.selectExpr(*_COUNT_AND_MEAN).first()
-    return _trend(n, mean, weekly)
+def store_trend(smoothed: DataFrame) -> tuple[Trend, DataFrame]:
+    """Store a table of weeks with their n, mean_rating and smoothed ``trend``, and return it after its ``Trend``."""
+    stored, (n, mean) = materialize_and_observe(smoothed, *map(F.expr, _COUNT_AND_MEAN))
+    time_effect = F.col("trend") - F.lit(mean).cast("double")
+    return Trend(mean, n, stored.select("week", "n", time_effect.alias("time_effect"))), stored
 
 
 def fit_model(
@@ -91,15 +88,18 @@ def fit_model(
 
     def fit_movies() -> tuple[Trend, DataFrame]:
         fitted = trend or fit_trend(ratings)
-        effects = fit_movie_effects(ratings, fitted, shrinkage)
-        if catalogue is None:
-            return fitted, materialize(effects).withColumn("genres", F.lit(None).cast("array<string>"))
-        genres = catalogue.select("movie_id", genre_list().alias("genres"))
-        return fitted, materialize(effects.join(genres, "movie_id", "full"))
+        return fitted, materialize(with_genres(fit_movie_effects(ratings, fitted, shrinkage), catalogue))
 
-    (trend, movies), (ordinary, hot) = concurrently(
+    (trend, movies), by_heat = concurrently(
         ratings.sparkSession, fit_movies, lambda: separate_hot_rows(ratings, "user_id")
     )
+    return fit_users(*by_heat, trend, movies, shrinkage)
+
+
+def fit_users(
+    ordinary: DataFrame, hot: DataFrame | None, trend: Trend, movies: DataFrame, shrinkage: float
+) -> RatingModel:
+    """Complete a model whose trend and stored ``movies`` are fitted, from the ratings of ordinary and hot users."""
 
     def leftovers(rows: DataFrame) -> DataFrame:
         joined = trend.detrend(rows, (movies.drop("n"), "movie_id"))
@@ -108,11 +108,11 @@ def fit_model(
     # An ordinary user's ratings are brought together once, as narrow as possible, and fan out by genre only there.
     # A hot user's ratings stay where they are and are summed in parts.
     if fits_broadcast(movies):
-        users = _user_effects(leftovers(ordinary.repartition("user_id")), shrinkage)
+        users = user_effects(leftovers(ordinary.repartition("user_id")), shrinkage)
     else:
-        users = _user_effects(leftovers(ordinary).repartition("user_id"), shrinkage)
+        users = user_effects(leftovers(ordinary).repartition("user_id"), shrinkage)
     if hot is not None:
-        users = users.union(_user_effects(leftovers(hot), shrinkage))
+        users = users.union(user_effects(leftovers(hot), shrinkage))
     return RatingModel(trend, shrinkage, movies, materialize(users))
 
 
@@ -122,23 +122,25 @@ def fit_movie_effects(ratings: DataFrame, trend: Trend, shrinkage: float = DEFAU
     return trend.detrend(ratings).groupBy("movie_id").agg(F.expr("count(*) AS n"), effect)
 
 
-def _trend(n: int, mean: float | None, smoothed: DataFrame) -> Trend:
-    time_effect = F.col("trend") - F.lit(mean).cast("double")
-    return Trend(mean, n, smoothed.select("week", "n", time_effect.alias("time_effect")))
+def with_genres(effects: DataFrame, catalogue: DataFrame | None) -> DataFrame:
+    """A table of movies with the array ``genres``, and with a row for each movie that is only catalogued."""
+    if catalogue is None:
+        return effects.withColumn("genres", F.lit(None).cast("array<string>"))
+    return effects.join(catalogue.select("movie_id", genre_list().alias("genres")), "movie_id", "full")
 
 
-def _user_effects(leftovers: DataFrame, shrinkage: float) -> DataFrame:
-    """The ``users`` table of a model, from what the trend and the movie effect leave of each rating.
+def user_effects(leftovers: DataFrame, shrinkage: float, by: Sequence[str] = ()) -> DataFrame:
+    """The ``users`` table of a model, or of one model per value of ``by``, from each rating's leftover and genres.
 
     A genre effect is the user's mean leftover in the genre minus the user effect, so one pass yields both: each
     rating is summed once per genre and once under the null genre, which stands for all the user's ratings.
     """
     overall = "FILTER (WHERE genre IS NULL)"
     return (
-        leftovers.selectExpr("user_id", "leftover", "explode(concat(nvl(genres, array()), array(NULL))) AS genre")
-        .groupBy("user_id", "genre")
+        leftovers.selectExpr("*", "explode(concat(nvl(genres, array()), array(NULL))) AS genre")
+        .groupBy("user_id", *by, "genre")
         .agg(F.expr("count(*) AS n"), F.expr("sum(leftover) AS leftover"))
-        .groupBy("user_id")
+        .groupBy("user_id", *by)
         .agg(
             F.expr(f"sum(n) {overall} AS n"),
             F.expr(f"sum(leftover / (n + {shrinkage}D)) {overall} AS user_effect"),
@@ -146,6 +148,7 @@ def _user_effects(leftovers: DataFrame, shrinkage: float) -> DataFrame:
         )
         .selectExpr(
             "user_id",
+            *by,
             "n",
             "user_effect",
             "map_from_arrays(tastes.genre, transform(tastes.mean, mean -> mean - user_effect)) AS genre_effects",

@@ -1,58 +1,118 @@
-"""Scoring the model ladder on the future: each year is predicted from the years before it."""
+"""Scoring the model ladder on the future: each year is predicted from the years before it.
 
-from __future__ import annotations
+The year to be tested is a column, not a pass. Counts and sums per period are gathered once and accumulated for every
+later year, so the ratings are read equally often whatever the number of years. A user is fitted only for the years in
+which they have ratings to predict.
+"""
 
-import calendar
-from functools import partial
-from itertools import chain
+from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.functions.numeric import clamp
-from ratinglab.functions.weeks import DAY
-from ratinglab.models.additive import fit_model
-from ratinglab.models.scoring import HIGHEST_PREDICTION, LOWEST_PREDICTION, STAGES, attach_terms
-from ratinglab.session import concurrently, local_table
-from ratinglab.sources.scratch import scratch_scope
-
-_SCORES = "test_year int, step int, method string, n_train bigint, n_test bigint, n_known bigint"
-_SCORES += ", rmse double, rmse_known double"
-_LAST_YEAR = 9999
-_FITS_AT_A_TIME = 4
+from ratinglab.functions.weeks import DAY, LAST_SECOND_OF_YEAR_9999, nearest_week
+from ratinglab.models.additive import DEFAULT_SHRINKAGE, user_effects, with_genres
+from ratinglab.models.scoring import HIGHEST_PREDICTION, LOWEST_PREDICTION, STAGES, add_up_terms
+from ratinglab.operators.joins import enrich, separate_hot_rows
+from ratinglab.operators.sizing import use_all_cores
+from ratinglab.operators.smoothing import TREND_WEEKS, loess
+from ratinglab.sources.scratch import materialize, materialize_all, materialize_and_observe
 
 
-def backtest_by_year(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def backtest_by_year(ratings: DataFrame, movies: DataFrame, shrinkage: float = DEFAULT_SHRINKAGE) -> DataFrame:
     """For every UTC year but the first, refit on all earlier valid ratings and score each stage on that year's.
 
     Ratings with an unset or impossible time are ignored. Weeks after the last fitted one take its time effect.
     ``rmse_known`` covers only the ``n_known`` ratings whose user and movie both have an effect.
     """
-    spark = ratings.sparkSession
-    dated = ratings.where(F.col("ts").between(1, _last_second(_LAST_YEAR)))
-    utc_year = F.expr(f"year(date_from_unix_date(int(ts div {DAY})))")
-    years = sorted(year for (year,) in dated.select(utc_year).distinct().collect())
-
-    def score(year: int) -> list[tuple]:
-        cut = _last_second(year - 1)
-        with scratch_scope(spark):
-            model = fit_model(dated.where(F.col("ts") <= cut), movies)
-            (last_week,) = model.trend.weeks.agg(F.max("week")).first()
-            tested = dated.where(F.col("ts").between(cut + 1, _last_second(year)))
-            scored = attach_terms(tested.withColumn("ts", F.least("ts", F.lit(last_week))), model)
-            scored = scored.withColumn("pred_genre", clamp(F.col("total"), LOWEST_PREDICTION, HIGHEST_PREDICTION))
-            known = "FILTER (WHERE user_effect IS NOT NULL AND movie_effect IS NOT NULL)"
-            errors = [f"avg(pow({prediction} - rating, 2))" for prediction in STAGES.values()]
-            pairs = (f"array(sqrt({error}), sqrt({error} {known}))" for error in errors)
-            n_test, n_known, *scores = scored.selectExpr("count(*)", f"count(*) {known}", *pairs).first()
-        stages = enumerate(zip(STAGES, scores), start=1)
-        return [(year, step, method, model.trend.n, n_test, n_known, *pair) for step, (method, pair) in stages]
-
-    rows = []
-    for some_years in (years[first : first + _FITS_AT_A_TIME] for first in range(1, len(years), _FITS_AT_A_TIME)):
-        rows += chain.from_iterable(concurrently(spark, *(partial(score, year) for year in some_years)))
-    return local_table(spark, rows, _SCORES)
-
-
-def _last_second(year: int) -> int:
-    return calendar.timegm((year, 12, 31, 23, 59, 59))
+    year = F.expr(f"year(date_from_unix_date(int(least(greatest(ts, 0), {LAST_SECOND_OF_YEAR_9999}) div {DAY})))")
+    dated = ratings.where(F.col("ts").between(1, LAST_SECOND_OF_YEAR_9999))
+    rows = dated.select("user_id", "movie_id", "rating", year.alias("year"), nearest_week().alias("week"))
+    periods, (years,) = materialize_and_observe(_sums_per_period(rows), F.collect_set("year"))
+    trends = _trends(periods, sorted(years))
+    levels, by_week, tested_years = materialize_all(
+        trends.groupBy("test_year").agg(
+            F.expr("sum(n) AS n_train"),
+            F.expr("sum(n * mean_rating) / sum(n) AS pred_mean"),
+            F.expr("max_by(trend, week) - sum(n * mean_rating) / sum(n) AS time_effect"),
+        ),
+        trends.groupBy("week").agg(_by_test_year("trend").alias("trends")),
+        rows.groupBy("user_id").agg(F.collect_set("year").alias("years")).where("size(years) > 1"),
+    )
+    effects = materialize(with_genres(_movie_effects(rows, by_week, shrinkage), movies))
+    users = materialize(_user_effects(rows, by_week, effects, tested_years, shrinkage))
+    tested = use_all_cores(rows, ["user_id"]).where(F.col("year") > min(years, default=0))
+    terms = enrich(
+        tested.withColumnRenamed("year", "test_year"),
+        (levels, "test_year"),
+        (users.drop("n"), ["user_id", "test_year"]),
+        (effects.withColumnRenamed("genres", "movie_genres"), "movie_id"),
+    )
+    return _scores(add_up_terms(terms.withColumn("movie_effect", F.try_element_at("effects", F.col("test_year")))))
+
+
+def _sums_per_period(rows: DataFrame, *keys: str) -> DataFrame:
+    """A period is the part of a week that lies in one year."""
+    return rows.groupBy(*keys, "year", "week").agg(F.expr("count(*) AS n"), F.expr("sum(rating) AS stars"))
+
+
+def _by_test_year(value: str) -> Column:
+    return F.map_from_entries(F.collect_list(F.struct("test_year", value)))
+
+
+def _trends(periods: DataFrame, years: list[int]) -> DataFrame:
+    """For every test_year, the weekly series of the years before it with its smoothed ``trend``."""
+    later = periods.withColumn("test_year", F.explode(F.lit(years).cast("array<int>"))).where("test_year > year")
+    weekly = later.groupBy("test_year", "week").agg(F.expr("sum(n) AS n"), F.expr("sum(stars) / sum(n) AS mean_rating"))
+    smoothed = loess(materialize(weekly), "week", "mean_rating", "trend", neighbours=TREND_WEEKS, by=["test_year"])
+    return materialize(smoothed)
+
+
+def _movie_effects(rows: DataFrame, by_week: DataFrame, shrinkage: float) -> DataFrame:
+    """Each movie's ``effects`` by test year. Once summed per period, even a hot movie has few rows."""
+    periods = _sums_per_period(rows, "movie_id").repartition("movie_id")
+    return (
+        enrich(periods, (by_week, "week"))
+        .selectExpr("*", "explode(trends) AS (test_year, trend)")
+        .where("test_year > year")
+        .groupBy("movie_id", "test_year")
+        .agg(F.expr(f"sum(stars - n * trend) / (sum(n) + {shrinkage}D) AS effect"))
+        .groupBy("movie_id")
+        .agg(_by_test_year("effect").alias("effects"))
+    )
+
+
+def _user_effects(
+    rows: DataFrame, by_week: DataFrame, movies: DataFrame, tested_years: DataFrame, shrinkage: float
+) -> DataFrame:
+    """The model's ``users`` table with a test_year. A rating is shuffled once, and only then repeated per year."""
+    leftover = "struct(test_year, rating - trends[test_year] - effects[test_year] AS leftover)"
+    by_year = f"transform(filter(years, later -> later > year), test_year -> {leftover}) AS leftovers"
+
+    def leftovers(own: DataFrame) -> DataFrame:
+        joined = enrich(own, (by_week, "week"), (tested_years, "user_id"), (movies, "movie_id"))
+        return joined.where("year < array_max(years)").selectExpr("user_id", "genres", by_year)
+
+    def fit(prepared: DataFrame) -> DataFrame:
+        return user_effects(prepared.selectExpr("user_id", "genres", "inline(leftovers)"), shrinkage, by=["test_year"])
+
+    ordinary, hot = separate_hot_rows(rows, "user_id")
+    users = fit(leftovers(use_all_cores(ordinary, ["user_id"])).repartition("user_id"))
+    return users if hot is None else users.union(fit(leftovers(hot)))
+
+
+def _scores(scored: DataFrame) -> DataFrame:
+    known = "FILTER (WHERE user_effect IS NOT NULL AND movie_effect IS NOT NULL)"
+    errors = {method: f"avg(pow({prediction} - rating, 2))" for method, prediction in STAGES.items()}
+    stages = ", ".join(
+        f"struct({step} AS step, '{method}' AS method, sqrt({error}) AS rmse, sqrt({error} {known}) AS rmse_known)"
+        for step, (method, error) in enumerate(errors.items(), start=1)
+    )
+    return (
+        scored.withColumn("pred_genre", clamp(F.col("total"), LOWEST_PREDICTION, HIGHEST_PREDICTION))
+        .groupBy("test_year", "n_train")
+        .agg(F.expr("count(*) AS n_test"), F.expr(f"count(*) {known} AS n_known"), F.expr(f"array({stages}) AS stages"))
+        .selectExpr("*", "inline(stages)")
+        .select("test_year", "step", "method", "n_train", "n_test", "n_known", "rmse", "rmse_known")
+    )

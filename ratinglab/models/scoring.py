@@ -32,10 +32,14 @@ def attach_terms(rows: DataFrame, model: RatingModel, strict: bool = False) -> D
         (model.movies.selectExpr("movie_id", "movie_effect", "nvl(genres, array()) AS movie_genres"), "movie_id"),
         (model.users.drop("n"), "user_id"),
     )
+    return add_up_terms(joined.withColumn("pred_mean", model.trend.mean_column), strict)
+
+
+def add_up_terms(terms: DataFrame, strict: bool = False) -> DataFrame:
+    """The second half of ``attach_terms``, for rows that already have ``pred_mean``, the effects and movie_genres."""
     time, movie, user = (f"{term}_effect" if strict else f"nvl({term}_effect, 0)" for term in ("time", "movie", "user"))
     return (
-        joined.withColumn("pred_mean", model.trend.mean_column)
-        .selectExpr("*", f"pred_mean + {time} AS pred_time", f"{known_effects_sql()} AS known_effects")
+        terms.selectExpr("*", f"pred_mean + {time} AS pred_time", f"{known_effects_sql()} AS known_effects")
         .selectExpr("*", f"pred_time + {movie} + {user} AS pred_bias")
         .selectExpr("*", f"{mean_or_zero_sql('known_effects')} AS genre_mean")
         .selectExpr("*", "pred_bias + genre_mean AS total")

@@ -6,18 +6,21 @@ Each strength is a column, not a pass: a whole grid costs the shuffles of a sing
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratinglab.functions.numeric import round_off_noise
-from ratinglab.models.additive import DEFAULT_SHRINKAGE, RatingModel, Trend
+from ratinglab.functions.weeks import nearest_week
+from ratinglab.models.additive import DEFAULT_SHRINKAGE, RatingModel, Trend, fit_users, store_trend, with_genres
 from ratinglab.models.evaluation import compare_predictors
 from ratinglab.models.scoring import HIGHEST_PREDICTION, LOWEST_PREDICTION, attach_terms, known_effects_sql
-from ratinglab.operators.joins import enrich
-from ratinglab.operators.splitting import flag_known_keys, stratified_split
+from ratinglab.operators.joins import enrich, hot_from
+from ratinglab.operators.smoothing import smooth_weeks
+from ratinglab.operators.splitting import stratified_split, stratum_edges
+from ratinglab.session import concurrently, local_table
 from ratinglab.sources.schemas import PAIR
-from ratinglab.sources.scratch import materialize
+from ratinglab.sources.scratch import materialize, materialize_and_observe
 
 SHRINKAGE_GRID = tuple(range(21))
 GENRE_SHRINKAGE_GRID = tuple(range(0, 31, 5))
@@ -26,46 +29,69 @@ TUNING_SHARE = 0.2
 TUNING_SEED = 2
 
 
-def shrinkage_curve(
-    ratings: DataFrame,
-    trend: Trend,
-    grid: Sequence[float] = SHRINKAGE_GRID,
-    share: float = TUNING_SHARE,
-    seed: int = TUNING_SEED,
-) -> DataFrame:
-    """Refit movie and user effects for each ``lam`` on an inner split: lam, n_test, rmse and is_best.
+@dataclass(frozen=True)
+class Tuning:
+    """The ``curve`` (lam, n_test, rmse, is_best), the ``best`` strength, and what a refit with it can reuse.
 
-    The trend is not refitted. If it has seen the test rows it leaks a little, equally for every strength.
+    That is the ``trend`` with its table of ``weeks``, every movie's ``n`` and summed ``excess``, and the hot users.
     """
-    split = trend.detrend(stratified_split(ratings, share, seed)).select(*PAIR, "rating", "excess", "drawn")
-    undrawn = materialize(split.where("NOT drawn"))
-    drawn = materialize(flag_known_keys(split.where("drawn"), undrawn, PAIR))
-    known = F.expr("known_user_id AND known_movie_id")
-    fitting, test = undrawn.union(drawn.where(~known).select(*undrawn.columns)), drawn.where(known)
-    sums = (F.expr("sum(excess) AS movie_sum"), F.expr("count(*) AS movie_n"))
-    movies = materialize(fitting.groupBy("movie_id").agg(*sums))
-    movie_effects = [f"movie_sum / (movie_n + {lam}D)" for lam in grid]
-    user_effects = (
-        F.expr(f"sum(excess - {movie}) / (count(*) + {lam}D) AS user_{i}")
-        for i, (lam, movie) in enumerate(zip(grid, movie_effects))
-    )
-    users = materialize(enrich(fitting, (movies, "movie_id")).groupBy("user_id").agg(*user_effects))
-    scored = enrich(test, (movies, "movie_id"), (users, "user_id"))
-    predictions = [f"rating - excess + {movie} + user_{i}" for i, movie in enumerate(movie_effects)]
-    curve = compare_predictors(scored, predictions, grid, "lam").selectExpr("lam", "n AS n_test", "rmse")
-    return mark_best(curve, "lam")
-
 
-def mark_best(curve: DataFrame, parameter: str, score: str = "rmse") -> DataFrame:
-    """Add ``is_best`` to a curve with one row per grid value: the lowest score, ties going to the smaller value."""
-    place = F.row_number().over(Window.orderBy(round_off_noise(F.col(score)).asc_nulls_last(), parameter))
-    return curve.withColumn("is_best", (place == 1) & F.col(score).isNotNull())
+    curve: DataFrame
+    best: float
+    ratings: DataFrame
+    trend: Trend
+    weeks: DataFrame
+    movie_sums: DataFrame
+    hot_users: list[int]
+
+    def refit(self, catalogue: DataFrame | None = None) -> RatingModel:
+        """The model of all the ratings under the best strength, for a single further pass over them."""
+        effects = self.movie_sums.selectExpr("movie_id", "n", f"excess / (n + {self.best}D) AS movie_effect")
+        movies = materialize(with_genres(effects, catalogue))
+        is_hot = F.col("user_id").isin(self.hot_users)
+        hot = self.ratings.where(is_hot) if self.hot_users else None
+        return fit_users(self.ratings.where(~is_hot), hot, self.trend, movies, self.best)
+
+
+def tune_shrinkage(
+    ratings: DataFrame, grid: Sequence[float] = SHRINKAGE_GRID, share: float = TUNING_SHARE, seed: int = TUNING_SEED
+) -> Tuning:
+    """Fit movie and user effects for each strength on an inner split of valid ratings, and score its test rows.
+
+    Those are the drawn rows whose user and movie both have an undrawn one. The trend is fitted to all ratings, so it
+    leaks a little, equally for every strength.
+    """
+    spark = ratings.sparkSession
+    by_week, by_rating = _margins(ratings)
+    (trend, weeks), split = concurrently(
+        spark,
+        lambda: store_trend(smooth_weeks(by_week)),
+        lambda: stratified_split(ratings, share, seed, stratum_edges(by_rating, weight="n")),
+    )
+    undrawn, drawn = (trend.detrend(split.where(side)).select(*PAIR, "excess") for side in ("NOT drawn", "drawn"))
+    users, movies, hot_users = _sums_per_key(undrawn, hot_from(spark, trend.n * (1 - share)))
+    known = enrich(drawn, (users, "user_id"), (movies.selectExpr("movie_id", "n AS movie_n"), "movie_id"))
+    drawn = materialize(known.selectExpr(*drawn.columns, "n + movie_n IS NOT NULL AS is_test"))
+    movies = materialize(
+        movies.withColumn("is_test", F.lit(False))
+        .unionByName(drawn.drop("user_id").withColumn("n", F.lit(1)))
+        .groupBy("movie_id")
+        .agg(*(F.expr(total) for name in ("n", "excess") for total in _with_and_without_tests(name)))
+    )
+    rows = undrawn.withColumn("is_test", F.lit(False)).union(drawn)
+    fitted = enrich(rows, (movies.drop("n", "excess"), "movie_id"))
+    n_test, errors = _test_errors(fitted, hot_users, grid)
+    best = best_shrinkage(grid, errors)
+    points = [(lam, n_test, error, n_test > 0 and lam == best) for lam, error in zip(grid, errors)]
+    kind = "int" if all(isinstance(lam, int) for lam in grid) else "double"
+    curve = local_table(spark, points, f"lam {kind}, n_test bigint, rmse double, is_best boolean")
+    return Tuning(curve, best, ratings, trend, weeks, movies, hot_users)
 
 
-def best_shrinkage(curve: DataFrame) -> float:
-    """The strength that a ``shrinkage_curve`` marks as best, or the default if it had no test rows."""
-    best = curve.where("is_best").first()
-    return DEFAULT_SHRINKAGE if best is None else best.lam
+def best_shrinkage(grid: Sequence[float], errors: Sequence[float | None]) -> float:
+    """The strength with the lowest error to 9 decimals, ties going to the smaller; the default if none has an error."""
+    scored = [(round(error, 9), lam) for lam, error in zip(grid, errors) if error is not None]
+    return min(scored)[1] if scored else DEFAULT_SHRINKAGE
 
 
 def genre_shrinkage_curve(
@@ -81,3 +107,56 @@ def genre_shrinkage_curve(
 
     scored = attach_terms(holdout, model).selectExpr("*", f"{known_effects_sql('genre_counts')} AS known_counts")
     return compare_predictors(scored, [prediction(lam) for lam in grid], grid, "lam").drop("step")
+
+
+def _margins(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one scan, the weekly means and the count ``n`` of each rating value."""
+    keyed = ratings.select(nearest_week().alias("week"), F.col("rating").alias("value"), "rating")
+    sums = (F.expr("count(*) AS n"), F.expr("avg(rating) AS mean_rating"))
+    both = materialize(keyed.groupingSets([["week"], ["value"]], "week", "value").agg(*sums))
+    return both.where("value IS NULL").drop("value"), both.selectExpr("value AS rating", "n")
+
+
+def _sums_per_key(rows: DataFrame, most_rows: float) -> tuple[DataFrame, DataFrame, list[int]]:
+    """From one scan: (user_id, n), (movie_id, n, excess), and the few users with more than ``most_rows``."""
+    keyed = rows.selectExpr("excess", "stack(2, 'user', user_id, 'movie', movie_id) AS (side, id)")
+    sums = keyed.groupBy("side", "id").agg(F.expr("count(*) AS n"), F.expr("sum(excess) AS excess"))
+    hot = F.collect_list(F.when((F.col("side") == "user") & (F.col("n") > most_rows), F.col("id")))
+    sums, (hot_users,) = materialize_and_observe(sums, hot, partition_by=["side"])
+    users, movies = (sums.where(F.col("side") == side) for side in ("user", "movie"))
+    return users.selectExpr("id AS user_id", "n"), movies.selectExpr("id AS movie_id", "n", "excess"), list(hot_users)
+
+
+def _with_and_without_tests(name: str) -> tuple[str, str]:
+    return f"sum({name}) AS {name}", f"sum({name}) FILTER (WHERE NOT is_test) AS fitted_{name}"
+
+
+def _test_errors(rows: DataFrame, hot_users: list[int], grid: Sequence[float]) -> tuple[int, list[float | None]]:
+    """The number of test rows, and their RMSE for each strength.
+
+    A user's effect and the squared errors of their test rows both follow from sums of what the movie effects leave
+    over. So fitting and test rows go through one aggregate together, and no user's effects are ever stored. A hot
+    user is summed in parts, and is the only one whose sums are shuffled again.
+    """
+    leftovers = (f"excess - fitted_excess / (fitted_n + {lam}D) AS left_{i}" for i, lam in enumerate(grid))
+    terms, errors = {"n_test": "tested", "n": "1 - tested"}, []
+    for i, lam in enumerate(grid):
+        terms |= {f"fit_{i}": f"(1 - tested) * left_{i}", f"test_{i}": f"tested * left_{i}"}
+        terms[f"squares_{i}"] = f"tested * left_{i} * left_{i}"
+        effect = f"try_divide(fit_{i}, n + {lam}D)"
+        errors.append(f"squares_{i} + {effect} * (n_test * {effect} - 2 * test_{i})")
+    is_hot = F.col("user_id").isin(hot_users)
+    parts = (
+        rows.withColumn("part", F.when(is_hot, F.spark_partition_id()))
+        .repartition("user_id", "part")
+        .selectExpr("user_id", "part", "double(is_test) AS tested", *leftovers)
+        .groupBy("user_id", "part")
+        .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()))
+    )
+    finished = (F.expr(f"sum({error}) AS error_{i}") for i, error in enumerate(errors))
+    sums = (F.expr(f"sum({name}) AS {name}") for name in terms)
+    users = parts.groupBy(F.when(is_hot, F.col("user_id")).alias("hot_user")).agg(*sums, *finished)
+    totals = (f"sum(nvl2(hot_user, {error}, error_{i}))" for i, error in enumerate(errors))
+    scores = (f"sqrt(try_divide(abs({total}), sum(n_test)))" for total in totals)
+    n_test, *scores = users.selectExpr("bigint(nvl(sum(n_test), 0))", *scores).first()
+    return n_test, scores

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.operators.sizing import fits_broadcast
@@ -87,6 +87,11 @@ def possible_matches(table: DataFrame, rows: DataFrame, keys: Keys) -> DataFrame
     return table.withColumns(place).join(F.broadcast(bitmap), "_word").where("getbit(_bits, _bit) = 1")[table.columns]
 
 
+def hot_from(spark: SparkSession, n_rows: int) -> float:
+    """The number of rows, out of so many, beyond which a key is hot; for a caller that has counted the keys anyway."""
+    return max(n_rows / (_SLOTS_PER_PARTITION * shuffle_partitions(spark)), _FEWEST_PROBED_ROWS / _PROBE_FRACTION)
+
+
 def separate_hot_rows(facts: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
     """The rows that are safe to partition by the key, and those of hot keys if there are any."""
     hot = _hot_keys(facts, [key])

@@ -6,9 +6,10 @@ import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
+from itertools import product
 from operator import and_
 
-import pyarrow as pa
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,41 +19,64 @@ from ratinglab.operators.joins import enrich
 from ratinglab.operators.ranking import running_totals
 from ratinglab.operators.sizing import use_all_cores
 from ratinglab.sources.schemas import PAIR, RATING_COLUMNS
-from ratinglab.sources.scratch import materialize, materialize_all
+from ratinglab.sources.scratch import materialize_all, materialize_and_observe
 
 # Strata lie between the minimum, the quartiles and the maximum of the rating.
 _BREAK_PROBABILITIES = (0.0, 0.25, 0.5, 0.75, 1.0)
 # The first three hex digits of a ticket put a row into one of 4096 buckets.
 _BUCKET_DIGITS = 3
+# Tickets are uniform, so a quota nearly always runs out within this many buckets of its share of them.
+_BORDER_BUCKETS = 48
+_ZONES = range(3)
 _DRAW_ORDER = ("ticket", "ts", "rating", "user_id", "movie_id")
 
 
-def stratified_split(ratings: DataFrame, share: float, seed: int) -> DataFrame:
+def stratum_edges(ratings: DataFrame, weight: str | None = None) -> list[float]:
+    """The upper edges of all strata but the last, from the ratings or from their values with a ``weight`` each."""
+    quantiles = (exact_quantile("rating", probability) for probability in _BREAK_PROBABILITIES)
+    return sorted(set(value_counts(ratings, "rating", weight=weight).agg(*quantiles).first()))[1:-1]
+
+
+def stratified_split(ratings: DataFrame, share: float, seed: int, edges: list[float] | None = None) -> DataFrame:
     """Draw exactly ``ceil(share * n)`` of the ``n`` valid ratings in each stratum of the rating.
 
     Returns the four rating columns with ``stratum`` and ``drawn``. Rows are drawn in the order of their pair's
-    lottery ticket, then ts and rating.
+    lottery ticket, then ts and rating. A caller that has the ``stratum_edges`` saves a scan by passing them.
 
-    The ratings are hashed once and neither sorted nor shuffled. Counts per bucket of tickets show in which bucket
-    each stratum's quota runs out, only those buckets are ranked to find the last drawn row, and every row is
-    compared with it.
+    The ratings are hashed once, not shuffled, and stored in three zones: before, around and after the ticket at which
+    the draw should end. That write also counts them, which shows in which zone each stratum's quota runs out. Only
+    that zone is counted by bucket, and only one bucket is ranked to find the last drawn row. Reading just the drawn
+    or just the undrawn rows skips the other side's zone.
     """
     if not 0 < share <= 1:
         raise ValueError("The share must be above 0 and at most 1.")
     ticket = lottery_ticket(seed, *PAIR)
     bucket = F.conv(F.substring(ticket, 1, _BUCKET_DIGITS), 16, 10).cast("int")
-    bucketed = materialize(use_all_cores(ratings.select(*RATING_COLUMNS)).withColumn("bucket", bucket))
-    edges = _inner_breaks(bucketed)
-    rows = bucketed.withColumn("stratum", _by_stratum(edges, {n: n for n in range(1, len(edges) + 2)}))
-    last_buckets, quotas = _last_buckets(rows.groupBy("stratum", "bucket").count().toArrow(), Fraction(str(share)))
+    edges = stratum_edges(ratings) if edges is None else edges
+    strata, expected = range(1, len(edges) + 2), int(share * 16**_BUCKET_DIGITS)
+    zone = F.expr(f"int(bucket >= {expected - _BORDER_BUCKETS}) + int(bucket > {expected + _BORDER_BUCKETS})")
+    added = {"stratum": _by_stratum(edges, {n: n for n in strata}), "bucket": bucket}
+    counts = (F.expr(f"count_if(stratum = {stratum} AND zone = {n})") for stratum, n in product(strata, _ZONES))
+    zoned = use_all_cores(ratings.select(*RATING_COLUMNS)).withColumns(added).withColumn("zone", zone)
+    rows, sizes = materialize_and_observe(zoned, *counts, partition_by=["zone"])
+    by_zone = dict(zip(strata, np.reshape(sizes, (len(strata), len(_ZONES)))))
+    quotas = {n: math.ceil(Fraction(str(share)) * int(own.sum())) for n, own in by_zone.items() if own.any()}
+    last_zones, quotas = _run_out(by_zone, quotas)
+    first_zone, last_zone = min(last_zones.values(), default=0), max(last_zones.values(), default=0)
+    border = rows.where(F.col("zone").between(first_zone, last_zone))
+    by_bucket = {stratum: np.zeros(16**_BUCKET_DIGITS, np.int64) for stratum in strata}
+    for stratum, own_zone, number, count in border.groupBy("stratum", "zone", "bucket").count().collect():
+        by_bucket[stratum][number] = count * (own_zone == last_zones[stratum])
+    last_buckets, quotas = _run_out(by_bucket, quotas)
     last_bucket = _by_stratum(edges, last_buckets)
-    undecided = rows.where(F.col("bucket") == last_bucket)
+    undecided = border.where(F.col("bucket") == last_bucket)
     quota = _by_stratum(edges, quotas).cast("bigint")
     cuts = _last_drawn_rows(undecided.withColumns({"ticket": ticket, "quota": quota}))
 
     last_rows = {cut.stratum: F.struct(*(F.lit(cut[name]).alias(name) for name in _DRAW_ORDER)) for cut in cuts}
     up_to_cut = F.struct(ticket.alias("ticket"), *_DRAW_ORDER[1:]) <= _by_stratum(edges, last_rows)
     drawn = F.when(F.col("bucket") == last_bucket, up_to_cut).otherwise(F.col("bucket") < last_bucket)
+    drawn = (F.col("zone") <= last_zone) & ((F.col("zone") < first_zone) | drawn)
     split = rows.select(*RATING_COLUMNS, "stratum", drawn.alias("drawn"))
     for cut in cuts:
         if cut.taken < cut.copies:
@@ -92,12 +116,6 @@ def flag_known_keys(df: DataFrame, train: DataFrame, keys: Sequence[str]) -> Dat
     return enrich(df, *known_keys(train, keys)).fillna(False, [f"known_{key}" for key in keys])
 
 
-def _inner_breaks(ratings: DataFrame) -> list[float]:
-    """The upper edges of all strata but the last."""
-    quantiles = (exact_quantile("rating", probability) for probability in _BREAK_PROBABILITIES)
-    return sorted(set(value_counts(ratings, "rating").agg(*quantiles).first()))[1:-1]
-
-
 def _by_stratum(edges: list[float], values: Mapping[int, Column | int]) -> Column:
     """The value for the row's stratum. Strata are right-closed and count from 1; an empty one needs no value."""
     chosen = F.lit(values.get(len(edges) + 1))
@@ -106,15 +124,10 @@ def _by_stratum(edges: list[float], values: Mapping[int, Column | int]) -> Colum
     return chosen
 
 
-def _last_buckets(counts: pa.Table, share: Fraction) -> tuple[dict[int, int], dict[int, int]]:
-    """By stratum: the bucket in which its quota runs out, and how many rows that bucket gives."""
-    buckets, quotas = {}, {}
-    for stratum, own in counts.sort_by("bucket").to_pandas().groupby("stratum"):
-        sizes = own["count"].to_numpy()
-        quota = math.ceil(share * int(sizes.sum()))
-        position = sizes.cumsum().searchsorted(quota)
-        buckets[stratum], quotas[stratum] = int(own["bucket"].iloc[position]), quota - int(sizes[:position].sum())
-    return buckets, quotas
+def _run_out(sizes: Mapping[int, np.ndarray], quotas: Mapping[int, int]) -> tuple[dict[int, int], dict[int, int]]:
+    """By stratum: in which of some consecutive parts its quota runs out, and how many rows that part gives."""
+    parts = {stratum: int(sizes[stratum].cumsum().searchsorted(quota)) for stratum, quota in quotas.items()}
+    return parts, {stratum: quotas[stratum] - int(sizes[stratum][:part].sum()) for stratum, part in parts.items()}
 
 
 def _last_drawn_rows(undecided: DataFrame) -> list[Row]:

@@ -11,9 +11,8 @@ from ratinglab.clustering import profile
 from ratinglab.clustering.kmeans import GROUPS, cluster_both_axes
 from ratinglab.matrix.svd import gram_svd
 from ratinglab.models import cohorts, low_rank, trees
-from ratinglab.models.additive import fit_model, fit_trend
 from ratinglab.models.scoring import residuals
-from ratinglab.models.tuning import best_shrinkage, shrinkage_curve
+from ratinglab.models.tuning import tune_shrinkage
 from ratinglab.operators.catalogue import fan_out_genres
 from ratinglab.operators.distributions import box_stats, histogram
 from ratinglab.operators.joins import enrich
@@ -30,9 +29,7 @@ def write_error_report(ratings: DataFrame, movies: DataFrame, report_dir: str) -
     Publishes ``members``, ``user_effect_histograms``, ``genre_stats``, ``error_boxes`` and ``genre_histograms``, each
     with the chosen ``best_lam``.
     """
-    trend = fit_trend(ratings)
-    shrinkage = best_shrinkage(shrinkage_curve(ratings, trend))
-    model = fit_model(ratings, shrinkage=shrinkage, trend=trend)
+    model = tune_shrinkage(ratings).refit()
     members = materialize(cohorts.select_cohorts(ratings, residuals(ratings, model)))
     scored = materialize(residuals(materialize(cohorts.rows_of_cohorts(ratings, members)), model))
     means = materialize(user_genre_means(scored, movies, by=["cohort"]))
@@ -47,7 +44,8 @@ def write_error_report(ratings: DataFrame, movies: DataFrame, report_dir: str) -
         "error_boxes": box_stats(fan_out_genres(scored, movies), "bias_residual", ["cohort", "genre"]),
         "genre_histograms": reduce(DataFrame.union, genre_histograms),
     }
-    return save_tables({name: df.withColumn("best_lam", F.lit(shrinkage)) for name, df in tables.items()}, report_dir)
+    best = F.lit(model.shrinkage)
+    return save_tables({name: df.withColumn("best_lam", best) for name, df in tables.items()}, report_dir)
 
 
 def mine_residuals(scored: DataFrame, out_dir: str) -> Version:

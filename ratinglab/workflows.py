@@ -10,17 +10,16 @@ from pyspark.sql import functions as F
 from ratinglab.functions.validity import is_valid_rating
 from ratinglab.functions.weeks import epoch_to_timestamp
 from ratinglab.models import low_rank
-from ratinglab.models.additive import RatingModel, fit_model, trend_of
+from ratinglab.models.additive import RatingModel, fit_model
 from ratinglab.models.evaluation import leaderboard
 from ratinglab.models.scoring import STAGES, predict_stages, residuals
 from ratinglab.models.storage import load_model, read_model, save_model
-from ratinglab.models.tuning import best_shrinkage, shrinkage_curve
+from ratinglab.models.tuning import tune_shrinkage
 from ratinglab.operators.catalogue import attach_catalogue
 from ratinglab.operators.profile import table_profile
 from ratinglab.operators.quality import require_known_keys, require_predictions
 from ratinglab.operators.ranking import greatest_per_key
 from ratinglab.operators.sizing import use_all_cores
-from ratinglab.operators.smoothing import rating_trend
 from ratinglab.operators.splitting import split_train_holdout
 from ratinglab.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, read_archives
 from ratinglab.sources.delimited import parse_movie_lines, parse_rating_lines
@@ -73,20 +72,16 @@ def write_report(spark: SparkSession, snapshot_dir: str, report_dir: str) -> Ver
     """
     snapshot = latest_version(spark, snapshot_dir)
     train, holdout = _valid_splits(snapshot)
-    weekly = materialize(rating_trend(train))
-    trend = trend_of(weekly)
-    curve = materialize(shrinkage_curve(train, trend))
-    shrinkage = best_shrinkage(curve)
-    model = fit_model(train, snapshot.read("movies"), shrinkage, trend)
-    scores = leaderboard(predict_stages(holdout, model))
+    tuning = tune_shrinkage(train)
+    scores = leaderboard(predict_stages(holdout, tuning.refit(snapshot.read("movies"))))
     train_size, holdout_size = (
         table_profile(snapshot.read(name)).select(F.lit(name).alias("split"), "*") for name in ("train", "holdout")
     )
     tables = {
         "sizes": train_size.union(holdout_size),
-        "weekly_trend": weekly,
-        "lambda_curve": curve,
-        "leaderboard": scores.select("step", "method", F.lit(shrinkage).alias("best_lam"), "n", "rmse"),
+        "weekly_trend": tuning.weeks,
+        "lambda_curve": tuning.curve,
+        "leaderboard": scores.select("step", "method", F.lit(tuning.best).alias("best_lam"), "n", "rmse"),
     }
     return save_tables(tables, report_dir)
 

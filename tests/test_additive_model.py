@@ -66,10 +66,9 @@ def test_a_saved_model_needs_nothing_but_its_folder(spark, model, tmp_path):
     assert all("/copy/" in path for path in answers.inputFiles())
 
 
-def test_the_smallest_of_equally_good_strengths_is_best(spark):
-    curve = frame(spark, [(0, None), (1, 0.9), (2, 0.8 + 1e-13), (3, 0.8)], "lam int, rmse double")
-    assert tuning.best_shrinkage(tuning.mark_best(curve, "lam")) == 2
-    assert tuning.best_shrinkage(tuning.mark_best(curve.where("lam = 0"), "lam")) == 5
+def test_the_smallest_of_equally_good_strengths_is_best():
+    assert tuning.best_shrinkage(range(4), [None, 0.9, 0.8 + 1e-13, 0.8]) == 2
+    assert tuning.best_shrinkage([0], [None]) == 5
 
 
 def test_the_largest_single_error_decides_who_is_worst(spark):
