@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab import workflows
-from ratinglab.models import evaluation, list_quality, neighbourhood, scoring, tuning
+from ratinglab.models import evaluation, list_quality, low_rank, neighbourhood, scoring, tuning
 from ratinglab.models.additive import RatingModel, fit_model, fit_trend
 from ratinglab.models.backtest import backtest_by_year
+from ratinglab.models.blend import fit_blend
 from ratinglab.models.factors import fit_factors
 from ratinglab.models.recommend import recommend
 from ratinglab.models.ridge import fit_joint_effects
@@ -17,7 +18,7 @@ from ratinglab.operators.joins import lookup
 from ratinglab.operators.quality import require_predictions
 from ratinglab.plans.common import downloaded_archives, fitted_model, output_folder, saved_model, scored_train
 from ratinglab.session import concurrently
-from ratinglab.sources.schemas import RATING_COLUMNS
+from ratinglab.sources.schemas import PAIR, RATING_COLUMNS
 from ratinglab.sources.scratch import materialize
 from ratinglab.sources.tables import read_holdout, read_movies, read_table, read_train
 from ratinglab.sources.versions import list_versions, save_tables
@@ -43,6 +44,12 @@ def training_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.join(holdout, ["step", "method"]).selectExpr("*", "holdout_rmse - train_rmse AS gap")
 
 
+def stage_gain_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether each stage's holdout gain is more than chance, by a confidence interval over the users."""
+    scored = _five_stage_holdout(spark, data_dir, fitted_model(spark, data_dir))
+    return evaluation.gain_intervals(scored, {**scoring.STAGES, "low_rank": "pred_low_rank"})
+
+
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the model for every year on all earlier ratings, and score each stage on that year's."""
     return backtest_by_year(read_train(spark, data_dir), read_movies(spark, data_dir))
@@ -122,10 +129,22 @@ def neighbour_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def blended_model_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save one blend of the additive, low-rank and similar-movie predictors, and judge it on folds of users."""
+    model = fitted_model(spark, data_dir)
+    cells = neighbourhood.bias_cells(read_train(spark, data_dir), model)
+    scored, lists = concurrently(
+        spark, lambda: _five_stage_holdout(spark, data_dir, model), lambda: neighbourhood.neighbour_lists(cells)
+    )
+    corrected = neighbourhood.correct_with_neighbours(scored, cells, lists)
+    study = fit_blend(corrected.withColumnRenamed("prediction", "pred_neighbour"))
+    save_tables({"weights": study.weights}, output_folder(spark, out_dir))
+    return study.folds
+
+
 def lambda_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the shrinkage of the movie and user effects on an inner split of the training ratings."""
-    ratings = read_train(spark, data_dir)
-    return tuning.shrinkage_curve(ratings, fit_trend(ratings))
+    return tuning.tune_shrinkage(read_train(spark, data_dir)).curve
 
 
 def genre_shrinkage_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,5 +192,13 @@ def full_study_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return workflows.run_study(spark, downloaded_archives(spark, data_dir, out_dir), out_dir)
 
 
+def _five_stage_holdout(spark: SparkSession, data_dir: str, model: RatingModel) -> DataFrame:
+    holdout = read_holdout(spark, data_dir)
+    train = materialize(scoring.residuals(read_train(spark, data_dir), model).select(*PAIR, "residual"))
+    correction = low_rank.fit_correction(low_rank.worst_block(train), holdout)
+    corrected = correction.apply(scoring.predict_stages(holdout, model), base="pred_genre")
+    return corrected.withColumnRenamed("prediction", "pred_low_rank")
+
+
 def _scored_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.predict_stages(read_holdout(spark, data_dir), fitted_model(spark, data_dir))
