@@ -9,14 +9,17 @@ from ratinglab import studies
 from ratinglab.clustering import linkage, profile
 from ratinglab.clustering.divisive import divisive_tree
 from ratinglab.clustering.kmeans import GROUPS, cluster_both_axes, kmeans
-from ratinglab.functions.numeric import round_to_step
+from ratinglab.functions.numeric import clamp, round_off_noise, round_to_step
+from ratinglab.matrix.radius import close_groups
 from ratinglab.matrix.sparse import SparseMatrix
 from ratinglab.matrix.tiles import pairwise_distances, summarize_distances
-from ratinglab.models import low_rank, trees
+from ratinglab.models import low_rank, scoring, trees
 from ratinglab.models.evaluation import rmse
+from ratinglab.models.forest import Forest, fit_numeric_forest
 from ratinglab.operators.distributions import box_stats
 from ratinglab.operators.joins import lookup
 from ratinglab.plans.common import (
+    fitted_model,
     full_matrix,
     output_folder,
     scored_splits,
@@ -25,7 +28,8 @@ from ratinglab.plans.common import (
     worst_block_matrix,
 )
 from ratinglab.sources.schemas import PAIR, RATING_COLUMNS
-from ratinglab.sources.scratch import materialize
+from ratinglab.sources.scratch import materialize, materialize_and_observe
+from ratinglab.sources.tables import read_holdout, read_train
 from ratinglab.sources.versions import latest_version, list_versions, save_tables
 
 FINE_USER_GROUPS = 60
@@ -46,6 +50,14 @@ def user_distance_summary(spark: SparkSession, data_dir: str, out_dir: str | Non
     return summarize_distances(matrix, saved.read("user_distances")).withColumnRenamed("id", "user_id")
 
 
+def close_user_groups(spark: SparkSession, data_dir: str, radius: float = 0.5) -> DataFrame:
+    """Find all users' classes of equal residual rows, and the groups that distances up to half a star link."""
+    cells = low_rank.residual_cells(scored_train(spark, data_dir))
+    rounded = materialize(cells.selectExpr("user_id AS row", "movie_id AS col", "round(residual, 6) AS value"))
+    # A distance counts as rounded to four decimals.
+    return close_groups(rounded, radius + 0.00005 - 1e-12).withColumnRenamed("id", "user_id")
+
+
 def movie_cluster_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the complete-linkage merges of the worst block's movies: the table behind a dendrogram."""
     tree = linkage.complete_linkage(worst_block_matrix(spark, data_dir).transposed())
@@ -176,13 +188,28 @@ def tree_holdout_study(spark: SparkSession, data_dir: str, out_dir: str | None =
     def corrected(split: str, rows: DataFrame) -> DataFrame:
         labelled = profile.label_pairs(rows.selectExpr(f"'{split}' AS split", *RATING_COLUMNS, "base"), users, movies)
         placed = trees.TreeFit(leaves, curve).predict(labelled)
-        scored = materialize(placed.selectExpr("* EXCEPT (predicted)", "base - nvl(predicted, 0) AS prediction"))
-        errors = scored.agg(rmse("base").alias("rmse_before"), rmse("prediction").alias("rmse_after")).first()
-        return scored.withColumns({name: F.lit(value).cast("double") for name, value in errors.asDict().items()})
+        return _with_errors(placed)
 
     return corrected("train", train).union(corrected("holdout", holdout))
 
 
+def effect_forest_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save a forest that learns all residuals from the user and movie effects, and correct both splits with it."""
+    model, effects = fitted_model(spark, data_dir), ["user_effect", "movie_effect"]
+
+    def with_effects(split: str, rows: DataFrame, lowest: float | None) -> DataFrame:
+        base = clamp(F.col("total"), lowest, scoring.HIGHEST_PREDICTION).alias("base")
+        terms = scoring.attach_terms(rows, model).fillna(0.0, effects)
+        return terms.select(F.lit(split).alias("split"), *RATING_COLUMNS, *effects, base)
+
+    train = materialize(with_effects("train", read_train(spark, data_dir), None))
+    holdout = with_effects("holdout", read_holdout(spark, data_dir), scoring.LOWEST_PREDICTION)
+    learnt = train.withColumn("residual", round_off_noise(F.expr("base - rating")))
+    nodes = fit_numeric_forest(learnt, effects, RATING_COLUMNS).to_table(spark)
+    forest = Forest.from_table(save_tables({"forest": nodes}, output_folder(spark, out_dir)).read("forest"))
+    return _with_errors(forest.predict(train)).union(_with_errors(forest.predict(holdout)))
+
+
 def residual_mining_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate the worst block's cells by factors, centroids and a forest, from residuals that are saved only once."""
     out_dir = output_folder(spark, out_dir)
@@ -192,6 +219,13 @@ def residual_mining_run(spark: SparkSession, data_dir: str, out_dir: str | None
     return studies.mine_residuals(scored, f"{out_dir}/mined").read("estimates")
 
 
+def _with_errors(rows: DataFrame) -> DataFrame:
+    """Turn ``predicted`` residuals into a ``prediction``, and add the RMSE of all the rows before and after."""
+    corrected = rows.selectExpr("* EXCEPT (predicted)", "base - nvl(predicted, 0) AS prediction")
+    stored, (before, after) = materialize_and_observe(corrected, rmse("base"), rmse("prediction"))
+    return stored.withColumns({"rmse_before": F.lit(before).cast("double"), "rmse_after": F.lit(after).cast("double")})
+
+
 def _labelled_cells(matrix: SparseMatrix) -> DataFrame:
     users, movies = cluster_both_axes(matrix, GROUPS, GROUPS)
     return profile.label_pairs(matrix.cells.toDF(*PAIR, "residual"), users.assignments, movies.assignments)

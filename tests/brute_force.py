@@ -639,3 +639,71 @@ def year_by_year(result, truth):
             expected.append((year, step, method, len(train), len(test), known.sum(), rms(errors), rms(errors[known])))
     assert expected
     assert_same_frame(result, pd.DataFrame(expected, columns=result.columns))
+
+
+@checks(factorisation.full_matrix_request_predictions)
+def requests_corrected_from_the_whole_matrix(result, truth):
+    answers = truth.sql(modelling_sql.PREDICT_REQUESTS)
+    assert_same_frame(result, answers[["request_id"]].assign(base=answers.prediction))
+    estimates = corrections(truth.matrix, 500, result)
+    assert (result.in_matrix == np.isfinite(estimates)).all() and not result.correction[~result.in_matrix].any()
+    assert rms(result.correction - np.nan_to_num(estimates)) < 0.03 * rms(np.nan_to_num(estimates))
+    assert_allclose(result.prediction, result.base - result.correction, atol=1e-12)
+
+
+def five_stages(truth: Truth) -> pd.DataFrame:
+    """The holdout's predictions, one column per stage."""
+    stages = truth.holdout[["pred_mean", "pred_time", "pred_bias", "base"]]
+    return stages.assign(low_rank=stages.base - np.nan_to_num(corrections(truth.block, 500, truth.holdout)))
+
+
+@checks(modelling.stage_gain_intervals)
+def leaving_out_each_user(result, truth):
+    squares, users = (five_stages(truth).values - truth.holdout[["rating"]].values) ** 2, truth.holdout.user_id
+    gains = -np.diff(np.sqrt([squares[users != user].mean(axis=0) for user in [None, *users.unique()]]))
+    gain, error = gains[0], np.sqrt((users.nunique() - 1) * gains[1:].var(axis=0))
+    named = [range(2, 6), ["time", "movie_user", "user_genre", "low_rank"], len(users), users.nunique()]
+    expected = dict(zip(result.columns, [*named, gain, error, gain - 1.96 * error, gain + 1.96 * error], strict=True))
+    assert_same_frame(result, pd.DataFrame(expected))
+
+
+@checks(modelling.blended_model_study)
+def ridge_regression_per_fold(result, truth):
+    holdout, stages = truth.holdout, five_stages(truth)
+    cells = truth.train.groupby(PAIR).bias_residual.mean().rename_axis(["user_id", "similar_id"]).reset_index()
+    rated = holdout[PAIR].drop_duplicates().merge(truth.sql(modelling_sql.SIMILAR_MOVIES)).merge(cells)
+    sums = rated.assign(shift=rated.similarity * rated.bias_residual).groupby(PAIR)[["shift", "similarity"]].sum()
+    shifts = (sums["shift"] / (sums.similarity + 1)).reindex(pd.MultiIndex.from_frame(holdout[PAIR]), fill_value=0)
+    terms, wanted = np.column_stack([np.diff(stages), -shifts]), (holdout.rating - holdout.pred_mean).values
+    folds = np.array([int(hashlib.md5(f"7:{user}".encode()).hexdigest()[:8], 16) % 5 for user in holdout.user_id])
+    expected = []
+    for fold in np.unique(folds):
+        own = folds == fold
+        weights = np.linalg.lstsq(np.vstack([terms[~own], np.eye(5)]), np.pad(wanted[~own], (0, 5)))[0]
+        errors = rms((holdout.base - holdout.rating)[own]), rms(terms[own] @ weights - wanted[own])
+        expected.append((fold, own.sum(), *weights, *errors))
+    assert_same_frame(result, pd.DataFrame(expected, columns=result.columns), 1e-5)
+
+
+@checks(clustering.effect_forest_study)
+def forest_of_rectangles(result, truth):
+    listed = truth.sql(modelling_sql.FIT_RATING_MODEL)
+    for side in ("user", "movie"):
+        effects = listed[listed.term == side].set_index("term_key").effect
+        assert_allclose(result[f"{side}_effect"], result[f"{side}_id"].map(effects).fillna(0), atol=1e-9)
+    values, places = np.stack(result.tree_values), result[["user_effect", "movie_effect"]].values
+    assert values.shape[1] == len(np.unique(values.T, axis=0)) == 5
+    assert_allclose(result.prediction, result.base - values.mean(axis=1))
+    residuals = (result.base - result.rating).where(result.split == "train")
+    for tree in values.T:
+        assert len(set(tree)) == 30
+        for value in set(tree):
+            inside = (places >= places[tree == value].min(axis=0)) & (places <= places[tree == value].max(axis=0))
+            assert (inside.all(axis=1) == (tree == value)).all()
+            assert residuals[tree == value].min() - 1e-8 <= value <= residuals[tree == value].max() + 1e-8
+    for split in ("holdout", "train"):
+        own = result[result.split == split]
+        assert_same_frame(own, getattr(truth, split)[[*RATING, "base"]])
+        assert_allclose(own.rmse_before, rms(own.base - own.rating))
+        assert_allclose(own.rmse_after, rms(own.prediction - own.rating))
+    assert (own.rmse_after < own.rmse_before).all()

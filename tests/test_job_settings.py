@@ -18,7 +18,12 @@ EXACT_JOBS = [
     factorisation.random_block_correction,
     factorisation.low_rank_predictions,
     factorisation.block_compression_report,
+    factorisation.full_matrix_request_predictions,
     modelling.full_study_run,
+    modelling.stage_gain_intervals,
+    modelling.blended_model_study,
+    clustering.close_user_groups,
+    clustering.effect_forest_study,
 ]
 SAVING_JOBS = [
     clustering.centroid_profile,
