@@ -5,42 +5,49 @@ L * ((difference of means)^2 + (difference of deviations)^2), and shorter segmen
 q.x = (|q|^2 + |x|^2 - distance^2) / 2, that caps the inner product. Candidates pass these caps from coarse to fine,
 and only those that could still reach the top k are scored exactly.
 
-Queries and candidates are both cut into blocks, and each pair of blocks is one group. Neither side is broadcast, and
-only k rows per query leave a group.
+The candidates are never shuffled. Queries pass over them in broadcast batches of a fixed size. A task carries each
+query's k-th best score from one tile of candidates to the next, and only k rows per query leave it.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratinglab.functions.numeric import is_finite
 from ratinglab.operators.ranking import top_rows_per_group
-from ratinglab.sources.scratch import materialize_all
+from ratinglab.operators.sizing import use_all_cores
+from ratinglab.sources.scratch import materialize, materialize_and_observe
 
 _MATCHES = "query_id bigint, vec_id bigint, score bigint"
-# Inner products of vectors within this squared length fit into 64 bits.
-_MOST_ENERGY = 2.0**62
+# A score that a long cannot hold is ranked as this one, and is an error only if it is returned.
+_OVERFLOW = 2**63 - 1
+# Doubles hold every inner product exactly up to this product of the lengths.
+_EXACT_UP_TO = 2.0**52
 # Caps are floating-point numbers; this share of the product of the lengths covers their rounding.
 _ROUNDING = 1e-9
+_QUERIES_PER_TILE = 64
+_CANDIDATES_PER_TILE = 2048
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """(vec_id, embedding) as (vec_id, vector), each component x becoming floor(scale * x).
+    """(vec_id, embedding) as (vec_id, vector), each component x becoming floor(scale * x), as a double.
 
-    Rows are left out whose id or vector is null, that hold a null or non-finite component, or whose squared length
-    exceeds 2^62, so that a score would not fit into 64 bits. Other columns are ignored.
+    Rows are left out whose id or vector is null, or in which a scaled component is null or not finite. Other columns
+    are ignored.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    # A null or NaN component makes this comparison fail too.
-    usable = F.aggregate(scaled, F.lit(0.0), lambda energy, x: energy + x * x) <= _MOST_ENERGY
-    vectors = embeddings.where(F.col("vec_id").isNotNull() & usable)
-    return vectors.select("vec_id", F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
+    floors = F.transform(scaled, lambda x: F.when(F.abs(x) < _EXACT_UP_TO, F.floor(x)).otherwise(x))
+    usable = F.col("vec_id").isNotNull() & F.forall(scaled, is_finite)
+    return embeddings.where(usable).select("vec_id", floors.alias("vector"))
 
 
 def top_inner_products(
@@ -48,33 +55,36 @@ def top_inner_products(
     candidates: DataFrame,
     k: int = 5,
     segment_lengths: Sequence[int] = (16, 4),
-    block_rows: int = 4096,
+    batch_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Each query's ``k`` best candidates as (query_id, rank, vec_id, score); both inputs are as ``quantize`` gives.
 
     Ties go to the smaller vec_id. A query never finds its own id, and gets all candidates if there are fewer than
     ``k``. A shorter or empty vector counts as padded with zeros. Candidate rows that share an id each count, and query
-    rows that share one share a ranking. An empty side gives no rows.
+    rows that share one share a ranking. An empty side gives no rows. Scores are exact however large the components;
+    the job fails only if a score that it has to return does not fit into 64 bits.
     """
-    dealt = F.xxhash64(F.monotonically_increasing_id()).alias("deal")
-    columns = (F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"), dealt)
-    queries, candidates = materialize_all(queries.select(*columns), candidates.select(*columns))
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    n_blocks = {"query_block": max(math.ceil(queries.count() / block_rows), 1)}
-    n_blocks["block"] = math.ceil(max(candidates.count() / block_rows, cores / n_blocks["query_block"]))
+    columns = (F.col("vec_id").cast("bigint"), F.col("vector").cast("array<double>"))
+    dealt = queries.select(*columns, F.xxhash64(F.monotonically_increasing_id()).alias("deal"))
+    queries, (n_queries, longest) = materialize_and_observe(dealt, F.count("*"), F.max(F.size("vector")))
+    width = longest or 1
+    n_batches = math.ceil(8 * n_queries * (width + 2 * k) / batch_bytes) or 1
+    candidates = use_all_cores(candidates.select(*columns), by=["vec_id"])
 
-    def in_groups(vectors: DataFrame, own: str, other: str):
-        blocked = vectors.withColumn(own, F.pmod("deal", F.lit(n_blocks[own])).cast("int")).drop("deal")
-        repeated = blocked.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_blocks[other] - 1))))
-        # The work of a group is far larger than its bytes suggest, so Spark must not merge partitions by size.
-        return repeated.repartition(min(math.prod(n_blocks.values()), 64 * cores), *n_blocks).groupBy(*n_blocks)
+    def best(matches: DataFrame) -> DataFrame:
+        return top_rows_per_group(matches, ["query_id"], [F.desc("score"), "vec_id"], k)
 
-    def search(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
-        return _search_block(query_rows, candidate_rows, k, segment_lengths)
+    def search(number: int) -> DataFrame:
+        own = queries.where(F.pmod("deal", F.lit(n_batches)) == number)
+        batch = queries.sparkSession.sparkContext.broadcast(own.toArrow())
+        found = materialize(best(candidates.mapInArrow(partial(_search, batch, width, k, segment_lengths), _MATCHES)))
+        batch.destroy()
+        return found
 
-    groups = in_groups(queries, "query_block", "block").cogroup(in_groups(candidates, "block", "query_block"))
-    best = top_rows_per_group(groups.applyInArrow(search, _MATCHES), ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    fits = F.col("score").between(1 - _OVERFLOW, _OVERFLOW - 1)
+    score = F.when(fits, F.col("score")).otherwise(F.raise_error("A score does not fit into 64 bits; lower the scale."))
+    ranked = best(reduce(DataFrame.union, map(search, range(n_batches))))
+    return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", score.alias("score"))
 
 
 def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
@@ -87,44 +97,80 @@ def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
     return math.sqrt(length) * np.hstack([segments.mean(axis=2), segments.std(axis=2)])
 
 
-def surviving_rows(
-    query: np.ndarray, vectors: np.ndarray, rows: np.ndarray, levels: Sequence[tuple], k: int, slack: float
-) -> np.ndarray:
-    """Those of the rows that may be among the best ``k``, given (the query's, all vectors') statistics per level."""
-    reached = -np.inf
-    for query_statistics, statistics in levels:
-        if len(rows) <= k:
-            break
-        caps = statistics.take(rows, axis=0) @ query_statistics + slack
-        # The exact scores of the most promising rows show what the k-th best reaches at least.
-        promising = rows[np.argpartition(caps, -min(4 * k, len(rows)))[-4 * k :]]
-        reached = max(reached, np.sort(vectors[promising] @ query)[-k])
-        rows = rows[caps >= reached]
-    return rows
-
-
-def _search_block(queries: pa.Table, candidates: pa.Table, k: int, segment_lengths: Sequence[int]) -> pa.Table:
-    matches = [np.empty((3, 0), np.int64)]
-    if len(queries) and len(candidates):
-        query_vectors, vectors = np.split(_matrix(queries["vector"], candidates["vector"]), [len(queries)])
-        ids = candidates["vec_id"].to_numpy()
-        levels = [(segment_statistics(query_vectors, n), segment_statistics(vectors, n)) for n in segment_lengths]
-        slacks = _ROUNDING * np.linalg.norm(query_vectors, axis=1) * np.linalg.norm(vectors, axis=1).max()
-        for row, (query_id, query) in enumerate(zip(queries["vec_id"].to_numpy(), query_vectors)):
-            own_levels = [(of_queries[row], of_vectors) for of_queries, of_vectors in levels]
-            rows = surviving_rows(query, vectors, np.flatnonzero(ids != query_id), own_levels, k, slacks[row])
-            scores = vectors.take(rows, axis=0) @ query
-            if len(rows) > k:
-                contending = scores >= np.partition(scores, -k)[-k]
-                rows, scores = rows[contending], scores[contending]
-            best = np.lexsort((ids[rows], -scores))[:k]
-            matches.append(np.stack([np.full(len(best), query_id), ids[rows[best]], scores[best]]))
-    return pa.table(list(np.hstack(matches)), names=["query_id", "vec_id", "score"])
-
-
-def _matrix(*columns: pa.ChunkedArray) -> np.ndarray:
-    lists = pa.concat_arrays([chunk for column in columns for chunk in column.chunks])
-    lengths = pc.list_value_length(lists).to_numpy()
-    matrix = np.zeros((len(lists), lengths.max(initial=1)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
+class Tile:
+    """Some vectors with their ids, lengths and segment statistics."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, segment_lengths: Sequence[int]):
+        self.ids, self.vectors, self.norms = ids, vectors, np.linalg.norm(vectors, axis=1)
+        self.levels = [segment_statistics(vectors, length) for length in segment_lengths]
+
+
+class Ranking:
+    """The best ``k`` candidates so far of each query in a tile."""
+
+    def __init__(self, queries: Tile, k: int):
+        self._queries, self._k = queries, k
+        self._best = np.empty((3, 0), np.int64)
+        # What a candidate has to beat: the k-th score, or on a tie the k-th id.
+        self._floors, self._floor_ids = np.full((len(queries.ids), 1), -np.inf), np.zeros((len(queries.ids), 1), int)
+
+    def survivors(self, candidates: Tile) -> np.ndarray:
+        """The positions of the candidates that no cap rules out for some query. A cap that overflows rules none out."""
+        left = np.arange(len(candidates.ids))
+        slack = _ROUNDING * self._queries.norms[:, None] * candidates.norms.max()
+        for of_queries, of_candidates in zip(self._queries.levels, candidates.levels):
+            left = left[~(of_queries @ of_candidates[left].T < self._floors - slack).all(axis=0)]
+        return left
+
+    def offer(self, candidates: Tile) -> None:
+        """Take in a tile of candidates."""
+        queries, left = self._queries, self.survivors(candidates)
+        ids, vectors = candidates.ids[left], candidates.vectors[left]
+        scores, floors = queries.vectors @ vectors.T, self._floors
+        rounded = ~(queries.norms[:, None] * candidates.norms[left] <= _EXACT_UP_TO)
+        is_other = queries.ids[:, None] != ids
+        beats = ((scores > floors) | (scores == floors) & (ids < self._floor_ids)) & is_other & ~rounded
+        if np.count_nonzero(beats) > 2 * self._k * len(beats):
+            beats &= scores >= np.partition(np.where(beats, scores, -np.inf), -self._k, axis=1)[:, [-self._k]]
+        (row, column), (wide_row, wide_column) = np.nonzero(beats), np.nonzero(rounded & is_other)
+        wide = np.fromiter(map(_exact_score, queries.vectors[wide_row], vectors[wide_column]), np.int64)
+        self._keep_best([row, ids[column], scores[beats].astype(np.int64)], [wide_row, ids[wide_column], wide])
+
+    def matches(self) -> pa.RecordBatch:
+        """The result so far."""
+        row, ids, scores = self._best
+        return pa.record_batch({"query_id": self._queries.ids[row], "vec_id": ids, "score": scores})
+
+    def _keep_best(self, *found: list[np.ndarray]) -> None:
+        pooled = np.hstack([self._best, *found])
+        pooled = pooled[:, np.lexsort((pooled[1], -pooled[2], pooled[0]))]
+        places = np.arange(pooled.shape[1]) - np.searchsorted(pooled[0], pooled[0])
+        self._best, (row, ids, scores) = pooled[:, places < self._k], pooled[:, places == self._k - 1]
+        self._floors[row, 0], self._floor_ids[row, 0] = scores, ids
+
+
+def _search(
+    queries: Broadcast, width: int, k: int, segment_lengths: Sequence[int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def tiles(rows: pa.Table, size: int) -> Iterator[Tile]:
+        parts = rows.combine_chunks().to_batches(size)
+        return (Tile(p["vec_id"].to_numpy(), _matrix(p["vector"], width), segment_lengths) for p in parts if len(p))
+
+    with np.errstate(over="ignore", invalid="ignore"):
+        rankings = [Ranking(tile, k) for tile in tiles(queries.value, _QUERIES_PER_TILE)]
+        for candidates in (tile for batch in batches for tile in tiles(pa.table(batch), _CANDIDATES_PER_TILE)):
+            for ranking in rankings:
+                ranking.offer(candidates)
+    return (ranking.matches() for ranking in rankings)
+
+
+def _exact_score(query: np.ndarray, vector: np.ndarray) -> int:
+    return max(-_OVERFLOW, min(sum(int(a) * int(b) for a, b in zip(query.tolist(), vector.tolist())), _OVERFLOW))
+
+
+def _matrix(lists: pa.Array, width: int) -> np.ndarray:
+    """The vectors at the width of the longest query; what a candidate has beyond that only meets zeros."""
+    lists = pc.list_slice(lists, 0, width)
+    matrix = np.zeros((len(lists), width))
+    matrix[np.arange(width) < pc.list_value_length(lists).to_numpy()[:, None]] = lists.flatten().to_numpy()
     return matrix

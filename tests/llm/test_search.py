@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
-from ratinglab.llm.search import quantize, segment_statistics, surviving_rows, top_inner_products
+from ratinglab.llm import search
+from ratinglab.llm.search import Ranking, Tile, quantize, segment_statistics, top_inner_products
 from tests.llm.support import with_clashes
 from tests.support import frame, physical_plan, rows
 
@@ -22,13 +24,14 @@ def smooth_vectors(n: int, width: int) -> np.ndarray:
     return np.random.default_rng(0).integers(-9, 10, (n, width)).cumsum(axis=1)
 
 
-@pytest.mark.parametrize("block_rows", [20, 4096])
-def test_equals_brute_force_with_a_hot_vector_and_ragged_rows(spark, block_rows):
+@pytest.mark.parametrize(("batch_bytes", "tile_rows"), [(5000, 20), (1 << 20, 4096)])
+def test_equals_brute_force_with_a_hot_vector_and_ragged_rows(spark, monkeypatch, batch_bytes, tile_rows):
+    monkeypatch.setattr(search, "_CANDIDATES_PER_TILE", tile_rows)
     vectors = [*smooth_vectors(300, 37).tolist(), *[[90] * 37] * 150, [], [5, -3], [2**30, -(2**30)], [2**30 - 1] * 2]
     candidates = [*enumerate(vectors), (7, vectors[7])]
     queries = [*candidates[:450:15], *candidates[450:454]]
     tables = [with_clashes(frame(spark, side, VECTORS), "block", "deal", "score") for side in (queries, candidates)]
-    found = top_inner_products(*tables, block_rows=block_rows)
+    found = top_inner_products(*tables, batch_bytes=batch_bytes)
     assert rows(found) == brute_force(queries, candidates, 5)
     assert not any(node in physical_plan(found) for node in ("Cartesian", "Broadcast"))
 
@@ -38,19 +41,33 @@ def test_finer_segments_give_tighter_caps_that_prune():
     levels = [segment_statistics(vectors, length) for length in (16, 4)]
     coarse, fine = (statistics @ statistics[0] for statistics in levels)
     assert (coarse >= fine - 1e-6).all() and (fine >= vectors @ vectors[0] - 1e-6).all()
-    left = surviving_rows(vectors[0], vectors, np.arange(2000), [(level[0], level) for level in levels], 5, 1e-6)
+    query, candidates = Tile(np.array([-1]), 1.0 * vectors[:1], (16, 4)), Tile(np.arange(2000), 1.0 * vectors, (16, 4))
+    ranking = Ranking(query, 5)
+    ranking.offer(candidates)
+    left = ranking.survivors(candidates)
     assert set(np.argsort(-(vectors @ vectors[0]))[:5]) <= set(left)
     assert len(left) < 40
 
 
 def test_unusable_vectors_take_no_part(spark):
-    unusable = [None, [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [float("-inf"), 1.0], [1e30, 0.0]]
+    unusable = [None, [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [float("-inf"), 1.0]]
     data = [(1, [0.5, -0.001]), (2, [0.999, 1.0]), (None, [1.0, 1.0]), *enumerate(unusable, 3)]
     vectors = quantize(with_clashes(frame(spark, data, "vec_id bigint, embedding array<float>"), "vector"))
     assert rows(vectors) == [(1, [128, -1]), (2, [255, 256])]
     assert rows(top_inner_products(vectors, vectors)) == [(1, 1, 2, 32384), (2, 1, 1, 32384)]
 
 
+def test_huge_vectors_take_part_with_exact_scores(spark):
+    huge = [[1e7, 0.0], [1e30, -1e30], [2.0**50, 1 / 256], [2.0**50, 0.0], [1e200, -1e200], [-1e30, 0.0]]
+    vectors = quantize(frame(spark, enumerate([[1.0, 1.0], *huge]), "vec_id bigint, embedding array<double>"))
+    query = frame(spark, [(0, [1, 1])], VECTORS)
+    expected = [(0, 1, 3, 2**58 + 1), (0, 2, 4, 2**58), (0, 3, 1, 2_560_000_000), (0, 4, 2, 0), (0, 5, 5, 0)]
+    assert rows(top_inner_products(query, vectors)) == expected
+    assert rows(top_inner_products(vectors.limit(1), vectors.limit(3)))[0] == (0, 1, 1, 655_360_000_000)
+    with pytest.raises(PySparkException, match="64 bits"):
+        top_inner_products(query, vectors, k=6).collect()
+
+
 def test_an_empty_side(spark):
     none, one = frame(spark, [], VECTORS), frame(spark, [(1, [1])], VECTORS)
     assert [top_inner_products(*sides).count() for sides in ((none, one), (one, none), (one, one))] == [0, 0, 0]
