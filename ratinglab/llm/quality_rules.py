@@ -62,7 +62,7 @@ def quality_signals(docs: DataFrame, window: int = 8, min_words: int = 20, max_r
     - ``n_repeat_words``: the words in any run of ``window`` words that occurs more than once.
     - ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeat_percent`` of them repeated.
 
-    A null or empty text has counts of 0 and fails. Repeated rows get equal signals.
+    A null or empty text has counts of 0 and fails. Repeated rows get equal signals, and no rows give no rows.
     """
     text = whole_text()
 
@@ -96,41 +96,47 @@ def calibrate_cutoffs(
     """Choose cutoffs from a random sample of documents with their signals and ``label`` (1 good, 0 bad).
 
     With the given ``confidence``, in all strata at once, the rules together reject at most ``max_false_rejection`` of
-    the good documents that pass the fixed rules. Each rule gets an equal part of that risk, and a cutoff is certified
-    by an exact binomial test. The level is divided by the number of strata and rules (Bonferroni); a rule's cutoffs
-    are nested, so testing them in order from the loosest needs no further correction. Of the certified cutoffs, the
-    one that rejects the most bad documents beyond good ones is taken, and on a tie the loosest.
+    the good documents that pass the fixed rules. All rules are tightened together, step by step along their grids, and
+    an exact binomial test certifies a step. The steps are nested, so testing them from the loosest needs no correction
+    but to divide the level by the number of strata (Bonferroni); among four, 72 good documents can be enough. Whatever
+    is looser than a certified step is safe too, so each rule then takes the one of those cutoffs that rejects the most
+    bad documents beyond good ones, and on a tie the loosest.
 
     Returns one row per stratum and rule with its ``cutoff`` and the evidence. A rule that cannot be certified, or that
     would not help, gets no row and stays off. Rows with a null label are ignored; null is a stratum like any other.
     """
     grids = F.create_map(*(part for rule in rules for part in (F.lit(rule.name), F.lit(rule.cutoffs(steps)))))
     values = F.create_map(*(part for rule in rules for part in (F.lit(rule.name), rule.value())))
-    exceeded = F.size(F.filter(grids[F.col("rule")], lambda cutoff: F.col("value") > cutoff))
-    histogram = materialize(
+    exceeded = F.transform_values(values, lambda rule, value: F.size(F.filter(grids[rule], lambda cut: value > cut)))
+    # A document's row for the null rule stands for all rules together.
+    together = "array(struct(NULL AS key, array_max(map_values(exceeded)) AS value))"
+    rejected = materialize(
         holdout.where("label IS NOT NULL AND NOT base_failed")
-        .select(F.col(stratum).alias("stratum"), "label", F.explode(values).alias("rule", "value"))
-        .groupBy("stratum", "rule", exceeded.alias("exceeded"))
+        .select(F.col(stratum).alias("stratum"), "label", exceeded.alias("exceeded"))
+        .selectExpr("stratum", "label", f"inline(concat(map_entries(exceeded), {together})) AS (rule, n_exceeded)")
+        .groupBy("stratum", "rule", "n_exceeded")
         .agg(F.expr("count_if(label = 1) AS good"), F.expr("count_if(label != 1) AS bad"))
-    )
-    level = (1 - confidence) / max(histogram.select("stratum", "rule").distinct().count(), 1)
-    risk = max_false_rejection / len(rules)
-    # At most ``steps + 1`` rows per stratum and rule reach this window.
-    best = Window.partitionBy("stratum", "rule").orderBy(F.expr("good_rejected - bad_rejected"), F.desc("cutoff"))
-    return materialize(
-        histogram.select("*", F.posexplode(grids[F.col("rule")]).alias("step", "cutoff"))
-        .groupBy("stratum", "rule", "cutoff")
+        .selectExpr("*", f"explode(sequence(0, {steps})) AS step")
+        .groupBy("stratum", "rule", "step")
         .agg(
             F.expr("sum(good) AS n_good"),
-            F.expr("sum(if(exceeded > step, good, 0)) AS good_rejected"),
-            F.expr("sum(if(exceeded > step, bad, 0)) AS bad_rejected"),
+            F.expr("sum(if(n_exceeded > step, good, 0)) AS good_rejected"),
+            F.expr("sum(if(n_exceeded > step, bad, 0)) AS bad_rejected"),
         )
-        .where((F.col("bad_rejected") > F.col("good_rejected")) & (F.col("good_rejected") < risk * F.col("n_good")))
-        .withColumn("p_value", binomial_cdf(F.col("good_rejected"), F.col("n_good"), risk))
-        .where(F.col("p_value") <= level)
-        .withColumn("place", F.row_number().over(best))
+    )
+    level = (1 - confidence) / max(rejected.where("rule IS NULL AND step = 0").count(), 1)
+    promising = F.col("rule").isNull() & (F.col("good_rejected") < max_false_rejection * F.col("n_good"))
+    p_value = F.when(promising, binomial_cdf(F.col("good_rejected"), F.col("n_good"), max_false_rejection))
+    # At most ``steps + 1`` rows per stratum and rule reach these windows.
+    certified = F.when(F.col("p_value") <= level, F.struct("step", "p_value"))
+    best = Window.partitionBy("stratum", "rule").orderBy(F.expr("good_rejected - bad_rejected"), F.desc("step"))
+    return materialize(
+        rejected.withColumn("p_value", p_value)
+        .withColumn("certified", F.min(certified).over(Window.partitionBy("stratum")))
+        .where("rule IS NOT NULL AND step >= certified.step AND bad_rejected > good_rejected")
+        .withColumns({"place": F.row_number().over(best), "cutoff": grids[F.col("rule")][F.col("step")]})
         .where("place = 1")
-        .drop("place")
+        .select("stratum", "rule", "cutoff", "n_good", "good_rejected", "bad_rejected", "certified.p_value")
     )
 
 
