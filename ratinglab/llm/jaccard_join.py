@@ -6,9 +6,14 @@ up its subset in the segments with one unit, and also the subsets one deletion a
 its units where the posting lists are shortest, which steers clear of boilerplate. Candidates are verified on the
 shingles themselves.
 
-Two things keep the join small and lose nothing. A text that shares too few shingles with the whole corpus cannot link,
-and is never indexed. And where only the groups are wanted, members of a posting list are first tried against one
-of them, after which only pairs from different groups are looked for; a million near copies cost a million checks.
+Three things keep the join small and lose nothing. A text that shares too few shingles with the whole corpus cannot
+link, and takes no part. The number that it shares also caps the size of its partners, so a set only reads postings
+whose sizes and caps admit it; pages that have nothing in common but a template then never meet. And where only the
+groups are wanted, members of a posting list are first tried against one of them, after which only pairs from different
+groups are looked for; a million near copies cost a million checks.
+
+Texts that stay just below the threshold to each other, although their counts would allow a link, are still compared
+pair by pair, by their sketches. A long list is cut into tiles for that, so that it does not fill one task.
 
 In all functions, rows that share a doc_id are one document that links wherever one of its texts does, rows with a null
 doc_id link with nothing, other columns are ignored, and no rows give no rows.
@@ -26,11 +31,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratinglab.llm.components import connected_components
 from ratinglab.llm.frames import annotate, attach, private_name, small_side, whole_text
 from ratinglab.llm.shared_shingles import FREQUENCY_CLASSES, count_shared_shingles
 from ratinglab.llm.shingles import SKETCH_WORDS, Similarity, parity_sketches
 from ratinglab.llm.text import decoded, ranges, run_starts, text_slices
+from ratinglab.operators.components import connected_components
 from ratinglab.operators.ranking import top_rows_per_group
 from ratinglab.sources.scratch import materialize, materialize_all
 
@@ -38,6 +43,7 @@ _LINK = ("left_id", "right_id")
 # A component with many postings in a list has a part of its own, which its members skip. The others share one.
 _PART = ["list", "own_part", "part"]
 _FEWEST_FOR_OWN_PART = 16
+_POSTINGS_PER_TILE = 1024
 _SET_COLUMNS = ("set_id", "component", "size", *FREQUENCY_CLASSES)
 _SIGNATURES = {
     "band": "bigint",
@@ -151,15 +157,30 @@ def _pigeonhole_candidates(sets: DataFrame, similarity: Similarity) -> DataFrame
     signatures = materialize(sets.select(*_SET_COLUMNS, "text").mapInArrow(all_signatures, schema))
     # Subsets and their deletions have separate lists, told apart by the last bit.
     others = [F.col(name).alias(f"other_{name}") for name in ("set_id", "component")]
-    postings = signatures.where("indexed").select(F.expr("signature ^ bigint(deleted) AS list"), *others)
-    counted = postings.groupBy("list", "other_component").agg(F.count("*").alias("n"))
+    # A set is found by larger ones, so it needs no postings if it can have no partner of its own size.
+    indexed = signatures.withColumn("cap", F.expr(_largest_partner(similarity))).where("indexed AND cap >= size")
+    postings = indexed.select(F.expr("signature ^ bigint(deleted) AS list"), *others, "size", "cap")
+    extremes = [F.min("size").alias("size"), F.max("cap").alias("cap")]
+    counted = postings.groupBy("list", "other_component").agg(F.count("*").alias("n"), *extremes)
     shares = counted.withColumn("own_part", F.col("n") >= _FEWEST_FOR_OWN_PART)
     shares = materialize(shares.withColumn("part", F.expr("if(own_part, other_component, 0)")))
     probes = materialize(_allocated_probes(signatures, shares, similarity))
-    large_parts = probes.join(shares.where("own_part"), "list").where("component != other_component")
-    reached = large_parts.select(*_PART, "set_id").union(probes.selectExpr("list", "false", "0L", "set_id"))
-    members = postings.join(shares.join(reached, _PART, "left_semi"), ["list", "other_component"])
-    return _pairs_in_parts(reached, members.select(*_PART, "other_set_id"), sets, similarity)
+    n_tiles = F.ceil(F.sum("n") / _POSTINGS_PER_TILE).alias("n_tiles")
+    parts = shares.join(probes, "list", "left_semi").groupBy(*_PART).agg(n_tiles, F.struct(*extremes).alias("others"))
+    reached = materialize(
+        probes.join(parts, "list")
+        .where("NOT (own_part AND part = component) AND size <= others.cap")
+        .where(f"others.size <= least(size, {_largest_partner(similarity)})")
+        .select(*_PART, "set_id", "n_tiles")
+    )
+    read = shares.join(reached.select(*_PART, "n_tiles").distinct(), _PART).select(*_PART, "other_component", "n_tiles")
+    members = postings.join(read, ["list", "other_component"])
+    return _pairs_in_parts(
+        reached.selectExpr(*_PART, "set_id", "explode(sequence(0, n_tiles - 1)) AS tile"),
+        members.selectExpr(*_PART, "other_set_id", "pmod(xxhash64(other_set_id), n_tiles) AS tile"),
+        sets,
+        similarity,
+    )
 
 
 def _pairs_in_parts(reached: DataFrame, members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -174,7 +195,7 @@ def _pairs_in_parts(reached: DataFrame, members: DataFrame, sets: DataFrame, sim
     distance = " + ".join(f"bit_count(sketch[{word}] ^ other_sketch[{word}])" for word in range(SKETCH_WORDS))
     return (
         reached.join(profiles, "set_id")
-        .join(members, _PART)
+        .join(members, [*_PART, "tile"])
         .where("component != other_component")
         .where(_may_link(similarity) & F.expr("other_size < size OR other_set_id < set_id"))
         .where(f"({distance}) * {100 + similarity.percent} <= (size + other_size) * {100 - similarity.percent}")
@@ -194,8 +215,7 @@ def _allocated_probes(signatures: DataFrame, shares: DataFrame, similarity: Simi
     lists = shares.groupBy("list").agg(F.sum("n").alias("n"), *main_part)
     wanted = "if(deleted, array((signature, 2)), array((signature, 1), (signature ^ 1 AS signature, 2)))"
     percent = similarity.percent
-    n_shared = " + ".join(FREQUENCY_CLASSES)
-    largest_partner = f"least(size, shiftleft(1L, int(band)) - 1, ({n_shared}) * {100 + percent} div {percent} - size)"
+    largest_partner = f"least(size, shiftleft(1L, int(band)) - 1, {_largest_partner(similarity)})"
     spare = f"2 * n_segments - (size + {largest_partner}) * {100 - percent} div {100 + percent} - 1"
     dearest_first = Window.partitionBy("set_id", "band").orderBy(F.desc("cost"), F.desc("unit"), "segment")
     return (
@@ -213,6 +233,11 @@ def _allocated_probes(signatures: DataFrame, shares: DataFrame, similarity: Simi
     )
 
 
+def _largest_partner(similarity: Similarity) -> str:
+    """SQL for the largest size of a set that could link with this one, were all its shared shingles in common."""
+    return f"(({' + '.join(FREQUENCY_CLASSES)}) * {100 + similarity.percent} div {similarity.percent} - size)"
+
+
 def _may_link(similarity: Similarity) -> Column:
     """Whether the other set is no larger, and the counts of shared shingles leave room for a link."""
     most_overlap = sum(F.least(name, f"other_{name}") for name in FREQUENCY_CLASSES)

@@ -5,9 +5,9 @@ import random
 import pytest
 
 from ratinglab.llm import jaccard_join
-from ratinglab.llm.components import connected_components
 from ratinglab.llm.jaccard_join import keep_one_per_group, similar_pairs, similarity_groups
 from ratinglab.llm.shingles import Similarity
+from ratinglab.operators.components import connected_components
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import frame, rows, without_broadcasts
@@ -50,12 +50,32 @@ def test_the_join_finds_exactly_the_links_between_different_sets(spark, words, p
 @pytest.mark.parametrize("first_tries", [1, 6])
 def test_groups_equal_brute_force_whatever_the_first_tries_miss(spark, monkeypatch, first_tries):
     monkeypatch.setattr(jaccard_join, "_FIRST_TRIES", first_tries)
+    monkeypatch.setattr(jaccard_join, "_POSTINGS_PER_TILE", 2 * first_tries)
     ids = [(number - 100) * 2**40 for number in range(len(TEXTS))]
     with without_broadcasts(spark):
         groups = similarity_groups(with_clashes(documents(spark, TEXTS, doc_id=ids), "component_id", "digest"))
         assert rows(groups) == expected_groups(dict(zip(ids, TEXTS)))
 
 
+@pytest.mark.parametrize("own_words", [[40], range(20, 60)])
+def test_pages_that_share_a_template_are_not_tested_pair_by_pair(spark, monkeypatch, own_words):
+    seekers, pair_up = [], jaccard_join._pairs_in_parts
+
+    def note_seekers(reached, members, sets, similarity):
+        seekers.extend(row.doc_id for row in sets.join(reached, "set_id", "left_semi").collect())
+        return pair_up(reached, members, sets, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_pairs_in_parts", note_seekers)
+    sizes = [own_words[page % len(own_words)] for page in range(1000)]
+    template = [f"t{n}" for n in range(164)]
+    pages = [[*template, *(f"p{page}w{n}" for n in range(size))] for page, size in enumerate(sizes)]
+    linked = [100 * 160 >= 75 * (160 + size + min(sizes)) for size in sizes]
+    groups = rows(similarity_groups(documents(spark, map(" ".join, pages))), "doc_id", "component_id")
+    assert groups == [(page, 0 if is_linked else page) for page, is_linked in enumerate(linked)]
+    # A page that links with nothing reads no postings.
+    assert all(linked[page] for page in seekers)
+
+
 def test_large_groups_of_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
     verified, verify = [], jaccard_join._verified
 
