@@ -69,9 +69,10 @@ def fit_languages(
     """Learn from (doc_id, text, lang), ignoring rows with a null ``lang``; at most 256 languages.
 
     The lexicons are counted over all these rows. Each keeps the repeated words that make up ``lexicon_share`` of its
-    language, which bounds its size. The field is fitted by stochastic gradient descent on a seeded sample, balanced
-    over the languages, of at most ``max_docs`` whole texts and ``max_chars`` characters. As documents have only one
-    label, code-switched chains are made by splicing runs of ``mean_run`` words on average from different documents.
+    language, which bounds its size. The field is fitted by stochastic gradient descent on a ``training_sample`` of
+    ``max_docs`` whole texts and ``max_chars`` characters, in which each language has an equal share that a very long
+    text cannot take from it. As documents have only one label, code-switched chains are made by splicing runs of
+    ``mean_run`` words on average from different documents.
     """
     named = docs.where("lang IS NOT NULL")
     languages = sorted(row.lang for row in named.select("lang").distinct().limit(_MOST_LANGUAGES + 1).collect())
@@ -93,7 +94,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``lang_pred`` is the language with the largest expected share of the words, the first in code-point order on a tie,
     and ``score`` is that share. ``lang_spans`` are the runs of words with the same likeliest language, as (start, end,
     lang) in code points. A text that is null or has no letter, and any text if the model knows no language, is ``und``
-    with a score of 0 and no spans. Repeated rows get equal results.
+    with a score of 0 and no spans. Repeated rows get equal results, and no rows give no rows.
     """
     n_labels = max(len(model.languages), 1)
 

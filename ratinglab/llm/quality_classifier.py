@@ -1,8 +1,8 @@
 """A quality classifier: a linear support vector machine on naive Bayes features (Wang and Manning 2012).
 
 Features are indicators of word unigrams and bigrams, and of unigrams to trigrams of word shapes, which recognise
-shouting, symbol runs and stuttering in words never seen before. Each is scaled by its class log-count ratio, and the
-hinge loss is minimised by dual coordinate descent (Hsieh et al. 2008).
+shouting, symbol runs and stuttering in words never seen before. A few more say that a text is short. Each is scaled by
+its class log-count ratio, and the hinge loss is minimised by dual coordinate descent (Hsieh et al. 2008).
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from ratinglab.matrix.arrays import mix
 
 _SHAPE_SLOTS = 1 << 16
 _LONGEST_SHAPE = 4
+# A text has one feature, in the first slots, for each of these numbers of words that it falls short of.
+_SHORT_TEXTS = (4, 8, 16, 32)
 # Each part of the sample is scored by a model of the other parts, to calibrate the margins.
 _CALIBRATION_FOLDS = 3
 # The descent stops when no projected gradient is larger than this.
@@ -56,9 +58,9 @@ def fit_quality(
     """Learn from the documents that have a label in (doc_id, label), where 1 is good and 0 is bad.
 
     Spark counts the log-count ratios over all labelled documents, in a fixed number of hashed slots. The support vector
-    machine is fitted on a seeded sample of at most ``max_docs`` whole texts and ``max_chars`` characters, and its
-    margins are turned into probabilities by Platt scaling. A training text is scaled by the ratios of the other texts,
-    or else its rare n-grams would give its label away.
+    machine is fitted on a ``training_sample`` of ``max_docs`` whole texts and ``max_chars`` characters, which passes
+    over a very long text that would crowd the others out. Platt scaling turns its margins into probabilities. A
+    training text is scaled by the ratios of the other texts, or else its rare n-grams would give its label away.
 
     Null labels are ignored, and a document labelled both ways is good. With one class, every score leans to it, and
     with no labels every score is 0.5.
@@ -98,7 +100,7 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add each whole text's ``score``, the probability that it is good.
 
-    A null or empty text has no features and is scored by the bias alone. Repeated rows get equal scores.
+    A null or empty text is scored by its shortness alone. Repeated rows get equal scores, and no rows give no rows.
     """
 
     def start_task():
@@ -124,15 +126,18 @@ def log_count_ratios(counts: np.ndarray, smoothing: float, leave_out: tuple[int,
 
 
 def dual_coordinate_descent(
-    rows: list[tuple[np.ndarray, np.ndarray]], signs: np.ndarray, n_features: int, cost: float, max_epochs: int = 30
+    rows: list[tuple[np.ndarray, np.ndarray]], signs: np.ndarray, n_features: int, cost: float
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimise (|weights|^2 + bias^2) / 2 + cost * hinge loss of rows (slots, values)."""
+    """The weights and bias that minimise (|weights|^2 + bias^2) / 2 + cost * hinge loss of rows (slots, values).
+
+    Rows at rest are set aside until the others have settled, and the descent ends when a pass over all finds it so.
+    """
     weights, bias, duals = np.zeros(n_features, np.float32), 0.0, [0.0] * len(rows)
     curvatures = [float(values @ values) + 1 for _, values in rows]
-    random = np.random.default_rng(0)
-    for _ in range(max_epochs):
-        steepest = 0.0
-        for row in random.permutation(len(rows)).tolist():
+    random, active = np.random.default_rng(0), range(len(rows))
+    while True:
+        steepest, moving = 0.0, []
+        for row in random.permutation(active).tolist():
             (features, values), sign = rows[row], float(signs[row])
             gradient = sign * (float(weights.take(features) @ values) + bias) - 1
             dual = min(max(duals[row] - gradient / curvatures[row], 0.0), cost)
@@ -140,9 +145,10 @@ def dual_coordinate_descent(
                 change, duals[row], steepest = (dual - duals[row]) * sign, dual, max(steepest, abs(gradient))
                 weights[features] += change * values
                 bias += change
-        if steepest < _TOLERANCE:
-            break
-    return weights, bias
+                moving.append(row)
+        if steepest < _TOLERANCE and len(active) == len(rows):
+            return weights, bias
+        active = range(len(rows)) if steepest < _TOLERANCE else moving
 
 
 class _Featurizer:
@@ -162,7 +168,8 @@ class _Featurizer:
         stutters[1:] = (hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])
         first, last = self._kinds[words.codes[words.starts]], self._kinds[words.codes[words.ends - 1]]
         shapes = mix(first, last, 2 * np.minimum(words.ends - words.starts, _LONGEST_SHAPE) + stutters)
-        cells = []
+        short, band = np.nonzero(np.diff(words.offsets)[:, None] < _SHORT_TEXTS)
+        cells = [short << 32 | band]
         for tokens, order, n_slots, base in ((shapes, 3, _SHAPE_SLOTS, 0), (hashes, 2, self._word_slots, _SHAPE_SLOTS)):
             grams = tokens
             for n in range(1, order + 1):

@@ -53,21 +53,21 @@ def fit_toxicity(
     labels: DataFrame,
     max_docs: int = 20_000,
     max_chars: int = 40_000_000,
-    max_cues: int = 50_000,
     penalty: float = 3.0,
     iterations: int = 600,
 ) -> ToxicityModel:
     """Learn from the documents that have a label in (doc_id, label), where 1 is toxic and 0 is not.
 
-    The model is fitted on a seeded sample of at most ``max_docs`` whole texts and ``max_chars`` characters. Spark
-    counts the sample's features and keeps the ``max_cues`` most telling; only their occurrences are collected. Weights
-    cannot be negative, so harmless words cannot hide an insult. An L1 ``penalty``, divided by each cue's evidence,
-    drops the cues that better ones explain.
+    The model is fitted on a ``training_sample`` of ``max_docs`` whole texts and ``max_chars`` characters, which passes
+    over a very long text that would crowd the others out. Spark counts the sample's features, and every one that is
+    significantly more frequent in toxic texts is a cue; only their occurrences are collected. Weights cannot be
+    negative, so harmless words cannot hide an insult. An L1 ``penalty``, divided by each cue's evidence, drops the
+    cues that better ones explain.
 
     Null labels are ignored, and a document labelled both ways is toxic. Without toxic examples, all scores are near 0.
     """
     sample = training_sample(docs, labels, max_docs, max_chars)
-    cues, evidence = _telling_features(sample, max_cues)
+    cues, evidence = _telling_features(sample)
 
     def start_task():
         split, match = LetterSplitter(), _CueMatcher(cues)
@@ -97,7 +97,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_cutoff: float
 
     Those are the sentences that reach the cutoff on their own; if only the document does, its worst sentence. Spans are
     in code points, from a sentence's first letter to behind its last. A null or empty text, or one without letters,
-    has no sentence and scores 0. Repeated rows get equal scores.
+    has no sentence and scores 0. Repeated rows get equal scores, and no rows give no rows.
     """
 
     def start_task():
@@ -160,8 +160,8 @@ class _CueMatcher:
         return sentences.sentence[possible[found]], cue[found]
 
 
-def _telling_features(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the features most typical of toxic texts, and the test statistic of each."""
+def _telling_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the features typical of toxic texts, and the test statistic of each."""
 
     def start_task():
         split = LetterSplitter()
@@ -184,8 +184,7 @@ def _telling_features(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.nda
         for name, expected in (("positives", share), ("negatives", 1 - share))
     )
     telling = counts.where((F.col("positives") > total * share) & (evidence >= _LEAST_EVIDENCE))
-    best = telling.select("feature", evidence.alias("evidence")).orderBy(F.desc("evidence"), "feature").limit(limit)
-    features, statistics = (column.to_numpy() for column in best.toArrow().columns)
+    features, statistics = (column.to_numpy() for column in telling.select("feature", evidence).toArrow().columns)
     order = np.argsort(features.view(np.uint64))
     return features.view(np.uint64)[order], statistics[order]
 

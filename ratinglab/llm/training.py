@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ratinglab.llm.blocks import BLOCKS, Columns, per_bucket, sum_by_key, to_blocks
+from ratinglab.llm.blocks import BLOCKS, Columns, bucket_count, per_bucket, sum_by_key, to_blocks
 from ratinglab.llm.frames import small_side, whole_text
 from ratinglab.llm.text import run_starts, slots, text_slices
 from ratinglab.matrix.arrays import mix
-from ratinglab.session import shuffle_partitions
+from ratinglab.session import local_table
 from ratinglab.sources.scratch import materialize
 
 # Takes texts, and returns for each occurrence of a feature the number of its text and the feature's hash.
 Featurizer = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 _SUMMED_BYTES = 4 << 20
+# Bytes of text per feature that is left after summing within a slice, at the least.
+_BYTES_PER_FEATURE = 16
+# A text is long if it alone would take more than this share of a sample's characters.
+_LONG_TEXT_SHARE = 0.05
 
 
 def one_label_each(labels: DataFrame) -> DataFrame:
@@ -35,20 +40,29 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def training_sample(
     docs: DataFrame, labels: DataFrame, max_docs: int, max_chars: int, balanced: bool = False, seed: int = 0
 ) -> DataFrame:
-    """A seeded sample of ``labelled_texts``, of whole texts, within both limits; all of them if they fit.
+    """A seeded sample of ``labelled_texts``, of whole texts, within both limits.
 
-    Only ids and lengths are ranked, and the at most ``max_docs`` chosen ids are broadcast, so no text is shuffled
-    until it is in the sample. With ``balanced``, each label gets an equal share as far as it has documents.
+    Every label first gets one text. After that, a text that does not fit is skipped and the draw goes on. Long texts
+    come last and only within their label's equal share of the characters, so none can crowd the others out. If a label
+    has nothing but texts beyond that share, its shortest is taken and counts as the share; only so can the sample
+    exceed ``max_chars``, and a text that alone does is never taken. With ``balanced``, each label gets an equal share
+    of the texts and characters as far as it has any.
+
+    Only the ids and lengths of at most ``max_docs`` texts are collected, and no text is shuffled until it is chosen.
     """
     lengths = docs.groupBy("doc_id").agg(F.sum(F.length(whole_text()) + 1).alias("chars"))
-    eligible = lengths.where(F.col("chars") <= max_chars).join(one_label_each(labels), "doc_id")
+    eligible = materialize(lengths.where(F.col("chars") <= max_chars).join(one_label_each(labels), "doc_id"))
+    shortest = F.min(F.when(F.col("chars") > 1, F.struct("chars", "doc_id", "label"))).alias("shortest")
+    per_label = eligible.groupBy("label").agg(F.count("*").alias("n"), shortest).collect()
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11).cast("double")
-    if balanced:
-        eligible = materialize(eligible)
-        eligible, draw = eligible.join(eligible.groupBy("label").count(), "label"), draw * F.col("count")
-    drawn = eligible.withColumn("draw", draw).orderBy("draw", "doc_id").limit(max_docs)
-    chosen = drawn.withColumn("so_far", F.sum("chars").over(Window.orderBy("draw", "doc_id")))
-    chosen = chosen.where(F.col("so_far") <= max_chars).select("doc_id", "label")
+    if balanced and per_label:
+        sizes = F.create_map(*(F.lit(part).cast("bigint") for label, n, _ in per_label for part in (label, n)))
+        draw *= sizes[F.col("label")]
+    drawn = eligible.orderBy(F.col("chars") > _LONG_TEXT_SHARE * max_chars, draw, "doc_id").limit(max_docs).collect()
+    firsts = {label: text for label, _, text in per_label if text}
+    firsts |= {text.label: text for text in reversed(drawn) if 1 < text.chars <= _LONG_TEXT_SHARE * max_chars}
+    texts = _within_budget([firsts[label] for label in sorted(firsts)], drawn, max_chars, balanced)[:max_docs]
+    chosen = local_table(docs.sparkSession, ((text.doc_id, text.label) for text in texts), "doc_id bigint, label int")
     sample = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     return materialize(sample.repartition(docs.sparkSession.sparkContext.defaultParallelism, "doc_id"))
 
@@ -62,9 +76,11 @@ def collect_in_order(sample: DataFrame) -> pa.Table:
 def count_features(examples: DataFrame, start_task: Callable[[], Featurizer], min_count: int = 1) -> DataFrame:
     """(feature, label, count) over all rows (text, label), for features that occur ``min_count`` times in all.
 
-    Labels are integers from 0. Counts are summed before the shuffle, so a frequent feature does not fill a task.
+    Labels are integers from 0. Counts are summed before the shuffle, so a frequent feature does not fill a task, and
+    the number of buckets grows with the texts, so their size does not.
     """
-    n_buckets = shuffle_partitions(examples.sparkSession)
+    n_bytes = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_buckets = bucket_count(examples.sparkSession, n_bytes // _BYTES_PER_FEATURE)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         featurize = start_task()
@@ -101,3 +117,21 @@ def flat_lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return np.exp(-np.logaddexp(0, -logits))
+
+
+def _within_budget(firsts: list[Row], drawn: list[Row], max_chars: int, balanced: bool) -> list[Row]:
+    def is_long(text: Row) -> bool:
+        return text.chars > _LONG_TEXT_SHARE * max_chars
+
+    def turn(text: Row) -> tuple[bool, int]:
+        offered[text.label] += text.chars
+        return is_long(text), offered[text.label] - text.chars
+
+    share, offered = max_chars / max(len(firsts), 1), Counter()
+    taken, used = {text.doc_id: text for text in firsts}, Counter({t.label: min(t.chars, share) for t in firsts})
+    for text in sorted(drawn, key=turn) if balanced else drawn:
+        room = min(max_chars - used.total(), share - used[text.label] if is_long(text) else max_chars)
+        if text.doc_id not in taken and text.chars <= room:
+            taken[text.doc_id] = text
+            used[text.label] += text.chars
+    return list(taken.values())

@@ -14,6 +14,7 @@ from itertools import combinations
 import numpy as np
 from tokenizers import Tokenizer
 
+from ratinglab.matrix.arrays import mix
 from tests.llm.support import words_of
 
 START, END = ("start",), ("end",)
@@ -185,3 +186,18 @@ def phrase_counts(docs: Iterable[tuple[str | None, str | None]], order: int) ->
             spans = ((i, n) for i in range(len(words)) for n in range(order + 1) if i + n <= len(words))
             counts.update(("und" if lang is None else lang, words[i : i + n]) for i, n in spans)
     return counts
+
+
+def mixed(first: int, *more: int) -> int:
+    """The library's hash of some integers."""
+    return int(mix(np.array([first], np.uint64), *more)[0])
+
+
+def span_hash(text: str) -> int:
+    """The hash of a short piece of text, as a polynomial in its characters."""
+    return mixed(sum((ord(letter) + 1) * 0x9E3779B97F4A7C15 ** (2 + n) for n, letter in enumerate(text)) % 2**64)
+
+
+def slot(hashed: int, n_slots: int) -> int:
+    """The place of a hash in a table of weights."""
+    return (hashed >> 32) * n_slots >> 32

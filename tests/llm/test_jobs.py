@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import hashlib
+import math
+import shutil
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ratinglab.llm import jobs, jobs_sql
 from ratinglab.llm.frames import BATCH_LIMIT
-from ratinglab.llm.tables import read_documents
+from ratinglab.llm.quality_rules import RULES
+from ratinglab.llm.tables import in_fold, read_documents
 from ratinglab.sources.scratch import materialize
 from tests.llm import brute_force
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, run_corpus_sql, with_clashes, words_of
+from tests.llm.support import CORPUS_TABLES, ODD_TEXTS, by_id, documents, prose, run_corpus_sql, with_clashes, words_of
 from tests.support import assert_same_table, data_folder, run_jobs
 
 COLUMNS = {
@@ -133,9 +138,68 @@ def test_source_mix(beside_documents):
 
 
 def test_quality_verdicts(beside_documents):
-    for row in beside_documents(jobs.quality_verdicts):
-        assert brute_force.signals(row["text"]).items() <= row.items()
-        assert row["kept"] == (not row["base_failed"] and not row["failed_rules"])
+    found = beside_documents(jobs.quality_verdicts)
+    assert all(brute_force.signals(row["text"]).items() <= row.items() for row in found)
+    assert not any(row["kept"] for row in found if row["base_failed"])
+    grids, languages, n_rejected = np.array([rule.cutoffs(32) for rule in RULES]), {row["lang"] for row in found}, 0
+
+    def ratios(row: dict) -> list[float]:
+        lines = sum(bool(words_of(line)) for line in row["text"].split("\n"))
+        counts = row | {"n_lines": lines, "n_capitals": sum(map(str.isupper, row["text"]))}
+        return [counts[rule.numerator] / counts[rule.denominator] for rule in RULES]
+
+    for language in languages:
+        own = [row for row in found if row["lang"] == language and not row["base_failed"]]
+        exceeds = np.array(list(map(ratios, own)))[:, :, None] > grids
+        good, bad = (exceeds[[row.get("quality") == label for row in own]] for label in (1, 0))
+        chances = np.cumsum([math.comb(len(good), k) * 0.05**k * 0.95 ** (len(good) - k) for k in range(len(good) + 1)])
+        certified = chances[good.any(axis=1).sum(axis=0)] <= 0.1 / len(languages)
+        profits = (bad.sum(axis=0) - good.sum(axis=0)) * certified
+        steps = 32 - profits[:, ::-1].argmax(axis=1)
+        rejected = (exceeds[:, range(len(RULES)), steps] & (profits.max(axis=1) > 0)).any(axis=1)
+        assert [row["kept"] for row in own] == list(~rejected)
+        n_rejected += rejected.sum()
+    assert n_rejected > 0
+
+
+@pytest.mark.parametrize(
+    ("job", "n_folds", "fold", "budget"),
+    [(jobs.toxicity_scores, 3, 1, 40), (jobs.document_languages, 4, 2, 3), (jobs.quality_scores, 5, 0, 30)],
+)
+def test_held_out_rows_teach_nothing_and_one_huge_text_starves_no_one(
+    spark, results, tmp_path, job, n_folds, fold, budget
+):
+    def run(name: str, docs: list[dict], labels: list[dict]) -> list[dict]:
+        (tmp_path / name).mkdir()
+        for rows, file in ((docs, "documents"), (labels, "labels")):
+            pq.write_table(pa.Table.from_pylist(rows), tmp_path / name / f"{file}.parquet")
+        return by_id(job(spark, str(tmp_path / name)))
+
+    def spoiled(name: str, **values) -> list[dict]:
+        return [row | values if remainder(i, n_folds) == fold else row for i, row in table(name).items()]
+
+    plain = results[job].result().sort_by("doc_id").to_pylist()
+    assert run("spoiled", spoiled("documents", lang="xx", source="x"), spoiled("labels", toxic=1, quality=0)) == plain
+    docs, labels = table("documents"), table("labels")
+    first = spark.range(10**9, 10**9 + 10**5).toDF("doc_id").where(~in_fold(n_folds, fold))
+    first = first.orderBy(F.shiftrightunsigned(F.xxhash64(F.lit(0), "doc_id"), 11)).first().doc_id
+    model = next(doc for i, doc in docs.items() if labels.get(i) == {"doc_id": i, "quality": 1, "toxic": 0})
+    huge = model | {"doc_id": first, "text": (model["text"] + "\n") * (budget * 10**6 // (len(model["text"]) + 1) - 1)}
+    found = run("huge", [*docs.values(), huge], [*labels.values(), labels[model["doc_id"]] | {"doc_id": first}])
+    verdict = "lang_pred" if job is jobs.document_languages else "predicted"
+    assert np.mean([a[verdict] == b[verdict] for a, b in zip(plain, found) if a["held_out"]]) >= 0.98
+
+
+def test_every_job_on_empty_tables_and_on_odd_texts(spark, tmp_path):
+    empty, odd = tmp_path / "empty", tmp_path / "odd"
+    empty.mkdir()
+    for name in CORPUS_TABLES:
+        pq.write_table(pq.read_table(f"{data_folder()}/{name}.parquet")[:0], empty / f"{name}.parquet")
+    pq.write_table(documents(spark, ODD_TEXTS).toArrow(), shutil.copytree(empty, odd) / "documents.parquet")
+    assert not any(result.result().num_rows for result in run_jobs(spark, COLUMNS, str(empty)).values())
+    for job, result in run_jobs(spark, COLUMNS, str(odd)).items():
+        listed = result.result().to_pydict().get("doc_id", [])
+        assert set(listed) == set(range(len(ODD_TEXTS) * COLUMNS[job].startswith("doc_id")))
 
 
 def test_each_pipeline_stage_acts_on_what_the_one_before_kept(spark):

@@ -9,6 +9,7 @@ import pytest
 
 from ratinglab.llm.chains import forward_backward
 from ratinglab.llm.language_id import fit_languages, identify_languages
+from tests.llm.brute_force import slot, span_hash
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashes
 
 SYLLABLES = {"aa": "ta na ka ma la ri", "bb": "sch ung ber eit ö ta", "cc": "да но ли ст ря"}
@@ -37,6 +38,23 @@ def test_forward_backward_equals_the_sum_over_all_labellings():
         np.testing.assert_allclose(found, expected)
 
 
+def test_shares_equal_the_sum_over_all_labellings_under_the_fitted_weights(spark, model):
+    def potentials(word: str) -> np.ndarray:
+        marked = f"\0{word}\0"
+        spans = [marked[i : i + n] for n in (1, 2, 3) for i in range(len(marked) - n + 1)]
+        spans += [affix for n in (3, 4) if len(word) >= n for affix in (marked[: n + 1], marked[-n - 1 :])]
+        listed = model.lexicon_features[model.lexicon_words == span_hash(word)]
+        return model.weights[:, [*(slot(span_hash(span), 2**17) for span in spans), *listed]].sum(axis=1, dtype=float)
+
+    texts = ["ok", "Ta ok tatata ö да", "tanaka ok ok schungber"]
+    for row in by_id(identify_languages(documents(spark, texts), model)):
+        scores = np.array([potentials(word) for word in row["text"].lower().split()])
+        paths = np.array(list(product(range(3), repeat=len(scores))))
+        weights = np.exp([scores[range(len(p)), p].sum() + model.transitions[p[:-1], p[1:]].sum() for p in paths])
+        shares = [weights @ (paths == label).mean(axis=1) / weights.sum() for label in range(3)]
+        assert (row["lang_pred"], row["score"]) == (model.languages[np.argmax(shares)], pytest.approx(max(shares)))
+
+
 def test_unseen_documents_get_their_language(spark, model):
     texts = [prose(-seed, 1 + seed, [w for w in WORDS[lang] if w != "ok"]).upper() for seed, lang in enumerate(LANGS)]
     found = by_id(identify_languages(documents(spark, texts), model))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pytest
 
 from ratinglab.llm.quality_classifier import dual_coordinate_descent, fit_quality, log_count_ratios, score_quality
-from tests.llm.support import ODD_TEXTS, by_id, documents, labels, prose, with_clashes
+from tests.llm.brute_force import mixed, slot, span_hash
+from tests.llm.support import ODD_TEXTS, by_id, documents, labels, prose, with_clashes, words_of
 
 SPOILERS = {0: lambda text: text.upper().replace(" ", "!! "), 1: lambda text: f"buy cheap pills {text} click here now"}
 
@@ -33,11 +36,33 @@ def test_odd_rows_and_the_end_of_a_very_long_text(spark, model):
     docs = documents(spark, texts, doc_id=[*range(len(texts) - 2), None, None])
     scored = by_id(score_quality(with_clashes(docs, "score"), model))
     assert all(0 <= row["score"] <= 1 and row["label"] == "extra" for row in scored)
-    assert scored[0]["score"] == scored[1]["score"] == pytest.approx(1 / (1 + np.exp(-model.bias)))
+    when_empty = 1 / (1 + np.exp(-model.bias - model.weights[:4].sum()))
+    assert scored[0]["score"] == scored[1]["score"] == pytest.approx(when_empty)
     assert scored[-3]["score"] < scored[-4]["score"] and scored[-1] == scored[-2]
     assert score_quality(documents(spark, []), model).count() == 0
 
 
+def test_scores_follow_from_the_fitted_weights(spark, model):
+    def kind(character: str) -> int:
+        tests = {"A": str.isupper, "a": str.isalpha, "0": str.isdigit}
+        return ord(next((name for name, test in tests.items() if test(character)), character))
+
+    def grams(tokens: list[int], order: int) -> list[int]:
+        spans = (tokens[i : i + n] for n in range(1, order + 1) for i in range(len(tokens) - n + 1))
+        return [reduce(lambda gram, token: (mixed(gram) + token) % 2**64, span) for span in spans]
+
+    def score(words: list[str]) -> float:
+        shapes = [mixed(kind(w[0]), kind(w[-1]), 2 * min(len(w), 4) + (w == v)) for v, w in zip([None, *words], words)]
+        features = {band for band, most in enumerate((4, 8, 16, 32)) if len(words) < most}
+        features |= {slot(gram, 2**16) for gram in grams(shapes, 3)}
+        features |= {2**16 + slot(gram, 2**20) for gram in grams(list(map(span_hash, words)), 2)}
+        return 1 / (1 + np.exp(-model.bias - model.weights[list(features)].sum(dtype=float)))
+
+    texts = [*map(example, range(800, 810)), "", "Éh éh éh 12 €"]
+    found = [row["score"] for row in by_id(score_quality(documents(spark, texts), model))]
+    assert found == pytest.approx([score(words_of(text)) for text in texts])
+
+
 @pytest.mark.parametrize(("marks", "lowest", "highest"), [([], 0.5, 0.5), ([1] * 9, 0.6, 1), ([0] * 9, 0, 0.4)])
 def test_no_labels_or_one_class(spark, marks, lowest, highest):
     model = fit_quality(documents(spark, [prose(seed, 30) for seed in range(len(marks))]), labels(spark, marks))

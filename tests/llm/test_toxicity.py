@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import math
+import re
+from itertools import pairwise
+
 import pytest
 
 from ratinglab.llm.toxicity import fit_toxicity, score_toxicity
 from ratinglab.llm.training import training_sample
+from tests.llm.brute_force import mixed, span_hash
 from tests.llm.support import ODD_TEXTS, by_id, documents, labels, prose, with_clashes
 from tests.support import rows
 
@@ -59,6 +64,28 @@ def test_without_toxic_examples_nothing_is_toxic(spark, texts):
     assert all(row["score"] < 0.01 for row in by_id(score_toxicity(documents(spark, [None, example(0)]), model)))
 
 
+def test_scores_are_the_noisy_or_of_the_fitted_weights(spark, model):
+    weights = dict(zip(model.cues.tolist(), model.weights))
+
+    def harmless(sentence: str) -> float:
+        words = re.findall(r"[^\W\d_]+", sentence.lower())
+        whole = [span_hash(word + "\0") for word in words]
+        stems = [span_hash(word[:length]) for word in words for length in range(4, min(len(word), 7) + 1)]
+        pairs = [(mixed(first) + second) % 2**64 for first, second in pairwise(whole)]
+        return 1 / (1 + bool(words) * math.exp(model.bias + sum(weights.get(f, 0) for f in whole + stems + pairs)))
+
+    texts = [*map(example, range(1000, 1015)), "Grubnose? snarkwit! 12\ngrumbles, grumbling。den"]
+    expected = [1 - math.prod(map(harmless, re.split("[.!?\n。]", text))) for text in texts]
+    assert [row["score"] for row in by_id(score_toxicity(documents(spark, texts), model))] == pytest.approx(expected)
+    assert min(expected) < 0.1 < 0.9 < max(expected)
+
+
+def test_a_long_text_takes_no_more_than_its_share_of_the_sample(spark):
+    texts, marks = ["y" * 2990, "z" * 2990, *["x" * 99] * 40], [0, 1, *[0] * 40]
+    sample = training_sample(documents(spark, texts), labels(spark, marks), max_docs=100, max_chars=3000)
+    assert [text for (text,) in rows(sample, "text")] == [*texts[2:17], texts[1]]
+
+
 def test_the_sample_keeps_its_limits_and_whole_texts(spark):
     texts = ["x" * 99] * 200 + ["y" * 10_000]
     docs, marks = documents(spark, texts), labels(spark, [int(number < 10) for number in range(201)])
