@@ -174,7 +174,7 @@ class _Race:
 
 
 def _drift(old_sizes, new_sizes, squares, along, changes) -> np.ndarray:
-    """At least how far each mean has moved, from the squares of its old sum and of the change, and their product."""
+    """How far each mean has moved at most, from the squares of its old sum and of the change, and their product."""
     added = 1 / np.maximum(new_sizes, 1)
     rescaled = added - 1 / np.maximum(old_sizes, 1)
     moved = (1 + _MOST_SHRINKAGE) * (rescaled**2 * squares + added**2 * changes) + 2 * rescaled * added * along
@@ -249,9 +249,10 @@ def _reassign(
     # A row without a group makes its family infinitely restless.
     restless = by_group(doubtful, chosen, np.where(np.isinf(own), np.inf, after != before))
     totals = {"restless": restless, "energies": by_group(~over[family], chosen, energy[~over[family]])}
+    totals["along"] = along(moved) - along(labels)
     measured = np.where(over[family], block["measured"], labels)
     state = {"labels": moved, "measured": measured, "lead": np.nextafter(lead.astype(np.float32), np.float32(0))}
-    return state | totals | {"along": along(moved) - along(labels)} | _announce(block, family, labels, moved, sizes.shape)
+    return state | totals | _announce(block, family, labels, moved, sizes.shape)
 
 
 def _report(start: int, sizes: np.ndarray, squares: np.ndarray, chosen: np.ndarray, block: Block) -> dict:

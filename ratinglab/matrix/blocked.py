@@ -385,7 +385,9 @@ def _records(sender: int, lane: int, addressed: list[tuple[int, str, np.ndarray]
     return pa.Table.from_pylist(rows, _STATE_FIELDS)
 
 
-def _bare_records(sender: int, lane: int, name: str, peers: np.ndarray, firsts: np.ndarray, rows: np.ndarray) -> pa.Table:
+def _bare_records(
+    sender: int, lane: int, name: str, peers: np.ndarray, firsts: np.ndarray, rows: np.ndarray
+) -> pa.Table:
     """One record per peer, each a slice of the same buffer, without a Python step per record."""
     offsets = (np.append(firsts, len(rows)) * math.prod(rows.shape[1:]) * rows.itemsize).astype(np.int32)
     data = pa.Array.from_buffers(pa.binary(), len(peers), [None, pa.py_buffer(offsets), pa.py_buffer(rows.tobytes())])

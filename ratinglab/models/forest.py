@@ -152,7 +152,8 @@ def _bin_edges(rows: DataFrame, features: Sequence[str], bins: int) -> dict[str,
     """By feature, the largest finite value in each of up to ``bins`` exact quantile bins."""
     values = rows.select(*(F.col(name).cast("double") for name in features)).unpivot([], features, "feature", "value")
     counted = value_counts(values.where(is_finite(F.col("value"))), "value", by=["feature"])
-    found = counted.groupBy("feature", F.expr(f"(2 * running - copies) * {bins} div (2 * total)")).max("value").collect()
+    middle = F.expr(f"(2 * running - copies) * {bins} div (2 * total)")
+    found = counted.groupBy("feature", middle).max("value").collect()
     return {name: sorted(edge for feature, _, edge in found if feature == name) for name in features}
 
 

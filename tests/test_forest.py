@@ -55,7 +55,7 @@ def test_without_resampling_a_tree_is_the_greedy_one(spark, monkeypatch):
     )
 
 
-@pytest.mark.parametrize(("known", "expected"), [([], 0.0), ([(1, None, 1.0, 2.0, 0.5), (2, 0.0, 0.0, 0.0, None)], 0.5)])
+@pytest.mark.parametrize(("known", "expected"), [([], 0.0), ([(1, None, 1, 2, 0.5), (2, 0, 0, 0, None)], 0.5)])
 def test_too_few_rows_give_one_leaf(spark, known, expected):
     fitted = fit_numeric_forest(frame(spark, known, POINTS), ["a", "b"], ["id"])
     assert fitted.predict(frame(spark, [(0, None, 9.0, 0.0, 0.0)], POINTS)).first().tree_values == [expected] * 5
