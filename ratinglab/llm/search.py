@@ -5,8 +5,8 @@ L * ((difference of means)^2 + (difference of deviations)^2), and shorter segmen
 q.x = (|q|^2 + |x|^2 - distance^2) / 2, that caps the inner product. Candidates pass these caps from coarse to fine,
 and only those that could still reach the top k are scored exactly.
 
-The candidates are never shuffled. Queries pass over them in broadcast batches of a fixed size. A task carries each
-query's k-th best score from one tile of candidates to the next, and only k rows per query leave it.
+The candidates stay where they are, and the queries pass over them in broadcast batches of a fixed size. A task carries
+each query's k-th best score from one tile of candidates to the next, and only k rows per query leave it.
 """
 
 from __future__ import annotations
