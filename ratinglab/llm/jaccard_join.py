@@ -164,17 +164,17 @@ def _pigeonhole_candidates(sets: DataFrame, similarity: Similarity) -> DataFrame
     counted = postings.groupBy("list", "other_component").agg(F.count("*").alias("n"), *extremes)
     shares = counted.withColumn("own_part", F.col("n") >= _FEWEST_FOR_OWN_PART)
     shares = materialize(shares.withColumn("part", F.expr("if(own_part, other_component, 0)")))
-    probes = materialize(_allocated_probes(signatures, shares, similarity))
     n_tiles = F.ceil(F.sum("n") / _POSTINGS_PER_TILE).alias("n_tiles")
-    parts = shares.join(probes, "list", "left_semi").groupBy(*_PART).agg(n_tiles, F.struct(*extremes).alias("others"))
+    parts = shares.repartition("list").groupBy(*_PART).agg(n_tiles, F.struct(*extremes).alias("others"))
     reached = materialize(
-        probes.join(parts, "list")
+        _allocated_probes(signatures, shares, similarity)
+        .join(parts, "list")
         .where("NOT (own_part AND part = component) AND size <= others.cap")
         .where(f"others.size <= least(size, {_largest_partner(similarity)})")
         .select(*_PART, "set_id", "n_tiles")
     )
-    read = shares.join(reached.select(*_PART, "n_tiles").distinct(), _PART).select(*_PART, "other_component", "n_tiles")
-    members = postings.join(read, ["list", "other_component"])
+    read = shares.join(reached.groupBy(*_PART).agg(F.max("n_tiles").alias("n_tiles")), _PART)
+    members = postings.join(read.select(*_PART, "other_component", "n_tiles"), ["list", "other_component"])
     return _pairs_in_parts(
         reached.selectExpr(*_PART, "set_id", "explode(sequence(0, n_tiles - 1)) AS tile"),
         members.selectExpr(*_PART, "other_set_id", "pmod(xxhash64(other_set_id), n_tiles) AS tile"),
