@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Iterator, Mapping
-from re import _parser as syntax
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,14 @@ _MOST_TRIGRAMS = 62
 
 
 def trigram_query(pattern: str) -> TrigramQuery | None:
-    """What every match of the pattern, compiled with ``re.ASCII``, must contain; None if no trigram is mandatory."""
+    """What every match of the pattern, compiled with ``re.ASCII``, must contain; None if no trigram is mandatory.
+
+    The pattern is read by the parser inside ``re``, which Python does not promise to keep. Without it the answer is
+    None too, so that every text is scanned.
+    """
+    syntax = getattr(re, "_parser", None)
+    if syntax is None:
+        return None
     alternatives = {needed for needed, _ in _follow(syntax.parse(pattern, re.ASCII), {(frozenset(), b"")})}
     weakest = frozenset(needed for needed in alternatives if not any(other < needed for other in alternatives))
     return None if frozenset() in weakest else weakest

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+from types import SimpleNamespace
 
 import pytest
 
+from ratinglab.llm import trigram_index
 from ratinglab.llm.secret_scan import BASE_RULES, RULES, SecretRule, scan_secrets
 from ratinglab.llm.trigram_index import build_index, find_candidates, trigram_query
 from tests.llm.brute_force import base_secrets
@@ -93,3 +95,11 @@ def test_no_rows_and_no_indexed_rule(spark):
     assert scan_secrets(documents(spark, [])).count() == 0
     [row] = by_id(scan_secrets(documents(spark, ["pin 1234"]), [SecretRule("digits", r"\d{4}")]))
     assert spans(row) == [("digits", 4, 8)]
+
+
+def test_every_text_is_scanned_where_python_offers_no_pattern_parser(spark, monkeypatch):
+    docs = documents(spark, [*FORMATS.values(), "password = madeup123", "nothing here", None])
+    expected = by_id(scan_secrets(docs))
+    monkeypatch.setattr(trigram_index, "re", SimpleNamespace(ASCII=re.ASCII))
+    assert trigram_query("password") is None
+    assert by_id(scan_secrets(docs)) == expected
