@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ratinglab.session import shuffle_partitions
 
 # Spark gives a scan one task per 4 MB at most, so a smaller input leaves cores idle.
 _BYTES_PER_SCAN_TASK = 4 << 20
@@ -12,6 +17,11 @@ _BYTES_PER_SCAN_TASK = 4 << 20
 _FEWEST_BYTES_TO_SPREAD = 1 << 20
 # Up to this, it does no harm if a hot key sends most rows to one task.
 _MOST_BYTES_TO_SPREAD = 32 << 20
+# With both of these on, Spark itself merges small shuffle partitions.
+_MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+_SHUFFLING_STEP = re.compile(r"^[ :+-]*(Aggregate|Deduplicate|Join|RepartitionByExpression|Sort|Window) ", re.MULTILINE)
+# Gathering takes a shuffle, which only pays if it saves most of the files.
+_FEWEST_PARTITIONS_PER_FILE = 4
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -37,3 +47,22 @@ def use_all_cores(df: DataFrame, by: Sequence[str] = ("user_id", "movie_id", "ts
     if _FEWEST_BYTES_TO_SPREAD <= estimated_bytes(df) < min(cores * _BYTES_PER_SCAN_TASK, _MOST_BYTES_TO_SPREAD):
         return df.repartition(cores, *by)
     return df
+
+
+def in_few_files(df: DataFrame) -> DataFrame:
+    """Before a write, gather the shuffle partitions of a table whose inputs are small, unless Spark does that itself.
+
+    A session sized for large tables would otherwise write, commit, list and open thousands of nearly empty files for
+    each small one. The work before keeps its partitions. Each goes to one file as a whole, so its rows stay in order,
+    and computing it again cannot move a row to another file.
+    """
+    spark = df.sparkSession
+    if all(spark.conf.get(name).lower() == "true" for name in _MERGING_SETTINGS):
+        return df
+    plan = df._jdf.queryExecution().analyzed()
+    inputs = plan.collectLeaves()
+    n_bytes = sum(int(str(inputs.apply(number).stats().sizeInBytes())) for number in range(inputs.size()))
+    n_files = max(math.ceil(n_bytes / _BYTES_PER_SCAN_TASK), spark.sparkContext.defaultParallelism)
+    if n_files * _FEWEST_PARTITIONS_PER_FILE <= shuffle_partitions(spark) and _SHUFFLING_STEP.search(plan.toString()):
+        return df.repartitionById(n_files, F.spark_partition_id())
+    return df

@@ -17,6 +17,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from ratinglab.operators.sizing import in_few_files
 from ratinglab.session import concurrently
 from ratinglab.sources.folders import resolve
 
@@ -64,19 +65,15 @@ def materialize(df: DataFrame, **options) -> DataFrame:
 
     Besides cutting the lineage, this gives later joins the table's true size and lets later scans prune columns.
     """
-    spark = df.sparkSession
-    path = f"{_scope.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
-    write_parquet(df, path, **options)
-    stored = spark.read.schema(df.schema).parquet(path)
-    _written[stored] = path
-    return stored
+    return _stored(in_few_files(df), options)
 
 
 def materialize_and_observe(df: DataFrame, *metrics: Column, **options) -> tuple[DataFrame, list]:
     """``materialize``, and the values of some aggregates over the rows, which the write gathers in passing."""
     observation = Observation()
     named = [metric.alias(f"metric_{number}") for number, metric in enumerate(metrics)]
-    stored = materialize(df.observe(observation, *named), **options)
+    # Observed in the writing stage, as only there a task that runs twice is counted once.
+    stored = _stored(in_few_files(df).observe(observation, *named), options)
     values = observation.get
     return stored, [values[f"metric_{number}"] for number in range(len(metrics))]
 
@@ -118,6 +115,15 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), **
     df.write.options(**options).parquet(path, partitionBy=list(partition_by) or None)
 
 
+def _stored(df: DataFrame, options: dict) -> DataFrame:
+    spark = df.sparkSession
+    path = f"{_scope.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    write_parquet(df, path, **options)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _written[stored] = path
+    return stored
+
+
 def _temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="ratinglab-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

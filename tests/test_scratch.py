@@ -8,11 +8,13 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ratinglab.clustering.kmeans import kmeans
 from ratinglab.matrix.svd import iterative_svd
-from ratinglab.sources.scratch import checkpoint, discard, shared_folder
-from tests.support import matrix_of, rows
+from ratinglab.operators.sizing import in_few_files
+from ratinglab.sources.scratch import checkpoint, discard, materialize, materialize_and_observe, shared_folder
+from tests.support import matrix_of, rows, setting
 
 STORE_A_TABLE = """
 from ratinglab.session import build_session
@@ -61,3 +63,19 @@ def test_iterations_keep_only_the_state_that_their_result_needs(spark):
     decomposition = iterative_svd(matrix, 2)
     assert len(checkpoints(spark) - before) == 1
     assert len(decomposition.values) == 2
+
+
+def test_a_small_table_takes_few_files_in_a_session_sized_for_large_ones(spark):
+    def counts(n_rows: int):
+        keys = spark.range(n_rows).groupBy((F.col("id") % 1000).alias("key"))
+        return keys.count().withColumn("partition", F.spark_partition_id())
+
+    small, large = counts(3000), counts(10**9)
+    with setting(spark, "spark.sql.shuffle.partitions", str(5 * (cores := spark.sparkContext.defaultParallelism))):
+        assert in_few_files(small) is small
+        with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+            assert in_few_files(large) is large
+            stored, (observed, [total]) = materialize(small), materialize_and_observe(small, F.sum("count"))
+    assert len(stored.inputFiles()) == len(observed.inputFiles()) == cores and total == 3000
+    assert rows(stored, "key", "count") == rows(observed, "key", "count") == [(key, 3) for key in range(1000)]
+    assert stored.select("partition").distinct().count() > 4 * cores
