@@ -3,6 +3,7 @@
     <folder>/00000002-5f3a9c1e/train/        the tables of one version
     <folder>/00000002-5f3a9c1e/holdout/
     <folder>/_published/00000002-5f3a9c1e    an empty marker, written last
+    <folder>/_compacted/                     runs of appended batches, laid out alike and numbered by their last
 
 Readers only follow markers. A writer that stops half-way therefore leaves the last version in force, and nothing is
 ever overwritten, renamed or deleted. A folder takes one writer at a time.
@@ -22,6 +23,7 @@ from ratinglab.sources import folders
 from ratinglab.sources.scratch import write_parquet
 
 _MARKERS = "_published"
+_COMPACTED = "_compacted"
 
 
 @dataclass(frozen=True)
@@ -77,5 +79,25 @@ def load_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def read_appended(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
     """The rows of one table over all versions, for folders in which each version adds a batch."""
-    paths = [f"{version.path}/{name}" for version in list_versions(spark, folder)]
+    runs, batches = _runs_and_later_batches(spark, folder)
+    paths = [f"{version.path}/{name}" for version in runs + batches]
     return spark.read.schema(schema).parquet(*paths) if paths else local_table(spark, [], schema)
+
+
+def compact_appended(spark: SparkSession, folder: str) -> Version | None:
+    """Copy the batches appended since the last call into one run of well-sized files; None if there are none.
+
+    A stream that runs for months leaves a folder of small files per batch. ``read_appended`` reads the run in their
+    place. This may be called while the stream runs, and the batches stay for readers that have already listed them.
+    """
+    _, batches = _runs_and_later_batches(spark, folder)
+    if not batches:
+        return None
+    paths = {name: [f"{batch.path}/{name}" for batch in batches] for name in batches[-1].names()}
+    tables = {name: spark.read.parquet(*of_table).hint("rebalance") for name, of_table in paths.items()}
+    return save_tables(tables, f"{folder}/{_COMPACTED}", batches[-1].number)
+
+
+def _runs_and_later_batches(spark: SparkSession, folder: str) -> tuple[list[Version], list[Version]]:
+    runs = list_versions(spark, f"{folder}/{_COMPACTED}")
+    return runs, [batch for batch in list_versions(spark, folder) if not runs or batch.number > runs[-1].number]

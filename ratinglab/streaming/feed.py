@@ -136,8 +136,8 @@ def start_user_updates(feed: DataFrame, model: RatingModel, out_dir: str, every:
 
 
 def _added_to_stored(table: KeyedTable, sums: DataFrame) -> DataFrame:
-    """A batch's sums per key, plus those that the table holds for the same keys."""
+    """A batch's sums per key, plus those that the table holds for the same keys; only their buckets are read."""
     sums = materialize(sums)
-    stored = lookup(table.read(), sums.select(*table.keys), table.keys, "left_semi").select(*sums.columns)
+    stored = lookup(table.read(near=sums), sums.select(*table.keys), table.keys, "left_semi").select(*sums.columns)
     added = (F.expr(f"sum({name}) AS {name}") for name in sums.columns if name not in table.keys)
     return sums.union(stored).groupBy(*table.keys).agg(*added)

@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ratinglab.models.additive import fit_model
-from ratinglab.sources import folders, schemas
+from ratinglab.sources import folders, schemas, versions
+from ratinglab.sources.keyed import KeyedTable
 from ratinglab.streaming import archives, feed, requests
 from ratinglab.streaming.batches import read_landing
-from tests.support import SUNDAY, WEEK, frame, rows, setting, zipped
+from tests.support import SUNDAY, WEEK, frame, rows, rows_read, setting, zipped
 
 RECEIVED = datetime(2024, 1, 1, 23, tzinfo=UTC)
 FIRST = [(1, 1, 10, 5.0, SUNDAY, RECEIVED), (2, 9, 10, 3.0, SUNDAY + 50 * WEEK, RECEIVED), (3, 1, 10, 0.0, 5, RECEIVED)]
@@ -126,3 +127,29 @@ def test_each_archive_is_ingested_once_even_an_empty_one(spark, tmp_path, out, m
     good, broken = (True, 2, 1, 3.5, 40, 50), (False, 0, 0, None, None, None)
     assert rows(archives.ingest_report(spark, out)) == [(1, *good), (2, *broken), (3, *good), (4, *broken)]
     assert rows(archives.ingested(spark, out, "rejected_lines"), "line_no", "line") == [(2, "broken")] * 2
+
+
+def test_a_batch_of_few_users_reads_only_their_buckets_of_the_running_sums(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "user_id bigint, n bigint", ["user_id"], n_buckets=16)
+    table.replace(spark.range(16_000, numPartitions=2).selectExpr("id AS user_id", "2L AS n"))
+    batch, added = frame(spark, [(7, 1), (-1, 5)], table.schema), []
+    assert 0 < rows_read(spark, lambda: added.extend(rows(feed._added_to_stored(table, batch)))) < 2500
+    assert added == [(-1, 5), (7, 3)]
+
+
+def test_compaction_between_batches_neither_loses_nor_repeats_events(spark, tmp_path, deliver):
+    out_dir, movies = str(tmp_path / "events"), frame(spark, [], schemas.MOVIES)
+    assert versions.compact_appended(spark, out_dir) is None
+    for events in (FIRST, SECOND):
+        feed.start_cleaning(deliver(events), movies, out_dir).awaitTermination()
+    listed_before = feed.clean_events(spark, out_dir)
+    assert versions.compact_appended(spark, out_dir).number == 1
+    assert versions.compact_appended(spark, out_dir) is None
+    assert len(feed.clean_events(spark, out_dir).inputFiles()) == 1 < len(listed_before.inputFiles())
+    assert rows(feed.clean_events(spark, out_dir)) == rows(listed_before)
+
+    feed.start_cleaning(deliver([FIRST[0], (5, 2, 10, 1.0, SUNDAY, RECEIVED)]), movies, out_dir).awaitTermination()
+    beside_a_run = rows(feed.clean_events(spark, out_dir), "event_id")
+    assert rows(versions.compact_appended(spark, out_dir).read("clean"), "event_id") == [(5,)]
+    assert beside_a_run == rows(feed.clean_events(spark, out_dir), "event_id") == [(1,), (2,), (4,), (5,)]
+    assert rows(feed.invalid_events(spark, out_dir), "event_id") == [(3,)]
