@@ -15,7 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.llm.frames import annotate, records_per_text
-from ratinglab.llm.text import LetterSplitter, SpanHasher, code_points, distinct_values, offsets_of, owners_of
+from ratinglab.llm.text import (
+    LetterSplitter,
+    SpanHasher,
+    code_points,
+    distinct_values,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_starts,
+)
 from ratinglab.llm.training import (
     collect_in_order,
     count_features,
@@ -189,12 +198,25 @@ def _telling_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return features.view(np.uint64)[order], statistics[order]
 
 
+def _sentence_kinds(sentence: np.ndarray, cue: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Number the sentences with equal cues alike, so that a fit weighs the cues of copies and boilerplate only once.
+
+    From occurrences in the order of their sentences: those sentences, the kind of each, and the kinds' (kind, cue).
+    """
+    starts = run_starts(sentence)
+    examples, kinds = distinct_values(np.add.reduceat(mix(cue), starts))
+    sizes = np.diff(starts, append=len(sentence))[examples]
+    own_cues = cue[ranges(starts[examples], sizes)].astype(np.int64)
+    return sentence[starts], kinds.astype(np.int64), owners_of(offsets_of(sizes)), own_cues
+
+
 def _fit_noisy_or(
     sentence: np.ndarray, cue: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, penalty: np.ndarray, iterations: int
 ) -> np.ndarray:
     """The cues' weights followed by the bias, by resilient backpropagation on the documents' log likelihood."""
     # Sentences without a cue all have the same odds, so each document keeps just their number.
-    cued, sentence = np.unique(sentence, return_inverse=True)
+    cued, kind_of_sentence, kind, cue = _sentence_kinds(sentence, cue)
+    n_kinds = kind.max(initial=-1) + 1
     owners = np.searchsorted(offsets, cued, side="right") - 1
     n_plain = np.diff(offsets) - np.bincount(owners, minlength=len(toxic))
     n_cues = len(penalty)
@@ -206,13 +228,14 @@ def _fit_noisy_or(
         if iteration == iterations * 2 // 3:
             # The penalty has chosen the cues. Kept up, it would raise the bias, which long clean texts add up.
             chosen = fitted[cue] > 0
-            sentence, cue, penalty = sentence[chosen], cue[chosen], penalty / 100
-        logits = fitted[-1] + np.bincount(sentence, fitted[cue], len(cued))
-        hazards = np.bincount(owners, np.logaddexp(0, logits), len(toxic)) + n_plain * np.logaddexp(0, fitted[-1])
+            kind, cue, penalty = kind[chosen], cue[chosen], penalty / 100
+        logits = fitted[-1] + np.bincount(kind, fitted[cue], n_kinds)
+        of_cued = np.bincount(owners, np.logaddexp(0, logits)[kind_of_sentence], len(toxic))
+        hazards = of_cued + n_plain * np.logaddexp(0, fitted[-1])
         pull = np.where(toxic, -1 / np.expm1(np.clip(hazards, 1e-12, 50)), 1.0)
-        blame = pull[owners] * sigmoid(logits)
+        blame = np.bincount(kind_of_sentence, pull[owners], n_kinds) * sigmoid(logits)
         bias_gradient = blame.sum() + pull @ n_plain * sigmoid(fitted[-1])
-        direction = np.sign(np.append(np.bincount(cue, blame[sentence], n_cues) + penalty, bias_gradient))
+        direction = np.sign(np.append(np.bincount(cue, blame[kind], n_cues) + penalty, bias_gradient))
         direction[(fitted <= lowest) & (direction > 0)] = 0
         turn = direction * last_direction
         steps = np.clip(steps * np.select([turn > 0, turn < 0], [1.2, 0.5], 1.0), 1e-3, 0.5)

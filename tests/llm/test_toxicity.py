@@ -6,8 +6,10 @@ import math
 import re
 from itertools import pairwise
 
+import numpy as np
 import pytest
 
+from ratinglab.llm import toxicity
 from ratinglab.llm.toxicity import fit_toxicity, score_toxicity
 from ratinglab.llm.training import training_sample
 from tests.llm.brute_force import mixed, span_hash
@@ -93,3 +95,16 @@ def test_the_sample_keeps_its_limits_and_whole_texts(spark):
     sample = rows(training_sample(docs, marks, max_docs=100, max_chars=3000, balanced=True), "label", "text")
     assert [text for _, text in sample] == texts[:30]
     assert sum(label for label, _ in sample) >= 8
+
+
+def test_fitting_equal_sentences_once_gives_the_same_weights(monkeypatch):
+    generator = np.random.default_rng(0)
+    sentence, cue = np.sort(generator.integers(3000, size=2500)), generator.integers(6, size=2500)
+    toxic = (np.bincount(sentence // 10, cue == 0, 300) > 0) ^ (generator.random(300) < 0.1)
+    problem = (sentence, cue, np.arange(0, 3001, 10), toxic, np.full(6, 0.1), 60)
+    assert toxicity._sentence_kinds(sentence, cue)[1].max() < 200
+    shared = toxicity._fit_noisy_or(*problem)
+    cued, numbers = np.unique(sentence, return_inverse=True)
+    monkeypatch.setattr(toxicity, "_sentence_kinds", lambda *_: (cued, np.arange(len(cued)), numbers, cue))
+    np.testing.assert_allclose(shared, toxicity._fit_noisy_or(*problem))
+    assert shared[:-1].argmax() == 0
