@@ -70,7 +70,11 @@ def per_bucket(
 
 def sum_by_key(keys: Columns, values: Columns, sort_key: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Sort the records by ``sort_key`` and add up the values of neighbours with equal keys."""
-    order = np.argsort(sort_key)
+    return sum_in_order(keys, values, np.argsort(sort_key))
+
+
+def sum_in_order(keys: Columns, values: Columns, order: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Take the records in the given order and add up the values of neighbours with equal keys."""
     keys = [key[order] for key in keys]
     firsts = run_starts(*keys)
     return [key[firsts] for key in keys], [np.add.reduceat(value[order], firsts, dtype=np.uint64) for value in values]

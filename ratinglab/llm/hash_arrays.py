@@ -1,14 +1,20 @@
-"""Integer values under 64-bit hashes, kept as sorted arrays in Arrow files that workers map into memory.
+"""Integer values under 64-bit hashes, kept as sorted arrays in a few large files that workers map into memory.
 
 The leading bits of a hash choose a shard, the next ones a slot of the shard's directory, and only the bits after those
 are stored. With 32 stored bits, an absent hash is taken for a present one less than once in 100 million lookups, up to
 about 10^11 entries; with 64, only if the hashes are equal.
+
+A shard is as much as one task can sort, so the shards grow in number with the table. The files do not: each holds a
+run of shards and ends with their layouts. All shards of a file are searched in one pass, so the cost of a lookup
+depends on the number of files alone.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,57 +25,95 @@ from ratinglab.llm.text import distinct_values, offsets_of, run_starts
 from ratinglab.matrix.arrays import mix
 
 _ENTRIES_PER_SLOT = 32
-# Linux allows a process about 65,000 mappings.
-_MOST_MAPPED_SHARDS = 8192
+# By width in bytes.
+_MASKS = np.array([(1 << 8 * width) - 1 for width in range(9)], np.uint64).view(np.int64)
+
+
+class _Layout(NamedTuple):
+    """Where a shard's four arrays begin in its file, in bytes, and how many bytes their numbers take."""
+
+    directory: np.ndarray
+    hashes: np.ndarray
+    codes: np.ndarray
+    values: np.ndarray
+    end: np.ndarray
+    slot_bits: np.ndarray
+    directory_width: np.ndarray
+    code_width: np.ndarray
+    value_width: np.ndarray
+
+
+_N_FIELDS = len(_Layout._fields)
+_IS_PLACE = np.arange(_N_FIELDS) <= _Layout._fields.index("end")
 
 
 @dataclass(frozen=True)
 class HashArrays:
-    """The name and shape of one table of ``2 ** shard_bits`` files."""
+    """The name and shape of one table of ``2 ** shard_bits`` shards, in at most ``2 ** file_bits`` files."""
 
     name: str
     shard_bits: int
     n_values: int
     stored_bits: int = 32
+    file_bits: int = 7
 
     @property
     def n_shards(self) -> int:
         return 1 << self.shard_bits
 
+    @property
+    def n_files(self) -> int:
+        return 1 << min(self.file_bits, self.shard_bits)
+
+    @property
+    def shards_per_file(self) -> int:
+        return self.n_shards // self.n_files
+
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
         """The shard that holds each hash."""
         return _leading(hashes, self.shard_bits)
 
-    def path(self, folder: str, shard: int) -> str:
-        """The file of one shard."""
-        return f"{folder}/{self.name}-{shard:06d}.arrow"
+    def path(self, folder: str, file: int) -> str:
+        """One of the finished files."""
+        return self._path(folder, file * self.shards_per_file, self.shards_per_file)
 
     def write(self, folder: str, shard: int, hashes: np.ndarray, values: Columns) -> None:
-        """Store one shard from its sorted, distinct hashes. Each distinct row of values is stored once."""
+        """Store one shard in a file of its own, from its sorted, distinct hashes. Equal rows share a code."""
         slot_bits = (len(hashes) // _ENTRIES_PER_SLOT).bit_length()
         slot, stored = self.split(hashes, slot_bits)
         distinct, codes = distinct_values(mix(*values))
-        arrays = {
-            "directory": _narrowed(offsets_of(np.bincount(slot, minlength=1 << slot_bits))),
-            "hashes": stored,
-            "codes": _narrowed(codes),
-            "values": _narrowed(np.stack([value[distinct] for value in values], axis=1).ravel()),
-        }
-        batch = pa.record_batch({name: pa.ListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()})
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_file(sink, batch.schema) as writer:
-            writer.write_batch(batch)
-        write_file(self.path(folder, shard), sink.getvalue())
-
-    def split(self, hashes: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
+        rows = np.stack([value[distinct] for value in values], axis=1).ravel()
+        directory, codes, rows = map(_narrowed, (offsets_of(np.bincount(slot, minlength=1 << slot_bits)), codes, rows))
+        # Padded so that the hashes stay aligned, also behind other shards.
+        arrays = [array.tobytes() + bytes(-array.nbytes % 8) for array in (directory, stored, codes, rows)]
+        widths = [array.shape[1] for array in (directory, codes, rows)]
+        layout = np.array([*offsets_of(np.array(list(map(len, arrays)))), slot_bits, *widths], "<i8")
+        write_file(self._path(folder, shard, 1), [*arrays, layout.tobytes()])
+
+    def merge(self, folder: str, file: int) -> None:
+        """Replace the shards that ``write`` stored for this file by the file, holding one at a time; safe to repeat."""
+        if self.shards_per_file == 1:
+            return
+        filesystem, location = fs.FileSystem.from_uri(folder)
+        shards = range(file * self.shards_per_file, (file + 1) * self.shards_per_file)
+        if not filesystem.get_file_info(self.path(location, file)).is_file:
+            write_file(self.path(folder, file), _joined(read_file(self._path(folder, shard, 1)) for shard in shards))
+        for piece in filesystem.get_file_info([self._path(location, shard, 1) for shard in shards]):
+            if piece.is_file:
+                filesystem.delete_file(piece.path)
+
+    def split(self, hashes: np.ndarray, slot_bits: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each hash's slot within its shard, and its stored bits."""
-        rest = hashes << self.shard_bits
+        rest, slot_bits = hashes << self.shard_bits, np.asarray(slot_bits).astype(np.uint64)
         stored = (rest << slot_bits) >> (64 - self.stored_bits)
-        return _leading(rest, slot_bits), stored.astype(f"uint{self.stored_bits}")
+        return _leading(rest, slot_bits), stored.astype(f"<u{self.stored_bits // 8}")
+
+    def _path(self, folder: str, first_shard: int, n_shards: int) -> str:
+        return f"{folder}/{self.name}-{first_shard:06d}-{first_shard + n_shards - 1:06d}.arrays"
 
 
 class MappedArrays:
-    """One task's view of a table. Shards are mapped when first needed, and the workers of a machine share the pages.
+    """One task's view of a table. Files are mapped when first needed, and the workers of a machine share the pages.
 
     A folder that is not mounted cannot be mapped; each shard is then read when needed and not kept.
     """
@@ -77,54 +121,121 @@ class MappedArrays:
     def __init__(self, table: HashArrays, folder: str):
         self._table = table
         self._filesystem, self._folder = fs.FileSystem.from_uri(folder)
-        self._mapped: dict[int, list[np.ndarray]] = {}
+        self._mounted = is_mounted(folder)
+        self._mapped: dict[int, _Shards] = {}
 
     def values_of_shard(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """The distinct rows of values in a shard, and how many entries have each."""
-        _, _, codes, values = self._open(shard)
-        return values.reshape(-1, self._table.n_values), np.bincount(codes)
+        return self._read_shard(shard).tally()
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """One row of values per hash; zeros for a hash that is absent."""
-        distinct, inverse = np.unique(hashes, return_inverse=True)
-        found = np.zeros((len(distinct), self._table.n_values), np.int64)
-        shards = self._table.shard_of(distinct)
-        firsts = run_starts(shards).tolist()
-        for first, end in zip(firsts, [*firsts[1:], len(distinct)]):
-            self._search(int(shards[first]), distinct[first:end], found[first:end])
+        order, ordered = sort_keys(hashes)
+        is_new = np.ones(len(hashes), bool)
+        is_new[1:] = ordered[1:] != ordered[:-1]
+        distinct, inverse = ordered.compress(is_new), np.empty(len(hashes), np.int32)
+        inverse[order] = np.cumsum(is_new, dtype=np.int32) - 1
+        found = np.empty((len(distinct), self._table.n_values), np.int64)
+        open_part, n_shards = (self._map_file, self._table.shards_per_file) if self._mounted else (self._read_shard, 1)
+        parts = self._table.shard_of(distinct) // n_shards
+        starts = run_starts(parts).tolist()
+        for start, end in zip(starts, [*starts[1:], len(distinct)]):
+            found[start:end] = open_part(int(parts[start])).search(distinct[start:end])
         return found.take(inverse, axis=0)
 
-    def _search(self, shard: int, hashes: np.ndarray, found: np.ndarray) -> None:
-        directory, stored, codes, values = self._open(shard)
-        if not len(stored):
-            return
-        slot, wanted = self._table.split(hashes, (len(directory) - 2).bit_length())
-        place, end = directory[slot].astype(np.int64), directory[slot + 1]
-        # One binary search within each slot, all in step.
-        for bit in reversed(range(int((end - place).max()).bit_length())):
-            probe = place + ((1 << bit) - 1)
-            place += ((probe < end) & (stored.take(probe, mode="clip") < wanted)) * (1 << bit)
-        hits = np.flatnonzero((place < end) & (stored.take(place, mode="clip") == wanted))
-        found[hits] = values.reshape(-1, self._table.n_values).take(codes[place[hits]], axis=0)
-
-    def _open(self, shard: int) -> list[np.ndarray]:
-        if shard in self._mapped:
-            return self._mapped[shard]
-        path = self._table.path(self._folder, shard)
-        mounted = isinstance(self._filesystem, fs.LocalFileSystem)
-        with pa.memory_map(path) if mounted else self._filesystem.open_input_file(path) as file:
-            arrays = [column.values.to_numpy() for column in pa.ipc.open_file(file).get_batch(0).columns]
-        if mounted and len(self._mapped) < _MOST_MAPPED_SHARDS:
-            self._mapped[shard] = arrays
-        return arrays
-
-
-def write_file(uri: str, content: bytes | pa.Buffer) -> None:
+    def look_up_repeated(self, hashes: np.ndarray) -> np.ndarray:
+        """``look_up``, faster where most hashes are repeats, as those of a text's words are."""
+        distinct, inverse = distinct_values(hashes)
+        return self.look_up(hashes[distinct]).take(inverse, axis=0)
+
+    def _map_file(self, file: int) -> _Shards:
+        if file not in self._mapped:
+            with pa.memory_map(self._table.path(self._folder, file)) as mapped:
+                self._mapped[file] = _Shards(self._table, mapped.read_buffer(), self._table.shards_per_file)
+        return self._mapped[file]
+
+    def _read_shard(self, shard: int) -> _Shards:
+        file, place = divmod(shard, self._table.shards_per_file)
+        with self._filesystem.open_input_file(self._table.path(self._folder, file)) as stored:
+            layout_at = stored.size() - 8 * _N_FIELDS * (self._table.shards_per_file - place)
+            fields = np.frombuffer(stored.read_at(8 * _N_FIELDS, layout_at), "<i8")
+            layout = _Layout(*fields.tolist())
+            arrays = stored.read_at(layout.end - layout.directory, layout.directory)
+        return _Shards(self._table, arrays + (fields - _IS_PLACE * layout.directory).tobytes(), 1)
+
+
+class _Shards:
+    """A run of shards in one stretch of memory."""
+
+    def __init__(self, table: HashArrays, content: bytes | pa.Buffer, n_shards: int):
+        self._table = table
+        self._layouts = np.frombuffer(content, "<i8")[-n_shards * _N_FIELDS :].reshape(n_shards, _N_FIELDS).T.copy()
+        self._hashes = np.frombuffer(content, f"<u{table.stored_bits // 8}")
+        # Eight bytes from every place, of which a mask keeps as many as a number has.
+        self._windows = np.ndarray(len(content) - 7, "<i8", self._hashes, strides=1)
+
+    def search(self, hashes: np.ndarray) -> np.ndarray:
+        """The values of hashes that belong to these shards."""
+        n_shards = self._layouts.shape[1]
+        shards = self._table.shard_of(hashes) % n_shards if n_shards > 1 else 0
+        layout = _Layout(*self._layouts.take(shards, axis=1))
+        slot, wanted = self._table.split(hashes, layout.slot_bits)
+        first = layout.hashes // self._hashes.itemsize
+        bounds, mask = self._windows[layout.directory + layout.directory_width * slot], _MASKS[layout.directory_width]
+        start, end = first + (bounds & mask), first + (bounds >> 8 * layout.directory_width & mask)
+        # One binary search within each slot, all in step, for the last hash that is not above the wanted one.
+        place, last = start.copy(), np.maximum(end - 1, start)
+        for bit in reversed(range(int((last - start).max()).bit_length())):
+            place += (self._hashes.take(np.minimum(place + (1 << bit), last)) <= wanted).astype(np.int64) << bit
+        place = np.minimum(place, last)
+        present = (start < end) & (self._hashes.take(place) == wanted)
+        return self._values(layout, self._numbers(layout.codes, layout.code_width, place - first) * present, present)
+
+    def tally(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first shard's distinct rows of values, and how many entries have each."""
+        layout = _Layout(*self._layouts[:, 0])
+        n_entries = self._numbers(layout.directory, layout.directory_width, 1 << layout.slot_bits)
+        entries = np.bincount(self._numbers(layout.codes, layout.code_width, np.arange(n_entries)))
+        return self._values(layout, np.arange(len(entries)), True), entries
+
+    def _values(self, layout: _Layout, codes: np.ndarray, present: np.ndarray | bool) -> np.ndarray:
+        cells = codes * self._table.n_values + np.arange(self._table.n_values)[:, None]
+        return (self._numbers(layout.values, layout.value_width, cells) * present).T
+
+    def _numbers(self, start: np.ndarray, width: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        return self._windows[start + width * positions] & _MASKS[width]
+
+
+def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable ``argsort`` of unsigned 64-bit keys, and the keys in that order.
+
+    Each key's last bits make way for its position, so that a plain sort, which is faster, does nearly all the work.
+    """
+    bits, unused = len(keys).bit_length(), 64 - int(keys.max(initial=1)).bit_length()
+    packed = keys << unused >> bits << bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= (1 << bits) - 1
+    order = packed.view(np.int64)
+    ordered = keys.take(order)
+    if np.all(ordered[:-1] <= ordered[1:]):
+        return order, ordered
+    by_last_bits = np.argsort(ordered, kind="stable")
+    return order.take(by_last_bits), ordered.take(by_last_bits)
+
+
+def is_mounted(folder: str) -> bool:
+    """Whether a path names an ordinary folder, whose files can be mapped."""
+    return folder.startswith(("/", "file:"))
+
+
+def write_file(uri: str, parts: Iterable[bytes]) -> None:
     """Write a file under another name and then move it into place, so that a task may fail or run twice."""
     filesystem, path = fs.FileSystem.from_uri(uri)
     unfinished = f"{path}.{uuid.uuid4().hex}.part"
     with filesystem.open_output_stream(unfinished) as file:
-        file.write(content)
+        for part in parts:
+            file.write(part)
     filesystem.move(unfinished, path)
 
 
@@ -135,9 +246,22 @@ def read_file(uri: str) -> bytes:
         return file.read()
 
 
-def _leading(hashes: np.ndarray, bits: int) -> np.ndarray:
+def _joined(shard_files: Iterable[bytes]) -> Iterator[bytes]:
+    """The arrays of each shard in turn, and then all their layouts."""
+    layouts, written = [], 0
+    for content in shard_files:
+        arrays, layout = content[: -8 * _N_FIELDS], np.frombuffer(content[-8 * _N_FIELDS :], "<i8")
+        layouts.append((layout + _IS_PLACE * written).tobytes())
+        written += len(arrays)
+        yield arrays
+    yield b"".join(layouts)
+
+
+def _leading(hashes: np.ndarray, bits: int | np.ndarray) -> np.ndarray:
     return (hashes >> 1 >> (63 - bits)).view(np.int64)
 
 
-def _narrowed(values: np.ndarray) -> np.ndarray:
-    return values.astype(np.min_scalar_type(values.max(initial=0)))
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    """A row of bytes per number, the least significant first, and no more of them than the largest needs."""
+    width = -(-int(numbers.max(initial=0)).bit_length() // 8)
+    return numbers.astype("<u8").view(np.uint8).reshape(len(numbers), 8)[:, :width]

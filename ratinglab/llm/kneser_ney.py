@@ -5,7 +5,8 @@ Tokens are the words between ASCII white space, with A-Z in lower case, and one
 Counting takes one shuffle for the vocabulary and one per order, from the highest down. Every shuffle is keyed by the
 hash of a whole n-gram and is summed before it is sent, so neither a frequent n-gram nor a frequent context fills a
 task. A finished shard is stored as a sorted hash array and passes two things to the order below: each n-gram adds one
-continuation to its suffix, and its count to the statistics of its prefix. Scoring maps the arrays and needs no shuffle.
+continuation to its suffix, and its count to the statistics of its prefix. Each order's shards end up in a fixed number
+of files, which scoring maps, so that it needs no shuffle and no more steps for a larger model.
 """
 
 from __future__ import annotations
@@ -22,18 +23,19 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglab.llm.blocks import BLOCKS, Columns, bucket_count, per_bucket, sum_by_key, to_blocks
+from ratinglab.llm.blocks import BLOCKS, Columns, bucket_count, per_bucket, sum_in_order, to_blocks
 from ratinglab.llm.frames import annotate, whole_text
-from ratinglab.llm.hash_arrays import HashArrays, MappedArrays, read_file, write_file
+from ratinglab.llm.hash_arrays import HashArrays, MappedArrays, is_mounted, read_file, sort_keys, write_file
 from ratinglab.llm.text import offsets_of, ranges, slice_bounds, spaced_words, text_slices
 from ratinglab.matrix.arrays import mix
-from ratinglab.session import shuffle_partitions
 from ratinglab.sources.folders import child_names, create_folder, resolve
 from ratinglab.sources.scratch import new_folder
 
 _SCORES = "n_tokens bigint, n_known bigint, unigram_score double, score double, perplexity double"
-# Large slices let more n-grams be summed before a shuffle, and more lookups share a visit to a shard.
+# Large slices let more n-grams be summed before a shuffle, and more lookups share a visit to a file.
 _SLICE_BYTES = 4 << 20
+# A slice of prose sends the vocabulary fewer words than one for so many bytes.
+_BYTES_PER_DISTINCT_WORD = 32
 # Word numbers: 0 is any unknown word, 1 the mark before a text, and the vocabulary follows.
 _START, _FIRST_WORD = 1, 2
 _END_HASH = 0
@@ -49,6 +51,7 @@ class NgramModel:
 
     folder: str
     order: int
+    file_bits: int
     vocabulary_bits: int
     ngram_bits: int = 0
     n_tokens: int = 0
@@ -59,33 +62,41 @@ class NgramModel:
     @property
     def vocabulary(self) -> HashArrays:
         """Each token's number and plain count."""
-        return HashArrays("vocabulary", self.vocabulary_bits, n_values=2, stored_bits=64)
+        return HashArrays("vocabulary", self.vocabulary_bits, n_values=2, stored_bits=64, file_bits=self.file_bits)
 
     def ngrams(self, n: int) -> HashArrays:
         """The statistics of the n-grams of one order."""
-        return HashArrays(f"{n}-grams", self.ngram_bits, n_values=1 if n == self.order else _N_STATISTICS)
+        n_values = 1 if n == self.order else _N_STATISTICS
+        return HashArrays(f"{n}-grams", self.ngram_bits, n_values, file_bits=self.file_bits)
 
 
-def fit_ngram_model(docs: DataFrame, order: int = 3, folder: str | None = None) -> NgramModel:
+def fit_ngram_model(docs: DataFrame, order: int = 3, folder: str | None = None, max_files: int = 128) -> NgramModel:
     """Count every n-gram of every ``text``, without pruning, and store the model in a new or empty ``folder``.
 
     The folder defaults to one under ``spark.checkpoint.dir``. A null or empty text is one end mark, and repeated rows
     count each time. A model of no rows knows only the unknown word and gives it probability 1.
+
+    The vocabulary and each order take at most ``max_files`` files. Fewer make lookups cheaper; more let more tasks put
+    a very large model together. The scores do not depend on it.
     """
-    if order < 1:
-        raise ValueError("The order must be at least 1.")
+    if order < 1 or max_files < 1:
+        raise ValueError("The order and the number of files must be at least 1.")
     spark = docs.sparkSession
     folder = folder or new_folder(spark, "ngram-model")
     if child_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty.")
     texts = docs.select(whole_text().alias("text"))
-    model = NgramModel(create_folder(spark, folder), order, (shuffle_partitions(spark) - 1).bit_length())
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    vocabulary_bits = (bucket_count(spark, n_bytes // _BYTES_PER_DISTINCT_WORD) - 1).bit_length()
+    model = NgramModel(create_folder(spark, folder), order, max_files.bit_length() - 1, vocabulary_bits)
     n_tokens, n_words = _store_vocabulary(texts, model)
+    _merge_shards(spark, model.folder, [model.vocabulary])
     ngram_bits = (bucket_count(spark, n_tokens) - 1).bit_length()
     model = replace(model, n_tokens=n_tokens, n_words=n_words, ngram_bits=ngram_bits)
     _store_ngrams(texts, model)
+    _merge_shards(spark, model.folder, [model.ngrams(n) for n in range(1, order + 1)])
     model = _with_discounts(spark, model)
-    write_file(f"{model.folder}/model.json", json.dumps(asdict(model)).encode())
+    write_file(f"{model.folder}/model.json", [json.dumps(asdict(model)).encode()])
     return model
 
 
@@ -94,18 +105,19 @@ def load_ngram_model(folder: str) -> NgramModel:
     return NgramModel(**json.loads(read_file(f"{folder}/model.json")) | {"folder": folder})
 
 
-def score_texts(docs: DataFrame, model: NgramModel, pseudo_count: float = 0.1, copy_up_to: int = 0) -> DataFrame:
+def score_texts(docs: DataFrame, model: NgramModel, pseudo_count: float = 0.1, copy_up_to: int = 32 << 30) -> DataFrame:
     """Add each whole text's ``score`` (its log10 probability), ``perplexity``, ``n_tokens`` and ``n_known``.
 
     ``unigram_score`` is the log10 probability under plain token counts raised by ``pseudo_count``, as a yardstick.
-    A null or empty text is one end mark, and repeated rows get equal scores.
+    A null or empty text is one end mark, repeated rows get equal scores, and no rows give no rows.
 
-    Workers map the arrays where they lie, which needs a mounted folder. For a model on HDFS or an object store, set
-    ``copy_up_to``: one of at most so many bytes is fetched once by each executor and mapped from there.
+    Workers map the arrays of a mounted folder where they lie. A model on HDFS or an object store is handed out by Spark
+    like a job's other files, once per executor, and mapped from there, if it has at most ``copy_up_to`` bytes. A larger
+    one is read shard by shard for every slice of text, which is far slower; better mount its folder.
     """
     spark = docs.sparkSession
     filesystem, location = resolve(spark, model.folder)
-    copied = copy_up_to > 0 and filesystem.getContentSummary(location).getLength() <= copy_up_to
+    copied = not is_mounted(model.folder) and filesystem.getContentSummary(location).getLength() <= copy_up_to
     if copied:
         spark.sparkContext.addFile(model.folder, recursive=True)
 
@@ -145,7 +157,7 @@ def _store_vocabulary(texts: DataFrame, model: NgramModel) -> tuple[int, int]:
             yield to_blocks(table.shard_of(hashes), [hashes, counts])
 
     def store(shard: int, columns: Columns) -> pa.RecordBatch:
-        (hashes,), (counts,) = sum_by_key(columns[:1], columns[1:], columns[0])
+        (hashes,), (counts,) = sum_in_order(columns[:1], columns[1:], sort_keys(columns[0])[0])
         # Frequent words get small numbers, which keeps the shuffles of n-grams small.
         ranks = np.empty(len(hashes), np.uint64)
         ranks[np.argsort(~counts, kind="stable")] = np.arange(len(hashes))
@@ -161,7 +173,7 @@ def _store_ngrams(texts: DataFrame, model: NgramModel) -> None:
         vocabulary = MappedArrays(model.vocabulary, model.folder)
         for batch in text_slices(batches, _SLICE_BYTES):
             hashes, offsets = _tokens(batch["text"])
-            padded, places = _padded(vocabulary.look_up(hashes)[:, 0], offsets, model.order)
+            padded, places = _padded(vocabulary.look_up_repeated(hashes)[:, 0], offsets, model.order)
             words = [padded[places - back] for back in reversed(range(model.order))]
             yield _summed_blocks(model, words, [np.ones(len(places), bool)])
 
@@ -173,13 +185,13 @@ def _store_ngrams(texts: DataFrame, model: NgramModel) -> None:
 
 
 def _summed_blocks(model: NgramModel, words: Columns, values: Columns) -> pa.RecordBatch:
-    words, values = sum_by_key(words, values, sort_key=words[0] << 32 | mix(*words) >> 32)
+    words, values = sum_in_order(words, values, sort_keys(words[0] << 20 | mix(*words) >> 44)[0])
     return to_blocks(model.ngrams(len(words)).shard_of(mix(*words)), [*words, *values])
 
 
 def _finish_shard(model: NgramModel, n: int, shard: int, columns: Columns) -> pa.RecordBatch:
     """Store one shard of n-grams, and return what they add to their suffixes and prefixes."""
-    words, values = sum_by_key(columns[:n], columns[n:], mix(*columns[:n]))
+    words, values = sum_in_order(columns[:n], columns[n:], sort_keys(mix(*columns[:n]))[0])
     if n == 1:
         model.ngrams(n).write(model.folder, shard, mix(*words), values)
         return to_blocks(words[0][:0], [words[0][:0]])
@@ -194,6 +206,21 @@ def _finish_shard(model: NgramModel, n: int, shard: int, columns: Columns) -> pa
     return pa.concat_batches([suffixes, _summed_blocks(model, [word[real] for word in words[:-1]], as_context)])
 
 
+def _merge_shards(spark: SparkSession, folder: str, tables: list[HashArrays]) -> None:
+    """Put together the files that hold more than one shard, a task for each."""
+    files = [(table, file) for table in tables if table.shards_per_file > 1 for file in range(table.n_files)]
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for table, file in (files[number] for number in batch["id"].to_pylist()):
+                table.merge(folder, file)
+            yield batch
+
+    if files:
+        merged = spark.range(len(files), numPartitions=len(files)).mapInArrow(merge, "id bigint")
+        merged.write.format("noop").mode("append").save()
+
+
 def _with_discounts(spark: SparkSession, model: NgramModel) -> NgramModel:
     """Estimate each order's discounts from how many of its n-grams have a count of 1, 2, 3 and 4."""
 
@@ -224,12 +251,13 @@ def _discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[flo
 
 def _score(model: NgramModel, tables: list[MappedArrays], pseudo_count: float, texts: pa.Array) -> list[np.ndarray]:
     hashes, offsets = _tokens(texts)
-    numbers, plain_counts = tables[0].look_up(hashes).T
+    numbers, plain_counts = tables[0].look_up_repeated(hashes).T
     padded, places = _padded(numbers, offsets, model.order)
     probability = np.full(len(places), 1 / (model.n_words + 1))
     context = np.array([model.empty_context])
     for n, discounts in enumerate(model.discounts, start=1):
-        statistics = tables[n].look_up(mix(*(np.roll(padded, back) for back in reversed(range(n)))))
+        look_up = tables[n].look_up_repeated if n == 1 else tables[n].look_up
+        statistics = look_up(mix(*(np.roll(padded, back) for back in reversed(range(n)))))
         count, total = statistics[places, 0], context[:, 0]
         discounted = count - np.array([0, *discounts])[np.minimum(count, 3)]
         freed = sum(discount * context[:, column] for column, discount in enumerate(discounts, start=1))
