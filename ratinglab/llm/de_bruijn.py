@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.llm.frames import whole_text
-from ratinglab.llm.text import (
-    binary_column,
-    byte_words,
-    offsets_of,
-    owners_of,
-    ranges,
-    run_starts,
-    text_slices,
-    utf8_bytes,
-)
+from ratinglab.llm.gram_sort import GRAMS_PER_BATCH, reduce_sorted_grams
+from ratinglab.llm.text import binary_column, byte_words, offsets_of, owners_of, ranges, run_starts, utf8_bytes
 from ratinglab.sources.scratch import discard, materialize, materialize_and_observe
 
 # The characters that end a piece of text, which no phrase crosses, and those that only separate words.
@@ -40,11 +33,6 @@ _BREAKS = b".,;:!?\n\v\f\r"
 _BLANKS = b" \t"
 _NO_LANGUAGE = "und"
 
-# A gram is a language's label and some words, each followed by a space, so that it sorts just before its extensions.
-_GRAMS = "gram binary, count bigint"
-_SUMMED_BYTES = 4 << 20
-_GRAMS_PER_BATCH = 1 << 16
-
 
 @dataclass(frozen=True)
 class PhraseGraph:
@@ -82,16 +70,12 @@ def build_phrase_graph(docs: DataFrame, order: int = 5, min_count: int = 100) ->
     if order < 2 or min_count < 1:
         raise ValueError("An edge needs at least two words, and a phrase at least one occurrence.")
 
-    def count_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, _SUMMED_BYTES):
-            yield from _edges_and_ends(batch["label"], batch["text"], order)
-
-    def add_flows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_flows(batch["gram"], batch["count"].to_numpy(), order, min_count) for batch in batches)
-
     label = F.url_encode(F.coalesce(F.col("lang").cast("string"), F.lit(_NO_LANGUAGE))).cast("binary")
-    edges = docs.select(label.alias("label"), whole_text().alias("text")).mapInArrow(count_edges, _GRAMS)
-    flows = edges.repartitionByRange("gram").sortWithinPartitions("gram").mapInArrow(add_flows, _GRAMS)
+    flows = reduce_sorted_grams(
+        docs.select(label.alias("label"), whole_text().alias("text")),
+        partial(_edges_and_ends, order=order),
+        partial(_flows, order=order, min_count=min_count),
+    )
     frequent = flows.groupBy("gram").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
     counts = frequent.selectExpr("split(string(gram), ' ') AS parts", "count").selectExpr(
         "url_decode(parts[0]) AS lang",
@@ -103,7 +87,10 @@ def build_phrase_graph(docs: DataFrame, order: int = 5, min_count: int = 100) ->
 
 
 def _edges_and_ends(labels: pa.Array, texts: pa.Array, order: int) -> Iterator[pa.RecordBatch]:
-    """The distinct grams of ``order`` words, and the shorter ones that end a piece, sorted and with their counts."""
+    """The distinct grams of ``order`` words, and the shorter ones that end a piece, sorted and with their counts.
+
+    A gram is a language's label and some words, each followed by a space, so that it sorts just before its extensions.
+    """
     words, spellings = byte_words(pc.ascii_lower(texts), _BREAKS + _BLANKS)
     pieces = np.searchsorted(np.flatnonzero(np.isin(np.arange(256), list(_BREAKS))[words.codes]), words.starts)
     room = np.cumsum(np.bincount(pieces))[pieces] - np.arange(len(pieces))
@@ -118,8 +105,8 @@ def _edges_and_ends(labels: pa.Array, texts: pa.Array, order: int) -> Iterator[p
     by_key = np.argsort(keys)
     firsts = run_starts(keys[by_key])
     places, counts = by_key[firsts], np.diff(firsts, append=len(keys))
-    for first in range(0, len(places), _GRAMS_PER_BATCH):
-        some = slice(first, first + _GRAMS_PER_BATCH)
+    for first in range(0, len(places), GRAMS_PER_BATCH):
+        some = slice(first, first + GRAMS_PER_BATCH)
         spelled = (vocabulary.take(column[places[some]]) for column, vocabulary in columns)
         yield pa.record_batch({"gram": pc.binary_join_element_wise(*spelled, b""), "count": counts[some]})
 
