@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ratinglab.functions.numeric import dot_product
 from ratinglab.matrix.krylov import each_vector, remaining_error
+from ratinglab.matrix.projection import project_rows
 from ratinglab.matrix.sparse import SparseMatrix
 from ratinglab.matrix.svd import GramSvd, IterativeSvd, gram_svd, iterative_svd, spectrum
 from ratinglab.models.cohorts import worst_keys
@@ -154,8 +155,7 @@ def compression(matrix: SparseMatrix, rank: int) -> DataFrame:
 
 def correct_with_factors(rows: DataFrame, factors: Version, base: str = "base") -> DataFrame:
     """Like ``Correction.apply``, for any pairs, from saved factors. Vectors are joined to distinct pairs only."""
-    values = [row.singular_value for row in sorted(factors.read("singular_values").collect())]
-    scaled = F.zip_with("factors", F.lit(np.array(values)), lambda factor, value: factor * value)
+    scaled = F.zip_with("factors", F.lit(_singular_values(factors)), lambda factor, value: factor * value)
     movies = factors.read("movie_factors").select(F.col("id").alias("movie_id"), scaled.alias("scaled"))
     users = factors.read("user_factors").toDF("user_id", "factors")
     asked = materialize(rows.select(*PAIR).dropna().distinct())
@@ -164,6 +164,36 @@ def correct_with_factors(rows: DataFrame, factors: Version, base: str = "base")
     return _subtract(rows, materialize(pairs.select(*PAIR, dot_product("factors", "scaled").alias("estimate"))), base)
 
 
+def fold_in(cells: DataFrame, factors: Version) -> DataFrame:
+    """Factors for the users of some ``residual_cells``, by projecting their rows on the saved movie factors.
+
+    This is folding in (Berry, Dumais and O'Brien 1995): an unchanged row gets its saved factors back. Per user it gives
+    user_id, n_cells, the ``n_known`` ones whose movie has factors, the row's ``energy_share`` that the factors keep,
+    null for a row of zeros, and the ``factors``. Falling shares show that it is time to decompose again.
+    """
+    values = _singular_values(factors)
+    unscaled = F.zip_with("products", F.lit(values), lambda dot, value: F.nvl(F.try_divide(dot, value), F.lit(0.0)))
+    return project_rows(residual_matrix(cells), factors.read("movie_factors"), len(values)).select(
+        F.col("id").alias("user_id"),
+        "n_cells",
+        "n_known",
+        F.try_divide(dot_product("products", "products"), "energy").alias("energy_share"),
+        unscaled.alias("factors"),
+    )
+
+
+def with_folded_users(factors: Version, folded: DataFrame) -> dict[str, DataFrame]:
+    """The saved ``factor_tables``, with the users of ``fold_in`` added or put in place of their earlier factors."""
+    tables = {name: factors.read(name) for name in factors.names()}
+    saved = tables["user_factors"]
+    fresh = folded.select(F.col("user_id").alias("id"), F.col("factors").cast(saved.schema["factors"].dataType))
+    return tables | {"user_factors": lookup(saved, materialize(fresh.select("id")), "id", "left_anti").union(fresh)}
+
+
+def _singular_values(factors: Version) -> np.ndarray:
+    return np.array([row.singular_value for row in sorted(factors.read("singular_values").collect())])
+
+
 def _subtract(rows: DataFrame, estimates: DataFrame, base: str) -> DataFrame:
     corrected = ("estimate IS NOT NULL AS in_block", f"{base} - nvl(estimate, 0) AS prediction")
     return lookup(rows, estimates, PAIR).selectExpr(*rows.columns, *corrected)

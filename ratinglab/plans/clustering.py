@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratinglab import studies
 from ratinglab.clustering import linkage, profile
+from ratinglab.clustering.assignment import nearest_centroids
 from ratinglab.clustering.divisive import divisive_tree
 from ratinglab.clustering.kmeans import GROUPS, cluster_both_axes, kmeans
 from ratinglab.functions.numeric import clamp, round_off_noise, round_to_step
@@ -19,9 +20,12 @@ from ratinglab.models.forest import Forest, fit_numeric_forest
 from ratinglab.operators.distributions import box_stats
 from ratinglab.operators.joins import lookup
 from ratinglab.plans.common import (
+    cells_of_feed_users,
     fitted_model,
+    folder_for_model,
     full_matrix,
     output_folder,
+    saved_model,
     scored_splits,
     scored_train,
     stored_residuals,
@@ -97,6 +101,29 @@ def kmeans_user_groups(spark: SparkSession, data_dir: str, out_dir: str | None =
     return grouping.assignments.toDF("user_id", "user_group", "group_size", "distance")
 
 
+def feed_user_groups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Move the feed's new and active users to the nearest of the 20 saved groups; all others stay where they are."""
+    out_dir = output_folder(spark, out_dir)
+    model = saved_model(spark, data_dir, f"{out_dir}/model")
+    folder = folder_for_model(spark, out_dir, "user_groups")
+    if not list_versions(spark, folder):
+        cells = low_rank.residual_cells(scoring.residuals(read_train(spark, data_dir), model))
+        matrix = low_rank.residual_matrix(cells)
+        members = kmeans(matrix, GROUPS).assignments
+        save_tables({"members": members, "centroids": profile.centroids(matrix, members)}, folder)
+    saved = latest_version(spark, folder)
+    active = low_rank.residual_matrix(cells_of_feed_users(spark, data_dir, model))
+    placed = nearest_centroids(active, saved.read("centroids")).withColumn("in_feed", F.lit(True))
+    before = saved.read("members").selectExpr("id", "group AS previous_group", "distance AS previous_distance")
+    return before.join(placed, "id", "full").selectExpr(
+        "id AS user_id",
+        "in_feed IS NOT NULL AS in_feed",
+        "previous_group",
+        "nvl(group, previous_group) AS user_group",
+        "nvl(distance, previous_distance) AS distance",
+    )
+
+
 def kmeans_movie_groups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Put all movies into 20 groups by their residuals, show the spread left in each, and save the starts' costs."""
     scored = stored_residuals(spark, data_dir)

@@ -9,11 +9,12 @@ from ratinglab.models import low_rank
 from ratinglab.models.additive import RatingModel, fit_model
 from ratinglab.models.scoring import predict_stages, residuals
 from ratinglab.models.storage import load_model, save_model
+from ratinglab.operators.joins import lookup
 from ratinglab.sources.archives import export_archives
 from ratinglab.sources.schemas import PAIR, RATING_COLUMNS
 from ratinglab.sources.scratch import materialize, materialize_all, new_folder
-from ratinglab.sources.tables import read_holdout, read_movies, read_table, read_train
-from ratinglab.sources.versions import list_versions
+from ratinglab.sources.tables import read_feed, read_holdout, read_movies, read_table, read_train
+from ratinglab.sources.versions import latest_version, list_versions
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -34,6 +35,19 @@ def saved_model(spark: SparkSession, data_dir: str, model_dir: str, genres: bool
     return load_model(spark, model_dir)
 
 
+def folder_for_model(spark: SparkSession, out_dir: str, name: str) -> str:
+    """Where tables lie that describe the errors of the latest model under ``out_dir``; a newer model gets its own."""
+    return f"{out_dir}/{name}/model-{latest_version(spark, f'{out_dir}/model').number}"
+
+
+def cells_of_feed_users(spark: SparkSession, data_dir: str, model: RatingModel) -> DataFrame:
+    """The whole residual rows of the users who occur in the feed: their training ratings and their new ones."""
+    errors = predict_stages(read_feed(spark, data_dir), model).selectExpr(*PAIR, "pred_genre - rating AS residual")
+    new = materialize(errors)
+    earlier = lookup(read_train(spark, data_dir), materialize(new.select("user_id").distinct()), "user_id", "left_semi")
+    return low_rank.residual_cells(new.union(residuals(earlier, model).select(*new.columns)))
+
+
 def scored_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training ratings with the model's predictions and residuals."""
     return residuals(read_train(spark, data_dir), fitted_model(spark, data_dir))

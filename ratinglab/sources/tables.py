@@ -23,6 +23,12 @@ def read_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "holdout_ratings").where(is_valid_rating())
 
 
+def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid ratings of the feed, each event once however often it was delivered."""
+    events = read_table(spark, data_dir, "rating_feed").where(is_valid_rating())
+    return events.select("event_id", *schemas.RATING_COLUMNS).distinct().drop("event_id")
+
+
 def read_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movie catalogue."""
     return read_table(spark, data_dir, "movies")

@@ -83,6 +83,14 @@ class Truth:
     def matrix(self) -> pd.DataFrame:
         return dense(pa.table(self.train))
 
+    @cached_property
+    def feed_user_ratings(self) -> pd.DataFrame:
+        """The residuals of the feed, and those of its users' training ratings."""
+        events = f"(SELECT {', '.join(RATING)} FROM (SELECT DISTINCT ON (event_id) * FROM rating_feed))"
+        feed = self.sql(modelling_sql.HOLDOUT_PREDICTIONS.replace("holdout_ratings", events))
+        earlier = self.train[self.train.user_id.isin(feed.user_id)]
+        return pd.concat([earlier, feed.assign(residual=feed.pred_genre - feed.rating)])[[*PAIR, "residual"]]
+
     @cached_property
     def block_cells(self) -> pd.DataFrame:
         return self.sql(factorisation_sql.WORST_RESIDUAL_BLOCK)[[*PAIR, "residual"]]
@@ -476,6 +484,19 @@ def user_groups(result, truth):
     assert_grouping(result, truth.matrix, "user", 20)
 
 
+@checks(clustering.feed_user_groups)
+def feed_users_at_their_nearest_means(result, truth):
+    result, active = result.set_index("user_id").sort_index(), dense(pa.table(truth.feed_user_ratings))
+    assert list(result.index[result.in_feed]) == list(active.index) and len(active)
+    assert list(result.index[result.previous_group.notna()]) == list(truth.matrix.index)
+    assert (result.user_group == result.previous_group)[~result.in_feed].all()
+    current = active.combine_first(truth.matrix).fillna(0.0)
+    means = truth.matrix.groupby(result.previous_group).mean().reindex(columns=current.columns, fill_value=0.0)
+    distances = distances_between(current.values, means.values)
+    assert_allclose(result.distance, distances[np.arange(len(result)), result.user_group - 1], atol=1e-6)
+    assert_allclose(result.distance[result.in_feed], distances[result.in_feed].min(axis=1), atol=1e-6)
+
+
 @checks(clustering.kmeans_movie_groups)
 def movie_groups(result, truth):
     result = assert_grouping(result, truth.matrix.T, "movie", 20)
@@ -651,6 +672,20 @@ def requests_corrected_from_the_whole_matrix(result, truth):
     assert_allclose(result.prediction, result.base - result.correction, atol=1e-12)
 
 
+@checks(factorisation.feed_user_factors)
+def feed_users_projected_on_the_movie_factors(result, truth):
+    result, active = result.set_index("user_id").sort_index(), dense(pa.table(truth.feed_user_ratings))
+    assert list(result.index) == list(active.index) and len(active)
+    assert (result.is_new != result.index.isin(truth.matrix.index)).all()
+    cells = truth.feed_user_ratings.drop_duplicates(PAIR, ignore_index=True)
+    known = cells.movie_id.isin(truth.matrix.columns).groupby(cells.user_id)
+    assert list(result.n_cells) == list(known.size()) and list(result.n_known) == list(known.sum())
+    _, values, basis = np.linalg.svd(truth.matrix.values, full_matrices=False)
+    kept = active.reindex(columns=truth.matrix.columns, fill_value=0.0) @ basis[values > 1e-3 * values[0]][:500].T
+    energies, expected = (active**2).sum(axis=1), (kept**2).sum(axis=1)
+    assert rms(result.energy_share.fillna(0) * energies - expected) < 0.03 * rms(expected)
+
+
 def five_stages(truth: Truth) -> pd.DataFrame:
     """The holdout's predictions, one column per stage."""
     stages = truth.holdout[["pred_mean", "pred_time", "pred_bias", "base"]]
