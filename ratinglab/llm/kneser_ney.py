@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ratinglab.llm.blocks import BLOCKS, Columns, bucket_count, per_bucket, sum_in_order, to_blocks
 from ratinglab.llm.frames import annotate, whole_text
 from ratinglab.llm.hash_arrays import HashArrays, MappedArrays, is_mounted, read_file, sort_keys, write_file
-from ratinglab.llm.text import offsets_of, ranges, slice_bounds, spaced_words, text_slices
+from ratinglab.llm.text import distinct_values, offsets_of, ranges, slice_bounds, spaced_words, text_slices
 from ratinglab.matrix.arrays import mix
 from ratinglab.sources.folders import child_names, create_folder, resolve
 from ratinglab.sources.scratch import new_folder
@@ -251,22 +251,29 @@ def _discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[flo
 
 def _score(model: NgramModel, tables: list[MappedArrays], pseudo_count: float, texts: pa.Array) -> list[np.ndarray]:
     hashes, offsets = _tokens(texts)
-    numbers, plain_counts = tables[0].look_up_repeated(hashes).T
-    padded, places = _padded(numbers, offsets, model.order)
-    probability = np.full(len(places), 1 / (model.n_words + 1))
-    context = np.array([model.empty_context])
-    for n, discounts in enumerate(model.discounts, start=1):
-        look_up = tables[n].look_up_repeated if n == 1 else tables[n].look_up
-        statistics = look_up(mix(*(np.roll(padded, back) for back in reversed(range(n)))))
-        count, total = statistics[places, 0], context[:, 0]
-        discounted = count - np.array([0, *discounts])[np.minimum(count, 3)]
-        freed = sum(discount * context[:, column] for column, discount in enumerate(discounts, start=1))
-        probability = np.where(total > 0, (discounted + freed * probability) / np.maximum(total, 1), probability)
+    # What depends on one word alone is worked out once for each distinct word, followed by the start mark.
+    distinct, kinds = distinct_values(hashes)
+    numbers, plain_counts = tables[0].look_up(hashes[distinct]).T
+    statistics, context = tables[1].look_up(mix(np.append(numbers, _START))), np.array([model.empty_context])
+    probability = _interpolated(statistics[:, 0], context, model.discounts[0], 1 / (model.n_words + 1)).take(kinds)
+    before = np.roll(kinds, 1)
+    before[offsets[:-1]] = len(distinct)
+    padded, places = _padded(numbers.take(kinds), offsets, model.order)
+    for n, discounts in enumerate(model.discounts[1:], start=2):
         # The n-gram that ends just before a token is its context in the next order.
-        context = statistics.take(places - 1, axis=0)[:, 1:]
+        context, before = statistics.take(before, axis=0)[:, 1:], places - n
+        statistics = tables[n].look_up(mix(*(padded[skip : len(padded) - n + 1 + skip] for skip in range(n))))
+        probability = _interpolated(statistics[before + 1, 0], context, discounts, probability)
     unigram = (plain_counts + pseudo_count) / (model.n_tokens + pseudo_count * (model.n_words + 1))
     n_known, unigram_score, score = (
         np.add.reduceat(values, offsets[:-1])
-        for values in (np.minimum(plain_counts, 1), np.log10(unigram), np.log10(probability))
+        for values in (np.minimum(plain_counts, 1).take(kinds), np.log10(unigram).take(kinds), np.log10(probability))
     )
     return [np.diff(offsets), n_known, unigram_score, score, 10 ** (-score / np.diff(offsets))]
+
+
+def _interpolated(count: np.ndarray, context: np.ndarray, discounts: tuple, lower: np.ndarray | float) -> np.ndarray:
+    """The probabilities at one order, from its counts, their contexts' statistics and the ``lower`` order's."""
+    total, discounted = context[:, 0], count - np.array([0, *discounts])[np.minimum(count, 3)]
+    freed = sum(discount * context[:, column] for column, discount in enumerate(discounts, start=1))
+    return np.where(total > 0, (discounted + freed * lower) / np.maximum(total, 1), lower)
