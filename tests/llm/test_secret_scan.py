@@ -86,7 +86,7 @@ def test_known_formats_are_found_and_overlaps_share_a_mask(spark):
     texts = [*(f"é {secret} end" for secret in FORMATS.values()), f'😀 token = "{"0f" * 20}" end', "a clean token", None]
     found = by_id(scan_secrets(documents(spark, texts)))
     assert [spans(row)[0][0] for row in found[: len(FORMATS)]] == list(FORMATS)
-    assert spans(found[-3]) == [("assign", 11, 51), ("hex", 11, 51)]
+    assert spans(found[-3]) == [("assign", 2, 51), ("hex", 11, 51)]
     assert [row["redacted"] for row in found[-3:]] == ['😀 token = "<secret removed>" end', None, None]
     assert not any(rule.find(row["redacted"] or "") for row in found for rule in RULES)
 
@@ -103,3 +103,9 @@ def test_every_text_is_scanned_where_python_offers_no_pattern_parser(spark, monk
     monkeypatch.setattr(trigram_index, "re", SimpleNamespace(ASCII=re.ASCII))
     assert trigram_query("password") is None
     assert by_id(scan_secrets(docs)) == expected
+
+
+def test_an_assignment_is_reported_from_its_name_and_only_its_value_is_masked(spark):
+    [row] = by_id(scan_secrets(documents(spark, ["é PassWD: 'madeup' token=short"])))
+    assert spans(row) == [("assign", 2, 17)]
+    assert row["redacted"] == "é PassWD: '<secret removed>' token=short"
