@@ -152,3 +152,25 @@ def test_groups_are_tight_and_cannot_be_joined(spark, diameter):
     groups = linkage.groups_within(matrix_of(spark, SCATTERED), diameter).toPandas()
     assert groups.cluster_id.nunique() > 1
     assert_tight_and_maximal(groups, distances_between(SCATTERED, SCATTERED), diameter)
+
+
+def test_starts_that_take_turns_give_the_same_groups_and_store_only_their_moves(spark, monkeypatch):
+    values = np.repeat(5 * np.eye(6), 4, axis=0) + np.random.default_rng(2).normal(size=(24, 6)) / 10
+    matrix, stored_bytes, store = matrix_of(spark, values), [], kmeans.checkpoint
+    blocked = BlockedMatrix.build(matrix, 8, 8)
+
+    def weigh(state):
+        stored = store(state)
+        stored_bytes.append(stored.where("name = 'changes'").selectExpr("sum(length(data))").first()[0])
+        return stored
+
+    with blocked.kept_in_place():
+        together = kmeans.kmeans(blocked, 4, starts=3)
+        monkeypatch.setattr(kmeans, "checkpoint", weigh)
+        for name, small in (("_MOST_SUMS_AT_A_TIME", 1), ("_FEWEST_NUMBERS_TO_MERGE", 1), ("_MOST_GROWTH", 1.5)):
+            monkeypatch.setattr(kmeans, name, small)
+        in_turns = kmeans.kmeans(blocked, 4, starts=3)
+    assert_allclose(rows(in_turns.costs), rows(together.costs))
+    assert_allclose(rows(in_turns.assignments), rows(together.assignments), atol=1e-9)
+    # The cells of one start's four seeds at 12 bytes each, and no copy of them for each block.
+    assert stored_bytes[0] == 4 * 6 * 12

@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 import subprocess
 import sys
+import time
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -79,3 +80,19 @@ def test_a_small_table_takes_few_files_in_a_session_sized_for_large_ones(spark):
     assert len(stored.inputFiles()) == len(observed.inputFiles()) == cores and total == 3000
     assert rows(stored, "key", "count") == rows(observed, "key", "count") == [(key, 3) for key in range(1000)]
     assert stored.select("partition").distinct().count() > 4 * cores
+
+
+@pytest.mark.parametrize("store", [materialize, checkpoint])
+def test_a_stored_table_leaves_no_shuffle_files(spark, store):
+    folders = [str(path) for path in spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
+
+    def shuffle_files() -> set[str]:
+        return {name for folder in folders for *_, names in os.walk(folder) for name in names if "shuffle_" in name}
+
+    before, shuffled = shuffle_files(), spark.range(1000).repartition(3, "id")
+    stored, deadline = store(shuffled), time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - before
+    assert stored.count() == 1000
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
