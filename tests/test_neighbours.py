@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from ratinglab.matrix import neighbours
 from ratinglab.matrix.neighbours import similar_columns
 from ratinglab.models.neighbourhood import correct_with_neighbours
 from ratinglab.plans import modelling, modelling_sql
@@ -86,3 +87,14 @@ def test_the_job_saves_its_lists(spark, tmp_path):
     saved = load_tables(spark, str(tmp_path))["similar_movies"].toArrow()
     assert saved.num_rows > 1000
     assert_same_table(saved, run_sql(modelling_sql.SIMILAR_MOVIES, data_folder("sf0.01")))
+
+
+def test_many_tiles_are_worked_off_in_waves(spark, monkeypatch):
+    random, waves, keep_best = np.random.default_rng(5), [], neighbours.top_rows_per_group
+    values, listed = random.normal(size=(50, 60)), random.random((50, 60)) < 0.3
+    n_blocks = 4 + int(np.sqrt(6 * spark.sparkContext.defaultParallelism))
+    monkeypatch.setattr(neighbours, "_MOST_CELLS_PER_BLOCK", int(listed.sum()) // n_blocks)
+    monkeypatch.setattr(neighbours, "_CELLS_PER_BUNDLE", 300)
+    monkeypatch.setattr(neighbours, "top_rows_per_group", lambda *given: waves.append(given) or keep_best(*given))
+    assert rows(similar_columns(cells_of(spark, values, listed))) == brute_force(values, listed, 10, 5)
+    assert len(waves) > 1
