@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratinglab.functions.genres import SEPARATOR, genre_list, genre_pieces
 from ratinglab.operators.joins import lookup
+from ratinglab.operators.sizing import in_bounded_tasks
 
 # The four genres that the profile and the pivot report on.
 MAIN_GENRES = ("Drama", "Comedy", "Thriller", "Romance")
@@ -18,15 +19,20 @@ def attach_catalogue(df: DataFrame, movies: DataFrame, *columns: str) -> DataFra
     return lookup(df, movies.select("movie_id", *columns), "movie_id").select(*df.columns, *columns)
 
 
-def fan_out_genres(df: DataFrame, movies: DataFrame, keep_without: bool = False) -> DataFrame:
+def fan_out_genres(
+    df: DataFrame, movies: DataFrame, keep_without: bool = False, together: str | None = None
+) -> DataFrame:
     """Repeat each row once per ``genre`` of its movie.
 
     Rows whose movie has no genre are dropped, or kept under the genre '' with ``keep_without``. The genres travel
-    through the join as one array, so the fan-out happens after any shuffle.
+    through the join as one array, so the fan-out happens after any shuffle. Rows that agree in the column
+    ``together``, which must have no hot value, are first brought into one task.
     """
     lists = movies.select("movie_id", genre_list().alias("_genres"))
     explode = F.explode_outer if keep_without else F.explode
-    fanned = lookup(df, lists, "movie_id").select(*df.columns, explode("_genres").alias("genre"))
+    joined = lookup(df, lists, "movie_id")
+    joined = in_bounded_tasks(joined, together) if together else joined
+    fanned = joined.select(*df.columns, explode("_genres").alias("genre"))
     return fanned.fillna("", "genre") if keep_without else fanned
 
 

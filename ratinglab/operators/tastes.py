@@ -11,8 +11,8 @@ from ratinglab.functions.genres import genre_list
 from ratinglab.functions.numeric import zero_if_missing
 from ratinglab.operators.catalogue import fan_out_genres
 from ratinglab.operators.distributions import summarize
-from ratinglab.operators.joins import lookup
-from ratinglab.operators.sizing import use_all_cores
+from ratinglab.operators.joins import lookup, separate_hot_rows
+from ratinglab.operators.sizing import tasks_for, use_all_cores
 from ratinglab.sources.schemas import PAIR
 
 
@@ -24,8 +24,18 @@ def genre_stats(ratings: DataFrame, movies: DataFrame, by: Sequence[str] = ()) -
 
 def user_genre_means(ratings: DataFrame, movies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group, user and genre: ``n`` ratings and their ``mean_rating``."""
-    fanned = fan_out_genres(use_all_cores(ratings.select(*by, *PAIR, "rating"), PAIR), movies)
-    return fanned.groupBy(*by, "user_id", "genre").agg(F.expr("count(*) AS n"), F.expr("avg(rating) AS mean_rating"))
+
+    def means(rows: DataFrame, together: str | None = None) -> DataFrame:
+        grouped = fan_out_genres(rows, movies, together=together).groupBy(*by, "user_id", "genre")
+        return grouped.agg(F.expr("count(*) AS n"), F.expr("avg(rating) AS mean_rating"))
+
+    narrow = ratings.select(*by, *PAIR, "rating")
+    if not tasks_for(narrow):
+        return means(use_all_cores(narrow, PAIR))
+    # Summing in parts would hold nearly one group per rating and genre, so it only pays for hot users.
+    ordinary, hot = separate_hot_rows(narrow, "user_id")
+    of_ordinary = means(ordinary, together="user_id")
+    return of_ordinary if hot is None else of_ordinary.union(means(hot))
 
 
 def with_genre_spread(means: DataFrame, by: Sequence[str] = ()) -> DataFrame:
