@@ -82,3 +82,20 @@ def test_shared_columns_are_the_default_key(spark):
     assert rows(lookup(left, frame(spark, [(1, 2, 9)], "a int, b int, c int"))) == [(1, 2, 9), (1, 3, None)]
     with pytest.raises(ValueError, match="key"):
         lookup(left, spark.range(1))
+
+
+def test_large_facts_are_joined_in_more_tasks(spark, facts, table, monkeypatch):
+    n_tasks = 3 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("ratinglab.operators.sizing._STORED_BYTES_PER_TASK", 8 * 60_000 // n_tasks)
+    with without_broadcasts(spark):
+        joined = lookup(facts, table, "key")
+        assert counted(joined) == counted(facts.join(table, "key", "left"))
+        assert shuffled_inputs(joined) == 2
+        assert joined.rdd.getNumPartitions() >= n_tasks
+
+
+def test_the_columns_of_a_broadcast_table_are_not_shuffled(spark, table):
+    many = spark.range(3_000_000).selectExpr("id % 900 AS key", "id AS other")
+    joined = enrich(many, (table, "key"), (spark.range(5_000_000).selectExpr("id AS other", "id AS wide"), "other"))
+    assert joined.columns == ["other", "key", "value", "wide"]
+    assert physical_plan(joined).index("BroadcastHashJoin") < physical_plan(joined).index("SortMergeJoin")
