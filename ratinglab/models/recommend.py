@@ -19,7 +19,7 @@ from ratinglab.models.additive import RatingModel
 from ratinglab.models.scoring import known_effects_sql, mean_or_zero_sql
 from ratinglab.operators.joins import lookup
 from ratinglab.operators.ranking import number_rows, top_rows_per_group
-from ratinglab.operators.sizing import fits_broadcast
+from ratinglab.operators.sizing import fits_broadcast, tasks_for
 from ratinglab.session import concurrently
 from ratinglab.sources.schemas import PAIR
 from ratinglab.sources.scratch import materialize, materialize_all
@@ -58,7 +58,7 @@ def recommend(model: RatingModel, users: DataFrame, ratings: DataFrame, n: int =
     finished, held, seen = [], None, rated
     first, last = 1, n + 2
     while True:
-        read = _read_page(readers.join(profiles.drop("level"), "user_id"), shelves, first, last)
+        read = _read_page(readers, profiles.drop("level"), shelves, first, last)
         pool = (read if held is None else read.union(held)).dropDuplicates(PAIR).join(seen, list(PAIR), "left_anti")
         best, next_up = materialize_all(
             top_rows_per_group(pool, ["user_id"], [F.desc("score"), "movie_id"], n), _next_up(shelves, last)
@@ -72,21 +72,26 @@ def recommend(model: RatingModel, users: DataFrame, ratings: DataFrame, n: int =
         first, last = last + 1, last * _PAGE_GROWTH
 
 
-def _read_page(readers: DataFrame, shelves: DataFrame, first: int, last: int) -> DataFrame:
-    """Score the movies at the given positions whose bound is high enough: user_id, movie_id and score."""
+def _read_page(readers: DataFrame, tastes: DataFrame, shelves: DataFrame, first: int, last: int) -> DataFrame:
+    """The movies at the given positions that score high enough for a reader's list: user_id, movie_id and score."""
     page = shelves.where(F.col("position").between(first, last))
     page = page if fits_broadcast(page) else materialize(page)
-    wanted = (
-        readers.selectExpr("*", f"explode(sequence({first}L, {last}L, {_POSITIONS_PER_ROW}L)) AS opening")
-        .repartition(readers.sparkSession.sparkContext.defaultParallelism, "user_id", "opening")
-        .selectExpr("*", f"explode(sequence(opening, least(opening + {_POSITIONS_PER_ROW - 1}, {last}L))) AS position")
-    )
+    n_tasks = tasks_for(readers) or readers.sparkSession.sparkContext.defaultParallelism
+    # A user's genre effects travel once, not once per shelf, unless the page is so long that tasks have to share it.
+    opened = readers.repartition(n_tasks, "user_id").join(tastes.repartition(n_tasks, "user_id"), "user_id")
+    opened = opened.selectExpr("*", f"explode(sequence({first}L, {last}L, {_POSITIONS_PER_ROW}L)) AS opening")
+    if last - first >= _POSITIONS_PER_ROW:
+        opened = opened.repartition(n_tasks, "user_id", "opening")
+    positions = f"explode(sequence(opening, least(opening + {_POSITIONS_PER_ROW - 1}, {last}L))) AS position"
+    wanted = opened.selectExpr("*", positions)
     score = round_off_noise(F.expr(f"level + movie_effect + {mean_or_zero_sql('known_effects')}"))
+    # A plain filter would be pushed into the join, and compute the score a second time.
+    high_enough = F.filter(F.array(score), lambda own: own >= F.col("to_beat"))
     return (
         lookup(wanted, page, ["shelf", "position"], "inner")
         .where(f"level + movie_effect + bonus >= to_beat - {_TIE_WIDTH}")
         .selectExpr("*", f"{known_effects_sql()} AS known_effects")
-        .select(*PAIR, score.alias("score"))
+        .select(*PAIR, F.explode(high_enough).alias("score"))
     )
 
 

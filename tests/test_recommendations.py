@@ -32,3 +32,12 @@ def test_tied_movies_are_not_all_read(spark, tmp_path, monkeypatch):
     ratings = [(movie, movie, 4.0, SUNDAY) for movie in range(2000)]
     check(spark, tmp_path, ratings, [(movie, "", "A") for movie in range(2000)], [3, 1999, 5000])
     assert len(pages) == 1
+
+
+def test_a_page_passes_on_only_the_movies_that_can_enter_a_list(spark):
+    readers = spark.sql("SELECT 1L AS user_id, 3D AS level, 'A' AS shelf, 1D AS bonus, 4D AS to_beat")
+    tastes = spark.sql("SELECT 1L AS user_id, map('A', 1D, 'B', -1D) AS genre_effects")
+    genres = "if(id = 7, array('A'), array('A', 'B')) AS movie_genres"
+    movies = spark.range(1, 50).selectExpr("id AS movie_id", "0D AS movie_effect", genres)
+    shelves = movies.selectExpr("*", "'A' AS shelf", "movie_id AS position")
+    assert [tuple(row) for row in recommend._read_page(readers, tastes, shelves, 1, 49).collect()] == [(1, 7, 4.0)]
