@@ -221,3 +221,17 @@ def test_a_wide_table_keeps_empty_rows_and_columns(spark, monkeypatch):
     monkeypatch.setattr(reshape, "MAX_COLUMNS", 1)
     with pytest.raises(TooLargeError):
         reshape.pivot_wide(cells, users, movies, "residual")
+
+
+def test_components_that_travel_in_runs_give_the_same_estimates_and_factors(spark, monkeypatch):
+    values = np.random.default_rng(9).normal(size=(9, 6))
+    values[3:, 3:] = 0
+    decomposition = svd.iterative_svd(matrix_of(spark, values), 6)
+    monkeypatch.setattr(svd, "_MOST_NUMBERS_PER_RUN", 1)
+    monkeypatch.setattr(svd, "_NARROWEST_RUN", 2)
+    assert len(decomposition._sent_to_rows()) == 3
+    row, col, estimate = np.array(rows(decomposition.estimates())).T
+    assert len(estimate) == decomposition.matrix.n_cells
+    assert_allclose(estimate, values[row.astype(int), col.astype(int)], atol=1e-9)
+    left, right = (stacked(table, "factors") for table in decomposition.factors())
+    assert_allclose((left * decomposition.values) @ right.T, values, atol=1e-9)
