@@ -14,9 +14,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratinglab.functions.genres import known_effects_sql, mean_or_zero_sql
 from ratinglab.functions.numeric import round_off_noise, zero_if_missing
 from ratinglab.models.additive import RatingModel
-from ratinglab.models.scoring import known_effects_sql, mean_or_zero_sql
 from ratinglab.operators.joins import lookup
 from ratinglab.operators.ranking import number_rows, top_rows_per_group
 from ratinglab.operators.sizing import fits_broadcast, tasks_for

@@ -11,10 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratinglab.functions.genres import known_effects_sql
 from ratinglab.functions.weeks import nearest_week
 from ratinglab.models.additive import DEFAULT_SHRINKAGE, RatingModel, Trend, fit_users, store_trend, with_genres
 from ratinglab.models.evaluation import compare_predictors
-from ratinglab.models.scoring import HIGHEST_PREDICTION, LOWEST_PREDICTION, attach_terms, known_effects_sql
+from ratinglab.models.scoring import HIGHEST_PREDICTION, LOWEST_PREDICTION, attach_terms
 from ratinglab.operators.joins import enrich, hot_from
 from ratinglab.operators.smoothing import smooth_weeks
 from ratinglab.operators.splitting import stratified_split, stratum_edges

@@ -119,14 +119,27 @@ def shuffled_inputs(df: DataFrame) -> int:
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the tasks of an action read from files."""
+    return _summed_over_stages(spark, action, "inputRecords")
 
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of an action write to shuffles."""
+    return _summed_over_stages(spark, action, "shuffleWriteRecords")
+
+
+def rows_written(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of an action write to tables."""
+    return _summed_over_stages(spark, action, "outputRecords")
+
+
+def _summed_over_stages(spark: SparkSession, action: Callable[[], object], metric: str) -> int:
     def total() -> int:
         context = spark.sparkContext._jsc.sc()
         context.listenerBus().waitUntilEmpty()
         tracker = spark.sparkContext.statusTracker()
         stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
         known = (stage for stage in stages if tracker.getStageInfo(stage))
-        return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+        return sum(getattr(context.statusStore().lastStageAttempt(stage), metric)() for stage in known)
 
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
     try:

@@ -3,9 +3,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from ratinglab.operators.joins import enrich, lookup, possible_matches, repeated_lookup
+from ratinglab.operators.joins import enrich, lookup, possible_matches, repeated_lookup, sparse_lookup
 from ratinglab.operators.sizing import fits_broadcast
-from tests.support import frame, physical_plan, rows, setting, shuffled_inputs, without_broadcasts
+from tests.support import frame, physical_plan, rows, rows_shuffled, setting, shuffled_inputs, without_broadcasts
 
 
 @pytest.fixture
@@ -99,3 +99,11 @@ def test_the_columns_of_a_broadcast_table_are_not_shuffled(spark, table):
     joined = enrich(many, (table, "key"), (spark.range(5_000_000).selectExpr("id AS other", "id AS wide"), "other"))
     assert joined.columns == ["other", "key", "value", "wide"]
     assert physical_plan(joined).index("BroadcastHashJoin") < physical_plan(joined).index("SortMergeJoin")
+
+
+def test_facts_that_cannot_match_a_small_table_are_not_shuffled(spark, facts):
+    few = spark.range(100, 150).selectExpr("int(id div 2) AS key", "id AS value")
+    with without_broadcasts(spark):
+        joined = sparse_lookup(facts, few, "key")
+        assert counted(joined) == counted(facts.join(few, "key", "left"))
+        assert rows_shuffled(spark, joined.toArrow) < 2000
