@@ -174,3 +174,10 @@ def test_starts_that_take_turns_give_the_same_groups_and_store_only_their_moves(
     assert_allclose(rows(in_turns.assignments), rows(together.assignments), atol=1e-9)
     # The cells of one start's four seeds at 12 bytes each, and no copy of them for each block.
     assert stored_bytes[0] == 4 * 6 * 12
+
+
+def test_the_axes_of_a_large_matrix_take_turns(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "_MOST_SUMS_AT_A_TIME", PLANTED.size)
+    monkeypatch.setattr(kmeans, "kmeans", lambda blocked, k, seed: (blocked.matrix.rows.name, k))
+    monkeypatch.delattr(kmeans, "concurrently")
+    assert kmeans.cluster_both_axes(matrix_of(spark, PLANTED), 3, 2) == [("user_id", 3), ("movie_id", 2)]
