@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.models.additive import RatingModel
-from ratinglab.operators.joins import lookup
+from ratinglab.operators.joins import lookup, possible_matches
 from ratinglab.sources.schemas import PAIR
 from ratinglab.sources.scratch import materialize
 
@@ -21,7 +21,8 @@ def liked_pairs(holdout: DataFrame, train: DataFrame, model: RatingModel) -> Dat
     """The distinct pairs with a high holdout rating that could be recommended: a known movie, unrated in training."""
     known = model.movies.where("movie_effect IS NOT NULL").select("movie_id")
     liked = lookup(holdout.where(F.col("rating") >= LIKED_FROM), known, "movie_id", "left_semi")
-    return lookup(materialize(liked.select(*PAIR).distinct()), train.select(*PAIR).distinct(), PAIR, "left_anti")
+    liked = materialize(liked.select(*PAIR).distinct())
+    return lookup(liked, possible_matches(train.select(*PAIR), liked, PAIR).distinct(), PAIR, "left_anti")
 
 
 def by_popularity(model: RatingModel) -> RatingModel:

@@ -9,6 +9,8 @@ Fagin, Lotem and Naor 2001). Pages grow geometrically, so even a user who has ra
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,16 +19,19 @@ from pyspark.sql import functions as F
 from ratinglab.functions.genres import known_effects_sql, mean_or_zero_sql
 from ratinglab.functions.numeric import round_off_noise, zero_if_missing
 from ratinglab.models.additive import RatingModel
-from ratinglab.operators.joins import lookup
+from ratinglab.operators.joins import lookup, possible_matches
 from ratinglab.operators.ranking import number_rows, top_rows_per_group
 from ratinglab.operators.sizing import fits_broadcast, tasks_for
-from ratinglab.session import concurrently
+from ratinglab.session import concurrently, shuffle_partitions
 from ratinglab.sources.schemas import PAIR
 from ratinglab.sources.scratch import materialize, materialize_all
 
 _COMMON_SHELF = "''"
 _PAGE_GROWTH = 16
 _POSITIONS_PER_ROW = 1024
+# A task can rank this many candidates in memory, should every position that it reads yield one.
+_POSITIONS_PER_TASK = 4_000_000
+_MOST_TASKS = 1 << 16
 # Movie effects this close may round to the same score.
 _TIE_WIDTH = 2e-9
 
@@ -35,7 +40,7 @@ def recommend(model: RatingModel, users: DataFrame, ratings: DataFrame, n: int =
     """For each distinct ``user_id`` of ``users``, the ``n`` best movies of the model that the user has not rated.
 
     Returns user_id, place, movie_id and ``score``, the unclamped prediction without time effect. Ties go to the
-    smaller movie_id.
+    smaller movie_id. ``ratings`` is scanned once per page, and only those of the page's movies are shuffled.
     """
     users = users.select("user_id").dropna().distinct()
     shelved = model.movies.where("movie_effect IS NOT NULL").selectExpr(
@@ -44,44 +49,64 @@ def recommend(model: RatingModel, users: DataFrame, ratings: DataFrame, n: int =
         "genres AS movie_genres",
         f"explode(array_append(nvl(genres, array()), {_COMMON_SHELF})) AS shelf",
     )
-    known = users.join(model.users, "user_id", "left")
+    known = users.join(possible_matches(model.users, users, "user_id"), "user_id", "left")
     level = model.trend.mean_column + zero_if_missing("user_effect")
-    shelves, profiles, rated = concurrently(
+    shelves, profiles = concurrently(
         users.sparkSession,
         lambda: materialize(number_rows(shelved, [F.desc("movie_effect"), "movie_id"], "position", by=["shelf"])),
         lambda: materialize(known.select("user_id", level.alias("level"), "genre_effects")),
-        lambda: materialize(lookup(ratings, users, "user_id", "left_semi").select(*PAIR).distinct()),
     )
     # A reader is a user at one shelf, with the shelf's bonus and the score that a movie has to reach.
     bonuses = f"explode(map_concat(nvl(genre_effects, map()), map({_COMMON_SHELF}, 0D))) AS (shelf, bonus)"
     readers = profiles.selectExpr("user_id", "level", bonuses, "double('-inf') AS to_beat")
-    finished, held, seen = [], None, rated
-    first, last = 1, n + 2
+    finished, held, order = [], None, [F.desc("score"), "movie_id"]
+    first, last, n_readers = 1, n + 2, readers.count()
     while True:
-        read = _read_page(readers, profiles.drop("level"), shelves, first, last)
-        pool = (read if held is None else read.union(held)).dropDuplicates(PAIR).join(seen, list(PAIR), "left_anti")
-        best, next_up = materialize_all(
-            top_rows_per_group(pool, ["user_id"], [F.desc("score"), "movie_id"], n), _next_up(shelves, last)
-        )
+        # Tasks share a long page, each with some openings of it. Only the best of a share leave their task.
+        share = ["user_id", "opening"] if last - first >= _POSITIONS_PER_ROW else ["user_id"]
+        n_tasks = _tasks(readers, n_readers * (last - first + 1))
+        read = _read_page(readers, profiles.drop("level"), shelves, first, last, share, n_tasks)
+        seen = _rated_on_page(ratings.select(*PAIR), readers, shelves, first, last).select(*share, "movie_id").distinct()
+        pool = top_rows_per_group(_unseen(read, seen.repartition(n_tasks, *share)), share, order, n)
+        if held is not None or "opening" in share:
+            pool = pool.select(*PAIR, "score")
+            pool = (pool if held is None else pool.union(held)).repartition(n_tasks, "user_id")
+            pool = top_rows_per_group(pool.dropDuplicates(PAIR), ["user_id"], order, n)
+        best, next_up = materialize_all(pool, _next_up(shelves, last))
         readers = materialize(_still_reading(readers, best.where(F.col("place") == n), next_up))
-        if readers.isEmpty():
+        if not (n_readers := readers.count()):
             return reduce(DataFrame.union, finished, best).select("user_id", "place", "movie_id", "score")
-        reading = readers.select("user_id").distinct()
+        reading = materialize(readers.select("user_id").distinct())
         finished.append(lookup(best, reading, "user_id", "left_anti"))
-        held, seen = (lookup(table, reading, "user_id", "left_semi") for table in (best.drop("place"), rated))
+        held = lookup(best.drop("place"), reading, "user_id", "left_semi")
         first, last = last + 1, last * _PAGE_GROWTH
 
 
-def _read_page(readers: DataFrame, tastes: DataFrame, shelves: DataFrame, first: int, last: int) -> DataFrame:
-    """The movies at the given positions that score high enough for a reader's list: user_id, movie_id and score."""
+def _tasks(readers: DataFrame, n_positions: int = 0) -> int:
+    spark = readers.sparkSession
+    # Spark would give a join of fewer partitions its own number, and the candidates would then have to move again.
+    fewest = max(tasks_for(readers) or spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return max(fewest, min(math.ceil(n_positions / _POSITIONS_PER_TASK), _MOST_TASKS))
+
+
+def _read_page(
+    readers: DataFrame,
+    tastes: DataFrame,
+    shelves: DataFrame,
+    first: int,
+    last: int,
+    share: Sequence[str] = ("user_id",),
+    n_tasks: int | None = None,
+) -> DataFrame:
+    """The movies at the given positions that score high enough for a reader's list, partitioned by ``share``."""
     page = shelves.where(F.col("position").between(first, last))
     page = page if fits_broadcast(page) else materialize(page)
-    n_tasks = tasks_for(readers) or readers.sparkSession.sparkContext.defaultParallelism
+    n_tasks = n_tasks or _tasks(readers)
     # A user's genre effects travel once, not once per shelf, unless the page is so long that tasks have to share it.
     opened = readers.repartition(n_tasks, "user_id").join(tastes.repartition(n_tasks, "user_id"), "user_id")
     opened = opened.selectExpr("*", f"explode(sequence({first}L, {last}L, {_POSITIONS_PER_ROW}L)) AS opening")
-    if last - first >= _POSITIONS_PER_ROW:
-        opened = opened.repartition(n_tasks, "user_id", "opening")
+    if "opening" in share:
+        opened = opened.repartition(n_tasks, *share)
     positions = f"explode(sequence(opening, least(opening + {_POSITIONS_PER_ROW - 1}, {last}L))) AS position"
     wanted = opened.selectExpr("*", positions)
     score = round_off_noise(F.expr(f"level + movie_effect + {mean_or_zero_sql('known_effects')}"))
@@ -91,10 +116,25 @@ def _read_page(readers: DataFrame, tastes: DataFrame, shelves: DataFrame, first:
         lookup(wanted, page, ["shelf", "position"], "inner")
         .where(f"level + movie_effect + bonus >= to_beat - {_TIE_WIDTH}")
         .selectExpr("*", f"{known_effects_sql()} AS known_effects")
-        .select(*PAIR, F.explode(high_enough).alias("score"))
+        .select(*share, "movie_id", F.explode(high_enough).alias("score"))
     )
 
 
+def _rated_on_page(rated: DataFrame, readers: DataFrame, shelves: DataFrame, first: int, last: int) -> DataFrame:
+    """The readers' rated pairs whose movie is on the page, and a few of other users, with the movie's ``opening``."""
+    opening = f"position - (position - {first}) % {_POSITIONS_PER_ROW} AS opening"
+    page = materialize(shelves.where(F.col("position").between(first, last)).selectExpr("movie_id", opening).distinct())
+    near = possible_matches(possible_matches(rated, page, "movie_id"), readers, "user_id")
+    return lookup(near, page, "movie_id", "inner", probe=rated)
+
+
+def _unseen(read: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct candidates that are not ``seen``. Unlike a join, this keeps a partitioning that both share."""
+    both = read.unionByName(seen, allowMissingColumns=True).groupBy(*seen.columns)
+    merged = both.agg(F.expr("max(score) AS score"), F.expr("count(score) = count(*) AS is_new"))
+    return merged.where("is_new").drop("is_new")
+
+
 def _next_up(shelves: DataFrame, last: int) -> DataFrame:
     """Per shelf with unread movies: the best effect among them, and the smallest id that could tie with it."""
     heads = shelves.where(F.col("position") == last + 1).selectExpr("shelf", "movie_effect AS next_effect")

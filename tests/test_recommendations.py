@@ -3,10 +3,11 @@ from __future__ import annotations
 import random
 
 from ratinglab.models import recommend
+from ratinglab.models.additive import RatingModel, Trend
 from ratinglab.plans.modelling import top_recommendations
 from tests.brute_force import Truth, recommendations
 from tests.odd_data import write_tables
-from tests.support import SUNDAY
+from tests.support import SUNDAY, rows, rows_shuffled, setting
 
 
 def check(spark, folder, ratings, movies, users):
@@ -41,3 +42,17 @@ def test_a_page_passes_on_only_the_movies_that_can_enter_a_list(spark):
     movies = spark.range(1, 50).selectExpr("id AS movie_id", "0D AS movie_effect", genres)
     shelves = movies.selectExpr("*", "'A' AS shelf", "movie_id AS position")
     assert [tuple(row) for row in recommend._read_page(readers, tastes, shelves, 1, 49).collect()] == [(1, 7, 4.0)]
+
+
+def test_candidates_are_ranked_where_they_are_read(spark):
+    columns = ("id AS movie_id", "-id / 1000 AS movie_effect", "array(string(id % 20)) AS genres")
+    tastes = "map_from_entries(transform(sequence(0, 19), genre -> struct(string(genre), 0D))) AS genre_effects"
+    users = spark.range(500).selectExpr("id AS user_id", "0D AS user_effect", tastes)
+    model, lists = RatingModel(Trend(3.0, 1, None), 5, spark.range(240).selectExpr(*columns), users), []
+    rated = users.selectExpr("user_id", "user_id % 5 AS movie_id")
+    with setting(spark, "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism + 1)):
+        moved = rows_shuffled(spark, lambda: lists.append(recommend.recommend(model, users, rated)))
+    # Every user has 240 candidates.
+    assert moved < 500 * 100
+    expected = [(user, movie) for user in range(500) for movie in range(11) if movie != user % 5]
+    assert rows(lists[0], "user_id", "movie_id") == expected
