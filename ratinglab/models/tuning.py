@@ -13,10 +13,20 @@ from pyspark.sql import functions as F
 
 from ratinglab.functions.genres import known_effects_sql
 from ratinglab.functions.weeks import nearest_week
-from ratinglab.models.additive import DEFAULT_SHRINKAGE, RatingModel, Trend, fit_users, store_trend, with_genres
+from ratinglab.models.additive import (
+    DEFAULT_SHRINKAGE,
+    RatingModel,
+    Trend,
+    fit_users,
+    fit_users_in_sample,
+    store_training,
+    store_trend,
+    with_genres,
+)
 from ratinglab.models.evaluation import compare_predictors
 from ratinglab.models.scoring import HIGHEST_PREDICTION, LOWEST_PREDICTION, attach_terms
 from ratinglab.operators.joins import enrich, hot_from
+from ratinglab.operators.sizing import in_bounded_tasks
 from ratinglab.operators.smoothing import smooth_weeks
 from ratinglab.operators.splitting import stratified_split, stratum_edges
 from ratinglab.session import concurrently, local_table
@@ -45,13 +55,17 @@ class Tuning:
     movie_sums: DataFrame
     hot_users: list[int]
 
-    def refit(self, catalogue: DataFrame | None = None) -> RatingModel:
-        """The model of all the ratings under the best strength, for a single further pass over them."""
+    def refit(self, catalogue: DataFrame | None = None, in_sample: bool = False) -> RatingModel:
+        """The model of all the ratings under the best strength, for a single further pass over them.
+
+        With ``in_sample``, that pass also stores each rating's terms, so that its residual takes no join.
+        """
         effects = self.movie_sums.selectExpr("movie_id", "n", f"excess / (n + {self.best}D) AS movie_effect")
         movies = materialize(with_genres(effects, catalogue))
         is_hot = F.col("user_id").isin(self.hot_users)
         hot = self.ratings.where(is_hot) if self.hot_users else None
-        return fit_users(self.ratings.where(~is_hot), hot, self.trend, movies, self.best)
+        known = self.ratings.where(~is_hot), hot, self.trend, movies, self.best
+        return store_training(fit_users_in_sample(self.ratings, *known)) if in_sample else fit_users(*known)
 
 
 def tune_shrinkage(
@@ -148,8 +162,7 @@ def _test_errors(rows: DataFrame, hot_users: list[int], grid: Sequence[float]) -
         errors.append(f"squares_{i} + {effect} * (n_test * {effect} - 2 * test_{i})")
     is_hot = F.col("user_id").isin(hot_users)
     parts = (
-        rows.withColumn("part", F.when(is_hot, F.spark_partition_id()))
-        .repartition("user_id", "part")
+        in_bounded_tasks(rows.withColumn("part", F.when(is_hot, F.spark_partition_id())), "user_id", "part")
         .selectExpr("user_id", "part", "double(is_test) AS tested", *leftovers)
         .groupBy("user_id", "part")
         .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()))

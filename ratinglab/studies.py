@@ -29,7 +29,7 @@ def write_error_report(ratings: DataFrame, movies: DataFrame, report_dir: str) -
     Publishes ``members``, ``user_effect_histograms``, ``genre_stats``, ``error_boxes`` and ``genre_histograms``, each
     with the chosen ``best_lam``.
     """
-    model = tune_shrinkage(ratings).refit()
+    model = tune_shrinkage(ratings).refit(in_sample=True)
     members = materialize(cohorts.select_cohorts(ratings, residuals(ratings, model)))
     scored = materialize(residuals(materialize(cohorts.rows_of_cohorts(ratings, members)), model))
     means = materialize(user_genre_means(scored, movies, by=["cohort"]))
