@@ -1,57 +1,102 @@
 """Movie and user effects that minimise the regularised squared error together.
 
-The additive model fits movies first and users second, once. Here the two take turns until neither moves.
+The additive model fits movies first and users second, once. Here the two take turns until neither moves. The ratings
+are laid out in blocks once, and a turn moves one number per link, where a join would move a row for most ratings.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.errors import ConvergenceError
+from ratinglab.matrix.blocked import LINKS, Arrays, Block, BlockedAxis, BlockedMatrix, only
+from ratinglab.matrix.sparse import SparseMatrix
 from ratinglab.models.additive import DEFAULT_SHRINKAGE, Trend, fit_movie_effects
-from ratinglab.operators.joins import repeated_lookup
-from ratinglab.sources.scratch import discard, materialize, materialize_all
+from ratinglab.session import concurrently
+from ratinglab.sources.scratch import checkpoint, materialize_and_observe
 
 _MAX_ITERATIONS = 200
+# Working memory of a task per id or link.
+_BYTES_PER_ID = 96
+_EFFECTS = "id bigint, n bigint, effect double"
 
 
 def fit_joint_effects(
     ratings: DataFrame, trend: Trend, shrinkage: float = DEFAULT_SHRINKAGE, tolerance: float = 8e-4
 ) -> DataFrame:
     """One row per movie and user (side, id, n, effect), each within ``tolerance`` of its best value given the rest."""
-    rows, movies = materialize_all(
-        trend.detrend(ratings).select("user_id", "movie_id", "excess"),
-        fit_movie_effects(ratings, trend, shrinkage).toDF("id", "n", "effect"),
+    alone = fit_movie_effects(ratings, trend, shrinkage).selectExpr("movie_id AS id", "movie_effect AS effect")
+    excess, (alone, (movie_sum,)) = concurrently(
+        ratings.sparkSession,
+        lambda: SparseMatrix.from_cells(trend.detrend(ratings), "user_id", "movie_id", "excess"),
+        lambda: materialize_and_observe(alone, F.expr("nvl(sum(effect), 0D)")),
     )
-
-    def best_given(others: DataFrame, other_key: str, own_key: str) -> DataFrame:
-        joined = join_on[other_key](others.selectExpr(f"id AS {other_key}", "effect"))
-        effect = F.expr(f"sum(excess - effect) / (count(*) + {shrinkage}D) AS effect")
-        return materialize(joined.groupBy(F.col(own_key).alias("id")).agg(F.expr("count(*) AS n"), effect))
-
-    with repeated_lookup(rows, "movie_id") as on_movie, repeated_lookup(rows, "user_id") as on_user:
-        join_on = {"movie_id": on_movie, "user_id": on_user}
+    # Each rating is listed as a 1, and those of a repeated pair add up in every product.
+    blocked = BlockedMatrix.build(replace(excess, cells=excess.cells.withColumn("value", F.lit(1.0))), _BYTES_PER_ID)
+    with blocked.kept_in_place():
+        users = _Side(blocked.rows, excess.rows.summary.withColumn("effect", F.lit(0.0)), shrinkage)
+        movies = _Side(blocked.columns, excess.columns.summary.join(alone, "id"), shrinkage)
         for _ in range(_MAX_ITERATIONS):
-            stored = movies, best_given(movies, "movie_id", "user_id")
-            before, users = _balance(*stored, shrinkage)
-            movies = best_given(users, "user_id", "movie_id")
-            compared = movies.join(before.selectExpr("id", "effect AS before"), "id")
-            if compared.where(F.expr("abs(effect - before)") > tolerance).isEmpty():
-                return movies.selectExpr("'movie' AS side", "*").union(users.selectExpr("'user'", "*"))
-            discard(*stored)
+            user_sum, stiffness, _ = users.refit(movies.links())
+            # The best constant moves from the users to the movies, keeping the users at their best values. Such a
+            # move hardly changes any prediction, so taking turns would need many iterations to find it.
+            shift = (user_sum - movie_sum) / max(stiffness + excess.columns.size, 1)
+            movie_sum, _, n_restless = movies.refit(users.links(shift), shift, tolerance)
+            if not n_restless:
+                listed = movies.effects().selectExpr("'movie' AS side", "*")
+                return listed.union(users.effects(shift).selectExpr("'user'", "*"))
     raise ConvergenceError(f"The effects did not settle in {_MAX_ITERATIONS} iterations.")
 
 
-def _balance(movies: DataFrame, users: DataFrame, shrinkage: float) -> tuple[DataFrame, DataFrame]:
-    """Move the best constant from the users to the movies, keeping the users at their best values.
+class _Side:
+    """The users or the movies: each one's number of ratings, their total excess, and the current effect."""
 
-    Such a move hardly changes any prediction, so taking turns would need many iterations to find it.
-    """
-    response = f"n / (n + {shrinkage}D)"
-    pulls = users.selectExpr("effect AS pull", f"{response} AS stiffness").union(movies.selectExpr("-effect", "1D"))
-    shift = f"{pulls.selectExpr('nvl(sum(pull) / sum(stiffness), 0D)').first()[0]!r}D"
-    return (
-        movies.selectExpr("id", "n", f"effect + {shift} AS effect"),
-        users.selectExpr("id", "n", f"effect - {shift} * {response} AS effect"),
-    )
+    def __init__(self, axis: BlockedAxis, start: DataFrame, shrinkage: float):
+        self._axis, self._shrinkage = axis, shrinkage
+        self._state = checkpoint(axis.start(start.selectExpr("id", "n_cells AS n", "total", "effect"), _open))
+
+    def links(self, shift: float = 0.0) -> DataFrame:
+        """The effects on their way to the other side, having given way to a ``shift`` of that side's."""
+        return only(self._axis.step(only(self._state, "n", "effect"), partial(_send, self._shrinkage, shift)), LINKS)
+
+    def refit(self, links: DataFrame, shift: float = 0.0, tolerance: float = 0.0) -> np.ndarray:
+        """Take the best effects given the other side's.
+
+        Returns their sum, the sum of their responses to a shift, and how many moved by other than ``shift``.
+        """
+        kernel = partial(_refit, self._shrinkage, shift, tolerance)
+        self._state = checkpoint(self._axis.step(self._state.union(links), kernel), replaces=self._state)
+        return self._axis.totals(self._state, "sums").get("sums", np.zeros((1, 3)))[0]
+
+    def effects(self, shift: float = 0.0) -> DataFrame:
+        """The table (id, n, effect) of what ``links`` sends."""
+        return self._axis.finish(only(self._state, "n", "effect"), _EFFECTS, partial(_report, self._shrinkage, shift))
+
+
+def _open(block: Block, columns: Arrays) -> Arrays:
+    return {name: column for name, column in columns.items() if name != "id"}
+
+
+def _given_way(shrinkage: float, shift: float, block: Block) -> np.ndarray:
+    n = block["n"]
+    return block["effect"] - shift * n / (n + shrinkage)
+
+
+def _send(shrinkage: float, shift: float, block: Block) -> Arrays:
+    return {LINKS: block.scatter(_given_way(shrinkage, shift, block)[:, None])}
+
+
+def _refit(shrinkage: float, shift: float, tolerance: float, block: Block) -> Arrays:
+    n = block["n"]
+    effect = (block["total"] - block.gather(block[LINKS])[:, 0]) / (n + shrinkage)
+    restless = np.abs(effect - (block["effect"] + shift)) > tolerance
+    return {"effect": effect, "sums": np.array([effect.sum(), np.sum(n / (n + shrinkage)), restless.sum()])}
+
+
+def _report(shrinkage: float, shift: float, block: Block) -> dict:
+    return {"id": block.ids, "n": block["n"], "effect": _given_way(shrinkage, shift, block)}
