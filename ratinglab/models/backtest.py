@@ -14,8 +14,8 @@ from ratinglab.functions.numeric import clamp
 from ratinglab.functions.weeks import DAY, LAST_SECOND_OF_YEAR_9999, nearest_week
 from ratinglab.models.additive import DEFAULT_SHRINKAGE, user_effects, with_genres
 from ratinglab.models.scoring import HIGHEST_PREDICTION, LOWEST_PREDICTION, STAGES, add_up_terms
-from ratinglab.operators.joins import enrich, separate_hot_rows
-from ratinglab.operators.sizing import use_all_cores
+from ratinglab.operators.joins import enrich, lookup, separate_hot_rows
+from ratinglab.operators.sizing import in_bounded_tasks, use_all_cores
 from ratinglab.operators.smoothing import TREND_WEEKS, loess
 from ratinglab.sources.scratch import materialize, materialize_all, materialize_and_observe
 
@@ -41,15 +41,15 @@ def backtest_by_year(ratings: DataFrame, movies: DataFrame, shrinkage: float = D
         rows.groupBy("user_id").agg(F.collect_set("year").alias("years")).where("size(years) > 1"),
     )
     effects = materialize(with_genres(_movie_effects(rows, by_week, shrinkage), movies))
-    users = materialize(_user_effects(rows, by_week, effects, tested_years, shrinkage))
+    users = materialize(_user_effects(rows, by_week, effects, tested_years, shrinkage).drop("n", "genre_counts"))
     tested = use_all_cores(rows, ["user_id"]).where(F.col("year") > min(years, default=0))
-    terms = enrich(
-        tested.withColumnRenamed("year", "test_year"),
-        (levels, "test_year"),
-        (users.drop("n"), ["user_id", "test_year"]),
-        (effects.withColumnRenamed("genres", "movie_genres"), "movie_id"),
+    tested = tested.withColumnRenamed("year", "test_year")
+    # The users come last, and a movie's effects are cut down to one first, so that no rating carries a map along.
+    with_movies = enrich(tested, (effects, "movie_id")).selectExpr(
+        "user_id", "test_year", "rating", "genres AS movie_genres", "try_element_at(effects, test_year) AS movie_effect"
     )
-    return _scores(add_up_terms(terms.withColumn("movie_effect", F.try_element_at("effects", F.col("test_year")))))
+    terms = lookup(with_movies, users, ["user_id", "test_year"], probe=tested)
+    return _scores(add_up_terms(lookup(terms, levels, "test_year", probe=tested)))
 
 
 def _sums_per_period(rows: DataFrame, *keys: str) -> DataFrame:
@@ -70,10 +70,15 @@ def _trends(periods: DataFrame, years: list[int]) -> DataFrame:
 
 
 def _movie_effects(rows: DataFrame, by_week: DataFrame, shrinkage: float) -> DataFrame:
-    """Each movie's ``effects`` by test year. Once summed per period, even a hot movie has few rows."""
-    periods = _sums_per_period(rows, "movie_id").repartition("movie_id")
+    """Each movie's ``effects`` by test year.
+
+    Most movies have about as many periods as ratings, so only hot ones are summed per period before they are moved.
+    """
+    ordinary, hot = separate_hot_rows(rows, "movie_id")
+    parts = ordinary.selectExpr("movie_id", "year", "week", "1L AS n", "rating AS stars")
+    parts = parts if hot is None else parts.union(_sums_per_period(hot, "movie_id"))
     return (
-        enrich(periods, (by_week, "week"))
+        lookup(in_bounded_tasks(parts, "movie_id"), by_week, "week", probe=rows)
         .selectExpr("*", "explode(trends) AS (test_year, trend)")
         .where("test_year > year")
         .groupBy("movie_id", "test_year")
@@ -98,7 +103,7 @@ def _user_effects(
         return user_effects(prepared.selectExpr("user_id", "genres", "inline(leftovers)"), shrinkage, by=["test_year"])
 
     ordinary, hot = separate_hot_rows(rows, "user_id")
-    users = fit(leftovers(use_all_cores(ordinary, ["user_id"])).repartition("user_id"))
+    users = fit(in_bounded_tasks(leftovers(use_all_cores(ordinary, ["user_id"])), "user_id"))
     return users if hot is None else users.union(fit(leftovers(hot)))
 
 
