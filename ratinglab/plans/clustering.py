@@ -21,7 +21,6 @@ from ratinglab.operators.distributions import box_stats
 from ratinglab.operators.joins import lookup
 from ratinglab.plans.common import (
     cells_of_feed_users,
-    fitted_model,
     folder_for_model,
     full_matrix,
     output_folder,
@@ -29,6 +28,7 @@ from ratinglab.plans.common import (
     scored_splits,
     scored_train,
     stored_residuals,
+    train_and_model,
     worst_block_matrix,
 )
 from ratinglab.sources.schemas import PAIR, RATING_COLUMNS
@@ -222,14 +222,14 @@ def tree_holdout_study(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def effect_forest_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save a forest that learns all residuals from the user and movie effects, and correct both splits with it."""
-    model, effects = fitted_model(spark, data_dir), ["user_effect", "movie_effect"]
+    (ratings, model), effects = train_and_model(spark, data_dir), ["user_effect", "movie_effect"]
 
     def with_effects(split: str, rows: DataFrame, lowest: float | None) -> DataFrame:
         base = clamp(F.col("total"), lowest, scoring.HIGHEST_PREDICTION).alias("base")
-        terms = scoring.attach_terms(rows, model).fillna(0.0, effects)
+        terms = scoring.attach_effects(rows, model).fillna(0.0, effects)
         return terms.select(F.lit(split).alias("split"), *RATING_COLUMNS, *effects, base)
 
-    train = materialize(with_effects("train", read_train(spark, data_dir), None))
+    train = with_effects("train", ratings, None)
     holdout = with_effects("holdout", read_holdout(spark, data_dir), scoring.LOWEST_PREDICTION)
     learnt = train.withColumn("residual", round_off_noise(F.expr("base - rating")))
     nodes = fit_numeric_forest(learnt, effects, RATING_COLUMNS).to_table(spark)
