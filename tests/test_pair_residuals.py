@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 
 from ratinglab.models import low_rank, scoring
 from ratinglab.models.additive import fit_model, store_training
+from ratinglab.operators import sizing
 from ratinglab.sources.scratch import discard, materialize
 from tests.support import SUNDAY, assert_same_table, rows_shuffled
 
@@ -25,3 +26,15 @@ def test_only_repeated_pairs_and_hot_users_are_shuffled_for_their_means(spark):
     files = [Path(urlparse(name).path) for name in stored[0].inputFiles()]
     discard(*stored)
     assert files and not any(path.exists() for path in files)
+
+
+def test_a_loaded_model_scores_one_slice_of_the_users_at_a_time_and_the_matrix_makes_no_copy(spark, monkeypatch):
+    ratings, joined, score = made_up_ratings(spark), [], scoring.residuals
+    model = fit_model(ratings)
+    expected = low_rank.residual_cells(score(ratings, model)).toArrow()
+    monkeypatch.setattr(sizing, "_STORED_BYTES_PER_SLICE", 1)
+    monkeypatch.setattr(scoring, "residuals", lambda rows, own: joined.append(own.users.count()) or score(rows, own))
+    cells = scoring.pair_residuals(ratings, model)
+    assert_same_table(cells.toArrow(), expected)
+    assert sum(joined) == 300 and max(joined) < 120
+    assert set(low_rank.residual_matrix(cells).cells.inputFiles()) == set(cells.inputFiles())
