@@ -1,9 +1,13 @@
 from __future__ import annotations
 
+import numpy as np
+
 from ratinglab.clustering import profile
+from ratinglab.clustering.kmeans import Grouping
 from ratinglab.operators import sizing
+from ratinglab.plans import clustering
 from ratinglab.sources.scratch import materialize
-from tests.support import physical_plan, rows
+from tests.support import matrix_of, physical_plan, rows
 
 
 def test_rows_labelled_in_slices_keep_repeats_and_unknown_ids(spark, monkeypatch):
@@ -15,3 +19,11 @@ def test_rows_labelled_in_slices_keep_repeats_and_unknown_ids(spark, monkeypatch
     stored = profile.store_labelled(pairs, users, movies)
     assert rows(stored) == expected and "Join" not in physical_plan(stored)
     assert sum(joined) == 800 and max(joined) < 400
+
+
+def test_fitting_and_predicting_read_the_labelled_cells_without_joining_again(spark, monkeypatch):
+    grouping = Grouping(spark.range(2).selectExpr("id", "int(id + 1) AS group"), None)
+    monkeypatch.setattr(clustering, "cluster_both_axes", lambda *_: [grouping, grouping])
+    cells = clustering._labelled_cells(matrix_of(spark, np.array([[1.0, 2.0], [3.0, 0.0]])))
+    assert "Join" not in physical_plan(cells)
+    assert rows(cells) == [(0, 0, 1.0, 1, 1), (0, 1, 2.0, 1, 2), (1, 0, 3.0, 2, 1)]
