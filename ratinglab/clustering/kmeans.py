@@ -9,6 +9,7 @@ starts take turns instead, so that the sums of only one are held at a time.
 
 The copies of the sums multiply with the blocks and the groups. Where they could outgrow the matrix, the sums are
 stored only once, with the columns, and each iteration sends them to the rows in waves, a run of blocks at a time.
+Either way, a link carries only the sums of the families whose rows it serves.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.errors import ConvergenceError
-from ratinglab.matrix.blocked import CHANGES, Arrays, Block, BlockedAxis, BlockedMatrix, Ledger, only, within
+from ratinglab.matrix.blocked import CHANGES, LINKS, Arrays, Block, BlockedAxis, BlockedMatrix, Ledger, only, within
 from ratinglab.matrix.sparse import SparseMatrix
 from ratinglab.matrix.tiles import distances_from_products
 from ratinglab.operators.ranking import top_rows_per_group
@@ -134,6 +135,11 @@ class _Race:
         planters = (partial(_plant, shape, own, not start) for start, own in enumerate(seeds))
         self._state = checkpoint(blocked.rows.start(members.select("id", "family", "energy"), *planters))
         sums.add(self._state, "family", "energy")
+        self._routes = Ledger(blocked.columns)
+        if shape[0] > 1:
+            asked = only(sums.axis.step(only(self._state, "labels"), partial(_ask_for_families, shape[0])), LINKS)
+            self._routes.add(checkpoint(blocked.columns.step(asked, _note_families)), "served")
+            self._columns = self._routes.axis
         self._open_sums()
         self._seeded = self._sizes > 0
         self.over = ~self._seeded.any(axis=2)
@@ -179,6 +185,7 @@ class _Race:
 
     def close(self) -> None:
         """Remove what was stored outside the ledger."""
+        self._routes.truncate(0)
 
     def _beside_sums(self, *names: str) -> Iterator[tuple[BlockedAxis, DataFrame]]:
         """All blocks of rows, in one or more parts that can read the sums, with some arrays of their state."""
@@ -220,7 +227,7 @@ class _Race:
         return [totals[name].reshape(shape) if totals else np.zeros(shape) for name in names]
 
     def _enter_moves(self, moves: DataFrame, names: tuple[str, ...]) -> Arrays:
-        relayed = self._columns.step(moves, *[partial(_relay, math.prod(self._shape))] * self._starts)
+        relayed = self._columns.step(moves, *[partial(_relay, self._shape)] * self._starts)
         return self._sums.add_changes(self._state, relayed, "n_sent", *names)
 
 
@@ -233,12 +240,14 @@ class _RaceInWaves(_Race):
         super().__init__(*arguments)
 
     def close(self) -> None:
+        super().close()
         for tables in self._kept.values():
             discard(*tables)
 
     def _beside_sums(self, *names: str) -> Iterator[tuple[BlockedAxis, DataFrame]]:
         for wave in self._waves:
-            sent = self._columns.step(only(self._by_column, "sums"), *[partial(_send_sums, wave)] * self._starts)
+            kernels = [partial(_send_sums, self._shape, wave)] * self._starts
+            sent = self._columns.step(only(self._by_column, "sums"), *kernels)
             yield self._sums.axis.part(wave), within(only(self._state, *names), wave).union(only(sent, CHANGES))
 
     def _store(self, *parts: DataFrame) -> None:
@@ -306,10 +315,26 @@ def _enrol(shape: tuple[int, int], labels: str, chosen: np.ndarray, block: Block
     return _announce(block, family, np.full_like(joined, _UNASSIGNED), joined, shape)
 
 
-def _relay(width: int, block: Block) -> Arrays:
+def _ask_for_families(n_families: int, block: Block) -> Arrays:
+    """On the rows: a bit per link and family, set if one of the link's rows belongs to it."""
+    return {LINKS: np.packbits(block.reached_places(block.held("family"), n_families), axis=1)}
+
+
+def _note_families(block: Block) -> Arrays:
+    return {"served": block[LINKS]}
+
+
+def _served(shape: tuple[int, int], block: Block, links: np.ndarray) -> np.ndarray:
+    """On the columns: blank the sums that no row at the other end of a link will read."""
+    if shape[0] > 1:
+        links.reshape(-1, *shape)[np.unpackbits(block.held("served"), axis=1, count=shape[0]) == 0] = 0.0
+    return links
+
+
+def _relay(shape: tuple[int, int], block: Block) -> Arrays:
     """On the columns: add up the changes to each group's sum, and send them back along with their squared lengths."""
-    changes = block.gather(block.changes(width))
-    links, squares = block.scatter(changes), np.einsum("cg,cg->g", changes, changes)
+    changes = block.gather(block.changes(math.prod(shape)))
+    links, squares = _served(shape, block, block.scatter(changes)), np.einsum("cg,cg->g", changes, changes)
     return {CHANGES: links, "squares": squares, "n_sent": np.array([np.count_nonzero(links)])}
 
 
@@ -319,8 +344,8 @@ def _add_to_sums(width: int, afresh: bool, block: Block) -> Arrays:
     return {"sums": changes if afresh else block["sums"] + changes, "squares": np.einsum("cg,cg->g", changes, changes)}
 
 
-def _send_sums(wave: range, block: Block) -> Arrays:
-    return {CHANGES: block.scatter_to(wave, block["sums"])}
+def _send_sums(shape: tuple[int, int], wave: range, block: Block) -> Arrays:
+    return {CHANGES: _served(shape, block, block.scatter_to(wave, block["sums"]))}
 
 
 def _reassign(

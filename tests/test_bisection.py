@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from ratinglab.clustering import divisive, kmeans
-from ratinglab.matrix.blocked import BlockedMatrix
+from ratinglab.matrix.blocked import CHANGES, BlockedMatrix
 from tests.support import matrix_of, rows
+from tests.test_scratch import checkpoints
 
 # Four families of twelve rows, each made of two distant clouds.
 VALUES = np.random.default_rng(7).normal(size=(48, 6)) + 20 * (np.arange(48) % 2)[:, None]
@@ -41,3 +43,22 @@ def test_the_root_is_measured_without_iterating(spark, monkeypatch):
     members = divisive.divisive_tree(matrix_of(spark, VALUES), depth=0).members
     distances = np.linalg.norm(VALUES - VALUES.mean(axis=0), axis=1)
     assert_allclose(rows(members, "id", "leaf_size", "distance"), [(n, 48, own) for n, own in enumerate(distances)])
+
+
+@pytest.mark.parametrize(("sender", "waves"), [("_relay", []), ("_send_sums", [range(1), range(1, 3)])])
+def test_a_long_row_is_sent_only_the_sums_of_its_family(spark, monkeypatch, sender, waves):
+    send, (fitting, too_wide) = getattr(kmeans, sender), (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def count_numbers(*arguments):
+        arrays = send(*arguments)
+        per_link = np.count_nonzero(arrays[CHANGES], axis=1)
+        fitting.add(int(np.sum(per_link == 2)))
+        too_wide.add(int(np.sum(per_link > 2)))
+        return arrays
+
+    monkeypatch.setattr(kmeans, sender, count_numbers)
+    monkeypatch.setattr(kmeans, "_waves", lambda *_: waves)
+    before = checkpoints(spark)
+    bisected(spark, np.tile(VALUES, 10))
+    assert fitting.value > 0 and too_wide.value == 0
+    assert not checkpoints(spark) - before
