@@ -86,7 +86,7 @@ def tune_shrinkage(
     undrawn, drawn = (trend.detrend(split.where(side)).select(*PAIR, "excess") for side in ("NOT drawn", "drawn"))
     users, movies, hot_users = _sums_per_key(undrawn, hot_from(spark, trend.n * (1 - share)))
     known = enrich(drawn, (users, "user_id"), (movies.selectExpr("movie_id", "n AS movie_n"), "movie_id"))
-    drawn = materialize(known.selectExpr(*drawn.columns, "n + movie_n IS NOT NULL AS is_test"))
+    drawn = materialize(known.selectExpr(*drawn.columns, "n + movie_n IS NOT NULL AS is_test"), compression="zstd")
     movies = materialize(
         movies.withColumn("is_test", F.lit(False))
         .unionByName(drawn.drop("user_id").withColumn("n", F.lit(1)))
@@ -134,7 +134,7 @@ def _margins(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _sums_per_key(rows: DataFrame, most_rows: float) -> tuple[DataFrame, DataFrame, list[int]]:
     """From one scan: (user_id, n), (movie_id, n, excess), and the few users with more than ``most_rows``."""
-    keyed = rows.selectExpr("excess", "stack(2, 'user', user_id, 'movie', movie_id) AS (side, id)")
+    keyed = rows.selectExpr("stack(2, 'user', user_id, 0D, 'movie', movie_id, excess) AS (side, id, excess)")
     sums = keyed.groupBy("side", "id").agg(F.expr("count(*) AS n"), F.expr("sum(excess) AS excess"))
     hot = F.collect_list(F.when((F.col("side") == "user") & (F.col("n") > most_rows), F.col("id")))
     sums, (hot_users,) = materialize_and_observe(sums, hot, partition_by=["side"])
@@ -161,10 +161,12 @@ def _test_errors(rows: DataFrame, hot_users: list[int], grid: Sequence[float]) -
         effect = f"try_divide(fit_{i}, n + {lam}D)"
         errors.append(f"squares_{i} + {effect} * (n_test * {effect} - 2 * test_{i})")
     is_hot = F.col("user_id").isin(hot_users)
+    # A constant among the keys would hide the partitioning from Spark, and every user's sums would be shuffled.
+    keys = ["user_id", "part"] if hot_users else ["user_id"]
     parts = (
-        in_bounded_tasks(rows.withColumn("part", F.when(is_hot, F.spark_partition_id())), "user_id", "part")
-        .selectExpr("user_id", "part", "double(is_test) AS tested", *leftovers)
-        .groupBy("user_id", "part")
+        in_bounded_tasks(rows.drop("movie_id").withColumn("part", F.when(is_hot, F.spark_partition_id())), *keys)
+        .selectExpr(*keys, "double(is_test) AS tested", *leftovers)
+        .groupBy(*keys)
         .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()))
     )
     finished = (F.expr(f"sum({error}) AS error_{i}") for i, error in enumerate(errors))

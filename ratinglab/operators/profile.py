@@ -10,31 +10,43 @@ from pyspark.sql import functions as F
 from ratinglab.functions.genres import genre_list
 from ratinglab.functions.numeric import is_finite, is_whole, zero_if_missing
 from ratinglab.operators.catalogue import attach_catalogue
-from ratinglab.operators.joins import lookup
+from ratinglab.operators.joins import lookup, separate_hot_rows
 from ratinglab.operators.ranking import greatest_per_key, number_rows
+from ratinglab.operators.sizing import in_bounded_tasks, tasks_for
 from ratinglab.session import local_table
 from ratinglab.sources.schemas import PAIR
 from ratinglab.sources.scratch import materialize
 
 
 def table_profile(ratings: DataFrame) -> DataFrame:
-    """One row that describes a ratings table as it is, with repeats and bad values. Reads the table once."""
+    """One row that describes a ratings table as it is, with repeats and bad values."""
     rating = F.when(is_finite(F.col("rating")), F.col("rating"))
-    per_pair = ratings.groupBy(*PAIR).agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("count_if(rating = 0) AS n_zero"),
-        F.expr("count_if(rating = 3) AS n_three"),
-        F.expr("count_if(rating IS NULL OR ts IS NULL) AS n_missing"),
-        F.count(rating).alias("n_finite"),
-        F.count_if(is_whole(rating)).alias("n_whole"),
-        F.sum(rating).alias("stars"),
-    )
-    totals = [name for name in per_pair.columns if name not in PAIR]
+
+    def by_pair(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*PAIR).agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("count_if(rating = 0) AS n_zero"),
+            F.expr("count_if(rating = 3) AS n_three"),
+            F.expr("count_if(is_missing) AS n_missing"),
+            F.count(rating).alias("n_finite"),
+            F.count_if(is_whole(rating)).alias("n_whole"),
+            F.sum(rating).alias("stars"),
+        )
+
+    narrow = ratings.selectExpr(*PAIR, "rating", "rating IS NULL OR ts IS NULL AS is_missing")
+    if tasks_for(narrow):
+        # Summing in parts would hold nearly one group per rating, so it only pays for hot users.
+        ordinary, hot = separate_hot_rows(narrow, "user_id")
+        per_pair = by_pair(in_bounded_tasks(ordinary, "user_id"))
+        per_pair = per_pair if hot is None else per_pair.union(by_pair(hot))
+    else:
+        per_pair = by_pair(narrow)
+    totals = [F.expr(f"sum({name}) FILTER (WHERE is_user) AS {name}") for name in per_pair.drop(*PAIR).columns]
     # Every pair is counted once under its user and once under its movie; the totals are taken from the users.
     per_key = (
         per_pair.selectExpr("*", "stack(2, true, user_id, false, movie_id) AS (is_user, id)")
         .groupBy("is_user", "id")
-        .agg(F.expr("count_if(n_rows > 1) AS n_repeated"), *(F.expr(f"sum({name}) AS {name}") for name in totals))
+        .agg(F.expr("count_if(n_rows > 1) AS n_repeated"), *totals)
     )
 
     def total(name: str) -> str:

@@ -58,7 +58,7 @@ def stratified_split(ratings: DataFrame, share: float, seed: int, edges: list[fl
     added = {"stratum": _by_stratum(edges, {n: n for n in strata}), "bucket": bucket}
     counts = (F.expr(f"count_if(stratum = {stratum} AND zone = {n})") for stratum, n in product(strata, _ZONES))
     zoned = use_all_cores(ratings.select(*RATING_COLUMNS)).withColumns(added).withColumn("zone", zone)
-    rows, sizes = materialize_and_observe(zoned, *counts, partition_by=["zone"])
+    rows, sizes = materialize_and_observe(zoned, *counts, partition_by=["zone"], compression="zstd")
     by_zone = dict(zip(strata, np.reshape(sizes, (len(strata), len(_ZONES)))))
     quotas = {n: math.ceil(Fraction(str(share)) * int(own.sum())) for n, own in by_zone.items() if own.any()}
     last_zones, quotas = _run_out(by_zone, quotas)

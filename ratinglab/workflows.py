@@ -34,11 +34,13 @@ HOLDOUT_SEED = 1
 
 def save_snapshot(train: DataFrame, holdout: DataFrame, movies: DataFrame, folder: str, **extras: DataFrame) -> Version:
     """Publish ``train`` and ``holdout``, with rated_at, title and genres attached, beside ``movies`` and any extras."""
-    splits = {
-        name: attach_catalogue(use_all_cores(rows).withColumn("rated_at", epoch_to_timestamp()), movies)
-        for name, rows in (("train", train), ("holdout", holdout))
-    }
-    return save_tables({**splits, "movies": movies, **extras}, folder)
+
+    def described(rows: DataFrame) -> DataFrame:
+        # The timestamp follows from ts, so it need not travel through the join.
+        joined = attach_catalogue(use_all_cores(rows), movies).withColumn("rated_at", epoch_to_timestamp())
+        return joined.select(*joined.drop("title", "genres").columns, "title", "genres")
+
+    return save_tables({"train": described(train), "holdout": described(holdout), "movies": movies, **extras}, folder)
 
 
 def prepare_snapshot(
