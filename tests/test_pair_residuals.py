@@ -3,6 +3,8 @@ from __future__ import annotations
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
+
 from ratinglab.models import low_rank, scoring
 from ratinglab.models.additive import fit_model, store_training
 from ratinglab.operators import sizing
@@ -38,3 +40,14 @@ def test_a_loaded_model_scores_one_slice_of_the_users_at_a_time_and_the_matrix_m
     assert_same_table(cells.toArrow(), expected)
     assert sum(joined) == 300 and max(joined) < 120
     assert set(low_rank.residual_matrix(cells).cells.inputFiles()) == set(cells.inputFiles())
+
+
+def test_bare_residuals_are_stored_without_their_terms_and_leave_the_same_model(spark):
+    ratings = made_up_ratings(spark, n_hot=9000)
+    fitted = fit_model(ratings, in_sample=True)
+    (errors, model), whole = scoring.store_residuals(fitted), store_training(fitted)
+    expected = scoring.residuals(ratings, whole)
+    assert_same_table(errors.toArrow(), expected.select("user_id", "movie_id", "residual").toArrow())
+    assert_same_table(scoring.residuals(ratings, model).toArrow(), expected.toArrow())
+    written = pq.read_schema(urlparse(errors.inputFiles()[0]).path).names
+    assert written == ["user_id", "movie_id", "n", "user_effect", "genre_effects", "genre_counts", "residual"]
